@@ -15,9 +15,16 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from finplan.config import DEFAULT, Settings
+from finplan.operators import analytics as A
 from finplan.operators import close as C
 from finplan.operators import facts as X
+from finplan.operators import planning as P
+from finplan.operators import quality as Q
+from finplan.operators import receivables as AR
+from finplan.operators import treasury as B
+from finplan.operators import workforce as W
 from finplan.plans.star import Star
+from finplan.plans.storage import run_folder, write_table
 
 
 @dataclass(frozen=True)
@@ -201,3 +208,130 @@ def latest_closed_period(spark: SparkSession, root: str) -> DataFrame:
 def late_postings(spark: SparkSession, root: str) -> DataFrame:
     s = star(spark, root)
     return C.late_postings(s.fct_gl_actuals, s.tables.period_locks)
+
+
+
+
+# follow-up analyses
+def gross_profit_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return A.gross_profit_alerts(star(spark, root).rpt_pnl_summary)
+
+
+def missing_fx_rates(spark: SparkSession, root: str) -> DataFrame:
+    s = star(spark, root)
+    return A.missing_fx_rates(s.stg_gl_actuals, s.dims, s.tables.fx_rates, s.settings)
+
+
+def unmapped_postings(spark: SparkSession, root: str) -> DataFrame:
+    s = star(spark, root)
+    return A.unmapped_postings(s.stg_gl_actuals, s.dims)
+
+
+def pnl_year_to_date(spark: SparkSession, root: str) -> DataFrame:
+    return A.pnl_year_to_date(star(spark, root).rpt_pnl_summary)
+
+
+def reconcile_report_totals(spark: SparkSession, root: str) -> DataFrame:
+    s = star(spark, root)
+    return A.reconcile_report_totals(s.fct_gl_actuals, s.fct_budget, s.fct_forecast, s.rpt_variance_analysis)
+
+
+# treasury
+def classify_bank_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return B.classify_bank_transactions(star(spark, root).tables.bank_txns)
+
+
+def bank_running_balance(spark: SparkSession, root: str) -> DataFrame:
+    return B.bank_running_balance(star(spark, root).stg_bank_statements)
+
+
+def daily_cash_position(spark: SparkSession, root: str) -> DataFrame:
+    return B.daily_cash_position(star(spark, root).stg_bank_statements)
+
+
+# payables and receivables
+def ap_ar_ageing(spark: SparkSession, root: str) -> DataFrame:
+    return AR.ap_ar_ageing(star(spark, root).stg_ap_ar, RUN.as_of)
+
+
+def average_days_outstanding(spark: SparkSession, root: str) -> DataFrame:
+    return AR.average_days_outstanding(star(spark, root).stg_ap_ar)
+
+
+def approx_distinct_counterparties(spark: SparkSession, root: str) -> DataFrame:
+    return AR.approx_distinct_counterparties(star(spark, root).tables.invoices)
+
+
+def approx_days_outstanding_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return AR.approx_days_outstanding_quantiles(star(spark, root).stg_ap_ar)
+
+
+# workforce
+def headcount_by_cost_center(spark: SparkSession, root: str) -> DataFrame:
+    return W.headcount_by_cost_center(star(spark, root).stg_employee_roster)
+
+
+def personnel_cost_variance(spark: SparkSession, root: str) -> DataFrame:
+    s = star(spark, root)
+    first = s.settings.calendar_start
+    last = s.dims.calendar_end.replace(day=1)
+    return W.personnel_cost_variance(s.fct_gl_actuals, s.stg_employee_roster, s.dims, first, last)
+
+
+# planning
+def phase_budget(spark: SparkSession, root: str) -> DataFrame:
+    s = star(spark, root)
+    year, month = RUN.phase_base_period
+    base = P.budget_base(s.tables.budget_lines, year, month, RUN.phase_base_version)
+    return P.phase_budget(base, s.tables.accounts, RUN.phase_years, s.settings)
+
+
+# data quality
+def _rule_tables(s: Star):
+    def get(name: str) -> DataFrame:
+        return s.fct_gl_actuals if name == "fct_gl_actuals" else s.tables.table(name)
+
+    return get
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return Q.without_rule_type(Q.evaluate(Q.NOT_NULL_RULES, _rule_tables(star(spark, root))))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return Q.without_rule_type(Q.evaluate(Q.UNIQUE_RULES, _rule_tables(star(spark, root))))
+
+
+def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    return Q.without_rule_type(Q.evaluate(Q.ACCEPTED_VALUE_RULES, _rule_tables(star(spark, root))))
+
+
+def check_between(spark: SparkSession, root: str) -> DataFrame:
+    return Q.without_rule_type(Q.evaluate(Q.RANGE_RULES, _rule_tables(star(spark, root))))
+
+
+def build_quality_report(s: Star) -> DataFrame:
+    rules = Q.evaluate(Q.ALL_RULES, _rule_tables(s))
+    return Q.quality_report(rules, C.late_postings(s.fct_gl_actuals, s.tables.period_locks))
+
+
+def publish_quality_report(report: DataFrame, path: str, fail_on_violation: bool = False) -> DataFrame:
+    """Write the report, then signal failure when any rule fails.
+
+    The report is always written first, so a failed run still leaves the
+    evidence; with ``fail_on_violation`` a failing rule raises
+    ``DataQualityError`` after the write.
+    """
+    written = write_table(report.coalesce(1), path)
+    failing = written.filter("failures > 0").count()
+    if failing:
+        log = report.sparkSession.sparkContext._jvm.org.apache.log4j.LogManager.getLogger("finplan.quality")
+        log.warn(f"{failing} data-quality rules failed; report at {path}")
+        if fail_on_violation:
+            raise Q.DataQualityError(f"{failing} data-quality rules failed; report at {path}")
+    return written
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    report = build_quality_report(star(spark, root))
+    return publish_quality_report(report, run_folder(spark, "quality_report"))
