@@ -12,6 +12,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime
 
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
 from pyspark.sql import DataFrame, SparkSession
 
 from finplan.config import DEFAULT, Settings
@@ -23,8 +26,13 @@ from finplan.operators import quality as Q
 from finplan.operators import receivables as AR
 from finplan.operators import treasury as B
 from finplan.operators import workforce as W
+from finplan.operators import incremental as I
+from finplan.plans import control
+from finplan.plans import incremental as L
 from finplan.plans.star import Star
-from finplan.plans.storage import run_folder, write_table
+from finplan.plans.storage import VersionedTable, run_folder, write_table
+from finplan.sources import csv_feeds as CSV
+from finplan.streaming import facts as SF
 
 
 @dataclass(frozen=True)
@@ -335,3 +343,133 @@ def publish_quality_report(report: DataFrame, path: str, fail_on_violation: bool
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     report = build_quality_report(star(spark, root))
     return publish_quality_report(report, run_folder(spark, "quality_report"))
+
+
+# period close writers
+def seed_period_locks(spark: SparkSession, root: str) -> DataFrame:
+    """Seed OPEN rows for the run's lock years into a copy of the lock table."""
+    table = control.lock_table(spark, run_folder(spark, "period_locks"), star(spark, root).tables.period_locks)
+    return control.seed_locks(table, RUN.lock_years)
+
+
+def close_period(spark: SparkSession, root: str) -> DataFrame:
+    """Close the run's period in a copy of the lock table."""
+    table = control.lock_table(spark, run_folder(spark, "period_locks"), star(spark, root).tables.period_locks)
+    return control.close_locked_period(table, RUN.close_year, RUN.close_month, RUN.close_on, RUN.closed_by)
+
+
+# loads
+def stamp_load(spark: SparkSession, root: str) -> DataFrame:
+    return CSV.stamp_load(star(spark, root).tables.gl_adjustments, "EXCEL_UPLOAD", RUN.loaded_at)
+
+
+def incremental_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger rows after the mark of a target holding the loads up to the run's cut-off."""
+    gl = star(spark, root).tables.gl_lines
+    cut = F.lit(RUN.incremental_cut).cast("timestamp_ntz")
+    mark = I.high_water_mark(gl.filter(F.col("_loaded_at") <= cut))
+    return I.incremental_rows(gl, mark)
+
+
+def _latest_ledger(gl: DataFrame, start, end) -> DataFrame:
+    loaded = F.col("_loaded_at")
+    window = gl
+    if start is not None:
+        window = window.filter(loaded >= F.lit(start).cast("timestamp_ntz"))
+    window = window.filter(loaded < F.lit(end).cast("timestamp_ntz"))
+    return I.latest_by_key(window, "journal_id")
+
+
+def upsert_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Merge January 2026's ledger loads into the ledger as loaded before 2026."""
+    gl = star(spark, root).tables.gl_lines
+    table = VersionedTable(spark, run_folder(spark, "upsert_by_key"))
+    table.commit(_latest_ledger(gl, None, RUN.incremental_cut))
+    batch = _latest_ledger(gl, RUN.incremental_cut, RUN.upsert_batch_end)
+    I.check_batch_keys(batch, "journal_id")
+    return table.commit(I.upsert_by_key(table.read(), batch, "journal_id"))
+
+
+def sync_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger projected onto a newer feed layout (no description, wider line, a reviewer)."""
+    gl = star(spark, root).tables.gl_lines
+    fields = [
+        T.StructField(f.name, T.LongType() if f.name == "journal_line" else f.dataType)
+        for f in gl.schema.fields
+        if f.name != "description"
+    ]
+    fields.append(T.StructField("reviewer", T.StringType()))
+    return I.sync_columns(gl, T.StructType(fields))
+
+
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the budget fact whole and return it read back."""
+    table = VersionedTable(spark, run_folder(spark, "fct_budget"))
+    return table.commit(star(spark, root).fct_budget)
+
+
+INCREMENTAL_BATCHES_PER_RUN = 256
+
+
+def incremental_gl_load(spark: SparkSession, root: str) -> DataFrame:
+    s = star(spark, root)
+    folder = run_folder(spark, "fct_gl_actuals")
+
+    def build(stg: DataFrame) -> DataFrame:
+        return X.fct_gl_actuals(stg, s.dims, s.tables.fx_rates, s.settings)
+
+    table = VersionedTable(spark, folder + "/table")
+    return L.run_until_current(
+        table, s.stg_gl_actuals, "journal_id", build, folder + "/rejects", INCREMENTAL_BATCHES_PER_RUN
+    )
+
+
+def incremental_cash_load(spark: SparkSession, root: str) -> DataFrame:
+    s = star(spark, root)
+    folder = run_folder(spark, "fct_cash_flow")
+
+    def build(stg: DataFrame) -> DataFrame:
+        return X.fct_cash_flow(stg, s.dims, s.settings)
+
+    table = VersionedTable(spark, folder + "/table")
+    return L.run_until_current(
+        table, s.stg_bank_statements, "bank_ref", build, folder + "/rejects", INCREMENTAL_BATCHES_PER_RUN
+    )
+
+
+def incremental_intercompany_load(spark: SparkSession, root: str) -> DataFrame:
+    s = star(spark, root)
+    folder = run_folder(spark, "fct_intercompany")
+
+    def build(stg: DataFrame) -> DataFrame:
+        return X.fct_intercompany(stg, s.dims)
+
+    table = VersionedTable(spark, folder + "/table")
+    return L.run_until_current(
+        table, s.stg_intercompany, "intercompany_id", build, folder + "/rejects", INCREMENTAL_BATCHES_PER_RUN
+    )
+
+
+# streaming
+def stream_fact_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the ledger tables into the actuals fact and return the fact."""
+    s = star(spark, root)
+    folder = run_folder(spark, "stream_fact_upsert")
+    query = SF.stream_fact_upsert(
+        spark, f"{root}/gl_lines.parquet", f"{root}/gl_adjustments.parquet", s.dims, s.tables.fx_rates,
+        folder + "/fact", folder + "/checkpoint", s.settings,
+    )
+    query.awaitTermination()
+    return VersionedTable(spark, folder + "/fact/table").read()
+
+
+def stream_late_posting_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the ledger tables through the late-posting check and return the alerts."""
+    s = star(spark, root)
+    folder = run_folder(spark, "late_posting_alerts")
+    query = SF.stream_late_posting_alerts(
+        spark, f"{root}/gl_lines.parquet", f"{root}/gl_adjustments.parquet", s.dims, s.tables.period_locks,
+        folder + "/alerts", folder + "/checkpoint",
+    )
+    query.awaitTermination()
+    return spark.read.parquet(folder + "/alerts")

@@ -1,13 +1,26 @@
-"""Where jobs write: run folders under the shared work root, and table writes."""
+"""Where jobs write: run folders under the shared work root, and table writes.
+
+Parquet has no atomic replace, and a table cannot be overwritten while the
+same job reads it.  ``VersionedTable`` therefore writes every new content to
+a fresh folder and then commits it by writing a one-row JSON record; readers
+take the folder of the newest commit.  A crash before the commit leaves the
+previous version in force (the half-written folder is never read), and two
+writers racing for the same version number cannot both commit, because a
+commit record is written with ``errorifexists``.
+"""
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from finplan.session import work_root
 
+COMMIT_SCHEMA = "version long, folder string, mark timestamp_ntz"
+
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared work root."""
@@ -21,3 +34,57 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finds any readable file under ``path``."""
+    try:
+        spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
+class VersionedTable:
+    """A Parquet table replaced atomically by committing whole new versions."""
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: list[str] | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.partition_by = partition_by or []
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return (
+                self.spark.read.schema(COMMIT_SCHEMA)
+                .option("recursiveFileLookup", True)
+                .json(f"{self.path}/_commits")
+            )
+        except AnalysisException:
+            return None
+
+    def head(self):
+        """The newest commit record (version, folder, mark), or None."""
+        commits = self._commits()
+        if commits is None:
+            return None
+        return commits.orderBy(F.col("version").desc()).first()
+
+    def read(self) -> DataFrame | None:
+        head = self.head()
+        if head is None:
+            return None
+        return self.spark.read.parquet(f"{self.path}/{head['folder']}")
+
+    def commit(self, df: DataFrame, mark=None) -> DataFrame:
+        """Write ``df`` as the next version and make it current; return it read back."""
+        head = self.head()
+        version = 1 if head is None else head["version"] + 1
+        folder = f"data-{version:012d}-{uuid.uuid4().hex[:12]}"
+        writer = df.write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.path}/{folder}")
+        record = self.spark.createDataFrame([(version, folder, mark)], COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_commits/{version:012d}")
+        return self.spark.read.parquet(f"{self.path}/{folder}")

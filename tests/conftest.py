@@ -27,7 +27,6 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch + "/checkpoints")
         session.sparkContext.setCheckpointDir(scratch + "/checkpoints")
     yield session
 
