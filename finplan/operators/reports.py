@@ -264,19 +264,30 @@ def rpt_subsidiary_consolidation(pnl: DataFrame, fct_ic: DataFrame) -> DataFrame
 EBITDA_DEDUCTIONS = ("COGS", "Personnel Costs", "Occupancy", "Marketing", "D&A", "Admin & General")
 
 
+def _in_period(df: DataFrame, period: tuple[int, int] | DataFrame) -> DataFrame:
+    if isinstance(period, DataFrame):
+        chosen = F.broadcast(period.select(F.col("fiscal_year").alias("_py"), F.col("fiscal_month").alias("_pm")))
+        cond = (df["fiscal_year"] == chosen["_py"]) & (df["fiscal_month"] == chosen["_pm"])
+        return df.join(chosen, cond, "left_semi")
+    year, month = period
+    return df.filter((F.col("fiscal_year") == year) & (F.col("fiscal_month") == month))
+
+
 def rpt_executive_dashboard(
-    variance_in_period: DataFrame, cash_in_period: DataFrame, period: tuple[int, int], settings: Settings = DEFAULT
+    variance: DataFrame,
+    cash: DataFrame,
+    period: tuple[int, int] | DataFrame,
+    settings: Settings = DEFAULT,
 ) -> DataFrame:
     """Group KPIs, margins, cash and status flags for one period.
 
-    ``variance_in_period`` and ``cash_in_period`` hold only rows of
-    ``period``; the caller filters the facts before the variance report so the
-    filter reaches the scans.  No variance rows give no dashboard row.
-    Buckets go by P&L line here (unlike the P&L summary, which goes by
-    account type).
+    ``period`` is a (year, month) pair or a one-row table of them (the latest
+    closed period).  Callers that know the pair should filter the facts
+    before the variance report so the filter reaches the scans.  No variance
+    rows give no dashboard row.  Buckets go by P&L line here (unlike the P&L
+    summary, which goes by account type).
     """
-    year, month = period
-    v = variance_in_period.filter((F.col("fiscal_year") == year) & (F.col("fiscal_month") == month))
+    v = _in_period(variance, period)
     pnl = v.groupBy("fiscal_year", "fiscal_month").agg(
         _bucket("pnl_line", "Net Revenue").alias("total_revenue"),
         _bucket("pnl_line", "COGS").alias("total_cogs"),
@@ -290,7 +301,7 @@ def rpt_executive_dashboard(
         F.sum("forecast_php").cast(MONEY).alias("total_forecast"),
         F.sum("variance_vs_budget_php").cast(MONEY).alias("total_variance_vs_budget"),
     )
-    c = cash_in_period.filter((F.col("fiscal_year") == year) & (F.col("fiscal_month") == month))
+    c = _in_period(cash, period)
     cash = c.groupBy(F.col("fiscal_year").alias("_cy"), F.col("fiscal_month").alias("_cm")).agg(
         _bucket("cf_category", "Operating", "net_cash_php").alias("operating_cf"),
         _bucket("cf_category", "Investing", "net_cash_php").alias("investing_cf"),

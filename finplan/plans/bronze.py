@@ -12,7 +12,7 @@ import logging
 from datetime import datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finplan.sources import csv_feeds as CSV
@@ -29,18 +29,19 @@ LOOKUPS = ("accounts", "cost_centers", "fx_rates", "fiscal_calendar")
 def load_feed(spark: SparkSession, path: str, feed: str, bronze_root: str, loaded_at: datetime) -> tuple[int, int]:
     """Append one feed file to its bronze table; returns (rows loaded, rows rejected).
 
-    The parsed lines are persisted once so that the good rows and the
-    rejects are written from a single parse; row counts are observed during
-    the writes, not by extra passes.
+    The parsed lines are persisted once, so the row counts, the good rows
+    and the rejects all come from a single parse of the file.
     """
     lines = CSV.numbered_lines(spark, path).filter(F.col("file_line") > 1)
     lines = lines.withColumn("line_number", F.col("file_line") - 1)
     parsed = CSV.parse_feed_lines(lines, feed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        counts = parsed.agg(
+            F.count_if(F.col("reason").isNull()).alias("good"), F.count_if(F.col("reason").isNotNull()).alias("bad")
+        ).first()
         names = [c for c in parsed.columns if c not in ("_file", "file_line", "line_number", "raw_line", "reason")]
         good = CSV.stamp_load(parsed.filter(F.col("reason").isNull()).select(*names), CSV.feed_tag(feed), loaded_at)
-        loaded = Observation(f"{feed}_loaded")
-        good.observe(loaded, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(f"{bronze_root}/{feed}")
+        good.write.mode("append").parquet(f"{bronze_root}/{feed}")
         rejects = parsed.filter(F.col("reason").isNotNull()).select(
             F.col("_file").alias("file"),
             F.col("line_number").cast("bigint").alias("line_number"),
@@ -48,11 +49,9 @@ def load_feed(spark: SparkSession, path: str, feed: str, bronze_root: str, loade
             "raw_line",
             F.lit(loaded_at).cast("timestamp_ntz").alias("_loaded_at"),
         )
-        rejected = Observation(f"{feed}_rejected")
-        rejects.observe(rejected, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(
-            f"{bronze_root}/_rejects/{feed}"
-        )
-        return int(loaded.get["n"]), int(rejected.get["n"])
+        if counts["bad"]:
+            rejects.write.mode("append").parquet(f"{bronze_root}/_rejects/{feed}")
+        return int(counts["good"]), int(counts["bad"])
     finally:
         parsed.unpersist()
 
@@ -102,9 +101,8 @@ def load_seeds(spark: SparkSession, seed_dir: str, lookup_root: str, names=LOOKU
         if name not in LOOKUP_COLUMNS:
             raise ValueError(f"unknown lookup {name}")
         df = read_lookup_csv(spark, f"{seed_dir.rstrip('/')}/{name}.csv", name)
-        written = Observation(f"seed_{name}")
-        df.observe(written, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{lookup_root}/{name}")
-        report.append((name, int(written.get["n"])))
+        df.write.mode("overwrite").parquet(f"{lookup_root}/{name}")
+        report.append((name, spark.read.parquet(f"{lookup_root}/{name}").count()))
     return spark.createDataFrame(report, SEED_REPORT)
 
 

@@ -28,6 +28,7 @@ from finplan.operators import treasury as B
 from finplan.operators import workforce as W
 from finplan.operators import incremental as I
 from finplan.plans import control
+from finplan.plans import core as CORE
 from finplan.plans import incremental as L
 from finplan.plans.star import Star
 from finplan.plans.storage import VersionedTable, run_folder, write_table
@@ -473,3 +474,13 @@ def stream_late_posting_alerts(spark: SparkSession, root: str) -> DataFrame:
     )
     query.awaitTermination()
     return spark.read.parquet(folder + "/alerts")
+
+
+# whole pipeline
+def build_core_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild all dimensions and facts into a fresh run folder; return their row counts."""
+    return CORE.build_core_tables(star(spark, root), run_folder(spark, "core"))
+
+
+def publish_report_views(spark: SparkSession, root: str) -> DataFrame:
+    return CORE.publish_report_views(star(spark, root))

@@ -29,10 +29,11 @@ class Star:
     root: str
     settings: Settings = DEFAULT
     as_of: date | None = None
+    paths: dict[str, str] | None = None
     tables: Tables = field(init=False)
 
     def __post_init__(self) -> None:
-        self.tables = read_tables(self.spark, self.root)
+        self.tables = read_tables(self.spark, self.root, self.paths)
 
     # staging
     @cached_property
@@ -156,3 +157,13 @@ class Star:
         bank = S.stg_bank_statements(t.bank_txns.filter(F.col("txn_date").between(first, last)))
         cash = X.fct_cash_flow(bank, self.dims, self.settings).filter(in_period)
         return R.rpt_executive_dashboard(variance, cash, period, self.settings)
+
+    @cached_property
+    def rpt_executive_dashboard(self) -> DataFrame:
+        """The dashboard as one lazy plan (for views): the latest closed period
+        is a one-row table semi-joined to the report, so the view follows the
+        lock table on every query."""
+        from finplan.operators.close import latest_closed_period
+
+        latest = latest_closed_period(self.tables.period_locks)
+        return R.rpt_executive_dashboard(self.rpt_variance_analysis, self.fct_cash_flow, latest, self.settings)

@@ -17,9 +17,15 @@ class Tables:
 
     spark: SparkSession
     root: str
+    paths: dict[str, str] | None = None
+
+    def path(self, name: str) -> str:
+        if self.paths and name in self.paths:
+            return self.paths[name]
+        return f"{self.root.rstrip('/')}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
+        return self.spark.read.parquet(self.path(name))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
@@ -27,6 +33,6 @@ class Tables:
         return self.table(name)
 
 
-def read_tables(spark: SparkSession, root: str) -> Tables:
-    """Tables stored as ``<root>/<name>.parquet``."""
-    return Tables(spark, root)
+def read_tables(spark: SparkSession, root: str, paths: dict[str, str] | None = None) -> Tables:
+    """Tables stored as ``<root>/<name>.parquet``, or at the folders given in ``paths``."""
+    return Tables(spark, root, paths)
