@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from finplan.config import DEFAULT, Settings
 from finplan.functions.keys import md5_key, surrogate_key
-from finplan.operators.lookups import bounded, checked, row_counts
+from finplan.operators.lookups import bounded
 
 
 def dim_date(spark: SparkSession, locks: DataFrame, start: date, days: int) -> DataFrame:
@@ -209,14 +209,13 @@ def build_dimensions(
     """Date, account, cost-center and subsidiary dimensions for fact lookups.
 
     The date spine is bounded by its parameters and always broadcast; the
-    other three are broadcast after one combined row-count check.
+    other three are left to Spark's size-checked broadcast decision (see
+    ``finplan.operators.lookups``).
     """
-    sizes = row_counts({"accounts": accounts, "cost_centers": cost_centers})
-    limit = settings.broadcast_row_limit
     return Dimensions(
         date=bounded(dim_date(spark, locks, settings.calendar_start, settings.calendar_days)),
-        account=checked(dim_account(accounts, settings), sizes["accounts"], limit),
-        cost_center=checked(dim_cost_center(cost_centers, settings), sizes["cost_centers"], limit),
-        subsidiary=checked(dim_subsidiary(cost_centers, settings), sizes["cost_centers"], limit),
+        account=dim_account(accounts, settings),
+        cost_center=dim_cost_center(cost_centers, settings),
+        subsidiary=dim_subsidiary(cost_centers, settings),
         settings=settings,
     )

@@ -2,10 +2,12 @@
 
 A lookup whose size is bounded by construction (the date spine, one FX rate or
 lock row per month) is always broadcast.  A lookup that grows with the
-business (cost centers, subsidiaries, the chart of accounts) is broadcast only
-after its row count is checked against ``Settings.broadcast_row_limit``; above
-it the join falls back to a shuffle join, so no task ever receives an
-unbounded broadcast.
+business (cost centers, subsidiaries, the chart of accounts) carries no hint:
+Spark broadcasts it only when its estimated size is under
+``spark.sql.autoBroadcastJoinThreshold`` (and AQE re-checks that against the
+actual size at run time); above it the join is a shuffle join, so no task
+ever receives an unbounded broadcast.  ``checked`` offers the same decision
+from a known row count, for callers that have one.
 """
 
 from __future__ import annotations

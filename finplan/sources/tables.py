@@ -2,22 +2,38 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from finplan.sources.schemas import FEEDS, LOOKUP_COLUMNS, PERIOD_LOCK_COLUMNS, bronze_schema, lookup_schema
 
-@dataclass(frozen=True)
+
+def declared_schema(name: str) -> T.StructType | None:
+    """The declared schema of a known table, so reads skip footer inference."""
+    if name in FEEDS:
+        return bronze_schema(name)
+    if name in LOOKUP_COLUMNS:
+        return lookup_schema(name)
+    if name == "period_locks":
+        return T._parse_datatype_string(PERIOD_LOCK_COLUMNS)
+    return None
+
+
+@dataclass
 class Tables:
-    """Lazy handles to the feed and lookup tables under one root folder.
+    """Handles to the feed and lookup tables under one root folder.
 
-    Each attribute read is a fresh Parquet scan, so Catalyst prunes columns
-    and pushes filters into every use separately.
+    Each table is read once per ``Tables`` (a lazy scan, nothing cached), with
+    its declared schema; Catalyst still prunes columns and pushes filters into
+    every use separately.
     """
 
     spark: SparkSession
     root: str
     paths: dict[str, str] | None = None
+    _frames: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def path(self, name: str) -> str:
         if self.paths and name in self.paths:
@@ -25,7 +41,13 @@ class Tables:
         return f"{self.root.rstrip('/')}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        if name not in self._frames:
+            reader = self.spark.read
+            schema = declared_schema(name)
+            if schema is not None:
+                reader = reader.schema(schema)
+            self._frames[name] = reader.parquet(self.path(name))
+        return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
