@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finplan.config import DEFAULT, Settings
@@ -18,6 +18,17 @@ from finplan.functions.keys import md5_key, surrogate_key
 from finplan.operators.lookups import bounded
 
 
+def fiscal_period(d: Column, start: date, days: int) -> tuple[Column, Column]:
+    """Fiscal year and month of a date inside the spine (NULL outside it).
+
+    The fiscal year is the calendar year; this is the one definition the date
+    dimension and the fused report plans share.
+    """
+    end = start + timedelta(days=days - 1)
+    inside = d.between(F.lit(start), F.lit(end))
+    return F.when(inside, F.year(d)), F.when(inside, F.month(d))
+
+
 def dim_date(spark: SparkSession, locks: DataFrame, start: date, days: int) -> DataFrame:
     """Daily spine of ``days`` days from ``start`` with calendar, fiscal and lock fields.
 
@@ -37,8 +48,8 @@ def dim_date(spark: SparkSession, locks: DataFrame, start: date, days: int) -> D
         (F.dayofweek(d) - 1).alias("day_of_week"),
         F.dayofyear(d).alias("day_of_year"),
         F.weekofyear(d).alias("week_of_year"),
-        F.year(d).alias("fiscal_year"),
-        F.month(d).alias("fiscal_month"),
+        fiscal_period(d, start, days)[0].alias("fiscal_year"),
+        fiscal_period(d, start, days)[1].alias("fiscal_month"),
         F.quarter(d).alias("fiscal_quarter"),
         F.date_format(d, "yyyy-MM").alias("period_name"),
     )

@@ -24,6 +24,10 @@ from finplan.operators.facts import CELL
 from finplan.operators.lookups import left_lookup
 
 MEASURES = ("actual_php", "budget_php", "forecast_php")
+ACCOUNT_ATTRS = ("gl_account_code", "account_name", "account_type", "pnl_line")
+CC_ATTRS = ("cost_center_code", "department")
+SUB_ATTRS = ("subsidiary_code", "subsidiary_name")
+ATTRS = ACCOUNT_ATTRS + CC_ATTRS + SUB_ATTRS
 
 
 def _cell_rows(df: DataFrame, source: str, measure: str, amount: Column) -> DataFrame:
@@ -70,19 +74,115 @@ def variance_cells(
     return rows.groupBy(*CELL, "_unmatched_source").agg(*[sum_money_or_zero(F.col(m)).alias(m) for m in MEASURES])
 
 
+def variance_cells_from_staging(
+    stg_gl: DataFrame,
+    stg_budget: DataFrame,
+    stg_forecast: DataFrame,
+    dims: Dimensions,
+    fx: DataFrame,
+    forecast: str = "all",
+    settings: Settings = DEFAULT,
+) -> DataFrame:
+    """The cells of ``variance_cells``, computed straight from the staged feeds.
+
+    The three feeds are brought to one shape (period, codes, amount) and
+    unioned first, so each lookup (account with its sign, cost center,
+    subsidiary) is one broadcast join over the union instead of one per
+    fact; ledger lines are converted to pesos per line exactly as in the
+    actuals fact before anything is summed.
+    """
+    from finplan.operators.dimensions import fiscal_period
+    from finplan.operators.facts import lenient_rate, monthly_rates
+
+    start, days = settings.calendar_start, settings.calendar_days
+    fy, fm = fiscal_period(F.col("posting_date"), start, days)
+    none_text = F.lit(None).cast("string")
+    codes = ("gl_account", "cost_center", "subsidiary")
+    actual = stg_gl.select(
+        fy.alias("fiscal_year"), fm.alias("fiscal_month"), *codes,
+        F.lit("actual").alias("_source"), none_text.alias("version"), "currency", F.col("net_amount").alias("_amount"),
+    )
+    budget = stg_budget.select(
+        "fiscal_year", "fiscal_month", *codes, F.lit("budget").alias("_source"), none_text.alias("version"),
+        none_text.alias("currency"), F.col("budget_amount_php").alias("_amount"),
+    )
+    fc = stg_forecast.select(
+        "fiscal_year", "fiscal_month", *codes, F.lit("forecast").alias("_source"), "version",
+        none_text.alias("currency"), F.col("forecast_amount_php").alias("_amount"),
+    )
+    rows = actual.unionByName(budget).unionByName(fc)
+    rates = monthly_rates(fx)
+    rows = rows.join(
+        rates, (rows["fiscal_year"] == rates["_fx_y"]) & (rows["fiscal_month"] == rates["_fx_m"]), "left"
+    )
+    rows = left_lookup(
+        rows, dims.account, [("gl_account", "gl_account_code")], ["account_key", "sign_convention", *ACCOUNT_ATTRS], "_a_"
+    )
+    rows = left_lookup(rows, dims.cost_center, [("cost_center", "cost_center_code")], ["cost_center_key", *CC_ATTRS], "_c_")
+    rows = left_lookup(rows, dims.subsidiary, [("subsidiary", "subsidiary_code")], ["subsidiary_key", *SUB_ATTRS], "_s_")
+    sign = F.coalesce(F.col("sign_convention"), F.lit(1))
+    converted = F.round(F.col("_amount") * lenient_rate(settings) * sign, 2).cast(MONEY)
+    is_actual = F.col("_source") == "actual"
+    amount = F.when(is_actual, converted).otherwise(F.col("_amount").cast(MONEY))
+    any_null = None
+    for c in CELL:
+        any_null = F.col(c).isNull() if any_null is None else any_null | F.col(c).isNull()
+    # The attributes are functions of the keys, so grouping by them as well
+    # yields the same cells and spares a second round of lookups.
+    shaped = rows.select(
+        *CELL,
+        *ATTRS,
+        F.when(any_null, F.col("_source")).alias("_unmatched_source"),
+        "_source",
+        F.when(F.col("_source") == "forecast", F.col("version")).alias("_version"),
+        amount.alias("_amt"),
+    )
+
+    def measure(source: str, col: str = "_amt") -> Column:
+        return F.coalesce(F.sum(F.when(F.col("_source") == source, F.col(col))), F.lit(0)).cast(MONEY)
+
+    if forecast == "all":
+        return shaped.groupBy(*CELL, *ATTRS, "_unmatched_source").agg(
+            measure("actual").alias("actual_php"),
+            measure("budget").alias("budget_php"),
+            measure("forecast").alias("forecast_php"),
+        )
+    if forecast != "latest":
+        raise ValueError(f"forecast must be 'all' or 'latest', not {forecast!r}")
+    per_version = shaped.groupBy(*CELL, *ATTRS, "_unmatched_source", "_source", "_version").agg(
+        F.sum("_amt").alias("_sum")
+    )
+    latest_fc = F.max_by(F.when(F.col("_source") == "forecast", F.col("_sum")), F.col("_version"))
+    return per_version.groupBy(*CELL, *ATTRS, "_unmatched_source").agg(
+        measure("actual", "_sum").alias("actual_php"),
+        measure("budget", "_sum").alias("budget_php"),
+        F.coalesce(latest_fc, F.lit(0)).cast(MONEY).alias("forecast_php"),
+    )
+
+
 def rpt_variance_analysis(
     fct_gl: DataFrame,
     fct_budget: DataFrame,
     fct_forecast: DataFrame,
     dims: Dimensions,
     forecast: str = "all",
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """Actual, budget and forecast side by side for every cell found in any of them.
 
     Account, cost-center and subsidiary attributes come from the dimensions
     by key; the subsidiary is the posting's own, not the cost center owner.
+    ``cells`` may be given precomputed (``variance_cells_from_staging``);
+    otherwise they are aggregated from the three facts.
     """
-    cells = variance_cells(fct_gl, fct_budget, fct_forecast, forecast)
+    if cells is None:
+        cells = variance_cells(fct_gl, fct_budget, fct_forecast, forecast)
+    if not set(ATTRS) <= set(cells.columns):
+        cells = _with_attributes(cells, dims)
+    return _variance_columns(cells)
+
+
+def _with_attributes(cells: DataFrame, dims: Dimensions) -> DataFrame:
     cells = left_lookup(
         cells,
         dims.account,
@@ -93,9 +193,12 @@ def rpt_variance_analysis(
     cells = left_lookup(
         cells, dims.cost_center, [("cost_center_key", "cost_center_key")], ["cost_center_code", "department"], "_c_"
     )
-    cells = left_lookup(
+    return left_lookup(
         cells, dims.subsidiary, [("subsidiary_key", "subsidiary_key")], ["subsidiary_code", "subsidiary_name"], "_s_"
     )
+
+
+def _variance_columns(cells: DataFrame) -> DataFrame:
     actual, budget, fc = F.col("actual_php"), F.col("budget_php"), F.col("forecast_php")
     return cells.select(
         "fiscal_year",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finplan.sources import csv_feeds as CSV
-from finplan.sources.schemas import FEEDS, LOOKUP_COLUMNS, lookup_schema
+from finplan.sources.schemas import FEEDS, LOOKUP_COLUMNS, feed_schema, lookup_schema
 from finplan.plans.storage import exists
 
 log = logging.getLogger("finplan.bronze")
@@ -32,19 +32,18 @@ def load_feed(spark: SparkSession, path: str, feed: str, bronze_root: str, loade
     The parsed lines are persisted once, so the row counts, the good rows
     and the rejects all come from a single parse of the file.
     """
-    lines = CSV.numbered_lines(spark, path).filter(F.col("file_line") > 1)
-    lines = lines.withColumn("line_number", F.col("file_line") - 1)
-    parsed = CSV.parse_feed_lines(lines, feed).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed, offsets = CSV.parsed_feed_lines(spark, path, feed)
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = parsed.agg(
             F.count_if(F.col("reason").isNull()).alias("good"), F.count_if(F.col("reason").isNotNull()).alias("bad")
         ).first()
-        names = [c for c in parsed.columns if c not in ("_file", "file_line", "line_number", "raw_line", "reason")]
+        names = [f.name for f in feed_schema(feed).fields]
         good = CSV.stamp_load(parsed.filter(F.col("reason").isNull()).select(*names), CSV.feed_tag(feed), loaded_at)
         good.write.mode("append").parquet(f"{bronze_root}/{feed}")
-        rejects = parsed.filter(F.col("reason").isNotNull()).select(
+        rejects = CSV.number_rejects(parsed, offsets).select(
             F.col("_file").alias("file"),
-            F.col("line_number").cast("bigint").alias("line_number"),
+            "line_number",
             "reason",
             "raw_line",
             F.lit(loaded_at).cast("timestamp_ntz").alias("_loaded_at"),

@@ -109,7 +109,13 @@ class Star:
 
     # reports
     def variance(self, forecast: str = "all") -> DataFrame:
-        return R.rpt_variance_analysis(self.fct_gl_actuals, self.fct_budget, self.fct_forecast, self.dims, forecast)
+        """The variance report in its fused plan: one union of the staged feeds,
+        each lookup joined once, one aggregation."""
+        cells = R.variance_cells_from_staging(
+            self.stg_gl_actuals, self.stg_budget, self.stg_forecast, self.dims, self.tables.fx_rates, forecast,
+            self.settings,
+        )
+        return R.rpt_variance_analysis(None, None, None, self.dims, forecast, cells=cells)
 
     @cached_property
     def rpt_variance_analysis(self) -> DataFrame:
@@ -150,10 +156,16 @@ class Star:
         adj = t.gl_adjustments.filter(F.col("posting_date").between(first, last))
         stg_gl = S.stg_gl_actuals(gl, adj)
         in_period = (F.col("fiscal_year") == year) & (F.col("fiscal_month") == month)
-        fct_gl = X.fct_gl_actuals(stg_gl, self.dims, t.fx_rates, self.settings).filter(in_period)
-        fct_budget = X.fct_budget(S.stg_budget(t.budget_lines.filter(in_period)), self.dims)
-        fct_fc = X.fct_forecast(S.stg_forecast(t.forecast_lines.filter(in_period), self.settings), self.dims)
-        variance = R.rpt_variance_analysis(fct_gl, fct_budget, fct_fc, self.dims)
+        cells = R.variance_cells_from_staging(
+            stg_gl,
+            S.stg_budget(t.budget_lines.filter(in_period)),
+            S.stg_forecast(t.forecast_lines.filter(in_period), self.settings),
+            self.dims,
+            t.fx_rates,
+            "all",
+            self.settings,
+        ).filter(in_period)
+        variance = R.rpt_variance_analysis(None, None, None, self.dims, cells=cells)
         bank = S.stg_bank_statements(t.bank_txns.filter(F.col("txn_date").between(first, last)))
         cash = X.fct_cash_flow(bank, self.dims, self.settings).filter(in_period)
         return R.rpt_executive_dashboard(variance, cash, period, self.settings)

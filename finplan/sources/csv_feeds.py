@@ -65,29 +65,42 @@ def read_feed_csv(spark: SparkSession, path: str, feed: str, multi_line: bool =
     return raw.select(*[_typed(_null_token(F.col(f.name)), f.dataType).alias(f.name) for f in schema.fields])
 
 
-def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text lines of one or more files with their 1-based line number per file.
-
-    Lines keep file order inside each read partition, and a file's splits are
-    read in offset order; so a line's number is the number of lines of its
-    file in earlier partitions plus its position in its own partition.  Only
-    one row per (file, partition) is aggregated and windowed, never the lines.
-    """
-    lines = spark.read.text(path).select(
+def raw_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text lines of one or more files with their file, read partition and row id."""
+    return spark.read.text(path).select(
         F.input_file_name().alias("_file"),
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("raw_line"),
     )
+
+
+def line_offsets(lines: DataFrame) -> DataFrame:
+    """Per (file, read partition): the first row id and the lines of that file before it.
+
+    Lines keep file order inside each read partition and a file's splits are
+    read in offset order, so these two numbers place every line of the chunk.
+    Only one row per chunk is aggregated and windowed, never the lines.
+    """
     chunks = lines.groupBy("_file", "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     before = Window.partitionBy("_file").orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.select("_file", "_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = lines.join(chunks, ["_file", "_part"])
-    return numbered.select(
-        "_file", (F.col("_offset") + F.col("_id") - F.col("_first") + 1).alias("file_line"), "raw_line"
+    return chunks.select("_file", "_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+
+
+def with_line_numbers(rows: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Add ``file_line`` (1-based line number within its file) to rows of ``raw_lines``."""
+    numbered = rows.join(offsets, ["_file", "_part"])
+    return numbered.withColumn("file_line", F.col("_offset") + F.col("_id") - F.col("_first") + 1).drop(
+        "_offset", "_first"
     )
 
 
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text lines of one or more files with their 1-based line number per file."""
+    lines = raw_lines(spark, path)
+    return with_line_numbers(lines, line_offsets(lines)).select("_file", "file_line", "raw_line")
+
+
 def parse_feed_lines(lines: DataFrame, feed: str) -> DataFrame:
     """Parse data lines (header removed) into typed feed columns plus a reject reason.
 
@@ -112,10 +125,35 @@ def parse_feed_lines(lines: DataFrame, feed: str) -> DataFrame:
         if not isinstance(f.dataType, T.StringType):
             bad_value = bad_value | (c.isNotNull() & t.isNull())
     reason = F.when(wrong_count, "field_count").when(bad_value, "bad_value")
+    header = None
+    for f in schema.fields:
+        same = F.lower(F.trim(F.col(f"_p.{f.name}"))) == f.name.lower()
+        header = same if header is None else header & same
     return parsed.select(
         *[c for c in lines.columns],
         *[t.alias(f.name) for t, f in zip(typed, schema.fields)],
         reason.alias("reason"),
+        F.coalesce(header, F.lit(False)).alias("is_header"),
+    )
+
+
+def parsed_feed_lines(spark: SparkSession, path: str, feed: str) -> tuple[DataFrame, DataFrame]:
+    """Data lines of feed CSV files parsed (header rows removed), and the chunk offsets.
+
+    A header row is recognised by its content (every field is its column's
+    name), so loadable rows never need their line number and the good-row
+    path has no join; only rejected lines are numbered.
+    """
+    lines = raw_lines(spark, path)
+    parsed = parse_feed_lines(lines, feed).filter(~F.col("is_header"))
+    return parsed, line_offsets(lines)
+
+
+def number_rejects(parsed: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Rejected lines with line_number (1 = first line after the header), reason and raw_line."""
+    bad = parsed.filter(F.col("reason").isNotNull())
+    return with_line_numbers(bad, offsets).select(
+        "_file", (F.col("file_line") - 1).cast("bigint").alias("line_number"), "reason", "raw_line"
     )
 
 
@@ -126,15 +164,10 @@ def split_bad_rows(spark: SparkSession, path: str, feed: str) -> tuple[DataFrame
     ``rejects`` has line_number (1 = first line after the header), reason and
     raw_line.  Loaded rows plus rejects always equal the data lines.
     """
-    lines = numbered_lines(spark, path).filter(F.col("file_line") > 1)
-    lines = lines.withColumn("line_number", F.col("file_line") - 1)
-    parsed = parse_feed_lines(lines, feed)
+    parsed, offsets = parsed_feed_lines(spark, path, feed)
     names = [f.name for f in feed_schema(feed).fields]
     good = parsed.filter(F.col("reason").isNull()).select(*names)
-    rejects = parsed.filter(F.col("reason").isNotNull()).select(
-        "_file", F.col("line_number").cast("bigint").alias("line_number"), "reason", "raw_line"
-    )
-    return good, rejects
+    return good, number_rejects(parsed, offsets)
 
 
 def stamp_load(df: DataFrame, feed_tag: str, loaded_at: datetime) -> DataFrame:
