@@ -7,11 +7,14 @@ forever), optionally only the next ``max_batches`` load batches, and:
 1. sets aside rows without a key;
 2. rejects whole load batches that hold two different rows for one key;
 3. builds fact rows for the rest and keeps, per key, the latest load;
-4. commits target + changes as a new version of the fact, with the new mark.
+4. rewrites only the fiscal periods the changes land in, plus the periods
+   where their keys live now (a correction can move a line to another
+   month), and commits that as a new version with the new mark.
 
 Because step 3 keeps the latest row per key across old and new rows, the
 result equals one build over all batches, and a replayed run (crash after
-the data write, before the commit) produces the same table.
+the data write, before the commit) produces the same table.  Finding the
+periods of changed keys reads only the key and period columns of the fact.
 """
 
 from __future__ import annotations
@@ -19,11 +22,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finplan.operators import incremental as I
-from finplan.plans.storage import VersionedTable
+from finplan.plans.storage import PartitionedTable
 
 
 @dataclass
@@ -34,6 +38,31 @@ class LoadResult:
     unkeyed_rows: DataFrame
 
 
+def fiscal_period_part() -> Column:
+    """Partition value of a fact row: its fiscal period as YYYY-MM (NULL periods share one)."""
+    y, m = F.col("fiscal_year"), F.col("fiscal_month")
+    return F.when(y.isNotNull() & m.isNotNull(), F.format_string("%04d-%02d", y, m))
+
+
+def merge_into_periods(table: PartitionedTable, changes: DataFrame, key: str, mark=None) -> DataFrame:
+    """Merge keyed fact rows into the period-partitioned table; return the committed table."""
+    part = F.coalesce(fiscal_period_part(), F.lit("none"))
+    head = table.head()
+    if head is None:
+        return table.commit(I.latest_by_key(changes, key), part, [], mark, head)
+    changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        landing = {r[0] for r in changes.select(part).distinct().collect()}
+        current = table.read(head=head)
+        living = current.join(changes.select(key).distinct(), key, "left_semi")
+        touched = landing | {r[0] for r in living.select(part).distinct().collect()}
+        old = table.read(only=sorted(touched), head=head)
+        merged = I.merge_latest(old, changes, key)
+        return table.commit(merged, part, sorted(touched), mark, head)
+    finally:
+        changes.unpersist()
+
+
 def pending_batches(rows: DataFrame, mark, max_batches: int | None) -> DataFrame:
     """Rows after ``mark``, limited to the first ``max_batches`` load times."""
     new = I.incremental_rows(rows, mark)
@@ -46,7 +75,7 @@ def pending_batches(rows: DataFrame, mark, max_batches: int | None) -> DataFrame
 
 
 def merge_batches(
-    table: VersionedTable,
+    table: PartitionedTable,
     staged: DataFrame,
     key: str,
     build_fact: Callable[[DataFrame], DataFrame],
@@ -67,7 +96,7 @@ def merge_batches(
 
 
 def merge_changes(
-    table: VersionedTable,
+    table: PartitionedTable,
     batch: DataFrame,
     key: str,
     build_fact: Callable[[DataFrame], DataFrame],
@@ -81,16 +110,15 @@ def merge_changes(
     conflicts.write.mode("append").parquet(f"{reject_root}/rejected_batches")
     accepted = batch.filter(F.col(key).isNotNull()).join(conflicts, "_loaded_at", "left_anti")
     changes = build_fact(I.latest_by_key(accepted, key))
-    current = table.read()
-    merged = I.merge_latest(current, changes, key)
-    if mark is None and table.head() is not None:
-        mark = table.head()["mark"]
-    written = table.commit(merged, mark=mark)
+    if mark is None:
+        head = table.head()
+        mark = None if head is None else head["mark"]
+    written = merge_into_periods(table, changes, key, mark)
     return LoadResult(written, mark, conflicts, unkeyed)
 
 
 def run_until_current(
-    table: VersionedTable,
+    table: PartitionedTable,
     staged: DataFrame,
     key: str,
     build_fact: Callable[[DataFrame], DataFrame],

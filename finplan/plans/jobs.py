@@ -31,7 +31,7 @@ from finplan.plans import control
 from finplan.plans import core as CORE
 from finplan.plans import incremental as L
 from finplan.plans.star import Star
-from finplan.plans.storage import VersionedTable, run_folder, write_table
+from finplan.plans.storage import PartitionedTable, VersionedTable, run_folder, write_table
 from finplan.sources import csv_feeds as CSV
 from finplan.streaming import facts as SF
 
@@ -419,7 +419,7 @@ def incremental_gl_load(spark: SparkSession, root: str) -> DataFrame:
     def build(stg: DataFrame) -> DataFrame:
         return X.fct_gl_actuals(stg, s.dims, s.tables.fx_rates, s.settings)
 
-    table = VersionedTable(spark, folder + "/table")
+    table = PartitionedTable(spark, folder + "/table")
     return L.run_until_current(
         table, s.stg_gl_actuals, "journal_id", build, folder + "/rejects", INCREMENTAL_BATCHES_PER_RUN
     )
@@ -432,7 +432,7 @@ def incremental_cash_load(spark: SparkSession, root: str) -> DataFrame:
     def build(stg: DataFrame) -> DataFrame:
         return X.fct_cash_flow(stg, s.dims, s.settings)
 
-    table = VersionedTable(spark, folder + "/table")
+    table = PartitionedTable(spark, folder + "/table")
     return L.run_until_current(
         table, s.stg_bank_statements, "bank_ref", build, folder + "/rejects", INCREMENTAL_BATCHES_PER_RUN
     )
@@ -445,7 +445,7 @@ def incremental_intercompany_load(spark: SparkSession, root: str) -> DataFrame:
     def build(stg: DataFrame) -> DataFrame:
         return X.fct_intercompany(stg, s.dims)
 
-    table = VersionedTable(spark, folder + "/table")
+    table = PartitionedTable(spark, folder + "/table")
     return L.run_until_current(
         table, s.stg_intercompany, "intercompany_id", build, folder + "/rejects", INCREMENTAL_BATCHES_PER_RUN
     )
@@ -461,7 +461,7 @@ def stream_fact_upsert(spark: SparkSession, root: str) -> DataFrame:
         folder + "/fact", folder + "/checkpoint", s.settings,
     )
     query.awaitTermination()
-    return VersionedTable(spark, folder + "/fact/table").read()
+    return PartitionedTable(spark, folder + "/fact/table").read()
 
 
 def stream_late_posting_alerts(spark: SparkSession, root: str) -> DataFrame:

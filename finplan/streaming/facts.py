@@ -12,7 +12,7 @@ from finplan.operators import facts as X
 from finplan.operators import staging as S
 from finplan.operators.dimensions import Dimensions
 from finplan.plans import incremental as L
-from finplan.plans.storage import VersionedTable
+from finplan.plans.storage import PartitionedTable
 from finplan.sources.schemas import bronze_schema
 
 
@@ -51,10 +51,10 @@ def stream_fact_upsert(
 
     Each micro-batch runs the incremental merge (set aside unkeyed rows,
     reject conflicting load batches, keep the latest load per journal id)
-    and commits a new fact version.  The merge is idempotent, so a batch that
+    and commits a new fact version that rewrites only the touched periods.  The merge is idempotent, so a batch that
     Spark replays after a failure changes nothing.
     """
-    table = VersionedTable(spark, fact_path + "/table")
+    table = PartitionedTable(spark, fact_path + "/table")
 
     def build(stg: DataFrame) -> DataFrame:
         return X.fct_gl_actuals(stg, dims, fx, settings)

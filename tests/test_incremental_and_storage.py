@@ -69,3 +69,27 @@ def test_versioned_table_commits_whole_versions(spark):
     df2.write.parquet(path + "/data-orphan-of-a-crashed-run")
     assert table.read().count() == 2
     assert table.head()["mark"] == T2 and table.head()["version"] == 2
+
+
+def test_period_merge_rewrites_only_touched_periods(spark):
+    from finplan.plans.incremental import merge_into_periods
+    from finplan.plans.storage import PartitionedTable
+
+    schema = "k string, fiscal_year int, fiscal_month int, v int, _loaded_at timestamp_ntz"
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/fact"
+    table = PartitionedTable(spark, path)
+    first = spark.createDataFrame(
+        [("a", 2025, 1, 1, T1), ("b", 2025, 2, 2, T1), ("c", 2025, 3, 3, T1), ("n", None, None, 4, T1)], schema
+    )
+    merge_into_periods(table, first, "k", mark=T1)
+    before = table.parts()
+    change = spark.createDataFrame([("a", 2025, 2, 10, T2), ("d", 2025, 4, 5, T2)], schema)
+    merge_into_periods(table, change, "k", mark=T2)
+    after = table.parts()
+    assert after["2025-03"] == before["2025-03"] and after["none"] == before["none"]
+    assert "2025-01" not in after and after["2025-02"] != before["2025-02"]
+    want = [("a", 2025, 2, 10), ("b", 2025, 2, 2), ("c", 2025, 3, 3), ("d", 2025, 4, 5), ("n", None, None, 4)]
+    assert sorted(tuple(r)[:4] for r in table.read().collect()) == want
+    merge_into_periods(table, change, "k", mark=T2)
+    assert sorted(tuple(r)[:4] for r in table.read().collect()) == want
+    assert table.head()["mark"] == T2
