@@ -335,6 +335,83 @@ def rpt_forecast_accuracy(fct_gl: DataFrame, fct_forecast: DataFrame, dims: Dime
     )
 
 
+def forecast_accuracy_from_staging(
+    stg_gl: DataFrame, stg_forecast: DataFrame, dims: Dimensions, fx: DataFrame, settings: Settings = DEFAULT
+) -> DataFrame:
+    """The forecast accuracy report straight from the staged ledger and forecast.
+
+    Ledger and forecast lines are unioned and looked up once, then one
+    aggregation per cell sums the actuals and each reforecast version side by
+    side (staging keeps only the configured versions); cells with a NULL part
+    stay apart per source, so they never meet the other side.  Each version
+    present in a cell becomes one output row.
+    """
+    from finplan.operators.dimensions import fiscal_period
+    from finplan.operators.facts import lenient_rate, monthly_rates
+
+    fy, fm = fiscal_period(F.col("posting_date"), settings.calendar_start, settings.calendar_days)
+    codes = ("gl_account", "cost_center", "subsidiary")
+    none_text = F.lit(None).cast("string")
+    actual = stg_gl.select(
+        fy.alias("fiscal_year"), fm.alias("fiscal_month"), *codes, F.lit("actual").alias("_source"),
+        none_text.alias("version"), "currency", F.col("net_amount").alias("_amount"),
+    )
+    fc = stg_forecast.select(
+        "fiscal_year", "fiscal_month", *codes, F.lit("forecast").alias("_source"), "version",
+        none_text.alias("currency"), F.col("forecast_amount_php").alias("_amount"),
+    )
+    rows = actual.unionByName(fc)
+    rates = monthly_rates(fx)
+    rows = rows.join(
+        rates, (rows["fiscal_year"] == rates["_fx_y"]) & (rows["fiscal_month"] == rates["_fx_m"]), "left"
+    )
+    rows = left_lookup(rows, dims.account, [("gl_account", "gl_account_code")], ["account_key", "sign_convention"], "_a_")
+    rows = left_lookup(rows, dims.cost_center, [("cost_center", "cost_center_code")], ["cost_center_key"], "_c_")
+    rows = left_lookup(rows, dims.subsidiary, [("subsidiary", "subsidiary_code")], ["subsidiary_key", *SUB_ATTRS], "_s_")
+    sign = F.coalesce(F.col("sign_convention"), F.lit(1))
+    is_actual = F.col("_source") == "actual"
+    amount = F.when(
+        is_actual, F.round(F.col("_amount") * lenient_rate(settings) * sign, 2).cast(MONEY)
+    ).otherwise(F.col("_amount").cast(MONEY))
+    any_null = None
+    for c in CELL:
+        any_null = F.col(c).isNull() if any_null is None else any_null | F.col(c).isNull()
+    shaped = rows.select(
+        *CELL, *SUB_ATTRS, F.when(any_null, F.col("_source")).alias("_unmatched_source"), "_source", "version",
+        amount.alias("_amt"),
+    )
+    versions = list(settings.forecast_versions)
+    per_version = []
+    for i, v in enumerate(versions):
+        is_v = (F.col("_source") == "forecast") & (F.col("version") == v)
+        per_version += [F.sum(F.when(is_v, F.col("_amt"))).alias(f"_fc{i}"), F.count_if(is_v).alias(f"_n{i}")]
+    cells = shaped.groupBy(*CELL, *SUB_ATTRS, "_unmatched_source").agg(
+        F.coalesce(F.sum(F.when(is_actual, F.col("_amt"))), F.lit(0)).cast(MONEY).alias("actual_php"), *per_version
+    )
+    entries = F.array(
+        *[
+            F.when(
+                F.col(f"_n{i}") > 0,
+                F.struct(F.lit(v).alias("forecast_version"), F.col(f"_fc{i}").cast(MONEY).alias("forecast_php")),
+            )
+            for i, v in enumerate(versions)
+        ]
+    )
+    exploded = cells.select("*", F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("_v"))
+    err = (F.col("actual_php") - F.col("_v.forecast_php")).cast(MONEY)
+    return exploded.select(
+        "fiscal_year",
+        "fiscal_month",
+        "_v.forecast_version",
+        "subsidiary_code",
+        "subsidiary_name",
+        "actual_php",
+        "_v.forecast_php",
+        err.alias("forecast_error_php"),
+        pct(F.abs(err), F.abs(F.col("_v.forecast_php"))).alias("abs_pct_error"),
+    )
+
+
 def rpt_subsidiary_consolidation(pnl: DataFrame, fct_ic: DataFrame) -> DataFrame:
     """Group revenue and net income per period after intercompany eliminations.
 

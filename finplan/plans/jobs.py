@@ -196,7 +196,7 @@ def dashboard(spark: SparkSession, root: str, period: tuple[int, int] | None) ->
     if period is None:
         row = C.latest_closed_period(s.tables.period_locks).first()
         if row is None:
-            return s.executive_dashboard((0, 1)).limit(0)
+            return s.rpt_executive_dashboard
         period = (int(row["fiscal_year"]), int(row["fiscal_month"]))
     return s.executive_dashboard(period)
 

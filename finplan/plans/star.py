@@ -135,7 +135,10 @@ class Star:
 
     @cached_property
     def rpt_forecast_accuracy(self) -> DataFrame:
-        return R.rpt_forecast_accuracy(self.fct_gl_actuals, self.fct_forecast, self.dims)
+        """Forecast accuracy in its fused plan (one union, lookups once, one aggregation)."""
+        return R.forecast_accuracy_from_staging(
+            self.stg_gl_actuals, self.stg_forecast, self.dims, self.tables.fx_rates, self.settings
+        )
 
     @cached_property
     def rpt_subsidiary_consolidation(self) -> DataFrame:
