@@ -119,3 +119,70 @@ def reconcile_report_totals(
         F.coalesce(F.sum("_report"), F.lit(0)).cast(MONEY).alias("report_total"),
     )
     return totals.withColumn("difference", (F.col("report_total") - F.col("fact_total")).cast(MONEY))
+
+
+def budget_utilization_ytd(variance: DataFrame) -> DataFrame:
+    """Year-to-date actual against year-to-date budget per subsidiary and account type.
+
+    Budget and actuals are both magnitudes per account type (revenue made
+    positive in the actuals fact), so their ratio is the share of the plan
+    used so far.  Built over the variance report's cells aggregated to one
+    row per subsidiary, account type and month, so the window is tiny.
+    """
+    from finplan.functions.money import pct
+
+    monthly = (
+        variance.filter(F.col("fiscal_year").isNotNull() & F.col("fiscal_month").isNotNull())
+        .groupBy("fiscal_year", "fiscal_month", "subsidiary_code", "account_type")
+        .agg(F.sum("actual_php").alias("_actual"), F.sum("budget_php").alias("_budget"))
+    )
+    w = (
+        Window.partitionBy("subsidiary_code", "account_type", "fiscal_year")
+        .orderBy("fiscal_month")
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    actual = F.sum("_actual").over(w).cast(MONEY)
+    budget = F.sum("_budget").over(w).cast(MONEY)
+    out = monthly.select(
+        "fiscal_year", "fiscal_month", "subsidiary_code", "account_type",
+        actual.alias("actual_ytd_php"), budget.alias("budget_ytd_php"),
+    )
+    return out.withColumn("utilization_pct", pct(F.col("actual_ytd_php"), F.col("budget_ytd_php")))
+
+
+def intercompany_by_pair(fct_ic: DataFrame, dims: Dimensions) -> DataFrame:
+    """Intercompany charges per period, sending and receiving company and charge type.
+
+    The elimination in the consolidation takes these amounts off group
+    revenue; this view shows which pairs of companies they come from.
+    """
+    subs = dims.subsidiary
+    ic = left_lookup(fct_ic, subs, [("from_subsidiary_key", "subsidiary_key")], ["subsidiary_code"], "_f_")
+    ic = ic.withColumnRenamed("subsidiary_code", "from_subsidiary_code")
+    ic = left_lookup(ic, subs, [("to_subsidiary_key", "subsidiary_key")], ["subsidiary_code"], "_t_")
+    ic = ic.withColumnRenamed("subsidiary_code", "to_subsidiary_code")
+    return ic.groupBy("fiscal_year", "fiscal_month", "from_subsidiary_code", "to_subsidiary_code", "ic_type").agg(
+        F.count(F.lit(1)).alias("charge_count"), F.sum("amount_php").cast(MONEY).alias("amount_php")
+    )
+
+
+def forecast_bias(accuracy: DataFrame) -> DataFrame:
+    """Bias of each reforecast version per subsidiary: total signed error and error share.
+
+    A positive bias means actuals came in above the forecast.  The share
+    divides the summed error by the summed absolute forecast, so large cells
+    weigh more than small ones.
+    """
+    from finplan.functions.money import pct
+
+    agg = accuracy.groupBy("forecast_version", "subsidiary_code").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.sum("forecast_php").cast(MONEY).alias("forecast_php"),
+        F.sum("actual_php").cast(MONEY).alias("actual_php"),
+        F.sum("forecast_error_php").cast(MONEY).alias("total_error_php"),
+        F.sum(F.abs("forecast_php")).alias("_abs_forecast"),
+    )
+    return agg.select(
+        "forecast_version", "subsidiary_code", "cells", "forecast_php", "actual_php", "total_error_php",
+        pct(F.col("total_error_php"), F.col("_abs_forecast")).alias("bias_pct"),
+    )

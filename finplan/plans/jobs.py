@@ -245,6 +245,19 @@ def reconcile_report_totals(spark: SparkSession, root: str) -> DataFrame:
     return A.reconcile_report_totals(s.fct_gl_actuals, s.fct_budget, s.fct_forecast, s.rpt_variance_analysis)
 
 
+def budget_utilization_ytd(spark: SparkSession, root: str) -> DataFrame:
+    return A.budget_utilization_ytd(star(spark, root).rpt_variance_analysis)
+
+
+def intercompany_by_pair(spark: SparkSession, root: str) -> DataFrame:
+    s = star(spark, root)
+    return A.intercompany_by_pair(s.fct_intercompany, s.dims)
+
+
+def forecast_bias(spark: SparkSession, root: str) -> DataFrame:
+    return A.forecast_bias(star(spark, root).rpt_forecast_accuracy)
+
+
 # treasury
 def classify_bank_transactions(spark: SparkSession, root: str) -> DataFrame:
     return B.classify_bank_transactions(star(spark, root).tables.bank_txns)
