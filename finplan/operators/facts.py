@@ -19,6 +19,7 @@ from finplan.operators.dimensions import (
     SCENARIO_BUDGET,
     SCENARIO_FORECAST,
     Dimensions,
+    fiscal_period,
     scenario_key,
 )
 from finplan.operators.lookups import bounded, left_lookup
@@ -27,15 +28,17 @@ CELL = ("fiscal_year", "fiscal_month", "account_key", "cost_center_key", "subsid
 
 
 def with_period(df: DataFrame, dims: Dimensions, date_col: str) -> DataFrame:
-    """Add ``date_key``, ``fiscal_year``, ``fiscal_month`` from the date spine.
+    """Add ``date_key``, ``fiscal_year``, ``fiscal_month`` of the date spine row for a date.
 
     Dates outside the spine get NULLs.  Any period columns the input already
-    has are replaced.
+    has are replaced.  The spine's own rule (``fiscal_period``) is applied to
+    the date directly, which gives the same values as joining the spine
+    without a join.
     """
-    base = df.drop("date_key", "fiscal_year", "fiscal_month")
-    return left_lookup(
-        base, dims.date, [(date_col, "date_key")], ["date_key", "fiscal_year", "fiscal_month"], prefix="_d_"
-    )
+    settings = dims.settings
+    d = F.col(date_col)
+    fy, fm = fiscal_period(d, settings.calendar_start, settings.calendar_days)
+    return df.withColumns({"date_key": F.when(fy.isNotNull(), d), "fiscal_year": fy, "fiscal_month": fm})
 
 
 def monthly_rates(fx: DataFrame) -> DataFrame:
@@ -191,7 +194,8 @@ def fct_cash_flow(stg_bank: DataFrame, dims: Dimensions, settings: Settings = DE
 
 def fct_ap_ar(stg_ap_ar: DataFrame, dims: Dimensions) -> DataFrame:
     """Payables and receivables with signed amounts (payables negative)."""
-    inv = left_lookup(stg_ap_ar, dims.date, [("invoice_date", "date_key")], ["date_key"], "_d_")
+    fy, _ = fiscal_period(F.col("invoice_date"), dims.settings.calendar_start, dims.settings.calendar_days)
+    inv = stg_ap_ar.withColumn("date_key", F.when(fy.isNotNull(), F.col("invoice_date")))
     inv = left_lookup(inv, dims.subsidiary, [("subsidiary", "subsidiary_code")], ["subsidiary_key"], "_s_")
     amount = F.col("amount_php")
     return inv.select(
