@@ -35,6 +35,27 @@ def fiscal_calendar(spark: SparkSession, years: list[int] | range) -> DataFrame:
     )
 
 
+def fiscal_calendar_for(years: DataFrame) -> DataFrame:
+    """Twelve periods for every fiscal year in a ``fiscal_year`` column (NULL years skipped).
+
+    Each distinct year expands to its months with a generator, so the
+    calendar follows whatever years the data holds.
+    """
+    month = F.col("fiscal_month")
+    quarter = ((month - 1) / 3).cast("int") + 1
+    ys = years.select("fiscal_year").filter(F.col("fiscal_year").isNotNull()).distinct()
+    months = ys.select("fiscal_year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("fiscal_month"))
+    return months.select(
+        "fiscal_year",
+        "fiscal_month",
+        quarter.alias("fiscal_quarter"),
+        F.format_string("%04d-%02d", F.col("fiscal_year"), month).alias("period_name"),
+        F.format_string("%04d-Q%d", F.col("fiscal_year"), quarter).alias("quarter_name"),
+        (quarter == 4).alias("is_q4"),
+        (month == 12).alias("is_year_end"),
+    )
+
+
 def seasonal_factor(month: Column, account_type: Column, settings: Settings = DEFAULT) -> Column:
     return (
         F.when((month == 12) & (account_type == settings.revenue_account_type), F.lit(DECEMBER_REVENUE_FACTOR))

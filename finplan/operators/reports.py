@@ -58,14 +58,15 @@ def variance_cells(
     """Actual, budget and forecast sums per cell, 0 where a source lacks the cell.
 
     ``forecast="all"`` adds every reforecast version of a cell (the report's
-    historical definition); ``forecast="latest"`` counts only the latest one.
+    historical definition); ``forecast="latest"`` counts only the latest one;
+    any other value names the one version to count.
     """
     if forecast == "latest":
         fc = latest_version_forecast(fct_forecast)
     elif forecast == "all":
         fc = fct_forecast
     else:
-        raise ValueError(f"forecast must be 'all' or 'latest', not {forecast!r}")
+        fc = fct_forecast.filter(F.col("version") == forecast)
     rows = (
         _cell_rows(fct_gl, "actual", "actual_php", F.col("net_amount_php"))
         .unionByName(_cell_rows(fct_budget, "budget", "budget_php", F.col("budget_amount_php")))
@@ -106,6 +107,8 @@ def variance_cells_from_staging(
         "fiscal_year", "fiscal_month", *codes, F.lit("budget").alias("_source"), none_text.alias("version"),
         none_text.alias("currency"), F.col("budget_amount_php").alias("_amount"),
     )
+    if forecast not in ("all", "latest"):
+        stg_forecast = stg_forecast.filter(F.col("version") == forecast)
     fc = stg_forecast.select(
         "fiscal_year", "fiscal_month", *codes, F.lit("forecast").alias("_source"), "version",
         none_text.alias("currency"), F.col("forecast_amount_php").alias("_amount"),
@@ -141,14 +144,12 @@ def variance_cells_from_staging(
     def measure(source: str, col: str = "_amt") -> Column:
         return F.coalesce(F.sum(F.when(F.col("_source") == source, F.col(col))), F.lit(0)).cast(MONEY)
 
-    if forecast == "all":
+    if forecast != "latest":
         return shaped.groupBy(*CELL, *ATTRS, "_unmatched_source").agg(
             measure("actual").alias("actual_php"),
             measure("budget").alias("budget_php"),
             measure("forecast").alias("forecast_php"),
         )
-    if forecast != "latest":
-        raise ValueError(f"forecast must be 'all' or 'latest', not {forecast!r}")
     per_version = shaped.groupBy(*CELL, *ATTRS, "_unmatched_source", "_source", "_version").agg(
         F.sum("_amt").alias("_sum")
     )

@@ -308,6 +308,11 @@ def phase_budget(spark: SparkSession, root: str) -> DataFrame:
     return P.phase_budget(base, s.tables.accounts, RUN.phase_years, s.settings)
 
 
+def fiscal_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """The fiscal calendar for every year the lock table covers."""
+    return P.fiscal_calendar_for(star(spark, root).tables.period_locks)
+
+
 # data quality
 def _rule_tables(s: Star):
     def get(name: str) -> DataFrame:

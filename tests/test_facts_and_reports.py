@@ -150,3 +150,14 @@ def test_subsidiary_dimension_takes_smallest_cost_center(spark):
     rows = {r["subsidiary_code"]: r for r in dims.subsidiary.collect()}
     assert rows["SUB_A"]["subsidiary_name"] == "Alpha Holdings Inc."
     assert dims.cost_center.filter(F.col("is_shared_service")).count() == 1
+
+
+def test_variance_can_count_one_named_forecast_version(spark):
+    from finplan.plans import jobs
+    import os
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    s = jobs.star(spark, root)
+    rf2 = s.variance("RF2").agg(F.sum("forecast_php")).first()[0]
+    want = s.fct_forecast.filter(F.col("version") == "RF2").agg(F.sum("forecast_amount_php")).first()[0]
+    assert rf2 == want
