@@ -7,7 +7,7 @@ join where the natural key is at hand.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -195,15 +195,44 @@ def dim_employee(stg_roster: DataFrame, cost_centers: DataFrame, subsidiaries: D
     )
 
 
-@dataclass(frozen=True)
 class Dimensions:
-    """The dimensions facts look up, each hinted for broadcast where safe."""
+    """The dimensions facts look up, built on first use.
 
-    date: DataFrame
-    account: DataFrame
-    cost_center: DataFrame
-    subsidiary: DataFrame
-    settings: Settings
+    The date spine is bounded by its parameters and always broadcast; the
+    account, cost-center and subsidiary dimensions are left to Spark's
+    size-checked broadcast decision (see ``finplan.operators.lookups``).
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        accounts: DataFrame,
+        cost_centers: DataFrame,
+        locks: DataFrame,
+        settings: Settings = DEFAULT,
+    ):
+        self.spark = spark
+        self.settings = settings
+        self._accounts = accounts
+        self._cost_centers = cost_centers
+        self._locks = locks
+
+    @cached_property
+    def date(self) -> DataFrame:
+        s = self.settings
+        return bounded(dim_date(self.spark, self._locks, s.calendar_start, s.calendar_days))
+
+    @cached_property
+    def account(self) -> DataFrame:
+        return dim_account(self._accounts, self.settings)
+
+    @cached_property
+    def cost_center(self) -> DataFrame:
+        return dim_cost_center(self._cost_centers, self.settings)
+
+    @cached_property
+    def subsidiary(self) -> DataFrame:
+        return dim_subsidiary(self._cost_centers, self.settings)
 
     @property
     def calendar_end(self) -> date:
@@ -217,16 +246,5 @@ def build_dimensions(
     locks: DataFrame,
     settings: Settings = DEFAULT,
 ) -> Dimensions:
-    """Date, account, cost-center and subsidiary dimensions for fact lookups.
-
-    The date spine is bounded by its parameters and always broadcast; the
-    other three are left to Spark's size-checked broadcast decision (see
-    ``finplan.operators.lookups``).
-    """
-    return Dimensions(
-        date=bounded(dim_date(spark, locks, settings.calendar_start, settings.calendar_days)),
-        account=dim_account(accounts, settings),
-        cost_center=dim_cost_center(cost_centers, settings),
-        subsidiary=dim_subsidiary(cost_centers, settings),
-        settings=settings,
-    )
+    """Date, account, cost-center and subsidiary dimensions for fact lookups."""
+    return Dimensions(spark, accounts, cost_centers, locks, settings)
