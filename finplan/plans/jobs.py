@@ -60,128 +60,158 @@ RUN = RunParameters()
 
 
 def star(spark: SparkSession, root: str, params: RunParameters = RUN) -> Star:
+    """The lazy star schema over ``root`` with this run's parameters."""
     return Star(spark, root, params.settings, params.as_of)
 
 
 # staging
 def stg_gl_actuals(spark: SparkSession, root: str) -> DataFrame:
+    """One actuals ledger from ERP lines (with a journal id, net recomputed) and all manual adjustments."""
     return star(spark, root).stg_gl_actuals
 
 
 def stg_budget(spark: SparkSession, root: str) -> DataFrame:
+    """Budget lines with an amount and a year, amount renamed to pesos."""
     return star(spark, root).stg_budget
 
 
 def stg_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast lines of the valid reforecast versions with an amount and a year."""
     return star(spark, root).stg_forecast
 
 
 def stg_bank_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Bank lines with a reference and a date; resends kept."""
     return star(spark, root).stg_bank_statements
 
 
 def stg_manual_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    """Identified manual adjustments of the accepted types."""
     return star(spark, root).stg_manual_adjustments
 
 
 def stg_employee_roster(spark: SparkSession, root: str) -> DataFrame:
+    """Roster rows with an employee id."""
     return star(spark, root).stg_employee_roster
 
 
 def stg_ap_ar(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices with an id and their days outstanding as of the run's statement date."""
     return star(spark, root).stg_ap_ar
 
 
 def stg_intercompany(spark: SparkSession, root: str) -> DataFrame:
+    """Intercompany charges with an id between two different companies."""
     return star(spark, root).stg_intercompany
 
 
 # dimensions
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """The daily date spine with calendar, fiscal and lock fields."""
     return star(spark, root).dims.date
 
 
 def dim_account(spark: SparkSession, root: str) -> DataFrame:
+    """Active accounts with surrogate keys and the revenue sign flip."""
     return star(spark, root).dims.account
 
 
 def dim_cost_center(spark: SparkSession, root: str) -> DataFrame:
+    """Every cost center, flagging the shared-service center."""
     return star(spark, root).dims.cost_center
 
 
 def dim_subsidiary(spark: SparkSession, root: str) -> DataFrame:
+    """One row per subsidiary code of the cost-center hierarchy."""
     return star(spark, root).dims.subsidiary
 
 
 def dim_scenario(spark: SparkSession, root: str) -> DataFrame:
+    """Scenarios present in actuals, budget and forecast, with their first load date."""
     return star(spark, root).dim_scenario
 
 
 def dim_employee(spark: SparkSession, root: str) -> DataFrame:
+    """Employees with cost-center and subsidiary keys and annual base pay."""
     return star(spark, root).dim_employee
 
 
 # facts
 def fct_gl_actuals(spark: SparkSession, root: str) -> DataFrame:
+    """The actuals fact: ledger lines with keys and amounts in pesos."""
     return star(spark, root).fct_gl_actuals
 
 
 def fct_budget(spark: SparkSession, root: str) -> DataFrame:
+    """The budget fact with cell keys and the budget scenario."""
     return star(spark, root).fct_budget
 
 
 def fct_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The forecast fact with cell keys and the reforecast scenario."""
     return star(spark, root).fct_forecast
 
 
 def fct_cash_flow(spark: SparkSession, root: str) -> DataFrame:
+    """The cash fact: bank lines with period, subsidiary and a mapped account."""
     return star(spark, root).fct_cash_flow
 
 
 def fct_ap_ar(spark: SparkSession, root: str) -> DataFrame:
+    """Payables and receivables with signed amounts and days outstanding."""
     return star(spark, root).fct_ap_ar
 
 
 def fct_intercompany(spark: SparkSession, root: str) -> DataFrame:
+    """Intercompany charges with period and both companies' keys."""
     return star(spark, root).fct_intercompany
 
 
 def to_reporting_currency(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger net amounts in pesos by the lenient rule (USD rate for any foreign code, 1 when missing)."""
     s = star(spark, root)
     return X.to_reporting_currency(s.stg_gl_actuals, s.dims, s.tables.fx_rates, False, s.settings)
 
 
 def strict_fx_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger net amounts in pesos only where pesos or a known USD rate apply; NULL otherwise."""
     s = star(spark, root)
     return X.to_reporting_currency(s.stg_gl_actuals, s.dims, s.tables.fx_rates, True, s.settings)
 
 
 # reports
 def rpt_variance_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """Actual, budget and forecast side by side per period, account, cost center and subsidiary."""
     return star(spark, root).rpt_variance_analysis
 
 
 def variance_latest_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The variance report counting only each cell's latest reforecast version."""
     return star(spark, root).variance("latest")
 
 
 def rpt_pnl_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Profit and loss waterfall per period and subsidiary."""
     return star(spark, root).rpt_pnl_summary
 
 
 def rpt_cost_center_variance(spark: SparkSession, root: str) -> DataFrame:
+    """Actual against budget per period, cost center and subsidiary."""
     return star(spark, root).rpt_cost_center_variance
 
 
 def rpt_cash_flow_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Cash movement by category per period and subsidiary."""
     return star(spark, root).rpt_cash_flow_statement
 
 
 def rpt_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Error of each reforecast version against actuals per forecast cell."""
     return star(spark, root).rpt_forecast_accuracy
 
 
 def rpt_subsidiary_consolidation(spark: SparkSession, root: str) -> DataFrame:
+    """Group revenue and net income per period after intercompany eliminations."""
     return star(spark, root).rpt_subsidiary_consolidation
 
 
@@ -202,19 +232,23 @@ def dashboard(spark: SparkSession, root: str, period: tuple[int, int] | None) ->
 
 
 def rpt_executive_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Group KPIs and status flags for the latest closed period."""
     return dashboard(spark, root, None)
 
 
 def executive_dashboard_for_period(spark: SparkSession, root: str) -> DataFrame:
+    """The executive dashboard for the run's chosen period."""
     return dashboard(spark, root, RUN.dashboard_period)
 
 
 # period close
 def latest_closed_period(spark: SparkSession, root: str) -> DataFrame:
+    """The latest closed fiscal period, compared as a year-month pair."""
     return C.latest_closed_period(star(spark, root).tables.period_locks)
 
 
 def late_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Per closed period, ledger lines loaded after its close date."""
     s = star(spark, root)
     return C.late_postings(s.fct_gl_actuals, s.tables.period_locks)
 
@@ -223,77 +257,94 @@ def late_postings(spark: SparkSession, root: str) -> DataFrame:
 
 # follow-up analyses
 def gross_profit_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """P&L rows with negative gross profit, for escalation."""
     return A.gross_profit_alerts(star(spark, root).rpt_pnl_summary)
 
 
 def missing_fx_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Foreign-currency ledger lines whose period has no USD rate."""
     s = star(spark, root)
     return A.missing_fx_rates(s.stg_gl_actuals, s.dims, s.tables.fx_rates, s.settings)
 
 
 def unmapped_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger codes that find no account, cost center or subsidiary."""
     s = star(spark, root)
     return A.unmapped_postings(s.stg_gl_actuals, s.dims)
 
 
 def pnl_year_to_date(spark: SparkSession, root: str) -> DataFrame:
+    """Year-to-date revenue, gross profit, EBITDA and net income per subsidiary."""
     return A.pnl_year_to_date(star(spark, root).rpt_pnl_summary)
 
 
 def reconcile_report_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Variance-report totals against fact totals per period and measure."""
     s = star(spark, root)
     return A.reconcile_report_totals(s.fct_gl_actuals, s.fct_budget, s.fct_forecast, s.rpt_variance_analysis)
 
 
 def budget_utilization_ytd(spark: SparkSession, root: str) -> DataFrame:
+    """Year-to-date actual against year-to-date budget per subsidiary and account type."""
     return A.budget_utilization_ytd(star(spark, root).rpt_variance_analysis)
 
 
 def intercompany_by_pair(spark: SparkSession, root: str) -> DataFrame:
+    """Intercompany charges per period and pair of companies."""
     s = star(spark, root)
     return A.intercompany_by_pair(s.fct_intercompany, s.dims)
 
 
 def forecast_bias(spark: SparkSession, root: str) -> DataFrame:
+    """Signed error of each reforecast version per subsidiary."""
     return A.forecast_bias(star(spark, root).rpt_forecast_accuracy)
 
 
 # treasury
 def classify_bank_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Debit, credit, net and cash-flow category of bank lines from amount and direction."""
     return B.classify_bank_transactions(star(spark, root).tables.bank_txns)
 
 
 def bank_running_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Each bank account's balance after every line, from zero."""
     return B.bank_running_balance(star(spark, root).stg_bank_statements)
 
 
 def daily_cash_position(spark: SparkSession, root: str) -> DataFrame:
+    """Daily inflow, outflow and closing position per bank account."""
     return B.daily_cash_position(star(spark, root).stg_bank_statements)
 
 
 # payables and receivables
 def ap_ar_ageing(spark: SparkSession, root: str) -> DataFrame:
+    """Open payables and receivables by past-due bucket per subsidiary."""
     return AR.ap_ar_ageing(star(spark, root).stg_ap_ar, RUN.as_of)
 
 
 def average_days_outstanding(spark: SparkSession, root: str) -> DataFrame:
+    """Mean days outstanding per subsidiary, document type and invoice month."""
     return AR.average_days_outstanding(star(spark, root).stg_ap_ar)
 
 
 def approx_distinct_counterparties(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct counterparties per subsidiary and document type."""
     return AR.approx_distinct_counterparties(star(spark, root).tables.invoices)
 
 
 def approx_days_outstanding_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile days outstanding."""
     return AR.approx_days_outstanding_quantiles(star(spark, root).stg_ap_ar)
 
 
 # workforce
 def headcount_by_cost_center(spark: SparkSession, root: str) -> DataFrame:
+    """Headcount by status and active base pay per cost center and subsidiary."""
     return W.headcount_by_cost_center(star(spark, root).stg_employee_roster)
 
 
 def personnel_cost_variance(spark: SparkSession, root: str) -> DataFrame:
+    """Booked personnel cost against roster pay per cost center and month."""
     s = star(spark, root)
     first = s.settings.calendar_start
     last = s.dims.calendar_end.replace(day=1)
@@ -302,6 +353,7 @@ def personnel_cost_variance(spark: SparkSession, root: str) -> DataFrame:
 
 # planning
 def phase_budget(spark: SparkSession, root: str) -> DataFrame:
+    """The January plan base of each account, cost center and subsidiary spread over the run's years."""
     s = star(spark, root)
     year, month = RUN.phase_base_period
     base = P.budget_base(s.tables.budget_lines, year, month, RUN.phase_base_version)
@@ -322,22 +374,27 @@ def _rule_tables(s: Star):
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of the ledger's required columns."""
     return Q.without_rule_type(Q.evaluate(Q.NOT_NULL_RULES, _rule_tables(star(spark, root))))
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated non-NULL values of the columns that must be unique."""
     return Q.without_rule_type(Q.evaluate(Q.UNIQUE_RULES, _rule_tables(star(spark, root))))
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Values outside each column's accepted list."""
     return Q.without_rule_type(Q.evaluate(Q.ACCEPTED_VALUE_RULES, _rule_tables(star(spark, root))))
 
 
 def check_between(spark: SparkSession, root: str) -> DataFrame:
+    """Values outside each column's inclusive range."""
     return Q.without_rule_type(Q.evaluate(Q.RANGE_RULES, _rule_tables(star(spark, root))))
 
 
 def build_quality_report(s: Star) -> DataFrame:
+    """Every rule's failure count plus the late-posting control, as one lazy report."""
     rules = Q.evaluate(Q.ALL_RULES, _rule_tables(s))
     return Q.quality_report(rules, C.late_postings(s.fct_gl_actuals, s.tables.period_locks))
 
@@ -360,6 +417,7 @@ def publish_quality_report(report: DataFrame, path: str, fail_on_violation: bool
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every rule's failures and the late-posting control, written and returned."""
     report = build_quality_report(star(spark, root))
     return publish_quality_report(report, run_folder(spark, "quality_report"))
 
@@ -379,6 +437,7 @@ def close_period(spark: SparkSession, root: str) -> DataFrame:
 
 # loads
 def stamp_load(spark: SparkSession, root: str) -> DataFrame:
+    """Manual adjustments stamped with their feed tag and the run's load time."""
     return CSV.stamp_load(star(spark, root).tables.gl_adjustments, "EXCEL_UPLOAD", RUN.loaded_at)
 
 
@@ -431,6 +490,7 @@ INCREMENTAL_BATCHES_PER_RUN = 256
 
 
 def incremental_gl_load(spark: SparkSession, root: str) -> DataFrame:
+    """The actuals fact kept current by merging each new load batch by journal id."""
     s = star(spark, root)
     folder = run_folder(spark, "fct_gl_actuals")
 
@@ -444,6 +504,7 @@ def incremental_gl_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_cash_load(spark: SparkSession, root: str) -> DataFrame:
+    """The cash fact kept current by merging each new bank batch by reference."""
     s = star(spark, root)
     folder = run_folder(spark, "fct_cash_flow")
 
@@ -457,6 +518,7 @@ def incremental_cash_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_intercompany_load(spark: SparkSession, root: str) -> DataFrame:
+    """The intercompany fact kept current by merging each new batch by id."""
     s = star(spark, root)
     folder = run_folder(spark, "fct_intercompany")
 
@@ -501,4 +563,5 @@ def build_core_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_report_views(spark: SparkSession, root: str) -> DataFrame:
+    """Staging views and reports registered as SQL views, with their row counts."""
     return CORE.publish_report_views(star(spark, root))
