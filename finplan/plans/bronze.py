@@ -26,7 +26,9 @@ SEED_REPORT = "lookup string, rows bigint"
 LOOKUPS = ("accounts", "cost_centers", "fx_rates", "fiscal_calendar")
 
 
-def load_feed(spark: SparkSession, path: str, feed: str, bronze_root: str, loaded_at: datetime) -> tuple[int, int]:
+def load_feed(
+    spark: SparkSession, path: str, feed: str, bronze_root: str, loaded_at: datetime, reset: bool = False
+) -> tuple[int, int]:
     """Append one feed file to its bronze table; returns (rows loaded, rows rejected).
 
     The parsed lines are persisted once, so the row counts, the good rows
@@ -40,7 +42,7 @@ def load_feed(spark: SparkSession, path: str, feed: str, bronze_root: str, loade
         ).first()
         names = [f.name for f in feed_schema(feed).fields]
         good = CSV.stamp_load(parsed.filter(F.col("reason").isNull()).select(*names), CSV.feed_tag(feed), loaded_at)
-        good.write.mode("append").parquet(f"{bronze_root}/{feed}")
+        good.write.mode("overwrite" if reset else "append").parquet(f"{bronze_root}/{feed}")
         rejects = CSV.number_rejects(parsed, offsets).select(
             F.col("_file").alias("file"),
             "line_number",
@@ -61,12 +63,15 @@ def load_bronze(
     bronze_root: str,
     loaded_at: datetime,
     files: dict[str, str] | None = None,
+    reset: bool = False,
 ) -> DataFrame:
     """Append every feed file found under ``data_dir`` to its bronze table.
 
     ``files`` maps a feed to its file name (default ``<feed>.csv``).  A
     missing file is skipped with a warning and reported with 0 rows.
-    Returns one row per feed: feed, rows_loaded, rows_rejected.
+    Loads append by default, so history is never lost; ``reset=True``
+    replaces each loaded feed's bronze table instead.  Returns one row per
+    feed: feed, rows_loaded, rows_rejected.
     """
     report = []
     for feed in FEEDS:
@@ -75,7 +80,7 @@ def load_bronze(
             log.warning("feed file %s is missing; %s skipped", path, feed)
             report.append((feed, 0, 0))
             continue
-        report.append((feed, *load_feed(spark, path, feed, bronze_root, loaded_at)))
+        report.append((feed, *load_feed(spark, path, feed, bronze_root, loaded_at, reset)))
     return spark.createDataFrame(report, LOAD_REPORT)
 
 
