@@ -236,9 +236,9 @@ def rpt_executive_dashboard(spark: SparkSession, root: str) -> DataFrame:
     return dashboard(spark, root, None)
 
 
-def executive_dashboard_for_period(spark: SparkSession, root: str) -> DataFrame:
+def executive_dashboard_for_period(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
     """The executive dashboard for the run's chosen period."""
-    return dashboard(spark, root, RUN.dashboard_period)
+    return dashboard(spark, root, params.dashboard_period)
 
 
 # period close
@@ -317,9 +317,9 @@ def daily_cash_position(spark: SparkSession, root: str) -> DataFrame:
 
 
 # payables and receivables
-def ap_ar_ageing(spark: SparkSession, root: str) -> DataFrame:
+def ap_ar_ageing(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
     """Open payables and receivables by past-due bucket per subsidiary."""
-    return AR.ap_ar_ageing(star(spark, root).stg_ap_ar, RUN.as_of)
+    return AR.ap_ar_ageing(star(spark, root, params).stg_ap_ar, params.as_of)
 
 
 def average_days_outstanding(spark: SparkSession, root: str) -> DataFrame:
@@ -352,12 +352,12 @@ def personnel_cost_variance(spark: SparkSession, root: str) -> DataFrame:
 
 
 # planning
-def phase_budget(spark: SparkSession, root: str) -> DataFrame:
+def phase_budget(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
     """The January plan base of each account, cost center and subsidiary spread over the run's years."""
-    s = star(spark, root)
-    year, month = RUN.phase_base_period
-    base = P.budget_base(s.tables.budget_lines, year, month, RUN.phase_base_version)
-    return P.phase_budget(base, s.tables.accounts, RUN.phase_years, s.settings)
+    s = star(spark, root, params)
+    year, month = params.phase_base_period
+    base = P.budget_base(s.tables.budget_lines, year, month, params.phase_base_version)
+    return P.phase_budget(base, s.tables.accounts, params.phase_years, s.settings)
 
 
 def fiscal_calendar(spark: SparkSession, root: str) -> DataFrame:
@@ -423,28 +423,28 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 # period close writers
-def seed_period_locks(spark: SparkSession, root: str) -> DataFrame:
+def seed_period_locks(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
     """Seed OPEN rows for the run's lock years into a copy of the lock table."""
-    table = control.lock_table(spark, run_folder(spark, "period_locks"), star(spark, root).tables.period_locks)
-    return control.seed_locks(table, RUN.lock_years)
+    table = control.lock_table(spark, run_folder(spark, "period_locks"), star(spark, root, params).tables.period_locks)
+    return control.seed_locks(table, params.lock_years)
 
 
-def close_period(spark: SparkSession, root: str) -> DataFrame:
+def close_period(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
     """Close the run's period in a copy of the lock table."""
-    table = control.lock_table(spark, run_folder(spark, "period_locks"), star(spark, root).tables.period_locks)
-    return control.close_locked_period(table, RUN.close_year, RUN.close_month, RUN.close_on, RUN.closed_by)
+    table = control.lock_table(spark, run_folder(spark, "period_locks"), star(spark, root, params).tables.period_locks)
+    return control.close_locked_period(table, params.close_year, params.close_month, params.close_on, params.closed_by)
 
 
 # loads
-def stamp_load(spark: SparkSession, root: str) -> DataFrame:
+def stamp_load(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
     """Manual adjustments stamped with their feed tag and the run's load time."""
-    return CSV.stamp_load(star(spark, root).tables.gl_adjustments, "EXCEL_UPLOAD", RUN.loaded_at)
+    return CSV.stamp_load(star(spark, root, params).tables.gl_adjustments, "EXCEL_UPLOAD", params.loaded_at)
 
 
-def incremental_rows(spark: SparkSession, root: str) -> DataFrame:
+def incremental_rows(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
     """Ledger rows after the mark of a target holding the loads up to the run's cut-off."""
-    gl = star(spark, root).tables.gl_lines
-    cut = F.lit(RUN.incremental_cut).cast("timestamp_ntz")
+    gl = star(spark, root, params).tables.gl_lines
+    cut = F.lit(params.incremental_cut).cast("timestamp_ntz")
     mark = I.high_water_mark(gl.filter(F.col("_loaded_at") <= cut))
     return I.incremental_rows(gl, mark)
 
@@ -458,12 +458,12 @@ def _latest_ledger(gl: DataFrame, start, end) -> DataFrame:
     return I.latest_by_key(window, "journal_id")
 
 
-def upsert_by_key(spark: SparkSession, root: str) -> DataFrame:
+def upsert_by_key(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
     """Merge January 2026's ledger loads into the ledger as loaded before 2026."""
-    gl = star(spark, root).tables.gl_lines
+    gl = star(spark, root, params).tables.gl_lines
     table = VersionedTable(spark, run_folder(spark, "upsert_by_key"))
-    table.commit(_latest_ledger(gl, None, RUN.incremental_cut))
-    batch = _latest_ledger(gl, RUN.incremental_cut, RUN.upsert_batch_end)
+    table.commit(_latest_ledger(gl, None, params.incremental_cut))
+    batch = _latest_ledger(gl, params.incremental_cut, params.upsert_batch_end)
     I.check_batch_keys(batch, "journal_id")
     return table.commit(I.upsert_by_key(table.read(), batch, "journal_id"))
 
