@@ -2,12 +2,18 @@
 
 The variance report aligns actual, budget and forecast per cell.  Instead of
 aggregating each fact and chaining two full outer joins (three shuffles plus
-two join shuffles), the three facts are projected to one shape, unioned and
+two join shuffles), the three sources are projected to one shape, unioned and
 aggregated once: the aggregation combines map-side, so a hot cost center is
 reduced inside each task before anything moves, and only one shuffle of
 pre-aggregated cells remains.  Full-join semantics are kept exactly: cells
 whose five parts are all non-NULL merge across sources, while a cell with a
 NULL part stays one row per source (it is grouped with its source's tag).
+
+Two entry points share that design: ``variance_cells`` over stored facts, and
+``variance_cells_from_staging``, which starts from the staged feeds so that
+each lookup runs once over the union instead of once per fact, and carries the
+descriptive attributes through the aggregation instead of looking them up
+again afterwards.  The forecast accuracy report has the same two forms.
 """
 
 from __future__ import annotations
