@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from finplan.functions.timestamps import ntz
+
 
 class BatchKeyError(ValueError):
     """A batch to merge has NULL or repeated keys."""
@@ -30,7 +32,9 @@ def incremental_rows(source: DataFrame, mark, column: str = "_loaded_at") -> Dat
     """
     if mark is None:
         return source
-    return source.filter(F.col(column) > F.lit(mark).cast(source.schema[column].dataType))
+    dtype = source.schema[column].dataType
+    bound = ntz(mark) if isinstance(dtype, T.TimestampNTZType) else F.lit(mark).cast(dtype)
+    return source.filter(F.col(column) > bound)
 
 
 def check_batch_keys(batch: DataFrame, key: str) -> None:

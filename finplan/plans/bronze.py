@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finplan.functions.timestamps import ntz
 from finplan.sources import csv_feeds as CSV
 from finplan.sources.schemas import FEEDS, LOOKUP_COLUMNS, feed_schema, lookup_schema
 from finplan.plans.storage import exists
@@ -48,7 +49,7 @@ def load_feed(
             "line_number",
             "reason",
             "raw_line",
-            F.lit(loaded_at).cast("timestamp_ntz").alias("_loaded_at"),
+            ntz(loaded_at).alias("_loaded_at"),
         )
         if counts["bad"]:
             rejects.write.mode("append").parquet(f"{bronze_root}/_rejects/{feed}")

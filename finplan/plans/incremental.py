@@ -26,6 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from finplan.functions.timestamps import ntz
 from finplan.operators import incremental as I
 from finplan.plans.storage import PartitionedTable
 
@@ -71,7 +72,7 @@ def pending_batches(rows: DataFrame, mark, max_batches: int | None) -> DataFrame
     times = [r[0] for r in new.select("_loaded_at").distinct().orderBy("_loaded_at").limit(max_batches).collect()]
     if not times:
         return new.limit(0)
-    return new.filter(F.col("_loaded_at") <= F.lit(times[-1]).cast("timestamp_ntz"))
+    return new.filter(F.col("_loaded_at") <= ntz(times[-1]))
 
 
 def merge_batches(

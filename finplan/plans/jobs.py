@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql import DataFrame, SparkSession
 
 from finplan.config import DEFAULT, Settings
+from finplan.functions.timestamps import ntz
 from finplan.operators import analytics as A
 from finplan.operators import close as C
 from finplan.operators import facts as X
@@ -444,7 +445,7 @@ def stamp_load(spark: SparkSession, root: str, params: RunParameters = RUN) -> D
 def incremental_rows(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
     """Ledger rows after the mark of a target holding the loads up to the run's cut-off."""
     gl = star(spark, root, params).tables.gl_lines
-    cut = F.lit(params.incremental_cut).cast("timestamp_ntz")
+    cut = ntz(params.incremental_cut)
     mark = I.high_water_mark(gl.filter(F.col("_loaded_at") <= cut))
     return I.incremental_rows(gl, mark)
 
@@ -453,8 +454,8 @@ def _latest_ledger(gl: DataFrame, start, end) -> DataFrame:
     loaded = F.col("_loaded_at")
     window = gl
     if start is not None:
-        window = window.filter(loaded >= F.lit(start).cast("timestamp_ntz"))
-    window = window.filter(loaded < F.lit(end).cast("timestamp_ntz"))
+        window = window.filter(loaded >= ntz(start))
+    window = window.filter(loaded < ntz(end))
     return I.latest_by_key(window, "journal_id")
 
 

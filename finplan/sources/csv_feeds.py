@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from finplan.functions.timestamps import ntz
 from finplan.sources.schemas import FEED_TAGS, feed_schema
 
 # Text forms that mean NULL in a feed file (an empty field included).
@@ -174,7 +175,7 @@ def stamp_load(df: DataFrame, feed_tag: str, loaded_at: datetime) -> DataFrame:
     """Tag a batch with its feed and one load time, replacing earlier stamps."""
     base = df.drop("_source", "_loaded_at")
     return base.select(
-        "*", F.lit(feed_tag).alias("_source"), F.lit(loaded_at).cast("timestamp_ntz").alias("_loaded_at")
+        "*", F.lit(feed_tag).alias("_source"), ntz(loaded_at).alias("_loaded_at")
     )
 
 

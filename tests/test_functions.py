@@ -52,3 +52,20 @@ def test_surrogate_key_renders_ints_and_dates(spark):
     df = spark.sql("SELECT 2025 AS y, 3 AS m, DATE '2025-03-01' AS d")
     got = df.select(surrogate_key("y", "m", "d")).first()[0]
     assert got == hashlib.md5(b"2025-3-2025-03-01").hexdigest()
+
+
+def test_load_time_literals_ignore_time_zones(spark):
+    from datetime import datetime
+
+    from finplan.functions.timestamps import ntz
+    from finplan.sources.csv_feeds import stamp_load
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        stamp = datetime(2027, 1, 5, 6, 0)
+        assert spark.range(1).select(ntz(stamp)).first()[0] == stamp
+        df = spark.createDataFrame([("x",)], "a string")
+        assert stamp_load(df, "ERP", stamp).first()["_loaded_at"] == stamp
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
