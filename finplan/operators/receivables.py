@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finplan.functions.money import MONEY
-from finplan.operators.treasury import latest_per_key
+from finplan.operators.incremental import latest_by_key
 
 
 def latest_invoices(stg_ap_ar: DataFrame) -> DataFrame:
     """Each invoice once: its latest extraction (re-extracted invoices change status)."""
-    return latest_per_key(stg_ap_ar, "invoice_id")
+    return latest_by_key(stg_ap_ar, "invoice_id")
 
 
 def ageing_bucket(days_past_due) -> "F.Column":

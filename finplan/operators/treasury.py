@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finplan.functions.money import MONEY, zero
+from finplan.operators.incremental import latest_by_key
 
 
 def classify_bank_transactions(raw: DataFrame) -> DataFrame:
@@ -66,19 +67,6 @@ def bank_running_balance(stg_bank: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_key(df: DataFrame, key: str, order: str = "_loaded_at") -> DataFrame:
-    """One row per non-NULL ``key``: the one with the greatest ``order`` value.
-
-    Written as a max over a struct led by ``order`` rather than a ranking
-    window, so it aggregates map-side and a key repeated millions of times is
-    reduced inside each task before the shuffle.  Identical repeats collapse;
-    among differing rows with the same ``order`` the choice is deterministic.
-    """
-    others = [c for c in df.columns if c not in (key, order)]
-    latest = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.max(F.struct(order, *others)).alias("_r"))
-    return latest.select(*[F.col(key) if c == key else F.col(f"_r.{c}").alias(c) for c in df.columns])
-
-
 def daily_cash_position(stg_bank: DataFrame) -> DataFrame:
     """Daily inflow, outflow and closing position per bank account.
 
@@ -86,7 +74,7 @@ def daily_cash_position(stg_bank: DataFrame) -> DataFrame:
     The closing position accumulates daily net changes from zero; its window
     runs over one row per account and day.
     """
-    latest = latest_per_key(
+    latest = latest_by_key(
         stg_bank.select("bank_ref", "bank_account", "txn_date", "debit_amount", "credit_amount", "net_amount", "_loaded_at"),
         "bank_ref",
     )
