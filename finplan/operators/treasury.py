@@ -33,30 +33,45 @@ def classify_bank_transactions(raw: DataFrame) -> DataFrame:
     )
 
 
+# Leading characters of the bank reference that split one account-day into ordered buckets.
+REF_BUCKET_CHARS = 2
+
+
 def bank_running_balance(stg_bank: DataFrame) -> DataFrame:
     """Each account's balance after every transaction, from a zero opening balance.
 
     Lines are ordered by date, then bank reference; lines sharing account,
     date and reference are peers and all show the balance after the last of
-    them.  The running sum is computed in two levels so that one very busy
-    account never lands in a single task: a window per (account, day) gives
-    the balance within the day, and a window over per-day totals (one row per
-    account and day) gives everything before that day.
+    them.  The running sum is computed in two levels so that no busy account,
+    and no busy day of one, lands in a single task: references compare as
+    text, so their leading characters cut each account-day into buckets that
+    keep the order.  A window inside each (account, day, bucket) gives the
+    sum within the bucket, and a window over per-bucket totals (one row per
+    account, day and bucket) gives everything before it.
     """
     net = F.coalesce(F.col("net_amount"), zero())
-    lines = stg_bank.select("bank_ref", "bank_account", "txn_date", "net_amount", net.alias("_net"))
-    day = Window.partitionBy("bank_account", "txn_date")
-    within = day.orderBy("bank_ref").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    lines = lines.withColumn("_within", F.sum("_net").over(within))
-    days = lines.groupBy("bank_account", "txn_date").agg(F.sum("_net").alias("_day_total"))
-    before = Window.partitionBy("bank_account").orderBy("txn_date").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(
+    bucket = F.substring("bank_ref", 1, REF_BUCKET_CHARS)
+    lines = stg_bank.select("bank_ref", "bank_account", "txn_date", "net_amount", net.alias("_net"), bucket.alias("_b"))
+    inside = (
+        Window.partitionBy("bank_account", "txn_date", "_b")
+        .orderBy("bank_ref")
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    lines = lines.withColumn("_within", F.sum("_net").over(inside))
+    buckets = lines.groupBy("bank_account", "txn_date", "_b").agg(F.sum("_net").alias("_total"))
+    before = Window.partitionBy("bank_account").orderBy("txn_date", "_b").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.select(
         F.col("bank_account").alias("_acct"),
         F.col("txn_date").alias("_date"),
-        F.coalesce(F.sum("_day_total").over(before), F.lit(0)).alias("_before"),
+        F.col("_b").alias("_bucket"),
+        F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"),
     )
     joined = lines.join(
-        days, lines["bank_account"].eqNullSafe(days["_acct"]) & (lines["txn_date"] == days["_date"]), "inner"
+        buckets,
+        lines["bank_account"].eqNullSafe(buckets["_acct"])
+        & (lines["txn_date"] == buckets["_date"])
+        & (lines["_b"] == buckets["_bucket"]),
+        "inner",
     )
     return joined.select(
         "bank_ref",

@@ -23,6 +23,12 @@ def test_running_balance_matches_brute_force(spark):
         ("R9", None, date(2025, 1, 1), D("2.00"), L),
         ("R8", None, date(2025, 1, 2), D("3.00"), L),
         ("R1", "B", date(2025, 1, 1), D("7.00"), L),
+        ("AB2", "C", date(2025, 1, 1), D("1.00"), L),
+        ("AB1", "C", date(2025, 1, 1), D("2.00"), L),
+        ("AC0", "C", date(2025, 1, 1), D("4.00"), L),
+        ("A", "C", date(2025, 1, 1), D("8.00"), L),
+        ("AB1", "C", date(2025, 1, 1), D("16.00"), L),
+        ("B", "C", date(2024, 12, 31), D("32.00"), L),
     ]
     got = sorted((r["bank_ref"], r["bank_account"], r["txn_date"], r["running_balance_php"])
                  for r in B.bank_running_balance(spark.createDataFrame(data, BANK)).collect())
