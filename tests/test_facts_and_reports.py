@@ -90,6 +90,8 @@ def test_dashboard_status_flags(spark):
         c = spark.createDataFrame(cash_rows, cash_schema)
         return R.rpt_executive_dashboard(v, c, (2025, 1)).collect()
 
+    exact = run([(2025, 1, "Net Revenue", D("95.00"), D("100.00"), D("0.00"), D("-5.00"))], [])
+    assert exact[0]["budget_status"] == "WITHIN-5%" and exact[0]["variance_pct_vs_budget"] == D("-5.00")
     within = run([(2025, 1, "Net Revenue", D("100.00"), D("100.00"), D("0.00"), D("-4.00")),
                   (2025, 1, "COGS", D("100.00"), D("0.00"), D("0.00"), D("0.00"))], [])
     assert within[0]["budget_status"] == "WITHIN-5%"
@@ -161,3 +163,11 @@ def test_variance_can_count_one_named_forecast_version(spark):
     rf2 = s.variance("RF2").agg(F.sum("forecast_php")).first()[0]
     want = s.fct_forecast.filter(F.col("version") == "RF2").agg(F.sum("forecast_amount_php")).first()[0]
     assert rf2 == want
+
+
+def test_subsidiary_names_do_not_depend_on_row_order(spark):
+    from finplan.operators.dimensions import dim_subsidiary
+
+    hierarchy = B.cost_centers(spark)
+    shuffled = spark.createDataFrame(list(reversed(hierarchy.collect())), hierarchy.schema).repartition(3)
+    assert sorted(dim_subsidiary(hierarchy).collect()) == sorted(dim_subsidiary(shuffled).collect())

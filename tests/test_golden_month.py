@@ -136,3 +136,8 @@ def test_dashboard_and_late_postings(spark, month):
         D("700.00"), D("-200.00"), D("-50.00"), D("450.00"))
     assert (d["profitability_status"], d["operating_cf_status"], d["budget_status"]) == ("PROFITABLE", "POSITIVE", "ON-BUDGET")
     assert [tuple(r) for r in jobs.late_postings(spark, month).collect()] == [(2025, 1, 1)]
+
+
+def test_latest_forecast_counts_only_the_last_version(spark, month):
+    rows = {r["gl_account_code"]: r["forecast_php"] for r in jobs.variance_latest_forecast(spark, month).collect()}
+    assert rows["4001"] == D("1600.00") and rows["6003"] == D("180.00")
