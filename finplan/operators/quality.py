@@ -95,6 +95,24 @@ RANGE_RULES = [
 ]
 ALL_RULES = NOT_NULL_RULES + UNIQUE_RULES + ACCEPTED_VALUE_RULES + RANGE_RULES
 
+# Integrity of the star schema itself: every dimension key is unique, every
+# fact carries its own key, periods are real months and scenarios are known.
+STAR_RULES = [
+    unique("dim_date", "date_key"),
+    unique("dim_account", "account_key"),
+    unique("dim_cost_center", "cost_center_key"),
+    unique("dim_subsidiary", "subsidiary_key"),
+    unique("dim_scenario", "scenario_key"),
+    *not_null("fct_gl_actuals", "journal_id", "scenario_key"),
+    *not_null("fct_budget", "budget_key", "scenario_key"),
+    *not_null("fct_forecast", "forecast_key", "scenario_key"),
+    *not_null("fct_cash_flow", "bank_ref"),
+    *not_null("fct_ap_ar", "ap_ar_key"),
+    between("dim_date", "fiscal_month", 1, 12),
+    between("fct_gl_actuals", "fiscal_month", 1, 12),
+    accepted("dim_scenario", "scenario_type", "Actual", "Budget", "Revised Forecast"),
+]
+
 
 def _result_rows(rows: list[tuple[Rule, Column]], source: DataFrame) -> DataFrame:
     """One aggregation computing every rule's count, reshaped to one row per rule."""

@@ -394,6 +394,12 @@ def check_between(spark: SparkSession, root: str) -> DataFrame:
     return Q.without_rule_type(Q.evaluate(Q.RANGE_RULES, _rule_tables(star(spark, root))))
 
 
+def star_schema_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Integrity rules over the dimensions and facts: unique keys, filled keys, real months."""
+    s = star(spark, root)
+    return Q.evaluate(Q.STAR_RULES, lambda name: CORE.core_frame(s, name))
+
+
 def build_quality_report(s: Star) -> DataFrame:
     """Every rule's failure count plus the late-posting control, as one lazy report."""
     rules = Q.evaluate(Q.ALL_RULES, _rule_tables(s))
