@@ -4,13 +4,17 @@
     python -m finplan rpt_pnl_summary /data/finance --show 20
 
 The job reads the tables under ROOT; with ``--out`` its result is written as
-Parquet (replacing that folder), otherwise its first rows are printed.
+Parquet (replacing that folder), otherwise its first rows are printed.  Check
+jobs (``quality_report``, ``star_schema_checks``, ``check_*``) exit with status 1
+when any rule has failures, after the result is written, so a scheduler stops
+the downstream steps.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 
 from pyspark.sql import SparkSession
 
@@ -30,7 +34,10 @@ def job_names() -> list[str]:
     )
 
 
-def main(argv: list[str] | None = None) -> None:
+CHECK_JOBS = ("quality_report", "star_schema_checks", "check_not_null", "check_unique", "check_accepted_values", "check_between")
+
+
+def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="finplan", description="Run one finplan job over a folder of tables.")
     parser.add_argument("job", choices=job_names())
     parser.add_argument("root", help="folder holding <table>.parquet for every feed and lookup")
@@ -41,9 +48,14 @@ def main(argv: list[str] | None = None) -> None:
     result = getattr(jobs, args.job)(spark, args.root)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
+        result = spark.read.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
+    if args.job in CHECK_JOBS and result.filter("failures > 0").limit(1).count():
+        print(f"{args.job}: some rules failed", file=sys.stderr)
+        return 1
+    return 0
 
 
 if __name__ == "__main__":
-    main()
+    sys.exit(main())

@@ -11,3 +11,9 @@ def test_cli_writes_a_job_result(spark, tiny):
     main(["latest_closed_period", tiny, "--out", out])
     rows = spark.read.parquet(out).collect()
     assert len(rows) == 1
+
+
+def test_cli_signals_failing_checks(spark, tiny):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/checks"
+    assert main(["check_unique", tiny, "--out", out]) == 1
+    assert spark.read.parquet(out).count() == 5
