@@ -69,7 +69,7 @@ def read_feed_csv(spark: SparkSession, path: str, feed: str, multi_line: bool =
 def raw_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text lines of one or more files with their file, read partition and row id."""
     return spark.read.text(path).select(
-        F.input_file_name().alias("_file"),
+        F.col("_metadata.file_path").alias("_file"),
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("raw_line"),
