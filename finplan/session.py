@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for.  AQE re-plans joins and coalesces shuffle
@@ -14,9 +16,24 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Target size of a post-shuffle partition after AQE coalescing; splits
+    # larger than this are what skew-join splitting breaks up.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
 }
 
 
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 256 * 1024**2, minimum: int = 8) -> int:
+    """Initial shuffle partition count for a job reading ``input_bytes``.
+
+    Aggregations here combine map-side, so shuffled data is at most the
+    input; starting with one partition per ``partition_bytes`` of input keeps
+    every task's share within executor memory, and AQE coalesces the
+    partitions that turn out small.
+    """
+    return max(minimum, math.ceil(input_bytes / partition_bytes))
+
+
 def apply_recommended(spark: SparkSession) -> SparkSession:
     for k, v in RECOMMENDED_CONF.items():
         spark.conf.set(k, v)

@@ -69,3 +69,10 @@ def test_load_time_literals_ignore_time_zones(spark):
         assert stamp_load(df, "ERP", stamp).first()["_loaded_at"] == stamp
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_shuffle_partitions_follow_input_size():
+    from finplan.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(100 * 1024**4) == 409600
