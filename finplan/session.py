@@ -23,15 +23,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 256 * 1024**2, minimum: int = 8) -> int:
-    """Initial shuffle partition count for a job reading ``input_bytes``.
+def shuffle_partitions_for(shuffled_bytes: int, partition_bytes: int = 256 * 1024**2, minimum: int = 8) -> int:
+    """Initial shuffle partition count for a job that shuffles ``shuffled_bytes``.
 
-    Aggregations here combine map-side, so shuffled data is at most the
-    input; starting with one partition per ``partition_bytes`` of input keeps
-    every task's share within executor memory, and AQE coalesces the
-    partitions that turn out small.
+    Jobs that move whole rows (keyed merges, deduplication) shuffle about
+    their input; reports combine map-side and shuffle only their cells.  One
+    partition per ``partition_bytes`` keeps every task's share within
+    executor memory, and AQE coalesces the partitions that turn out small.
     """
-    return max(minimum, math.ceil(input_bytes / partition_bytes))
+    return max(minimum, math.ceil(shuffled_bytes / partition_bytes))
 
 
 def apply_recommended(spark: SparkSession) -> SparkSession:
