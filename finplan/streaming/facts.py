@@ -16,23 +16,29 @@ from finplan.plans.storage import PartitionedTable
 from finplan.sources.schemas import bronze_schema
 
 
-def feed_stream(spark: SparkSession, feed: str, path: str) -> DataFrame:
-    """A bronze feed read as a stream of new Parquet files.
+def feed_stream(spark: SparkSession, feed: str, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A bronze feed read as a stream of new Parquet files, oldest first.
 
     ``path`` is a folder, or a single file (read as its folder with a file-name
-    filter, since a file stream watches folders).
+    filter, since a file stream watches folders).  ``max_files_per_trigger``
+    bounds each micro-batch, so a backlog is worked off in steps instead of
+    one batch as large as the backlog.
     """
     reader = spark.readStream.schema(bronze_schema(feed))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if path.rstrip("/").endswith(".parquet"):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
-def ledger_stream(spark: SparkSession, gl_path: str, adjustments_path: str) -> DataFrame:
+def ledger_stream(
+    spark: SparkSession, gl_path: str, adjustments_path: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """The unified ledger (staging) over the two bronze feeds read as streams."""
-    gl = feed_stream(spark, "gl_lines", gl_path)
-    adj = feed_stream(spark, "gl_adjustments", adjustments_path)
+    gl = feed_stream(spark, "gl_lines", gl_path, max_files_per_trigger)
+    adj = feed_stream(spark, "gl_adjustments", adjustments_path, max_files_per_trigger)
     return S.stg_gl_actuals(gl, adj)
 
 
@@ -46,6 +52,7 @@ def stream_fact_upsert(
     checkpoint: str,
     settings: Settings = DEFAULT,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Merge every micro-batch of ledger lines into the actuals fact, whatever its posting dates.
 
@@ -62,7 +69,8 @@ def stream_fact_upsert(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         L.merge_changes(table, batch, "journal_id", build, fact_path + "/rejects")
 
-    writer = ledger_stream(spark, gl_path, adjustments_path).writeStream.foreachBatch(upsert)
+    stream = ledger_stream(spark, gl_path, adjustments_path, max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(upsert)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -77,6 +85,7 @@ def stream_late_posting_alerts(
     alert_path: str,
     checkpoint: str,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append an alert for each ledger line loaded after its period closed.
 
@@ -84,7 +93,7 @@ def stream_late_posting_alerts(
     state is kept, and the file sink's commit log makes restarts neither drop
     nor repeat alerts.
     """
-    ledger = X.with_period(ledger_stream(spark, gl_path, adjustments_path), dims, "posting_date")
+    ledger = X.with_period(ledger_stream(spark, gl_path, adjustments_path, max_files_per_trigger), dims, "posting_date")
     late = C.late_lines(ledger, locks).select(
         "journal_id", "entry_source", "fiscal_year", "fiscal_month", "_loaded_at", F.col("closed_date")
     )

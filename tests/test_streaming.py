@@ -62,3 +62,31 @@ def test_late_alert_stream_reports_only_lines_after_close(spark):
         stream_late_posting_alerts(spark, base + "/gl", base + "/adj", dims, B.locks(spark), base + "/alerts", base + "/cp").awaitTermination()
     got = [(r["journal_id"], r["closed_date"]) for r in spark.read.parquet(base + "/alerts").collect()]
     assert got == [("J2", date(2025, 2, 8))]
+
+
+def test_fact_upsert_stream_merges_batches_and_survives_restarts(spark):
+    from finplan.plans.storage import PartitionedTable
+    from finplan.streaming.facts import stream_fact_upsert
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = B.gl_lines(spark, [
+        ("J1", date(2025, 1, 10), "4001", "CC-A", "SUB_A", D("0.00"), D("1.00"), "PHP", datetime(2025, 2, 1)),
+        ("J2", date(2025, 1, 11), "5001", "CC-A", "SUB_A", D("2.00"), D("0.00"), "PHP", datetime(2025, 2, 1)),
+    ])
+    first.write.mode("append").parquet(base + "/gl")
+    B.no_adjustments(spark).write.mode("append").parquet(base + "/adj")
+    dims = build_dimensions(spark, B.accounts(spark), B.cost_centers(spark), B.locks(spark))
+
+    def run():
+        stream_fact_upsert(spark, base + "/gl", base + "/adj", dims, B.fx_rates(spark), base + "/fact", base + "/cp",
+                           max_files_per_trigger=1).awaitTermination()
+        return {r["journal_id"]: r for r in PartitionedTable(spark, base + "/fact/table").read().collect()}
+
+    assert set(run()) == {"J1", "J2"}
+    moved = B.gl_lines(spark, [
+        ("J1", date(2025, 2, 10), "4001", "CC-A", "SUB_A", D("0.00"), D("5.00"), "PHP", datetime(2025, 3, 1))])
+    moved.write.mode("append").parquet(base + "/gl")
+    rows = run()
+    assert set(rows) == {"J1", "J2"}
+    assert (rows["J1"]["fiscal_month"], rows["J1"]["net_amount_php"]) == (2, D("5.00"))
+    assert run() == rows
