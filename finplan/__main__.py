@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit -m finplan rpt_variance_analysis s3://finance/bronze --out s3://finance/reports/variance
+    spark-submit --py-files finplan.zip finplan/__main__.py rpt_variance_analysis s3://finance/bronze --out s3://finance/reports/variance
     python -m finplan rpt_pnl_summary /data/finance --show 20
 
 The job reads the tables under ROOT; with ``--out`` its result is written as
