@@ -109,3 +109,20 @@ def late_postings(fct_gl: DataFrame, locks: DataFrame) -> DataFrame:
     """
     late = late_lines(fct_gl.select("fiscal_year", "fiscal_month", "_loaded_at"), locks)
     return late.groupBy("fiscal_year", "fiscal_month").agg(F.count(F.lit(1)).alias("late_postings"))
+
+
+
+def late_posting_impact(fct_gl: DataFrame, locks: DataFrame, accounts: DataFrame) -> DataFrame:
+    """How far each closed period moved after its close, per account type.
+
+    Sums the peso amounts of the ledger lines loaded after the period's close
+    date (the same lines ``late_postings`` counts), by the account type of
+    their active account (NULL for an unknown one).
+    """
+    late = late_lines(fct_gl.select("fiscal_year", "fiscal_month", "account_key", "net_amount_php", "_loaded_at"), locks)
+    types = accounts.select(F.col("account_key").alias("_ak"), "account_type")
+    typed = late.join(types, late["account_key"] == types["_ak"], "left")
+    return typed.groupBy("fiscal_year", "fiscal_month", "account_type").agg(
+        F.count(F.lit(1)).alias("late_lines"),
+        F.sum("net_amount_php").cast("decimal(18,2)").alias("late_amount_php"),
+    )

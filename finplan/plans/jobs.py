@@ -248,6 +248,12 @@ def latest_closed_period(spark: SparkSession, root: str) -> DataFrame:
     return C.latest_closed_period(star(spark, root).tables.period_locks)
 
 
+def late_posting_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per closed period and account type, the lines and pesos posted after the close."""
+    s = star(spark, root)
+    return C.late_posting_impact(s.fct_gl_actuals, s.tables.period_locks, s.dims.account)
+
+
 def late_postings(spark: SparkSession, root: str) -> DataFrame:
     """Per closed period, ledger lines loaded after its close date."""
     s = star(spark, root)

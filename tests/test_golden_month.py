@@ -141,3 +141,8 @@ def test_dashboard_and_late_postings(spark, month):
 def test_latest_forecast_counts_only_the_last_version(spark, month):
     rows = {r["gl_account_code"]: r["forecast_php"] for r in jobs.variance_latest_forecast(spark, month).collect()}
     assert rows["4001"] == D("1600.00") and rows["6003"] == D("180.00")
+
+
+def test_late_posting_impact(spark, month):
+    got = [tuple(r) for r in jobs.late_posting_impact(spark, month).collect()]
+    assert got == [(2025, 1, "COGS", 1, D("-50.00"))]
