@@ -81,72 +81,100 @@ def variance_cells(
     return rows.groupBy(*CELL, "_unmatched_source").agg(*[sum_money_or_zero(F.col(m)).alias(m) for m in MEASURES])
 
 
-def variance_cells_from_staging(
+def _plan_lines(stg: DataFrame, source: str, amount: str) -> DataFrame:
+    """Budget or forecast lines in the common line shape (amounts already in pesos)."""
+    return stg.select(
+        "fiscal_year", "fiscal_month", "gl_account", "cost_center", "subsidiary",
+        F.lit(source).alias("_source"),
+        (F.col("version") if source == "forecast" else F.lit(None).cast("string")).alias("version"),
+        F.lit(None).cast("string").alias("currency"),
+        F.col(amount).alias("_amount"),
+    )
+
+
+def staged_cell_lines(
     stg_gl: DataFrame,
-    stg_budget: DataFrame,
-    stg_forecast: DataFrame,
+    plans: list[DataFrame],
     dims: Dimensions,
     fx: DataFrame,
-    forecast: str = "all",
-    settings: Settings = DEFAULT,
+    settings: Settings,
+    attributes: tuple[str, ...],
 ) -> DataFrame:
-    """The cells of ``variance_cells``, computed straight from the staged feeds.
+    """Ledger and plan lines in one shape: cell keys, chosen attributes, source, version, peso amount.
 
-    The three feeds are brought to one shape (period, codes, amount) and
-    unioned first, so each lookup (account with its sign, cost center,
-    subsidiary) is one broadcast join over the union instead of one per
-    fact; ledger lines are converted to pesos per line exactly as in the
-    actuals fact before anything is summed.
+    The ledger's period comes from the date spine's rule; each lookup is one
+    broadcast join over the union; ledger amounts are converted per line
+    exactly as in the actuals fact.  ``_unmatched_source`` holds the source
+    when a cell part is NULL, so such cells never meet another source's.
     """
     from finplan.operators.dimensions import fiscal_period
     from finplan.operators.facts import lenient_rate, monthly_rates
 
-    start, days = settings.calendar_start, settings.calendar_days
-    fy, fm = fiscal_period(F.col("posting_date"), start, days)
-    none_text = F.lit(None).cast("string")
-    codes = ("gl_account", "cost_center", "subsidiary")
-    actual = stg_gl.select(
-        fy.alias("fiscal_year"), fm.alias("fiscal_month"), *codes,
-        F.lit("actual").alias("_source"), none_text.alias("version"), "currency", F.col("net_amount").alias("_amount"),
-    )
-    budget = stg_budget.select(
-        "fiscal_year", "fiscal_month", *codes, F.lit("budget").alias("_source"), none_text.alias("version"),
-        none_text.alias("currency"), F.col("budget_amount_php").alias("_amount"),
-    )
-    if forecast not in ("all", "latest"):
-        stg_forecast = stg_forecast.filter(F.col("version") == forecast)
-    fc = stg_forecast.select(
-        "fiscal_year", "fiscal_month", *codes, F.lit("forecast").alias("_source"), "version",
-        none_text.alias("currency"), F.col("forecast_amount_php").alias("_amount"),
+    fy, fm = fiscal_period(F.col("posting_date"), settings.calendar_start, settings.calendar_days)
+    rows = stg_gl.select(
+        fy.alias("fiscal_year"), fm.alias("fiscal_month"), "gl_account", "cost_center", "subsidiary",
+        F.lit("actual").alias("_source"), F.lit(None).cast("string").alias("version"), "currency",
+        F.col("net_amount").alias("_amount"),
     )
-    rows = actual.unionByName(budget).unionByName(fc)
+    for plan in plans:
+        rows = rows.unionByName(plan)
     rates = monthly_rates(fx)
     rows = rows.join(
         rates, (rows["fiscal_year"] == rates["_fx_y"]) & (rows["fiscal_month"] == rates["_fx_m"]), "left"
     )
+    take = set(attributes)
+    rows = left_lookup(
+        rows, dims.account, [("gl_account", "gl_account_code")],
+        ["account_key", "sign_convention", *[c for c in ACCOUNT_ATTRS if c in take]], "_a_",
+    )
     rows = left_lookup(
-        rows, dims.account, [("gl_account", "gl_account_code")], ["account_key", "sign_convention", *ACCOUNT_ATTRS], "_a_"
+        rows, dims.cost_center, [("cost_center", "cost_center_code")],
+        ["cost_center_key", *[c for c in CC_ATTRS if c in take]], "_c_",
+    )
+    rows = left_lookup(
+        rows, dims.subsidiary, [("subsidiary", "subsidiary_code")],
+        ["subsidiary_key", *[c for c in SUB_ATTRS if c in take]], "_s_",
     )
-    rows = left_lookup(rows, dims.cost_center, [("cost_center", "cost_center_code")], ["cost_center_key", *CC_ATTRS], "_c_")
-    rows = left_lookup(rows, dims.subsidiary, [("subsidiary", "subsidiary_code")], ["subsidiary_key", *SUB_ATTRS], "_s_")
     sign = F.coalesce(F.col("sign_convention"), F.lit(1))
     converted = F.round(F.col("_amount") * lenient_rate(settings) * sign, 2).cast(MONEY)
-    is_actual = F.col("_source") == "actual"
-    amount = F.when(is_actual, converted).otherwise(F.col("_amount").cast(MONEY))
+    amount = F.when(F.col("_source") == "actual", converted).otherwise(F.col("_amount").cast(MONEY))
     any_null = None
     for c in CELL:
         any_null = F.col(c).isNull() if any_null is None else any_null | F.col(c).isNull()
-    # The attributes are functions of the keys, so grouping by them as well
-    # yields the same cells and spares a second round of lookups.
-    shaped = rows.select(
+    return rows.select(
         *CELL,
-        *ATTRS,
+        *attributes,
         F.when(any_null, F.col("_source")).alias("_unmatched_source"),
         "_source",
-        F.when(F.col("_source") == "forecast", F.col("version")).alias("_version"),
+        "version",
         amount.alias("_amt"),
     )
 
+
+def variance_cells_from_staging(
+    stg_gl: DataFrame,
+    stg_budget: DataFrame,
+    stg_forecast: DataFrame,
+    dims: Dimensions,
+    fx: DataFrame,
+    forecast: str = "all",
+    settings: Settings = DEFAULT,
+) -> DataFrame:
+    """The cells of ``variance_cells``, computed straight from the staged feeds.
+
+    The three feeds are brought to one shape and unioned first, so each
+    lookup is one broadcast join over the union instead of one per fact; the
+    descriptive attributes are functions of the keys, so grouping by them as
+    well yields the same cells and spares a second round of lookups.
+    """
+    if forecast not in ("all", "latest"):
+        stg_forecast = stg_forecast.filter(F.col("version") == forecast)
+    plans = [
+        _plan_lines(stg_budget, "budget", "budget_amount_php"),
+        _plan_lines(stg_forecast, "forecast", "forecast_amount_php"),
+    ]
+    shaped = staged_cell_lines(stg_gl, plans, dims, fx, settings, ATTRS)
+
     def measure(source: str, col: str = "_amt") -> Column:
         return F.coalesce(F.sum(F.when(F.col("_source") == source, F.col(col))), F.lit(0)).cast(MONEY)
 
@@ -156,10 +184,10 @@ def variance_cells_from_staging(
             measure("budget").alias("budget_php"),
             measure("forecast").alias("forecast_php"),
         )
-    per_version = shaped.groupBy(*CELL, *ATTRS, "_unmatched_source", "_source", "_version").agg(
+    per_version = shaped.groupBy(*CELL, *ATTRS, "_unmatched_source", "_source", "version").agg(
         F.sum("_amt").alias("_sum")
     )
-    latest_fc = F.max_by(F.when(F.col("_source") == "forecast", F.col("_sum")), F.col("_version"))
+    latest_fc = F.max_by(F.when(F.col("_source") == "forecast", F.col("_sum")), F.col("version"))
     return per_version.groupBy(*CELL, *ATTRS, "_unmatched_source").agg(
         measure("actual", "_sum").alias("actual_php"),
         measure("budget", "_sum").alias("budget_php"),
@@ -353,40 +381,9 @@ def forecast_accuracy_from_staging(
     stay apart per source, so they never meet the other side.  Each version
     present in a cell becomes one output row.
     """
-    from finplan.operators.dimensions import fiscal_period
-    from finplan.operators.facts import lenient_rate, monthly_rates
-
-    fy, fm = fiscal_period(F.col("posting_date"), settings.calendar_start, settings.calendar_days)
-    codes = ("gl_account", "cost_center", "subsidiary")
-    none_text = F.lit(None).cast("string")
-    actual = stg_gl.select(
-        fy.alias("fiscal_year"), fm.alias("fiscal_month"), *codes, F.lit("actual").alias("_source"),
-        none_text.alias("version"), "currency", F.col("net_amount").alias("_amount"),
-    )
-    fc = stg_forecast.select(
-        "fiscal_year", "fiscal_month", *codes, F.lit("forecast").alias("_source"), "version",
-        none_text.alias("currency"), F.col("forecast_amount_php").alias("_amount"),
-    )
-    rows = actual.unionByName(fc)
-    rates = monthly_rates(fx)
-    rows = rows.join(
-        rates, (rows["fiscal_year"] == rates["_fx_y"]) & (rows["fiscal_month"] == rates["_fx_m"]), "left"
-    )
-    rows = left_lookup(rows, dims.account, [("gl_account", "gl_account_code")], ["account_key", "sign_convention"], "_a_")
-    rows = left_lookup(rows, dims.cost_center, [("cost_center", "cost_center_code")], ["cost_center_key"], "_c_")
-    rows = left_lookup(rows, dims.subsidiary, [("subsidiary", "subsidiary_code")], ["subsidiary_key", *SUB_ATTRS], "_s_")
-    sign = F.coalesce(F.col("sign_convention"), F.lit(1))
+    plans = [_plan_lines(stg_forecast, "forecast", "forecast_amount_php")]
+    shaped = staged_cell_lines(stg_gl, plans, dims, fx, settings, SUB_ATTRS)
     is_actual = F.col("_source") == "actual"
-    amount = F.when(
-        is_actual, F.round(F.col("_amount") * lenient_rate(settings) * sign, 2).cast(MONEY)
-    ).otherwise(F.col("_amount").cast(MONEY))
-    any_null = None
-    for c in CELL:
-        any_null = F.col(c).isNull() if any_null is None else any_null | F.col(c).isNull()
-    shaped = rows.select(
-        *CELL, *SUB_ATTRS, F.when(any_null, F.col("_source")).alias("_unmatched_source"), "_source", "version",
-        amount.alias("_amt"),
-    )
     versions = list(settings.forecast_versions)
     per_version = []
     for i, v in enumerate(versions):
