@@ -24,7 +24,7 @@ class Kind:
     """What ``pattern`` finds is a secret, an identifier or an endpoint.
 
     ``value_of`` is the group of the pattern whose length must be ``least`` characters or more.
-    A weak kind is reported only beside parts of all ``needs``.
+    A weak kind is reported only beside reported parts of all ``needs``.
     """
 
     name: str
@@ -99,15 +99,19 @@ def find_secrets(docs: DataFrame, text: str = "text", keep: list[str] | None = N
     before = Window.partitionBy("row", "kind").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     placed = parts.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(before)).withColumn("start", F.col("end") - F.col("size"))
     near = Window.partitionBy("row").orderBy("start").rangeBetween(-scope, scope)
-    sure = {part: [n for n, k in enumerate(KINDS) if k.part == part and not k.needs] for part in ("identifier", "secret")}
-    beside = {part: F.max(F.col("valid") & F.col("kind").isin(kinds)).over(near) for part, kinds in sure.items()}
-    reported = F.col("valid")
-    for n, kind in enumerate(KINDS):
-        for part in kind.needs:
-            reported &= (F.col("kind") != n) | F.col(part)
+    # Identifiers make bare keys secrets, then secrets make logins and endpoints parts of a credential.
+    reported = placed.withColumn("reported", F.col("valid") & F.col("kind").isin([n for n, k in enumerate(KINDS) if not k.needs]))
+    for part in ("identifier", "secret"):
+        own = [n for n, k in enumerate(KINDS) if k.part == part]
+        reported = reported.withColumn(part, F.max(F.col("reported") & F.col("kind").isin(own)).over(near))
+        settled = [(n, k) for n, k in enumerate(KINDS) if k.needs and k.needs[-1] == part]
+        found = F.lit(False)
+        for n, kind in settled:
+            found |= (F.col("kind") == n) & F.col("valid") & F.expr(" and ".join(kind.needs))
+        reported = reported.withColumn("reported", F.col("reported") | found)
     names = F.array(*(F.lit(k.name) for k in KINDS))
-    span = F.when(reported, F.struct("start", F.col("kind").alias("n"), "end"))
-    grouped = placed.withColumns(beside).groupBy("row", *kept).agg(F.array_sort(F.collect_list(span)).alias("found"))
+    span = F.when(F.col("reported"), F.struct("start", F.col("kind").alias("n"), "end"))
+    grouped = reported.groupBy("row", *kept).agg(F.array_sort(F.collect_list(span)).alias("found"))
     spans = F.transform(
         "found", lambda s: F.struct(F.element_at(names, s["n"] + 1).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
     )

@@ -26,6 +26,8 @@ BITS = 64
 HASH_SEED = 42
 #: Chance candidates that each fingerprint may meet before more segments are joined.
 CHANCE_CANDIDATES = 64
+#: A fingerprint with more than one in so many documents is frequent; there can't be more of them than this.
+FREQUENT_ONE_IN = 10_000
 
 
 def fingerprint(text: bytes, words_per_shingle: int) -> int:
@@ -125,16 +127,21 @@ def near_duplicates(
     """
     named = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     prints = saved(fingerprints(named, "text", words_per_shingle, ["doc_id"]))
-    nodes = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    nodes = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")))
     links = near_links(nodes.select("fingerprint"), distance, segments_to_join(nodes.count(), distance))
     # The component's name is the smallest fingerprint in it; documents need the smallest doc_id.
     linked = connected_components(links).join(nodes, F.col("node") == F.col("fingerprint"))
     firsts = linked.groupBy("component").agg(F.min("first_id").alias("reached_id"))
     renamed = linked.select("node", "component").join(firsts, "component").select("node", "reached_id")
     groups = nodes.join(renamed, F.col("fingerprint") == F.col("node"), "left").select(
-        F.col("fingerprint").alias("f"), F.coalesce("reached_id", "first_id").alias("component_id")
+        F.col("fingerprint").alias("f"), F.coalesce("reached_id", "first_id").alias("component_id"), "n"
     )
-    return prints.join(groups, F.col("fingerprint") == F.col("f")).select("doc_id", "fingerprint", "component_id")
+    # Copies of one text can be a third of all rows: these rows stay where they are.
+    frequent = F.col("n") * FREQUENT_ONE_IN > prints.count()
+    same = F.col("fingerprint") == F.col("f")
+    common = F.broadcast(groups.where(frequent))
+    rest = prints.join(common, same, "left_anti").join(groups.where(~frequent), same)
+    return prints.join(common, same).unionByName(rest).select("doc_id", "fingerprint", "component_id")
 
 
 def _long(bits) -> int:

@@ -78,7 +78,7 @@ def count_tokens(files: DataFrame, end: int, block_bytes: int = BLOCK_BYTES) ->
         for name in (f for batch in batches for f in batch.column(0).to_pylist()):
             store, path = FileSystem.from_uri(name)
             starts = np.arange(0, store.get_file_info(path).size, step)
-            yield pa.RecordBatch.from_arrays([pa.array([name] * len(starts)), pa.array(starts)], ["file", "at"])
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(starts), pa.string()), pa.array(starts, pa.int64())], ["file", "at"])
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for r in batch.to_pylist()):
