@@ -43,9 +43,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("root", help="folder holding <table>.parquet for every feed and lookup")
     parser.add_argument("--out", help="write the result here as Parquet (replacing the folder)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    parser.add_argument("--target", help="folder in which a writing job keeps its tables from run to run")
     args = parser.parse_args(argv)
     spark = apply_recommended(SparkSession.builder.appName(f"finplan-{args.job}").getOrCreate())
-    result = getattr(jobs, args.job)(spark, args.root)
+    job = getattr(jobs, args.job)
+    if args.target and "params" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} keeps no tables")
+    result = job(spark, args.root, jobs.RunParameters(target=args.target)) if args.target else job(spark, args.root)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
         result = spark.read.parquet(args.out)

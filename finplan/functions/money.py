@@ -27,6 +27,15 @@ def round_money(c: Column) -> Column:
     return F.round(c, 2).cast(MONEY)
 
 
+def convert(amount: Column, rate: Column, sign: Column) -> Column:
+    """``amount`` at ``rate``, rounded once to cents, then signed.
+
+    With the sign inside the product its type would pass 38 digits, and Spark would
+    round to fewer places before the rounding to cents.
+    """
+    return (round_money(amount.cast(MONEY) * rate.cast(RATE)) * sign).cast(MONEY)
+
+
 def zero() -> Column:
     return F.lit(Decimal("0.00")).cast(MONEY)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from finplan.config import DEFAULT, Settings
 from finplan.functions.keys import md5_key, surrogate_key
-from finplan.functions.money import MONEY, RATE, round_money
+from finplan.functions.money import MONEY, RATE, convert
 from finplan.operators.dimensions import (
     SCENARIO_ACTUAL,
     SCENARIO_BUDGET,
@@ -64,7 +64,7 @@ def _with_rate_and_sign(ledger: DataFrame, dims: Dimensions, fx: DataFrame) -> D
 
 def _converted(rate: Column) -> Column:
     sign = F.coalesce(F.col("sign_convention"), F.lit(1))
-    return round_money(F.col("net_amount") * rate * sign)
+    return convert(F.col("net_amount"), rate, sign)
 
 
 def lenient_rate(settings: Settings = DEFAULT) -> Column:
@@ -97,10 +97,17 @@ def to_reporting_currency(
     and dollars with a known rate and leaves NULL for everything else, so the
     not-null checks surface unconvertible lines.
     """
-    ledger = with_period(stg_gl, dims, "posting_date")
-    ledger = _with_rate_and_sign(ledger, dims, fx)
+    converted = with_reporting_amount(stg_gl, dims, fx, strict, settings)
+    return converted.select("journal_id", "posting_date", "currency", "net_amount", "net_amount_php")
+
+
+def with_reporting_amount(
+    stg_gl: DataFrame, dims: Dimensions, fx: DataFrame, strict: bool = False, settings: Settings = DEFAULT
+) -> DataFrame:
+    """The ledger with the fiscal period of its posting date, ``reporting_rate`` and ``net_amount_php``."""
+    ledger = _with_rate_and_sign(with_period(stg_gl, dims, "posting_date"), dims, fx)
     rate = strict_rate(settings) if strict else lenient_rate(settings)
-    return ledger.select("journal_id", "posting_date", "currency", "net_amount", _converted(rate).alias("net_amount_php"))
+    return ledger.withColumns({"reporting_rate": rate, "net_amount_php": _converted(rate)})
 
 
 def fct_gl_actuals(stg_gl: DataFrame, dims: Dimensions, fx: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

@@ -91,7 +91,8 @@ def latest_by_key(rows: DataFrame, key: str, order: str = "_loaded_at") -> DataF
 
 def conflicting_batches(rows: DataFrame, key: str, batch: str = "_loaded_at") -> DataFrame:
     """Load batches holding two different rows for one key (one row per batch)."""
-    fingerprint = F.xxhash64(*[F.col(c) for c in rows.columns])
+    # The hash skips NULLs, so it also takes which columns are NULL.
+    fingerprint = F.xxhash64(*[x for c in rows.columns for x in (F.col(c), F.col(c).isNull())])
     per_key = rows.filter(F.col(key).isNotNull()).groupBy(batch, key).agg(
         F.min(fingerprint).alias("_lo"), F.max(fingerprint).alias("_hi")
     )

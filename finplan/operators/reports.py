@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finplan.config import DEFAULT, Settings
-from finplan.functions.money import MONEY, pct, sum_money_or_zero
+from finplan.functions.money import MONEY, convert, pct, sum_money_or_zero
 from finplan.operators.dimensions import Dimensions
 from finplan.operators.facts import CELL
 from finplan.operators.lookups import left_lookup
@@ -136,7 +136,7 @@ def staged_cell_lines(
         ["subsidiary_key", *[c for c in SUB_ATTRS if c in take]], "_s_",
     )
     sign = F.coalesce(F.col("sign_convention"), F.lit(1))
-    converted = F.round(F.col("_amount") * lenient_rate(settings) * sign, 2).cast(MONEY)
+    converted = convert(F.col("_amount"), lenient_rate(settings), sign)
     amount = F.when(F.col("_source") == "actual", converted).otherwise(F.col("_amount").cast(MONEY))
     any_null = None
     for c in CELL:

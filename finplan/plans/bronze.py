@@ -79,6 +79,9 @@ def load_bronze(
         path = f"{data_dir.rstrip('/')}/{(files or {}).get(feed, feed + '.csv')}"
         if not exists(spark, path):
             log.warning("feed file %s is missing; %s skipped", path, feed)
+            if not exists(spark, f"{bronze_root}/{feed}"):  # later steps find a table without rows
+                nothing = spark.createDataFrame([], feed_schema(feed))
+                CSV.stamp_load(nothing, CSV.feed_tag(feed), loaded_at).write.parquet(f"{bronze_root}/{feed}")
             report.append((feed, 0, 0))
             continue
         report.append((feed, *load_feed(spark, path, feed, bronze_root, loaded_at, reset)))

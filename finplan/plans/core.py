@@ -129,7 +129,9 @@ def run_monthly_close(
     star = Star(spark, out_root, settings, as_of, paths)
 
     counts: list[tuple[str, int]] = [(r["feed"], r["rows_loaded"]) for r in loads]
-    staging = count_all({name: getattr(star, name) for name in STAGING}).collect()
+    for name in STAGING:
+        getattr(star, name).createOrReplaceTempView(name)
+    staging = count_all({name: spark.table(name) for name in STAGING}).collect()
     counts += [(r["table_name"], r["rows"]) for r in staging]
     counts += [(r["table_name"], r["rows"]) for r in build_core_tables(star, f"{out_root}/core").collect()]
 

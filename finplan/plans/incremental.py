@@ -103,12 +103,18 @@ def merge_changes(
     build_fact: Callable[[DataFrame], DataFrame],
     reject_root: str,
     mark=None,
+    name: str | None = None,
 ) -> LoadResult:
-    """Merge one set of staged rows into the fact (steps 1-4 of a run)."""
+    """Merge one set of staged rows into the fact (steps 1-4 of a run).
+
+    ``name`` identifies the run for what is set aside; by default its ``mark`` does.
+    """
+    # Each run has a folder of its own, which a replay of the run replaces.
+    run = f"run={name}" if name else f"run={mark:%Y%m%dT%H%M%S%f}"
     unkeyed = batch.filter(F.col(key).isNull())
-    unkeyed.write.mode("append").parquet(f"{reject_root}/unkeyed")
+    unkeyed.write.mode("overwrite").parquet(f"{reject_root}/unkeyed/{run}")
     conflicts = I.conflicting_batches(batch, key)
-    conflicts.write.mode("append").parquet(f"{reject_root}/rejected_batches")
+    conflicts.write.mode("overwrite").parquet(f"{reject_root}/rejected_batches/{run}")
     accepted = batch.filter(F.col(key).isNotNull()).join(conflicts, "_loaded_at", "left_anti")
     changes = build_fact(I.latest_by_key(accepted, key))
     if mark is None:

@@ -24,6 +24,7 @@ from finplan.operators import close as C
 from finplan.operators import facts as X
 from finplan.operators import planning as P
 from finplan.operators import quality as Q
+from finplan.operators import reconciliation as RC
 from finplan.operators import receivables as AR
 from finplan.operators import treasury as B
 from finplan.operators import workforce as W
@@ -55,11 +56,18 @@ class RunParameters:
     incremental_cut: datetime = datetime(2026, 1, 1)
     upsert_batch_end: datetime = datetime(2026, 2, 1)
     settings: Settings = DEFAULT
+    #: Folder in which writers keep their tables between runs; without one, each run starts afresh.
+    target: str | None = None
 
 
 RUN = RunParameters()
 
 
+def target_folder(spark: SparkSession, job: str, params: RunParameters) -> str:
+    """Where ``job`` keeps its tables."""
+    return f"{params.target.rstrip('/')}/{job}" if params.target else run_folder(spark, job)
+
+
 def star(spark: SparkSession, root: str, params: RunParameters = RUN) -> Star:
     """The lazy star schema over ``root`` with this run's parameters."""
     return Star(spark, root, params.settings, params.as_of)
@@ -435,16 +443,40 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     return publish_quality_report(report, run_folder(spark, "quality_report"))
 
 
+# reconciliations
+def _latest_converted_ledger(s: Star) -> DataFrame:
+    latest = RC.latest_or_unkeyed(s.stg_gl_actuals, "journal_id")
+    return X.with_reporting_amount(latest, s.dims, s.tables.fx_rates, settings=s.settings)
+
+
+def cash_to_ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Bank net cash against the ledger's movement on cash in banks, per month and subsidiary."""
+    s = star(spark, root)
+    return RC.cash_to_ledger(s.stg_bank_statements, _latest_converted_ledger(s))
+
+
+def budget_phasing_check(spark: SparkSession, root: str) -> DataFrame:
+    """Every budget month against the seasonal spread of its January base."""
+    s = star(spark, root)
+    return RC.budget_phasing(s.stg_budget, s.tables.accounts)
+
+
+def trial_balance(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
+    """Monthly opening and closing balances per subsidiary and account over the plan cycle."""
+    s = star(spark, root, params)
+    return RC.trial_balance(_latest_converted_ledger(s), s.tables.accounts, min(params.phase_years), max(params.phase_years))
+
+
 # period close writers
 def seed_period_locks(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
     """Seed OPEN rows for the run's lock years into a copy of the lock table."""
-    table = control.lock_table(spark, run_folder(spark, "period_locks"), star(spark, root, params).tables.period_locks)
+    table = control.lock_table(spark, target_folder(spark, "period_locks", params), star(spark, root, params).tables.period_locks)
     return control.seed_locks(table, params.lock_years)
 
 
 def close_period(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
     """Close the run's period in a copy of the lock table."""
-    table = control.lock_table(spark, run_folder(spark, "period_locks"), star(spark, root, params).tables.period_locks)
+    table = control.lock_table(spark, target_folder(spark, "period_locks", params), star(spark, root, params).tables.period_locks)
     return control.close_locked_period(table, params.close_year, params.close_month, params.close_on, params.closed_by)
 
 
@@ -493,19 +525,20 @@ def sync_columns(spark: SparkSession, root: str) -> DataFrame:
     return I.sync_columns(gl, T.StructType(fields))
 
 
-def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+def full_refresh(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
     """Rebuild the budget fact whole and return it read back."""
-    table = VersionedTable(spark, run_folder(spark, "fct_budget"))
+    table = VersionedTable(spark, target_folder(spark, "fct_budget", params))
     return table.commit(star(spark, root).fct_budget)
 
 
-INCREMENTAL_BATCHES_PER_RUN = 256
+#: Load times merged at once; even the smallest ledgers have more, so every load merges.
+INCREMENTAL_BATCHES_PER_RUN = 64
 
 
-def incremental_gl_load(spark: SparkSession, root: str) -> DataFrame:
+def incremental_gl_load(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
     """The actuals fact kept current by merging each new load batch by journal id."""
     s = star(spark, root)
-    folder = run_folder(spark, "fct_gl_actuals")
+    folder = target_folder(spark, "fct_gl_actuals", params)
 
     def build(stg: DataFrame) -> DataFrame:
         return X.fct_gl_actuals(stg, s.dims, s.tables.fx_rates, s.settings)
@@ -516,10 +549,10 @@ def incremental_gl_load(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def incremental_cash_load(spark: SparkSession, root: str) -> DataFrame:
+def incremental_cash_load(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
     """The cash fact kept current by merging each new bank batch by reference."""
     s = star(spark, root)
-    folder = run_folder(spark, "fct_cash_flow")
+    folder = target_folder(spark, "fct_cash_flow", params)
 
     def build(stg: DataFrame) -> DataFrame:
         return X.fct_cash_flow(stg, s.dims, s.settings)
@@ -530,10 +563,10 @@ def incremental_cash_load(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def incremental_intercompany_load(spark: SparkSession, root: str) -> DataFrame:
+def incremental_intercompany_load(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
     """The intercompany fact kept current by merging each new batch by id."""
     s = star(spark, root)
-    folder = run_folder(spark, "fct_intercompany")
+    folder = target_folder(spark, "fct_intercompany", params)
 
     def build(stg: DataFrame) -> DataFrame:
         return X.fct_intercompany(stg, s.dims)
@@ -545,10 +578,10 @@ def incremental_intercompany_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 # streaming
-def stream_fact_upsert(spark: SparkSession, root: str) -> DataFrame:
+def stream_fact_upsert(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
     """Stream the ledger tables into the actuals fact and return the fact."""
     s = star(spark, root)
-    folder = run_folder(spark, "stream_fact_upsert")
+    folder = target_folder(spark, "stream_fact_upsert", params)
     query = SF.stream_fact_upsert(
         spark, f"{root}/gl_lines.parquet", f"{root}/gl_adjustments.parquet", s.dims, s.tables.fx_rates,
         folder + "/fact", folder + "/checkpoint", s.settings,
@@ -557,10 +590,10 @@ def stream_fact_upsert(spark: SparkSession, root: str) -> DataFrame:
     return PartitionedTable(spark, folder + "/fact/table").read()
 
 
-def stream_late_posting_alerts(spark: SparkSession, root: str) -> DataFrame:
+def stream_late_posting_alerts(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
     """Stream the ledger tables through the late-posting check and return the alerts."""
     s = star(spark, root)
-    folder = run_folder(spark, "late_posting_alerts")
+    folder = target_folder(spark, "late_posting_alerts", params)
     query = SF.stream_late_posting_alerts(
         spark, f"{root}/gl_lines.parquet", f"{root}/gl_adjustments.parquet", s.dims, s.tables.period_locks,
         folder + "/alerts", folder + "/checkpoint",
@@ -570,9 +603,9 @@ def stream_late_posting_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 # whole pipeline
-def build_core_tables(spark: SparkSession, root: str) -> DataFrame:
+def build_core_tables(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
     """Rebuild all dimensions and facts into a fresh run folder; return their row counts."""
-    return CORE.build_core_tables(star(spark, root), run_folder(spark, "core"))
+    return CORE.build_core_tables(star(spark, root), target_folder(spark, "core", params))
 
 
 def publish_report_views(spark: SparkSession, root: str) -> DataFrame:

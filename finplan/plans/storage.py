@@ -4,9 +4,8 @@ Parquet has no atomic replace, and a table cannot be overwritten while the
 same job reads it.  ``VersionedTable`` therefore writes every new content to
 a fresh folder and then commits it by writing a one-row JSON record; readers
 take the folder of the newest commit.  A crash before the commit leaves the
-previous version in force (the half-written folder is never read), and two
-writers racing for the same version number cannot both commit, because a
-commit record is written with ``errorifexists``.
+previous version in force (the half-written folder is never read). A table has
+one writer at a time; the scheduler must see to that.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from pyspark.sql import types as T
 
 from finplan.session import work_root
 
-COMMIT_SCHEMA = "version long, folder string, mark timestamp_ntz"
+COMMIT_SCHEMA = "version long, folder string, mark timestamp_ntz, columns array<string>"
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -76,20 +75,26 @@ class VersionedTable:
         head = self.head()
         if head is None:
             return None
-        return self.spark.read.parquet(f"{self.path}/{head['folder']}")
+        return self._content(head["folder"], head["columns"])
+
+    def _content(self, folder: str, columns: list[str] | None) -> DataFrame:
+        """A version's rows; partition columns, which Parquet folders put last, are back in their place."""
+        rows = self.spark.read.parquet(f"{self.path}/{folder}")
+        return rows.select(columns) if columns else rows
 
     def commit(self, df: DataFrame, mark=None) -> DataFrame:
         """Write ``df`` as the next version and make it current; return it read back."""
         head = self.head()
         version = 1 if head is None else head["version"] + 1
         folder = f"data-{version:012d}-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("errorifexists")
+        rows = df.hint("rebalance", *self.partition_by) if self.partition_by else df
+        writer = rows.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(f"{self.path}/{folder}")
-        record = self.spark.createDataFrame([(version, folder, mark)], COMMIT_SCHEMA)
+        record = self.spark.createDataFrame([(version, folder, mark, df.columns)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_commits/{version:012d}")
-        return self.spark.read.parquet(f"{self.path}/{folder}")
+        return self._content(folder, df.columns)
 
 
 PART_COMMIT_SCHEMA = (
@@ -150,7 +155,7 @@ class PartitionedTable:
         folder = f"{self.path}/data-{version:012d}-{uuid.uuid4().hex[:12]}"
         data_schema = rows.schema.json()
         keyed = rows.withColumn(PART_COLUMN, F.coalesce(part.cast("string"), F.lit("none")))
-        keyed.write.mode("errorifexists").partitionBy(PART_COLUMN).parquet(folder)
+        keyed.hint("rebalance", PART_COLUMN).write.mode("errorifexists").partitionBy(PART_COLUMN).parquet(folder)
         written = [
             r[0]
             for r in self.spark.read.format("binaryFile")

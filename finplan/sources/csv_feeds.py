@@ -26,8 +26,9 @@ from finplan.sources.schemas import FEED_TAGS, feed_schema
 
 # Text forms that mean NULL in a feed file (an empty field included).
 NULL_TOKENS = ("", "NULL", "null")
-# A double-quoted CSV field (quotes inside doubled).
-QUOTED_FIELD = '"(?:[^"]|"")*"'
+# A quoted stretch; a field with doubled quotes inside is several of them.
+QUOTED_FIELD = '"[^"]*+"'
+ISO_DATE = r"\d{4}-\d{2}-\d{2}"
 _CSV_OPTIONS = {"quote": '"', "escape": '"'}
 
 
@@ -42,6 +43,8 @@ def _null_token(c: Column) -> Column:
 def _typed(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return c
+    if isinstance(dtype, T.DateType):  # a cast would also take a year alone, or a date with a tail
+        return F.when(c.rlike(f"^{ISO_DATE}$"), c.try_cast(dtype))
     return c.try_cast(dtype)
 
 
@@ -126,28 +129,24 @@ def parse_feed_lines(lines: DataFrame, feed: str) -> DataFrame:
         if not isinstance(f.dataType, T.StringType):
             bad_value = bad_value | (c.isNotNull() & t.isNull())
     reason = F.when(wrong_count, "field_count").when(bad_value, "bad_value")
-    header = None
-    for f in schema.fields:
-        same = F.lower(F.trim(F.col(f"_p.{f.name}"))) == f.name.lower()
-        header = same if header is None else header & same
     return parsed.select(
         *[c for c in lines.columns],
         *[t.alias(f.name) for t, f in zip(typed, schema.fields)],
         reason.alias("reason"),
-        F.coalesce(header, F.lit(False)).alias("is_header"),
     )
 
 
 def parsed_feed_lines(spark: SparkSession, path: str, feed: str) -> tuple[DataFrame, DataFrame]:
-    """Data lines of feed CSV files parsed (header rows removed), and the chunk offsets.
+    """Data lines of feed CSV files parsed, and the chunk offsets.
 
-    A header row is recognised by its content (every field is its column's
-    name), so loadable rows never need their line number and the good-row
-    path has no join; only rejected lines are numbered.
+    The header is each file's first line, whatever it says. Where files begin is known from
+    the chunk table, one row for each read partition of a file, so lines are never
+    sorted or numbered to drop it; only rejected lines are numbered.
     """
     lines = raw_lines(spark, path)
-    parsed = parse_feed_lines(lines, feed).filter(~F.col("is_header"))
-    return parsed, line_offsets(lines)
+    offsets = line_offsets(lines)
+    headers = offsets.filter("_offset = 0").select(F.col("_first").alias("_id"))
+    return parse_feed_lines(lines.join(headers, "_id", "left_anti"), feed), offsets
 
 
 def number_rejects(parsed: DataFrame, offsets: DataFrame) -> DataFrame:

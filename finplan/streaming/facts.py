@@ -67,7 +67,7 @@ def stream_fact_upsert(
         return X.fct_gl_actuals(stg, dims, fx, settings)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        L.merge_changes(table, batch, "journal_id", build, fact_path + "/rejects")
+        L.merge_changes(table, batch, "journal_id", build, fact_path + "/rejects", name=f"batch{batch_id}")
 
     stream = ledger_stream(spark, gl_path, adjustments_path, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(upsert)
