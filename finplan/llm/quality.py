@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finplan.llm.arrow_text import add_columns, code_points, slices
+from finplan.llm.scratch import saved
 
 ORDER = 4
 #: Symbols, of which the first are for kinds of characters.
@@ -26,6 +27,8 @@ SYMBOLS = 48
 SPACE, UPPER, LETTER, DIGIT, OTHER = KINDS = range(5)
 #: Trusted ids up to this many are sent to all tasks; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
+#: Thresholds of up to so many languages are sent to all tasks.
+BROADCAST_LANGUAGES = 10_000
 #: A language's documents pass up to this quantile of its trusted documents' perplexity.
 QUANTILE = 0.99
 #: Short texts vary more: the threshold of a text of n characters is higher by this over the root of n.
@@ -168,10 +171,12 @@ def rate_quality(
     shared = docs.sparkSession.sparkContext.broadcast(model)
     compute = lambda texts: [shared.value.perplexity(texts), np.diff(code_points(texts)[1])]
     scored = add_columns(rows, "text", "perplexity double, chars long", compute, ["doc_id", "lang"])
-    scored = scored.withColumn("perplexity", F.nanvl("perplexity", F.lit(None)))
+    scored = saved(scored.withColumn("perplexity", F.nanvl("perplexity", F.lit(None))))
     sure = trusted_rows(scored, trusted.select(F.col(f"`{doc_id}`").alias("doc_id")), "doc_id").where("perplexity is not null")
     worst = F.percentile_approx("perplexity", quantile, 10000)
-    by_language = sure.where("lang is not null").groupBy(F.col("lang").alias("l")).agg(worst.alias("own"))
+    by_language = saved(sure.where("lang is not null").groupBy(F.col("lang").alias("l")).agg(worst.alias("own")))
+    if by_language.count() <= BROADCAST_LANGUAGES:  # one language can have most rows
+        by_language = F.broadcast(by_language)
     overall = sure.agg(worst.alias("t")).first().t
     threshold = F.coalesce("own", F.lit(overall).cast("double"))
     most = F.coalesce(threshold, F.lit(float("inf"))) * (1 + SLACK / F.sqrt("chars"))
