@@ -48,7 +48,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every document, counted in flat token files that are written first."""
     where, end = token_files.write_token_files(read_table(spark, root, "documents"), run_folder(spark, "token_files"))
-    return where.join(token_files.count_tokens(where, end), ["file", "document"]).select("doc_id", "tokens")
+    # The counts come from few large blocks, so Spark would take them for a small table and broadcast them.
+    counts = token_files.count_tokens(where, end).hint("merge")
+    return where.join(counts, ["file", "document"]).select("doc_id", "tokens")
 
 
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
