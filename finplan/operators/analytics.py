@@ -93,28 +93,24 @@ def reconcile_report_totals(
 
     Both sides are stacked into (period, measure, amount) rows and aggregated
     together, which pairs NULL periods as well; any non-zero difference means
-    the report lost or duplicated amounts.
+    the report lost or duplicated amounts.  The report is read once: its three
+    measures become rows of their own.
     """
-    def side(df: DataFrame, measure: str, amount: str, fact: bool) -> DataFrame:
-        value = F.col(amount).cast(MONEY)
-        none = F.lit(None).cast(MONEY)
-        return df.select(
-            "fiscal_year",
-            "fiscal_month",
-            F.lit(measure).alias("measure"),
-            (value if fact else none).alias("_fact"),
-            (none if fact else value).alias("_report"),
-        )
+    none = F.lit(None).cast(MONEY)
+    period = ["fiscal_year", "fiscal_month"]
+
+    def fact(df: DataFrame, measure: str, amount: str) -> DataFrame:
+        return df.select(*period, F.lit(measure).alias("measure"), F.col(amount).cast(MONEY).alias("_fact"), none.alias("_report"))
 
+    measures = [F.col(f"{m}_php").cast(MONEY).alias(m) for m in ("actual", "budget", "forecast")]
+    report = variance.select(*period, *measures).unpivot(period, ["actual", "budget", "forecast"], "measure", "_report")
     stacked = (
-        side(fct_gl, "actual", "net_amount_php", True)
-        .unionByName(side(fct_budget, "budget", "budget_amount_php", True))
-        .unionByName(side(fct_forecast, "forecast", "forecast_amount_php", True))
-        .unionByName(side(variance, "actual", "actual_php", False))
-        .unionByName(side(variance, "budget", "budget_php", False))
-        .unionByName(side(variance, "forecast", "forecast_php", False))
+        fact(fct_gl, "actual", "net_amount_php")
+        .unionByName(fact(fct_budget, "budget", "budget_amount_php"))
+        .unionByName(fact(fct_forecast, "forecast", "forecast_amount_php"))
+        .unionByName(report.withColumn("_fact", none))
     )
-    totals = stacked.groupBy("fiscal_year", "fiscal_month", "measure").agg(
+    totals = stacked.groupBy(*period, "measure").agg(
         F.coalesce(F.sum("_fact"), F.lit(0)).cast(MONEY).alias("fact_total"),
         F.coalesce(F.sum("_report"), F.lit(0)).cast(MONEY).alias("report_total"),
     )

@@ -33,10 +33,20 @@ def classify_bank_transactions(raw: DataFrame) -> DataFrame:
     )
 
 
-# Leading characters of the bank reference that split one account-day into ordered buckets.
+#: Characters of the bank reference, behind what a day's references have in common, that split the day.
 REF_BUCKET_CHARS = 2
 
 
+def _reference_width(stg_bank: DataFrame) -> DataFrame:
+    """One row: how many leading characters tell the references of the busiest account-day apart."""
+    days = stg_bank.groupBy("bank_account", "txn_date").agg(
+        F.count(F.lit(1)).alias("n"), F.min("bank_ref").alias("low"), F.max("bank_ref").alias("high")
+    )
+    # What the smallest and the greatest text have in common, all texts between them have.
+    common = F.regexp_extract(F.concat_ws("\n", "low", "high"), r"^(.*).*\n\1", 1)
+    return days.agg((F.coalesce(F.max_by(F.length(common), "n"), F.lit(0)) + REF_BUCKET_CHARS).alias("width"))
+
+
 def bank_running_balance(stg_bank: DataFrame) -> DataFrame:
     """Each account's balance after every transaction, from a zero opening balance.
 
@@ -45,40 +55,28 @@ def bank_running_balance(stg_bank: DataFrame) -> DataFrame:
     them.  The running sum is computed in two levels so that no busy account,
     and no busy day of one, lands in a single task: references compare as
     text, so their leading characters cut each account-day into buckets that
-    keep the order.  A window inside each (account, day, bucket) gives the
-    sum within the bucket, and a window over per-bucket totals (one row per
-    account, day and bucket) gives everything before it.
+    keep the order.  A window inside each bucket gives the sum within it, and
+    a window over bucket totals (one row per bucket) gives everything before
+    it.  Window, totals and join share one key, so lines are shuffled once.
     """
     net = F.coalesce(F.col("net_amount"), zero())
-    bucket = F.substring("bank_ref", 1, REF_BUCKET_CHARS)
-    lines = stg_bank.select("bank_ref", "bank_account", "txn_date", "net_amount", net.alias("_net"), bucket.alias("_b"))
-    inside = (
-        Window.partitionBy("bank_account", "txn_date", "_b")
-        .orderBy("bank_ref")
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    lines = lines.withColumn("_within", F.sum("_net").over(inside))
-    buckets = lines.groupBy("bank_account", "txn_date", "_b").agg(F.sum("_net").alias("_total"))
-    before = Window.partitionBy("bank_account").orderBy("txn_date", "_b").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.select(
-        F.col("bank_account").alias("_acct"),
-        F.col("txn_date").alias("_date"),
-        F.col("_b").alias("_bucket"),
-        F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"),
-    )
-    joined = lines.join(
-        buckets,
-        lines["bank_account"].eqNullSafe(buckets["_acct"])
-        & (lines["txn_date"] == buckets["_date"])
-        & (lines["_b"] == buckets["_bucket"]),
-        "inner",
-    )
-    return joined.select(
-        "bank_ref",
-        "bank_account",
-        "txn_date",
-        "net_amount",
-        (F.col("_before") + F.col("_within")).cast(MONEY).alias("running_balance_php"),
+    # Equal structs have equal fields, NULL included, so accounts without a number stay one group.
+    bucket = F.struct("bank_account", "txn_date", F.substring("bank_ref", F.lit(1), _reference_width(stg_bank).scalar()).alias("ref"))
+    lines = stg_bank.select("bank_ref", "bank_account", "txn_date", "net_amount", net.alias("_net"), bucket.alias("_bucket"))
+    inside = Window.partitionBy("_bucket").orderBy("bank_ref").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy("_bucket.bank_account").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = lines.groupBy("_bucket").agg(F.sum("_net").alias("_total"))
+    totals = totals.select("_bucket", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"))
+    return (
+        lines.withColumn("_within", F.sum("_net").over(inside))
+        .join(totals, "_bucket")
+        .select(
+            "bank_ref",
+            "bank_account",
+            "txn_date",
+            "net_amount",
+            (F.col("_before") + F.col("_within")).cast(MONEY).alias("running_balance_php"),
+        )
     )
 
 

@@ -92,8 +92,8 @@ def count_all(frames: dict[str, DataFrame], name_column: str = "table_name") ->
 def publish_report_views(star: Star) -> DataFrame:
     """Register the staging views and reports as SQL views under their own names.
 
-    The views are lazy plans over the stored tables, so every query sees
-    current data; the dashboard view picks the latest closed period by a join,
+    The views are lazy plans over the stored tables; after a load,
+    ``refresh_report_views`` shows them the new files.  The dashboard view picks the latest closed period by a join,
     not a value fixed at registration.  Returns each view's row count.
     """
     spark = star.spark
@@ -102,6 +102,15 @@ def publish_report_views(star: Star) -> DataFrame:
     return count_all({name: spark.table(name) for name in STAGING + REPORTS}, "view_name")
 
 
+def refresh_report_views(spark: SparkSession) -> None:
+    """Let the published views see files that were added since they were registered.
+
+    A view keeps the list of files of its tables, so loads call this when they are done.
+    """
+    for name in STAGING + REPORTS:
+        spark.catalog.refreshTable(name)
+
+
 def run_monthly_close(
     spark: SparkSession,
     feed_dir: str,

@@ -96,6 +96,38 @@ def merge_batches(
     return merge_changes(table, batch, key, build_fact, reject_root, new_mark)
 
 
+def whole_loads(batch: DataFrame, history: DataFrame) -> DataFrame:
+    """All rows of ``history`` from the loads that ``batch`` has rows of."""
+    first, last = batch.agg(F.min("_loaded_at"), F.max("_loaded_at")).first()
+    if first is None:
+        return batch
+    near = history.filter(F.col("_loaded_at").between(ntz(first), ntz(last)))  # plain values reach the scan
+    return near.join(batch.select("_loaded_at").distinct(), "_loaded_at", "left_semi")
+
+
+def withdraw_loads(
+    table: PartitionedTable, loads: DataFrame, history: DataFrame, key: str, build_fact: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Take the rows of ``loads`` out of the fact, and put back what their keys had before.
+
+    Only the periods of these rows and of what replaces them are written. Once they are
+    out, doing it again changes nothing.
+    """
+    head = table.head()
+    if head is None:
+        return
+    part = F.coalesce(fiscal_period_part(), F.lit("none"))
+    stale = table.read(head=head).join(loads, "_loaded_at", "left_semi")
+    touched = {r[0] for r in stale.select(part).distinct().collect()}
+    if not touched:
+        return
+    accepted = history.join(I.conflicting_batches(history, key), "_loaded_at", "left_anti")
+    before = build_fact(I.latest_by_key(accepted.join(stale.select(key), key, "left_semi"), key))
+    touched |= {r[0] for r in before.select(part).distinct().collect()}
+    kept = table.read(only=sorted(touched), head=head).join(loads, "_loaded_at", "left_anti")
+    table.commit(I.merge_latest(kept, before, key), part, sorted(touched), head["mark"], head)
+
+
 def merge_changes(
     table: PartitionedTable,
     batch: DataFrame,
@@ -104,17 +136,24 @@ def merge_changes(
     reject_root: str,
     mark=None,
     name: str | None = None,
+    history: DataFrame | None = None,
 ) -> LoadResult:
     """Merge one set of staged rows into the fact (steps 1-4 of a run).
 
     ``name`` identifies the run for what is set aside; by default its ``mark`` does.
+    ``batch`` may hold a part of a load only if ``history`` has all staged rows that have arrived: conflicts are then
+    sought in whole loads, and a load whose conflict shows late is taken out of the fact again.
     """
     # Each run has a folder of its own, which a replay of the run replaces.
     run = f"run={name}" if name else f"run={mark:%Y%m%dT%H%M%S%f}"
     unkeyed = batch.filter(F.col(key).isNull())
     unkeyed.write.mode("overwrite").parquet(f"{reject_root}/unkeyed/{run}")
-    conflicts = I.conflicting_batches(batch, key)
-    conflicts.write.mode("overwrite").parquet(f"{reject_root}/rejected_batches/{run}")
+    loads = batch if history is None else whole_loads(batch, history)
+    found = f"{reject_root}/rejected_batches/{run}"
+    I.conflicting_batches(loads, key).write.mode("overwrite").parquet(found)
+    conflicts = batch.sparkSession.read.schema("_loaded_at timestamp_ntz").parquet(found)
+    if history is not None and conflicts.head(1):
+        withdraw_loads(table, conflicts, history, key, build_fact)
     accepted = batch.filter(F.col(key).isNotNull()).join(conflicts, "_loaded_at", "left_anti")
     changes = build_fact(I.latest_by_key(accepted, key))
     if mark is None:

@@ -578,13 +578,17 @@ def incremental_intercompany_load(spark: SparkSession, root: str, params: RunPar
 
 
 # streaming
+#: Files of each feed that one micro-batch takes, so that a backlog is worked off in steps.
+FILES_PER_MICRO_BATCH = 256
+
+
 def stream_fact_upsert(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
     """Stream the ledger tables into the actuals fact and return the fact."""
     s = star(spark, root)
     folder = target_folder(spark, "stream_fact_upsert", params)
     query = SF.stream_fact_upsert(
         spark, f"{root}/gl_lines.parquet", f"{root}/gl_adjustments.parquet", s.dims, s.tables.fx_rates,
-        folder + "/fact", folder + "/checkpoint", s.settings,
+        folder + "/fact", folder + "/checkpoint", s.settings, max_files_per_trigger=FILES_PER_MICRO_BATCH,
     )
     query.awaitTermination()
     return PartitionedTable(spark, folder + "/fact/table").read()
@@ -596,7 +600,7 @@ def stream_late_posting_alerts(spark: SparkSession, root: str, params: RunParame
     folder = target_folder(spark, "late_posting_alerts", params)
     query = SF.stream_late_posting_alerts(
         spark, f"{root}/gl_lines.parquet", f"{root}/gl_adjustments.parquet", s.dims, s.tables.period_locks,
-        folder + "/alerts", folder + "/checkpoint",
+        folder + "/alerts", folder + "/checkpoint", max_files_per_trigger=FILES_PER_MICRO_BATCH,
     )
     query.awaitTermination()
     return spark.read.parquet(folder + "/alerts")

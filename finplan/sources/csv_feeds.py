@@ -48,6 +48,17 @@ def _typed(c: Column, dtype: T.DataType) -> Column:
     return c.try_cast(dtype)
 
 
+def checked_fields(schema: T.StructType, fields: list[Column]) -> tuple[list[Column], Column]:
+    """A line's text fields as the feed's typed columns, and whether one of them cannot be typed."""
+    fields = [_null_token(c) for c in fields]
+    typed = [_typed(c, f.dataType) for c, f in zip(fields, schema.fields)]
+    bad_value = F.lit(False)
+    for c, t, f in zip(fields, typed, schema.fields):
+        if not isinstance(f.dataType, T.StringType):
+            bad_value = bad_value | (c.isNotNull() & t.isNull())
+    return [t.alias(f.name) for t, f in zip(typed, schema.fields)], bad_value
+
+
 def read_feed_csv(spark: SparkSession, path: str, feed: str, multi_line: bool = False) -> DataFrame:
     """Read feed CSV files positionally into the feed's typed columns.
 
@@ -120,18 +131,13 @@ def parse_feed_lines(lines: DataFrame, feed: str) -> DataFrame:
     parsed = lines.select(
         "*", F.from_csv(F.col("raw_line"), _string_schema(schema).simpleString(), options).alias("_p")
     )
-    fields = [_null_token(F.col(f"_p.{f.name}")) for f in schema.fields]
-    typed = [_typed(c, f.dataType) for c, f in zip(fields, schema.fields)]
+    typed, bad_value = checked_fields(schema, [F.col(f"_p.{f.name}") for f in schema.fields])
     unquoted = F.regexp_replace(F.col("raw_line"), QUOTED_FIELD, "")
     wrong_count = F.size(F.split(unquoted, ",", -1)) != n
-    bad_value = F.lit(False)
-    for c, t, f in zip(fields, typed, schema.fields):
-        if not isinstance(f.dataType, T.StringType):
-            bad_value = bad_value | (c.isNotNull() & t.isNull())
     reason = F.when(wrong_count, "field_count").when(bad_value, "bad_value")
     return parsed.select(
         *[c for c in lines.columns],
-        *[t.alias(f.name) for t, f in zip(typed, schema.fields)],
+        *typed,
         reason.alias("reason"),
     )
 

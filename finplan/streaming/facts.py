@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -59,15 +60,22 @@ def stream_fact_upsert(
     Each micro-batch runs the incremental merge (set aside unkeyed rows,
     reject conflicting load batches, keep the latest load per journal id)
     and commits a new fact version that rewrites only the touched periods.  The merge is idempotent, so a batch that
-    Spark replays after a failure changes nothing.
+    Spark replays after a failure changes nothing.  A load can be split over micro-batches; conflicts are sought
+    in all of its rows that have arrived in the feeds.
     """
     table = PartitionedTable(spark, fact_path + "/table")
+    feeds = {"gl_lines": gl_path, "gl_adjustments": adjustments_path}
 
     def build(stg: DataFrame) -> DataFrame:
         return X.fct_gl_actuals(stg, dims, fx, settings)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        L.merge_changes(table, batch, "journal_id", build, fact_path + "/rejects", name=f"batch{batch_id}")
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            arrived = S.stg_gl_actuals(*(spark.read.schema(bronze_schema(f)).parquet(p) for f, p in feeds.items()))
+            L.merge_changes(table, batch, "journal_id", build, fact_path + "/rejects", name=f"batch{batch_id}", history=arrived)
+        finally:
+            batch.unpersist()
 
     stream = ledger_stream(spark, gl_path, adjustments_path, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(upsert)

@@ -1,14 +1,51 @@
-"""Stream newly arrived feed files into a bronze table exactly once."""
+"""Stream newly arrived feed files into a bronze table exactly once, and set their unreadable lines aside."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from finplan.sources import csv_feeds as CSV
 from finplan.sources.schemas import feed_schema
 
+RAW_LINE = "_raw_line"
+
+
+def arriving_lines(spark: SparkSession, source_dir: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The lines of each CSV file that appears in ``source_dir``, behind its header.
+
+    They have the feed's typed columns, ``_file``, ``_loaded_at``, ``_reason`` (NULL for a line that
+    can be loaded, else field_count or bad_value) and ``_raw_line``, the text of a line that can't.
+    """
+    schema = feed_schema(feed)
+    names = [f.name for f in schema.fields]
+    reader = (
+        spark.readStream.schema(",".join(f"{name} string" for name in [*names, RAW_LINE]))
+        .option("header", True)
+        .option("enforceSchema", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("columnNameOfCorruptRecord", RAW_LINE)  # filled where the number of fields is wrong
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    typed, bad_value = CSV.checked_fields(schema, [F.col(name) for name in names])
+    reason = F.when(F.col(RAW_LINE).isNotNull(), "field_count").when(bad_value, "bad_value")
+    return reader.csv(source_dir).select(
+        *typed,
+        F.col("_metadata.file_path").alias("_file"),
+        F.current_timestamp().cast("timestamp_ntz").alias("_loaded_at"),
+        reason.alias("_reason"),
+        F.coalesce(RAW_LINE, F.when(bad_value, F.to_csv(F.struct(*names)))).alias(RAW_LINE),
+    )
+
+
+def _append(rows: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start(path)
+
 
 def ingest_new_files(
     spark: SparkSession,
@@ -27,24 +64,31 @@ def ingest_new_files(
     replayed after a failure never duplicates rows.  ``_loaded_at`` is the
     micro-batch's timestamp, which Spark records with the batch offsets and
     reuses on replay; files are taken oldest first, so load times never
-    decrease in arrival order.
+    decrease in arrival order.  Lines that cannot be read as the feed's fields are
+    left out; ``ingest_rejects`` reports them.
     """
-    schema = feed_schema(feed)
-    reader = (
-        spark.readStream.schema(",".join(f"{f.name} string" for f in schema.fields))
-        .option("header", True)
-        .option("enforceSchema", True)
-        .option("quote", '"')
-        .option("escape", '"')
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.csv(source_dir)
-    typed = raw.select(
-        *[CSV._typed(CSV._null_token(F.col(f.name)), f.dataType).alias(f.name) for f in schema.fields],
-        F.lit(CSV.feed_tag(feed)).alias("_source"),
-        F.current_timestamp().cast("timestamp_ntz").alias("_loaded_at"),
+    lines = arriving_lines(spark, source_dir, feed, max_files_per_trigger).where("_reason is null")
+    names = [f.name for f in feed_schema(feed).fields]
+    rows = lines.select(*names, F.lit(CSV.feed_tag(feed)).alias("_source"), "_loaded_at")
+    return _append(rows, bronze_path, checkpoint, available_now)
+
+
+def ingest_rejects(
+    spark: SparkSession,
+    source_dir: str,
+    feed: str,
+    reject_path: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Report each line that ``ingest_new_files`` leaves out, once: file, reason, raw_line, _loaded_at.
+
+    It is a stream of its own with its own checkpoint, so both tables are written exactly
+    once; each file is therefore read twice.
+    """
+    lines = arriving_lines(spark, source_dir, feed, max_files_per_trigger).where("_reason is not null")
+    rejects = lines.select(
+        F.col("_file").alias("file"), F.col("_reason").alias("reason"), F.col(RAW_LINE).alias("raw_line"), "_loaded_at"
     )
-    writer = typed.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(bronze_path)
+    return _append(rejects, reject_path, checkpoint, available_now)

@@ -132,3 +132,21 @@ def test_cash_to_ledger(spark):
 @pytest.mark.parametrize("job", ["trial_balance", "budget_phasing_check", "cash_to_ledger_reconciliation"])
 def test_reconciliation_jobs_run_on_odd_tables(spark, odd, job):
     assert getattr(jobs, job)(spark, odd).count() > 0
+
+
+def test_published_views_show_new_files_after_a_refresh(spark, tiny, tmp_path):
+    from finplan.plans import core
+    from finplan.plans.star import Star
+
+    roster = spark.read.parquet(f"{tiny}/roster.parquet")
+    roster.write.parquet(str(tmp_path / "roster"))
+    published = core.publish_report_views(Star(spark, tiny, paths={"roster": str(tmp_path / "roster")}))
+    before = {r.view_name: r.rows for r in published.collect()}["stg_employee_roster"]
+    roster.write.mode("append").parquet(str(tmp_path / "roster"))
+    core.refresh_report_views(spark)
+    assert spark.sql("select count(*) from stg_employee_roster").first()[0] == 2 * before
+
+
+def test_the_reconciliation_reads_the_ledger_twice_at_most(spark, tiny):
+    plan = jobs.reconcile_report_totals(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    assert sum("gl_lines" in line and "ReadSchema" in line for line in plan.splitlines()) == 2

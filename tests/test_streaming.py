@@ -8,7 +8,7 @@ from decimal import Decimal as D
 
 from finplan.operators.dimensions import build_dimensions
 from finplan.streaming.facts import stream_late_posting_alerts
-from finplan.streaming.ingest import ingest_new_files
+from finplan.streaming.ingest import ingest_new_files, ingest_rejects
 from tests import builders as B
 
 HEADER = "intercompany_id,posting_date,fiscal_year,fiscal_month,from_subsidiary,to_subsidiary,ic_type,amount_php,description\n"
@@ -90,3 +90,43 @@ def test_fact_upsert_stream_merges_batches_and_survives_restarts(spark):
     assert set(rows) == {"J1", "J2"}
     assert (rows["J1"]["fiscal_month"], rows["J1"]["net_amount_php"]) == (2, D("5.00"))
     assert run() == rows
+
+
+def test_unreadable_lines_are_reported_once_and_left_out(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    inbox = base + "/inbox"
+    os.makedirs(inbox)
+    lines = ["IC-1,2025-01-01,2025,1,A,B,X,1.00,d", "IC-2,2025-01-01,2025,1,A,B,X,1.00", "IC-3,2025-01,2025,1,A,B,X,1.00,d",
+             'IC-4,2025-01-01,2025,1,A,B,X,"12,5x",d', "IC-5,,NULL,null,A,B,X,1.00,d", "IC-6,2025-01-01,2025,1,A,B,X,1.00,d,more"]
+    _drop(inbox, "b1.csv", lines, 1_700_000_000)
+    assert sorted(r["intercompany_id"] for r in _run(spark, inbox, base).collect()) == ["IC-1", "IC-5"]
+    for _ in range(2):
+        ingest_rejects(spark, inbox, "ic_postings", base + "/rejects", base + "/rejects_cp").awaitTermination()
+    rejects = spark.read.parquet(base + "/rejects").collect()
+    assert sorted((r["raw_line"], r["reason"]) for r in rejects) == [
+        (lines[1], "field_count"), (lines[2], "bad_value"), (lines[3], "bad_value"), (lines[5], "field_count")]
+    assert {r["file"].rsplit("/", 1)[1] for r in rejects} == {"b1.csv"}
+
+
+def test_a_load_whose_conflict_arrives_late_is_withdrawn(spark):
+    from finplan.plans.storage import PartitionedTable
+    from finplan.streaming.facts import stream_fact_upsert
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    B.no_adjustments(spark).write.parquet(base + "/adj")
+    dims = build_dimensions(spark, B.accounts(spark), B.cost_centers(spark), B.locks(spark))
+
+    def arrive(journal, day, amount, loaded):
+        row = (journal, day, "4001", "CC-A", "SUB_A", D("0.00"), D(amount), "PHP", loaded)
+        B.gl_lines(spark, [row]).coalesce(1).write.mode("append").parquet(base + "/gl")
+        stream_fact_upsert(spark, base + "/gl", base + "/adj", dims, B.fx_rates(spark), base + "/fact", base + "/cp").awaitTermination()
+        fact = PartitionedTable(spark, base + "/fact/table").read().collect()
+        return sorted((r["journal_id"], r["fiscal_month"], r["net_amount_php"]) for r in fact)
+
+    first, second = datetime(2025, 2, 1), datetime(2025, 3, 1)
+    assert arrive("J1", date(2025, 1, 10), "1.00", first) == [("J1", 1, D("1.00"))]
+    assert arrive("J1", date(2025, 2, 10), "5.00", second) == [("J1", 2, D("5.00"))]
+    assert arrive("J2", date(2025, 2, 11), "7.00", second) == [("J1", 2, D("5.00")), ("J2", 2, D("7.00"))]
+    # The second load now has two rows for J1: all of it goes, and J1 is again what the first load said.
+    assert arrive("J1", date(2025, 2, 10), "6.00", second) == [("J1", 1, D("1.00"))]
+    assert arrive("J3", date(2025, 2, 10), "2.00", second) == [("J1", 1, D("1.00"))]

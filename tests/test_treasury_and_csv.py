@@ -29,6 +29,7 @@ def test_running_balance_matches_brute_force(spark):
         ("A", "C", date(2025, 1, 1), D("8.00"), L),
         ("AB1", "C", date(2025, 1, 1), D("16.00"), L),
         ("B", "C", date(2024, 12, 31), D("32.00"), L),
+        *((f"BNK-2025-{i:04d}", "D", date(2025, 1, 1), D(i), L) for i in range(0, 3000, 150)),
     ]
     got = sorted((r["bank_ref"], r["bank_account"], r["txn_date"], r["running_balance_php"])
                  for r in B.bank_running_balance(spark.createDataFrame(data, BANK)).collect())
