@@ -95,22 +95,46 @@ RANGE_RULES = [
 ]
 ALL_RULES = NOT_NULL_RULES + UNIQUE_RULES + ACCEPTED_VALUE_RULES + RANGE_RULES
 
-# Integrity of the star schema itself: every dimension key is unique, every
-# fact carries its own key, periods are real months and scenarios are known.
+# Integrity of the star schema itself: dimension and fact keys are unique, every
+# fact carries its key and amount, periods are real months and codes are known.
 STAR_RULES = [
     unique("dim_date", "date_key"),
     unique("dim_account", "account_key"),
     unique("dim_cost_center", "cost_center_key"),
     unique("dim_subsidiary", "subsidiary_key"),
     unique("dim_scenario", "scenario_key"),
-    *not_null("fct_gl_actuals", "journal_id", "scenario_key"),
-    *not_null("fct_budget", "budget_key", "scenario_key"),
-    *not_null("fct_forecast", "forecast_key", "scenario_key"),
-    *not_null("fct_cash_flow", "bank_ref"),
+    unique("fct_gl_actuals", "journal_id"),
+    unique("fct_budget", "budget_key"),
+    unique("fct_forecast", "forecast_key"),
+    unique("fct_cash_flow", "bank_ref"),
+    unique("fct_ap_ar", "invoice_id"),
+    unique("fct_intercompany", "intercompany_id"),
+    *not_null("fct_gl_actuals", "journal_id", "scenario_key", "net_amount_php"),
+    *not_null("fct_budget", "budget_key", "scenario_key", "budget_amount_php"),
+    *not_null("fct_forecast", "forecast_key", "scenario_key", "forecast_amount_php"),
+    *not_null("fct_cash_flow", "bank_ref", "net_cash_php"),
     *not_null("fct_ap_ar", "ap_ar_key"),
+    *not_null("fct_intercompany", "intercompany_id", "amount_php"),
     between("dim_date", "fiscal_month", 1, 12),
     between("fct_gl_actuals", "fiscal_month", 1, 12),
+    between("fct_budget", "budget_amount_php", 0, 500_000_000),
+    between("fct_forecast", "forecast_amount_php", 0, 500_000_000),
     accepted("dim_scenario", "scenario_type", "Actual", "Budget", "Revised Forecast"),
+    accepted("fct_cash_flow", "cf_category", "Operating", "Investing", "Financing"),
+    accepted("fct_ap_ar", "doc_type", "AP", "AR"),
+    accepted("fct_ap_ar", "status", "OPEN", "PAID", "OVERDUE"),
+    accepted("fct_intercompany", "ic_type", "SHARED_SERVICE_CHARGE", "INTERCOMPANY_LOAN", "MGMT_FEE"),
+]
+
+# What readers of the reports rely on: a period and a subsidiary in every row, and known flags.
+REPORT_RULES = [
+    *not_null("rpt_forecast_accuracy", "fiscal_year", "fiscal_month", "subsidiary_code", "actual_php", "forecast_php"),
+    accepted("rpt_forecast_accuracy", "forecast_version", "RF1", "RF2", "RF3"),
+    *not_null("rpt_cost_center_variance", "fiscal_year", "fiscal_month"),
+    *not_null("rpt_executive_dashboard", "profitability_status", "operating_cf_status", "budget_status"),
+    accepted("rpt_executive_dashboard", "profitability_status", "PROFITABLE", "BREAK-EVEN", "LOSS"),
+    accepted("rpt_executive_dashboard", "operating_cf_status", "POSITIVE", "NEGATIVE"),
+    accepted("rpt_executive_dashboard", "budget_status", "ON-BUDGET", "WITHIN-5%", "OVER-BUDGET"),
 ]
 
 

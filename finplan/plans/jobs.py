@@ -409,11 +409,17 @@ def check_between(spark: SparkSession, root: str) -> DataFrame:
 
 
 def star_schema_checks(spark: SparkSession, root: str) -> DataFrame:
-    """Integrity rules over the dimensions and facts: unique keys, filled keys, real months."""
+    """Integrity rules over the dimensions and facts: unique keys, filled keys, real months, known codes."""
     s = star(spark, root)
     return Q.evaluate(Q.STAR_RULES, lambda name: CORE.core_frame(s, name))
 
 
+def report_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Rules over the reports: periods and subsidiaries are filled, status flags are known."""
+    s = star(spark, root)
+    return Q.evaluate(Q.REPORT_RULES, lambda name: getattr(s, name))
+
+
 def build_quality_report(s: Star) -> DataFrame:
     """Every rule's failure count plus the late-posting control, as one lazy report."""
     rules = Q.evaluate(Q.ALL_RULES, _rule_tables(s))

@@ -17,7 +17,7 @@ READ_ONLY_JOBS = [
     "average_days_outstanding", "approx_distinct_counterparties", "approx_days_outstanding_quantiles",
     "headcount_by_cost_center", "personnel_cost_variance", "phase_budget", "check_not_null", "check_unique",
     "check_accepted_values", "check_between", "stamp_load", "incremental_rows", "sync_columns",
-    "budget_utilization_ytd", "intercompany_by_pair", "forecast_bias", "fiscal_calendar", "star_schema_checks", "late_posting_impact",
+    "budget_utilization_ytd", "intercompany_by_pair", "forecast_bias", "fiscal_calendar", "star_schema_checks", "report_checks", "late_posting_impact",
 ]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "InPandas")
 
