@@ -105,7 +105,7 @@ def publish_report_views(star: Star) -> DataFrame:
 def refresh_report_views(spark: SparkSession) -> None:
     """Let the published views see files that were added since they were registered.
 
-    A view keeps the list of files of its tables, so loads call this when they are done.
+    A view keeps the list of files of its tables, so call this after each load.
     """
     for name in STAGING + REPORTS:
         spark.catalog.refreshTable(name)
