@@ -138,6 +138,36 @@ REPORT_RULES = [
 ]
 
 
+REPORTS = (
+    "rpt_variance_analysis", "rpt_pnl_summary", "rpt_cost_center_variance", "rpt_cash_flow_statement",
+    "rpt_forecast_accuracy", "rpt_subsidiary_consolidation", "rpt_executive_dashboard",
+)
+#: Report columns that may be empty, besides percentages: unknown subsidiaries have no name there.
+OPTIONAL_COLUMNS = {("rpt_cost_center_variance", "subsidiary_name"), ("rpt_forecast_accuracy", "subsidiary_name")}
+MART_RULES = [
+    unique("fct_gl_actuals", "journal_id"),
+    unique("fct_budget", "budget_key"),
+    unique("fct_forecast", "forecast_key"),
+    unique("fct_cash_flow", "bank_ref"),
+    unique("fct_ap_ar", "ap_ar_key"),
+    unique("fct_ap_ar", "invoice_id"),
+    unique("fct_intercompany", "intercompany_id"),
+    accepted("rpt_variance_analysis", "account_type", "Revenue", "COGS", "OpEx", "Finance Cost", "Tax"),
+    *(rule for rule in REPORT_RULES if rule.kind == "accepted_values"),
+]
+
+
+def mart_rules(columns_of: Callable[[str], list[str]]) -> list[Rule]:
+    """Unique fact keys, known codes in the reports, and no NULL in any report column but percentages."""
+    filled = [
+        rule
+        for report in REPORTS
+        for rule in not_null(report, *columns_of(report))
+        if "pct" not in rule.column and (report, rule.column) not in OPTIONAL_COLUMNS
+    ]
+    return [*MART_RULES, *filled]
+
+
 def _result_rows(rows: list[tuple[Rule, Column]], source: DataFrame) -> DataFrame:
     """One aggregation computing every rule's count, reshaped to one row per rule."""
     counts = source.agg(*[expr.alias(f"_r{i}") for i, (_, expr) in enumerate(rows)])

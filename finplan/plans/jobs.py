@@ -22,6 +22,8 @@ from finplan.functions.timestamps import ntz
 from finplan.operators import analytics as A
 from finplan.operators import close as C
 from finplan.operators import facts as X
+from finplan.operators import matching as M
+from finplan.operators import outlook as O
 from finplan.operators import planning as P
 from finplan.operators import quality as Q
 from finplan.operators import reconciliation as RC
@@ -53,6 +55,9 @@ class RunParameters:
     phase_years: tuple[int, ...] = (2025, 2026)
     phase_base_period: tuple[int, int] = (2025, 1)
     phase_base_version: str = "v1.0"
+    outlook_year: int = 2026
+    #: First month of the statistical baseline forecast.
+    baseline_start: date = date(2026, 7, 1)
     incremental_cut: datetime = datetime(2026, 1, 1)
     upsert_batch_end: datetime = datetime(2026, 2, 1)
     settings: Settings = DEFAULT
@@ -473,6 +478,62 @@ def trial_balance(spark: SparkSession, root: str, params: RunParameters = RUN) -
     return RC.trial_balance(_latest_converted_ledger(s), s.tables.accounts, min(params.phase_years), max(params.phase_years))
 
 
+def bank_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Bank statement lines matched one to one with cash postings, and what is left on either side."""
+    s = star(spark, root)
+    return M.bank_reconciliation(s.stg_bank_statements, s.tables.cash_postings)
+
+
+def intercompany_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Charges between companies against what the receiving company booked, per pair and month."""
+    s = star(spark, root)
+    return M.intercompany_reconciliation(s.stg_intercompany, s.tables.ic_receipts)
+
+
+def mart_quality_report(spark: SparkSession, root: str, params: RunParameters = RUN, fail_on_violation: bool = False) -> DataFrame:
+    """Every rule over fact keys and the seven reports, written and returned.
+
+    The variance report is written first, since four other reports are built from it.
+    """
+    s = star(spark, root, params)
+    folder = target_folder(spark, "mart_quality_report", params)
+    s.rpt_variance_analysis = write_table(s.rpt_variance_analysis, folder + "/variance")
+    report = Q.evaluate(Q.mart_rules(lambda name: getattr(s, name).columns), lambda name: getattr(s, name))
+    return publish_quality_report(report, folder + "/report", fail_on_violation)
+
+
+# outlook
+def full_year_outlook(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
+    """Actuals of closed months plus the latest forecast of the others, against the year's budget."""
+    s = star(spark, root, params)
+    return O.full_year_outlook(s.variance("latest"), s.tables.period_locks, params.outlook_year)
+
+
+def scenario_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Profit and loss of actuals and of each budget and reforecast version, per period and subsidiary."""
+    s = star(spark, root)
+    facts = [(s.fct_gl_actuals, "net_amount_php"), (s.fct_budget, "budget_amount_php"), (s.fct_forecast, "forecast_amount_php")]
+    return O.scenario_comparison(facts, s.dim_scenario, s.dims.account, s.dims.subsidiary)
+
+
+def shared_service_allocation(spark: SparkSession, root: str) -> DataFrame:
+    """The shared-service center's cost spread over subsidiaries by revenue, and what each still has to be charged."""
+    s = star(spark, root)
+    return O.shared_service_allocation(s.rpt_variance_analysis, s.settings)
+
+
+def liquidity_forecast(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
+    """Thirteen weeks of cash per subsidiary from bank positions and open invoices."""
+    s = star(spark, root, params)
+    return O.liquidity_forecast(s.stg_bank_statements, s.stg_ap_ar, params.as_of)
+
+
+def baseline_pnl_forecast(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
+    """A statistical forecast of revenue and costs per subsidiary, to hold against the reforecasts."""
+    s = star(spark, root, params)
+    return O.baseline_pnl_forecast(s.tables.gl_lines, s.tables.accounts, s.settings.calendar_start, params.baseline_start, settings=s.settings)
+
+
 # period close writers
 def seed_period_locks(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
     """Seed OPEN rows for the run's lock years into a copy of the lock table."""

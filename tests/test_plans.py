@@ -18,6 +18,8 @@ READ_ONLY_JOBS = [
     "headcount_by_cost_center", "personnel_cost_variance", "phase_budget", "check_not_null", "check_unique",
     "check_accepted_values", "check_between", "stamp_load", "incremental_rows", "sync_columns",
     "budget_utilization_ytd", "intercompany_by_pair", "forecast_bias", "fiscal_calendar", "star_schema_checks", "report_checks", "late_posting_impact",
+    "intercompany_reconciliation", "full_year_outlook", "scenario_comparison", "shared_service_allocation",
+    "liquidity_forecast", "baseline_pnl_forecast",
 ]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "InPandas")
 
