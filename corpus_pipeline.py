@@ -34,8 +34,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that don't consist of benchmark passages to a twentieth or more."""
-    found = decontamination.find_benchmark_passages(docs, read_table(spark, root, "benchmark"))
-    return decontamination.contamination(found).where(~F.col("contaminated")).select(docs.columns)
+    # Columns of documents can have the names of what is found, so they are numbered meanwhile.
+    numbered = docs.toDF(*(f"__{i}" for i in range(len(docs.columns))))
+    text = f"__{docs.columns.index('text')}"
+    found = decontamination.find_benchmark_passages(numbered, read_table(spark, root, "benchmark"), text)
+    return decontamination.contamination(found).where(~F.col("contaminated")).select(numbered.columns).toDF(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
