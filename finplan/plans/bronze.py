@@ -28,21 +28,33 @@ LOOKUPS = ("accounts", "cost_centers", "fx_rates", "fiscal_calendar")
 
 
 def load_feed(
-    spark: SparkSession, path: str, feed: str, bronze_root: str, loaded_at: datetime, reset: bool = False
+    spark: SparkSession,
+    path: str,
+    feed: str,
+    bronze_root: str,
+    loaded_at: datetime,
+    reset: bool = False,
+    own_load_time: bool = False,
 ) -> tuple[int, int]:
     """Append one feed file to its bronze table; returns (rows loaded, rows rejected).
 
+    With ``own_load_time`` each line brings its load time as its last field, and keeps it.
+
     The parsed lines are persisted once, so the row counts, the good rows
     and the rejects all come from a single parse of the file.
     """
-    parsed, offsets = CSV.parsed_feed_lines(spark, path, feed)
+    parsed, offsets = CSV.parsed_feed_lines(spark, path, feed, own_load_time)
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = parsed.agg(
             F.count_if(F.col("reason").isNull()).alias("good"), F.count_if(F.col("reason").isNotNull()).alias("bad")
         ).first()
         names = [f.name for f in feed_schema(feed).fields]
-        good = CSV.stamp_load(parsed.filter(F.col("reason").isNull()).select(*names), CSV.feed_tag(feed), loaded_at)
+        good = parsed.filter(F.col("reason").isNull())
+        if own_load_time:
+            good = good.select(*names, F.lit(CSV.feed_tag(feed)).alias("_source"), "_loaded_at")
+        else:
+            good = CSV.stamp_load(good.select(*names), CSV.feed_tag(feed), loaded_at)
         good.write.mode("overwrite" if reset else "append").parquet(f"{bronze_root}/{feed}")
         rejects = CSV.number_rejects(parsed, offsets).select(
             F.col("_file").alias("file"),
@@ -65,6 +77,7 @@ def load_bronze(
     loaded_at: datetime,
     files: dict[str, str] | None = None,
     reset: bool = False,
+    own_load_time: bool = False,
 ) -> DataFrame:
     """Append every feed file found under ``data_dir`` to its bronze table.
 
@@ -84,7 +97,7 @@ def load_bronze(
                 CSV.stamp_load(nothing, CSV.feed_tag(feed), loaded_at).write.parquet(f"{bronze_root}/{feed}")
             report.append((feed, 0, 0))
             continue
-        report.append((feed, *load_feed(spark, path, feed, bronze_root, loaded_at, reset)))
+        report.append((feed, *load_feed(spark, path, feed, bronze_root, loaded_at, reset, own_load_time)))
     return spark.createDataFrame(report, LOAD_REPORT)
 
 

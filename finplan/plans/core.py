@@ -12,11 +12,16 @@ from finplan.operators import close as C
 from finplan.operators import quality as Q
 from finplan.operators import reports as R
 from finplan.plans import bronze as BZ
+from finplan.plans import control
 from finplan.plans.star import Star
-from finplan.plans.storage import VersionedTable
+from finplan.plans.storage import VersionedTable, exists
 from finplan.sources.schemas import FEEDS
 
 COUNT_REPORT = "table_name string, rows bigint"
+CLOSE_REPORT = (
+    "missing_feeds int, bronze_rows bigint, ledger_rows bigint, late_postings bigint, "
+    "fiscal_year int, fiscal_month int, total_revenue decimal(18,2), net_income decimal(18,2)"
+)
 DIMENSIONS = ("dim_date", "dim_account", "dim_cost_center", "dim_subsidiary", "dim_scenario", "dim_employee")
 FACTS = ("fct_gl_actuals", "fct_budget", "fct_forecast", "fct_cash_flow", "fct_ap_ar", "fct_intercompany")
 STAGING = (
@@ -168,3 +173,39 @@ def run_monthly_close(
     quality = Q.quality_report(rules, C.late_postings(star.fct_gl_actuals, star.tables.period_locks))
     counts.append(("quality_report", write_counted(spark, quality, f"{out_root}/quality_report")))
     return spark.createDataFrame(counts, COUNT_REPORT)
+
+
+def continue_monthly_close(
+    spark: SparkSession,
+    feed_dir: str,
+    lookups: dict[str, str],
+    out_root: str,
+    closing: tuple[int, int],
+    closed_on: date,
+    closed_by: str,
+    as_of: date | None = None,
+    settings: Settings = DEFAULT,
+) -> DataFrame:
+    """Load what arrived since the last close, bring the core tables up to date and close a month.
+
+    Bronze, core and lock tables under ``out_root`` stay between runs. ``feed_dir`` has one CSV file for each feed with
+    new rows, whose last field is their load time; missing feeds are skipped with a warning. ``lookups`` has the paths of the
+    lookup tables and of the lock table to start from. Returns one row: feeds without a file, rows in
+    all bronze tables and in the ledger fact, late postings, and the dashboard's figures for the latest closed month.
+    """
+    bronze_root = f"{out_root}/bronze"
+    missing = sum(not exists(spark, f"{feed_dir}/{feed}.csv") for feed in FEEDS)
+    BZ.load_bronze(spark, feed_dir, bronze_root, datetime.combine(closed_on, datetime.min.time()), own_load_time=True)
+    locks = control.lock_table(spark, f"{out_root}/period_locks", spark.read.parquet(lookups["period_locks"]))
+    control.close_locked_period(locks, *closing, closed_on, closed_by)
+    paths = {**lookups, **{feed: f"{bronze_root}/{feed}" for feed in FEEDS}}
+    paths["period_locks"] = f"{locks.path}/{locks.head()['folder']}"
+    star = Star(spark, out_root, settings, as_of, paths)
+    core = {row["table_name"]: row["rows"] for row in build_core_tables(star, f"{out_root}/core").collect()}
+    bronze = count_all({feed: star.tables.table(feed) for feed in FEEDS}).agg(F.sum("rows")).first()[0]
+    ledger = VersionedTable(spark, f"{out_root}/core/fct_gl_actuals").read()
+    late = C.late_postings(ledger, star.tables.period_locks).agg(F.coalesce(F.sum("late_postings"), F.lit(0))).first()[0]
+    latest = C.latest_closed_period(star.tables.period_locks).first()
+    shown = star.executive_dashboard((latest["fiscal_year"], latest["fiscal_month"])).first()
+    figures = [shown[name] if shown else None for name in ("fiscal_year", "fiscal_month", "total_revenue", "net_income")]
+    return spark.createDataFrame([(missing, bronze, core["fct_gl_actuals"], late, *figures)], CLOSE_REPORT)

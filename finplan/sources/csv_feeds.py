@@ -116,8 +116,8 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return with_line_numbers(lines, line_offsets(lines)).select("_file", "file_line", "raw_line")
 
 
-def parse_feed_lines(lines: DataFrame, feed: str) -> DataFrame:
-    """Parse data lines (header removed) into typed feed columns plus a reject reason.
+def parse_feed_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """Parse data lines (header removed) into typed columns plus a reject reason.
 
     ``reason`` is ``field_count`` when a line does not have exactly the
     feed's number of fields, ``bad_value`` when a non-NULL field cannot be
@@ -125,7 +125,6 @@ def parse_feed_lines(lines: DataFrame, feed: str) -> DataFrame:
     raw text with quoted sections removed, since the parser pads short lines
     and drops surplus fields.
     """
-    schema = feed_schema(feed)
     n = len(schema.fields)
     options = dict(_CSV_OPTIONS, mode="PERMISSIVE")
     parsed = lines.select(
@@ -142,9 +141,13 @@ def parse_feed_lines(lines: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def parsed_feed_lines(spark: SparkSession, path: str, feed: str) -> tuple[DataFrame, DataFrame]:
+def parsed_feed_lines(
+    spark: SparkSession, path: str, feed: str, own_load_time: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Data lines of feed CSV files parsed, and the chunk offsets.
 
+    With ``own_load_time`` the files have ``_loaded_at`` as their last field.
+
     The header is each file's first line, whatever it says. Where files begin is known from
     the chunk table, one row for each read partition of a file, so lines are never
     sorted or numbered to drop it; only rejected lines are numbered.
@@ -152,7 +155,10 @@ def parsed_feed_lines(spark: SparkSession, path: str, feed: str) -> tuple[DataFr
     lines = raw_lines(spark, path)
     offsets = line_offsets(lines)
     headers = offsets.filter("_offset = 0").select(F.col("_first").alias("_id"))
-    return parse_feed_lines(lines.join(headers, "_id", "left_anti"), feed), offsets
+    schema = feed_schema(feed)
+    if own_load_time:
+        schema = schema.add("_loaded_at", T.TimestampNTZType())
+    return parse_feed_lines(lines.join(headers, "_id", "left_anti"), schema), offsets
 
 
 def number_rejects(parsed: DataFrame, offsets: DataFrame) -> DataFrame:

@@ -55,6 +55,7 @@ def ingest_new_files(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    keep_file: bool = False,
 ) -> StreamingQuery:
     """Load each CSV file that appears in ``source_dir`` into ``bronze_path`` once.
 
@@ -65,11 +66,12 @@ def ingest_new_files(
     micro-batch's timestamp, which Spark records with the batch offsets and
     reuses on replay; files are taken oldest first, so load times never
     decrease in arrival order.  Lines that cannot be read as the feed's fields are
-    left out; ``ingest_rejects`` reports them.
+    left out; ``ingest_rejects`` reports them. With ``keep_file`` each row keeps its file as ``_file``.
     """
     lines = arriving_lines(spark, source_dir, feed, max_files_per_trigger).where("_reason is null")
     names = [f.name for f in feed_schema(feed).fields]
-    rows = lines.select(*names, F.lit(CSV.feed_tag(feed)).alias("_source"), "_loaded_at")
+    stamps = [F.lit(CSV.feed_tag(feed)).alias("_source"), "_loaded_at", *(["_file"] if keep_file else [])]
+    rows = lines.select(*names, *stamps)
     return _append(rows, bronze_path, checkpoint, available_now)
 
 
@@ -92,3 +94,20 @@ def ingest_rejects(
         F.col("_file").alias("file"), F.col("_reason").alias("reason"), F.col(RAW_LINE).alias("raw_line"), "_loaded_at"
     )
     return _append(rejects, reject_path, checkpoint, available_now)
+
+
+def arrivals_by_file(bronze: DataFrame, rejects: DataFrame, amount: str = "net_amount") -> DataFrame:
+    """What became of each file: lines loaded and rejected by reason, and the sum of ``amount`` over those loaded.
+
+    ``bronze`` is what ``ingest_new_files`` wrote with ``keep_file``, ``rejects`` what ``ingest_rejects`` wrote.
+    """
+    nothing = F.lit(None).cast(bronze.schema[amount].dataType)
+    lines = bronze.select(F.col("_file").alias("file"), F.lit("loaded").alias("outcome"), F.col(amount).alias("amount")).unionByName(
+        rejects.select("file", F.col("reason").alias("outcome"), nothing.alias("amount"))
+    )
+    return lines.groupBy("file").agg(
+        F.count_if(F.col("outcome") == "loaded").alias("rows_loaded"),
+        F.count_if(F.col("outcome") == "field_count").alias("field_count_rejects"),
+        F.count_if(F.col("outcome") == "bad_value").alias("bad_value_rejects"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(bronze.schema[amount].dataType).alias(amount),
+    )
