@@ -1,30 +1,37 @@
-"""Text quality by the perplexity of a character n-gram model of trusted text.
+"""Text quality by the perplexity of an n-gram model of trusted text.
 
-The model is interpolated modified Kneser-Ney over a small alphabet: the most
-frequent characters of the trusted text, and one symbol for each kind of other character. Its counts cover
-all trusted documents. They are summed in tasks first and then joined, shard by shard, with the totals
-of their contexts. The alphabet and the order bound the finished model, so every task can hold it and
-score whole texts in place.
+The model is interpolated modified Kneser-Ney over the ids of a large public byte-level vocabulary, so it covers
+every script and grows with the trusted text. There are two models, each of one half of the trusted
+documents: a trusted document is judged by the half that it is not in, any other one by both.
+
+A text's log-probability is written as a sum of one value for each of its n-grams, and n-grams that the
+trusted text lacks add nothing. So a document is scored by joining its n-grams with the table of values.
+The most frequent n-grams, which would be most of that join, are looked up in place.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import cached_property
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from finplan.llm.arrow_text import add_columns, code_points, slices
+from finplan.llm.arrow_text import slices
 from finplan.llm.scratch import saved
-
-ORDER = 4
-#: Symbols, of which the first are for kinds of characters.
-SYMBOLS = 48
-SPACE, UPPER, LETTER, DIGIT, OTHER = KINDS = range(5)
+from finplan.llm.tokens import encoding, vocabulary_path
+
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+ORDER = 3
+#: Bits of one id in an n-gram, the last id in the lowest ones. Ids count from 1 there.
+BITS = 16
+HALVES = (0, 1)
+#: N-grams that are looked up in place at most.
+FREQUENT = 2_000_000
 #: Trusted ids up to this many are sent to all tasks; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 #: Thresholds of up to so many languages are sent to all tasks.
@@ -33,132 +40,188 @@ BROADCAST_LANGUAGES = 10_000
 QUANTILE = 0.99
 #: Short texts vary more: the threshold of a text of n characters is higher by this over the root of n.
 SLACK = 2.0
-GRAM = "gram long, n long"
 
 
-def trusted_rows(docs: DataFrame, trusted: DataFrame, doc_id: str) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``trusted``."""
+def trusted_ids(trusted: DataFrame, doc_id: str) -> DataFrame:
+    """The different ids in ``trusted`` as column ``__trusted``."""
     ids = trusted.select(F.col(f"`{doc_id}`").alias("__trusted")).where("__trusted is not null").distinct()
-    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    return docs.join(ids, F.col(f"`{doc_id}`") == F.col("__trusted"), "left_semi")
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
-def alphabet(texts: DataFrame) -> np.ndarray:
-    """The symbol of each character: its own for the most frequent ones of column text, else that of its kind."""
+def half_of(text: str) -> Column:
+    """The half that a text belongs to; copies belong to the same one."""
+    return F.pmod(F.xxhash64(text), F.lit(len(HALVES))).cast("int")
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0x110000, np.int64)
-        for _, part in slices(batches, "text"):
-            own = np.bincount(code_points(part)[0])
-            total[: len(own)] += own
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["gram", "n"])
-
-    symbols = np.full(0x110000, OTHER, np.uint8)
-    for code in range(len(symbols)):
-        c = chr(code)
-        if c.isspace():
-            symbols[code] = SPACE
-        elif c.isalpha():
-            symbols[code] = UPPER if c.isupper() else LETTER
-        elif c.isdigit():
-            symbols[code] = DIGIT
-    counted = texts.select("text").mapInArrow(count, GRAM).groupBy("gram").agg(F.sum("n").alias("n"))
-    common = counted.orderBy(F.desc("n"), "gram").limit(4 * SYMBOLS).collect()
-    own = [r.gram for r in common if symbols[r.gram] in (LETTER, OTHER)][: SYMBOLS - len(KINDS)]
-    symbols[own] = np.arange(len(KINDS), len(KINDS) + len(own))
-    return symbols
-
-
-def grams(texts: pa.Array, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each character, as a number, and the offset of each text.
-
-    Before its start, a text has spaces.
+
+def grams(texts: pa.Array, path: str) -> tuple[list[np.ndarray], np.ndarray]:
+    """For n from 1 to ``ORDER`` the n-gram that ends at each id, and the text of each id.
+
+    A border id stands behind each text, and before it as its first context.
     """
-    codes, offsets = code_points(texts)
-    own = symbols[codes].astype(np.int64)
-    found = own.copy()
-    inside = np.arange(len(own)) - np.repeat(offsets[:-1], np.diff(offsets))
+    codec = encoding(path)
+    border = np.array([codec.n_vocab], np.uint32)
+    ids = [part for t in texts for part in (codec.encode_to_numpy(t.as_py(), disallowed_special=()), border)]
+    sizes = np.array([len(part) + 1 for part in ids[::2]], np.int64)
+    own = np.concatenate(ids).astype(np.int64) + 1
+    inside = np.arange(len(own)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    found = [own]
     for back in range(1, ORDER):
-        earlier = np.concatenate((np.full(back, SPACE), own[:-back]))[: len(own)]
-        found += np.where(inside >= back, earlier, SPACE) * SYMBOLS**back
-    return found, offsets
-
-
-@dataclass
-class QualityModel:
-    """For each order n, the seen n-grams with their discounted share of the context, and for each
-    context what the discounts leave to the order below."""
-
-    symbols: np.ndarray
-    shares: list[tuple[np.ndarray, np.ndarray]]
-    left: list[tuple[np.ndarray, np.ndarray]]
-
-    @cached_property
-    def logs(self) -> np.ndarray:
-        """The log-probability of the last symbol of every n-gram."""
-        p = np.full(1, 1 / SYMBOLS, np.float32)
-        for n, ((seen, share), (contexts, rest)) in enumerate(zip(self.shares, self.left, strict=True)):
-            weight = np.ones(SYMBOLS**n, np.float32)
-            weight[contexts] = rest
-            lower = p.reshape(-1, SYMBOLS) if n else np.full((1, SYMBOLS), p[0], np.float32)
-            # A context without its oldest symbol is the context of the order below.
-            p = (weight.reshape(-1, len(lower), 1) * lower).ravel()
-            p[seen] += share
-        return np.log(p)
-
-    def perplexity(self, texts: pa.Array) -> np.ndarray:
-        """exp of the mean negative log-probability of each text's characters, NaN for an empty one."""
-        found, offsets = grams(texts, self.symbols)
-        sums = np.concatenate(([0.0], np.cumsum(self.logs[found], dtype=np.float64)))
-        with np.errstate(invalid="ignore"):
-            return np.exp(-(sums[offsets[1:]] - sums[offsets[:-1]]) / np.diff(offsets))
-
-
-def learn(texts: DataFrame) -> QualityModel:
-    """The model of all non-empty texts in column ``text``."""
-    symbols = alphabet(texts)
+        earlier = np.concatenate((np.full(back, own[-1]), own[:-back]))[: len(own)]
+        found.append(found[-1] + (np.where(inside >= back, earlier, own[-1]) << (BITS * back)))
+    return found, np.repeat(np.arange(len(sizes)), sizes)
+
+
+def count_grams(texts: DataFrame, path: str) -> DataFrame:
+    """(gram, n0, n1): how often each n-gram of the highest order is in either half of column ``text``."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS**ORDER, np.int64)
-        for _, part in slices(batches, "text"):
-            own, n = np.unique(grams(part, symbols)[0], return_counts=True)
-            total[own] += n
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["gram", "n"])
-
-    counted = texts.select("text").mapInArrow(count, GRAM).groupBy("gram").agg(F.sum("n").alias("n"))
-    orders = [counted.persist()]
-    for n in range(ORDER - 1, 0, -1):  # how many symbols stand before each shorter n-gram
-        orders.append(orders[-1].groupBy((F.col("gram") % SYMBOLS**n).alias("gram")).agg(F.count("*").alias("n")))
-    shares, left = zip(*(_discounted(rows) for rows in reversed(orders)), strict=True)
-    counted.unpersist()
-    return QualityModel(symbols, list(shares), list(left))
-
-
-def _discounted(counts: DataFrame) -> tuple[tuple, tuple]:
-    """One order of the model: each n-gram's share of its context, and what each context has left."""
-    kinds = counts.agg(*(F.count(F.when(F.col("n") == i, 1)) for i in (1, 2, 3, 4))).first()
+        for batch, part in slices(batches, "text", 8 << 20):
+            found, text = grams(part, path)
+            half = batch.column("half").to_numpy()[text]
+            own, n = np.unique(found[-1] * 2 + half, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(own >> 1), *(pa.array(np.where(own % 2 == h, n, 0)) for h in HALVES)], ["gram", "n0", "n1"])
+
+    rows = texts.select("text", half_of("text").alias("half")).mapInArrow(count, "gram long, n0 long, n1 long")
+    return rows.groupBy("gram").agg(*(F.sum(f"n{h}").alias(f"n{h}") for h in HALVES))
+
+
+def all_orders(highest: DataFrame) -> list[DataFrame]:
+    """Counts for each order from 1 on: for a shorter n-gram, how many ids stand before it."""
+    orders = [highest.withColumn("seen", F.col("n0") + F.col("n1")).persist()]
+    for n in range(ORDER - 1, 0, -1):
+        shorter = F.col("gram").bitwiseAND((1 << BITS * n) - 1).alias("gram")
+        before = (F.count(F.when(F.col(f"n{h}") > 0, 1)).alias(f"n{h}") for h in HALVES)
+        orders.append(orders[-1].groupBy(shorter).agg(*before, F.sum("seen").alias("seen")).persist())
+    return orders[::-1]
+
+
+def probabilities(counts: list[DataFrame], vocabulary_size: int) -> tuple[list[DataFrame], list[DataFrame], list[float]]:
+    """Of ``counts`` for each order from 1 on, the seen n-grams, their contexts, and the probability of an unseen id in each half.
+
+    N-grams have for each half their probability ``p``, that of the order below (``lower``), and what the context
+    leaves to that order (``left``), which contexts have, too. ``seen`` is the frequency in both halves.
+    """
+    tables: list[DataFrame] = []
+    contexts: list[DataFrame] = []
+    even = 1 / vocabulary_size
+    for n, counted in enumerate(counts):
+        kinds = counted.agg(*(F.count(F.when(F.col(f"n{h}") == i, 1)) for h in HALVES for i in (1, 2, 3, 4))).first()
+        rows = counted.withColumn("context", F.shiftright("gram", BITS))
+        rows = rows.withColumns({f"d{h}": _discount(F.col(f"n{h}"), kinds[4 * h : 4 * h + 4]) for h in HALVES})
+        totals = rows.groupBy("context").agg(F.sum("seen").alias("seen"), *(F.sum(f"{c}{h}").alias(f"{c}_all{h}") for c in "nd" for h in HALVES))
+        left = {f"left{h}": F.when(F.col(f"n_all{h}") > 0, F.col(f"d_all{h}") / F.col(f"n_all{h}")).otherwise(1.0) for h in HALVES}
+        totals = totals.withColumns(left)
+        contexts.append(totals.select("context", "seen", *left))
+        rows = rows.join(totals.drop("seen"), "context")
+        if n:
+            below = tables[-1].select(F.col("gram").alias("suffix"), *(F.col(f"p{h}").alias(f"lower{h}") for h in HALVES))
+            rows = rows.withColumn("suffix", F.col("gram").bitwiseAND((1 << BITS * n) - 1)).join(below, "suffix")
+        else:
+            rows = rows.withColumns({f"lower{h}": F.lit(even) for h in HALVES})
+        share = lambda h: F.when(F.col(f"n_all{h}") > 0, (F.col(f"n{h}") - F.col(f"d{h}")) / F.col(f"n_all{h}")).otherwise(0.0)
+        rows = rows.withColumns({f"p{h}": share(h) + F.col(f"left{h}") * F.col(f"lower{h}") for h in HALVES})
+        tables.append(rows.select("gram", "context", "seen", *(f"{c}{h}" for c in ("p", "lower", "left") for h in HALVES)))
+    top = contexts[0].first()
+    return tables, contexts, [even * (top[f"left{h}"] if top else 1.0) for h in HALVES]
+
+
+def _discount(n: Column, kinds: tuple) -> Column:
+    """What is taken from a count, given how many n-grams were counted once to four times."""
     n1, n2, n3, n4 = (max(1, x) for x in kinds)
     y = n1 / (n1 + 2 * n2)
     steps = [min(max(d, 0.05), i - 0.05) for i, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3))]
-    discount = F.when(F.col("n") == 1, steps[0]).when(F.col("n") == 2, steps[1]).otherwise(steps[2])
-    context = F.floor(F.col("gram") / SYMBOLS).alias("context")
-    rows = counts.select("gram", context, "n", discount.alias("d"))
-    totals = rows.groupBy("context").agg(F.sum("n").alias("all"), F.sum("d").alias("kept_back"))
-    shares = rows.join(totals, "context").select("gram", ((F.col("n") - F.col("d")) / F.col("all")).alias("share"))
-    left = totals.select("context", (F.col("kept_back") / F.col("all")).alias("rest"))
-    return tuple(map(_columns, (shares, left)))
+    return F.when(n == 0, 0.0).when(n == 1, steps[0]).when(n == 2, steps[1]).otherwise(steps[2])
 
 
-def _columns(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Two columns of a table that the alphabet bounds."""
-    table = rows.toArrow()
-    return table.column(0).to_numpy().astype(np.int64), table.column(1).to_numpy().astype(np.float32)
+def learn(texts: DataFrame, path: str) -> tuple[DataFrame, list[float]]:
+    """What each n-gram adds to a text's log-probability, and the probability of an unseen id, in each half of ``texts``.
+
+    The rows are (gram, seen, v0, v1). As the end of the text so far, an n-gram replaces the estimate by the order below; as
+    the context of the next id it adds what it leaves to that order.
+    """
+    counts = all_orders(count_grams(texts, path))
+    tables, contexts, unseen = probabilities(counts, encoding(path).n_vocab + 1)
+    parts = [t.select("gram", "seen", *(F.log(F.col(f"p{h}") / F.col(f"lower{h}") / F.col(f"left{h}")).alias(f"v{h}") for h in HALVES)) for t in tables]
+    parts += [c.select(F.col("context").alias("gram"), "seen", *(F.log(f"left{h}").alias(f"v{h}") for h in HALVES)) for c in contexts[1:]]
+    both = reduce(DataFrame.unionByName, parts).groupBy("gram")
+    values = saved(both.agg(F.max("seen").alias("seen"), *(F.sum(f"v{h}").cast("float").alias(f"v{h}") for h in HALVES)))
+    for counted in counts:
+        counted.unpersist()
+    return values, unseen
+
+
+def split_frequent(values: DataFrame, most: int) -> tuple[pa.Table, DataFrame]:
+    """The up to ``most`` most frequent rows of ``gram_values``, in order of gram, and the others."""
+    level = F.floor(F.log2("seen") * 4)
+    least, total = math.inf, 0
+    for r in sorted(values.groupBy(level.alias("level")).count().collect(), key=lambda r: -r.level):
+        total += r["count"]
+        if total > most:
+            break
+        least = r.level
+    return values.where(level >= F.lit(least)).toArrow().sort_by("gram"), values.where(level < F.lit(least))
+
+
+def log_probabilities(rows: DataFrame, values: DataFrame, unseen: list[float], path: str, frequent: int = FREQUENT) -> DataFrame:
+    """(doc_id, lang, half, chars, ids, sum0, sum1) for ``rows`` (doc_id, text, lang): the log-probability in either half."""
+    table, others = split_frequent(values, frequent)
+    # No n-gram is -1, so each one has a row at or before its place.
+    columns = [np.concatenate(([none], table.column(c).to_numpy())) for c, none in (("gram", -1), ("v0", 0.0), ("v1", 0.0))]
+    shared = rows.sparkSession.sparkContext.broadcast(columns)
+    base = np.log(unseen)
+    source = rows.select("doc_id", "lang", half_of("text").alias("half"), F.length("text").alias("chars"), F.monotonically_increasing_id().alias("row"), "text")
+    kept = ["doc_id", "lang", "half", "chars"]
+    fields = [StructField(f.name, f.dataType) for f in source.select(*kept, "row").schema]
+    schema = StructType(fields).add("gram", "long").add("n", "long").add("sum0", "double").add("sum1", "double")
+
+    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, *worth = shared.value
+        for batch, texts in slices(batches, "text"):
+            found, text = grams(texts, path)
+            ids = np.bincount(text, minlength=len(texts))
+            sums = [ids * b for b in base]
+            rest = []
+            for n, own in enumerate(found, 1):
+                if n > 1 and n < ORDER:  # the contexts of first ids
+                    border = sum(int(found[0][-1]) << BITS * k for k in range(n))
+                    own, at = np.append(own, np.full(len(texts), border)), np.append(text, np.arange(len(texts)))
+                else:
+                    at = text
+                different, place = np.unique(own, return_inverse=True)
+                index = np.searchsorted(known, different, side="right") - 1
+                hit = known[index] == different
+                for total, v in zip(sums, worth, strict=True):
+                    total += np.bincount(at, np.where(hit, v[index], 0.0)[place], len(texts))
+                missed = np.flatnonzero(~hit[place])
+                pairs, count = np.unique(at[missed] * len(different) + place[missed], return_counts=True)
+                rest.append((pairs // len(different), different[pairs % len(different)], count))
+            number = batch.column("row").to_numpy()
+            document, gram, count = (np.concatenate(x) for x in zip(*rest, strict=True))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *(pa.concat_arrays([batch.column(c), pa.nulls(len(document), batch.column(c).type)]) for c in kept),
+                    pa.array(np.concatenate((number, number[document]))),
+                    pa.array(np.concatenate((-1 - number, gram))),  # a document's own row matches no n-gram
+                    pa.array(np.concatenate((ids, count))),
+                    *(pa.array(np.concatenate((s, np.zeros(len(document))))) for s in sums),
+                ],
+                schema.names,
+            )
+
+    parts = source.mapInArrow(look_up, schema).join(others.drop("seen"), "gram", "left").where("gram < 0 or v0 is not null")
+    add = (F.sum(F.col(f"sum{h}") + F.coalesce(F.col(f"v{h}") * F.col("n"), F.lit(0.0))).alias(f"sum{h}") for h in HALVES)
+    own = (F.first(c, ignorenulls=True).alias(c) for c in kept)
+    return parts.groupBy("row").agg(*own, F.sum(F.when(F.col("gram") < 0, F.col("n"))).alias("ids"), *add)
 
 
 def rate_quality(
-    docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text", language: str = "lang", quantile: float = QUANTILE
+    docs: DataFrame,
+    trusted: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    language: str = "lang",
+    quantile: float = QUANTILE,
+    vocabulary: str | None = None,
 ) -> DataFrame:
     """(doc_id, lang, perplexity, threshold, keep) for every row of ``docs``.
 
@@ -166,13 +229,17 @@ def rate_quality(
     threshold and the slack for its length; a language without trusted documents, NULL included, has that of all trusted ones. Empty and NULL
     texts have no perplexity and are not kept. Without trusted text nothing is known, and all other texts are kept.
     """
+    path = vocabulary_path(vocabulary, VOCABULARY)
     rows = docs.select(*(F.col(f"`{c}`").alias(n) for c, n in ((doc_id, "doc_id"), (text, "text"), (language, "lang"))))
-    model = learn(trusted_rows(rows, trusted.select(F.col(f"`{doc_id}`").alias("doc_id")), "doc_id").where("text <> ''"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    compute = lambda texts: [shared.value.perplexity(texts), np.diff(code_points(texts)[1])]
-    scored = add_columns(rows, "text", "perplexity double, chars long", compute, ["doc_id", "lang"])
-    scored = saved(scored.withColumn("perplexity", F.nanvl("perplexity", F.lit(None))))
-    sure = trusted_rows(scored, trusted.select(F.col(f"`{doc_id}`").alias("doc_id")), "doc_id").where("perplexity is not null")
+    ids = trusted_ids(trusted, doc_id)
+    is_trusted = F.col("doc_id") == F.col("__trusted")
+    values, unseen = learn(rows.join(ids, is_trusted, "left_semi").where("text <> ''"), path)
+    summed = log_probabilities(rows, values, unseen, path).join(ids, is_trusted, "left")
+    other = F.when(F.col("half") == 0, F.col("sum1")).otherwise(F.col("sum0"))
+    total = F.when(F.col("__trusted").isNotNull(), other).otherwise((F.col("sum0") + F.col("sum1")) / 2)
+    perplexity = F.when(F.col("chars") > 0, F.exp(-total / F.col("ids")))
+    scored = saved(summed.select("doc_id", "lang", "chars", perplexity.alias("perplexity"), F.col("__trusted").isNotNull().alias("sure")))
+    sure = scored.where("sure and perplexity is not null")
     worst = F.percentile_approx("perplexity", quantile, 10000)
     by_language = saved(sure.where("lang is not null").groupBy(F.col("lang").alias("l")).agg(worst.alias("own")))
     if by_language.count() <= BROADCAST_LANGUAGES:  # one language can have most rows

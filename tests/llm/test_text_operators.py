@@ -260,9 +260,40 @@ def test_quality_model_is_a_distribution_and_finds_junk(spark):
     junk = [(i, "".join(rng.choices("#$%&|0123QXZ ", k=300)), "aa") for i in range(200, 220)]
     docs = spark.createDataFrame([*good, *junk, (300, None, None), (301, "", "aa")], "doc_id long, text string, lang string")
     trusted = docs.where("doc_id < 100").select("doc_id")
-    model = quality.learn(docs.where("doc_id < 100"))
-    assert np.allclose(np.exp(model.logs.reshape(-1, quality.SYMBOLS)).sum(1), 1, atol=1e-3)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], quality.VOCABULARY)
+    counts = quality.all_orders(quality.count_grams(docs.where("doc_id < 100"), path))
+    size = quality.encoding(path).n_vocab + 1
+    for table in quality.probabilities(counts, size)[0]:
+        for h in quality.HALVES:  # seen n-grams and what is left to the others
+            total = F.sum(f"p{h}") + F.first(f"left{h}") * (1 - F.sum(f"lower{h}"))
+            assert np.allclose([r.total for r in table.groupBy("context").agg(total.alias("total")).collect()], 1)
     kept = {r.doc_id: r.keep for r in quality.rate_quality(docs.withColumn("keep", F.lit(1)), trusted).collect()}
     assert len(kept) == 222 and not any(kept[i] for i in range(200, 220)) and not kept[300] and not kept[301]
     assert sum(kept[i] for i in range(200)) >= 195
     assert quality.rate_quality(docs, trusted.limit(0)).where("keep").count() == 220
+
+
+def test_quality_finds_known_words_in_senseless_order_in_any_script(spark):
+    # Texts made up for the test: the same words, or Chinese characters, in a fixed order or shuffled.
+    rng = random.Random(12)
+    phrases = [[f" {w}" for w in p.split()] for p in ("the old house stands near the river", "we walk to the market every morning", "rain falls on green hills in spring")]
+    phrases += [list(p) for p in ("今天天气很好我们去公园散步", "老师在学校教孩子们读书写字")]
+    rows = []
+    for i in range(240):
+        own = phrases[:3] if i % 2 else phrases[3:]
+        units = [u for _ in range(12) for u in rng.choice(own)]
+        if i >= 200:
+            rng.shuffle(units)
+        rows.append((i, "".join(units), "en" if i % 2 else "zh"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in quality.rate_quality(docs, docs.where("doc_id < 150")).where("keep").collect()}
+    assert len(kept & set(range(200))) >= 195 and not kept & set(range(200, 240))
+
+
+def test_quality_is_the_same_in_place_and_joined(spark):
+    rng = random.Random(13)
+    docs = spark.createDataFrame([(i, sentence(rng, "aa", 30), "aa") for i in range(40)], "doc_id long, text string, lang string")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], quality.VOCABULARY)
+    values, unseen = quality.learn(docs.where("doc_id < 20"), path)
+    found = [{r.doc_id: (r.ids, r.sum0, r.sum1) for r in quality.log_probabilities(docs, values, unseen, path, n).collect()} for n in (0, 100, 10**6)]
+    assert len(found[0]) == 40 and all(np.allclose(found[0][i], other[i]) for other in found[1:] for i in range(40))
