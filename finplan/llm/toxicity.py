@@ -2,7 +2,7 @@
 
 The lexicon is learned from labelled documents: words, and stems with any
 ending, that come up in toxic ones alone. Its trie is intersected with Levenshtein automata
-for one edit; the result is one table that reads all words of many documents
+for one edit; the result is a table, or several for a large lexicon, that reads all words of many documents
 side by side. Quotation marks around a hit tell a quotation from abuse, and what each
 kind of hit says about a document is weighed by the labelled documents as well.
 """
@@ -24,11 +24,10 @@ from finplan.llm.arrow_text import add_columns, code_points
 SAMPLE_ROWS = 4000
 #: Different words before a term, in toxic documents, that make it a candidate.
 WITNESSES = 5
-#: Nor is a term one with less than this share of the strongest term's witnesses.
-SHARE_OF_STRONGEST = 0.05
 #: How much more frequent a term must be in toxic documents.
 TIMES_AS_FREQUENT = 20
-MAX_TERMS = 200
+#: Terms in one automaton; a larger lexicon has several.
+AUTOMATON_TERMS = 200
 STEM_LENGTHS = (4, 8)
 #: Characters to either side in which quotation marks count.
 CONTEXT = 200
@@ -43,7 +42,7 @@ END = "$"
 
 
 @dataclass
-class Matcher:
+class Automaton:
     """The lexicon's trie intersected with the automata for one edit.
 
     ``step[state * width + symbol]`` is the next state, 0 for none; ``inside`` and ``ending`` have what
@@ -61,9 +60,8 @@ class Matcher:
     def none(self) -> int:
         return 2 * len(self.terms)
 
-    def hits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """(document, class) of every word that matches; class is 2 * accepted + (1 if quoted)."""
-        codes, offsets = code_points(texts)
+    def words(self, codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word starts, and what it is accepted as."""
         symbols = np.append(self.symbols[codes], 0)
         symbols_at = np.flatnonzero((symbols[1:] > 0) & (symbols[:-1] == 0)) + 1
         borders = offsets[:-1][symbols[offsets[:-1]] > 0]  # a text starts a word, whatever stands before it
@@ -82,6 +80,37 @@ class Matcher:
             alive = np.flatnonzero(~over & (state > 0))
             word, at, state = word[alive], at[alive] + 1, state[alive]
             best[word] = np.minimum(best[word], self.inside[state])
+        return starts, best
+
+
+@dataclass
+class Matcher:
+    """All terms, in one automaton or several."""
+
+    matchers: list[Automaton]
+
+    @property
+    def terms(self) -> list[str]:
+        return [t for m in self.matchers for t in m.terms]
+
+    @property
+    def none(self) -> int:
+        return sum(m.none for m in self.matchers)
+
+    def hits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(document, class) of every word that matches; class is 2 * accepted + (1 if quoted).
+
+        What several automata accept counts once, as an exact term if it is one.
+        """
+        codes, offsets = code_points(texts)
+        starts, best = self.matchers[0].words(codes, offsets)
+        best = np.where(best < self.matchers[0].none, best, self.none)
+        first = self.matchers[0].none
+        for matcher in self.matchers[1:]:
+            own = matcher.words(codes, offsets)[1]
+            better = (own < matcher.none) & ((best == self.none) | (own % 2 < best % 2))
+            best = np.where(better, own + first, best)
+            first += matcher.none
         found = np.flatnonzero(best < self.none)
         place = starts[found]
         document = np.searchsorted(offsets, place, side="right") - 1
@@ -98,7 +127,12 @@ class Matcher:
         return near & ((before - first) % 2 == 1) & (padded[before + 1] < offsets[document + 1])
 
 
-def build_matcher(terms: list[str]) -> Matcher:
+def build_matcher(terms: list[str], size: int = AUTOMATON_TERMS) -> Matcher:
+    """All ``terms`` in automata of up to ``size`` terms each."""
+    return Matcher([build_automaton(terms[i : i + size]) for i in range(0, len(terms), size)])
+
+
+def build_automaton(terms: list[str]) -> Automaton:
     """One deterministic automaton for all ``terms``; those that end in ``$`` are words, the rest stems."""
     letters = sorted({c for t in terms for c in t if c != END})
     symbol = {c: i for i, c in enumerate(letters, 2)}  # 1 is any other letter or digit
@@ -151,7 +185,7 @@ def build_matcher(terms: list[str]) -> Matcher:
     symbols = np.fromiter((chr(c).isalnum() for c in range(0x110000)), np.uint16, 0x110000)
     for c, s in symbol.items():
         symbols[[ord(x) for x in (c, c.upper()) if len(x) == 1]] = s
-    return Matcher(
+    return Automaton(
         terms,
         symbols,
         len(letters) + 2,
@@ -206,9 +240,7 @@ def find_terms(labelled: DataFrame) -> list[str]:
     by_term = counted.select(F.explode(terms).alias("term"), "toxic", "clean").groupBy("term").agg(*sums)
     times = (F.col("toxic") + 0.5) / (F.col("clean") + 0.5) * ((total.clean + 1) / (total.toxic + 1))
     found = by_term.where((F.col("toxic") >= WITNESSES) & (times >= TIMES_AS_FREQUENT) & (F.length("term") >= short))
-    best = found.orderBy(F.desc("toxic"), "term").limit(50 * MAX_TERMS).collect()
-    strongest = max((r.toxic for r in best), default=0)
-    return _distinct_terms({r.term: r.toxic for r in best if r.toxic >= SHARE_OF_STRONGEST * strongest})[:MAX_TERMS]
+    return _distinct_terms({r.term: r.toxic for r in found.collect()})  # the sample bounds them
 
 
 def _distinct_terms(counts: dict[str, int]) -> list[str]:
@@ -252,7 +284,12 @@ def learn(labelled: DataFrame, toxic_share: float) -> ToxicityModel:
         else:
             seen[r.kind, r.label] = r["count"]
     prior = np.array(PRIORS * len(terms))
-    weights = np.log((seen[:, 1] + prior[:, 0]) / (seen[:, 0] + prior[:, 1])) - math.log(totals[1] / totals[0])
+    toxic, clean = seen[:, 1] + prior[:, 0], seen[:, 0] + prior[:, 1]
+    weights = np.log(toxic / clean) - math.log(totals[1] / totals[0])
+    # A term from few documents can be there by chance, so it weighs less by its standard error, and so do its misspellings.
+    exact, misspelled = weights[::4], weights[2::4]
+    exact -= np.clip(exact, 0, np.sqrt(1 / toxic + 1 / clean)[::4])
+    np.minimum(misspelled, exact, out=misspelled)
     return ToxicityModel(matcher, base, np.where(abs(weights) < LEAST_WEIGHT, 0, weights))
 
 

@@ -297,3 +297,18 @@ def test_quality_is_the_same_in_place_and_joined(spark):
     values, unseen = quality.learn(docs.where("doc_id < 20"), path)
     found = [{r.doc_id: (r.ids, r.sum0, r.sum1) for r in quality.log_probabilities(docs, values, unseen, path, n).collect()} for n in (0, 100, 10**6)]
     assert len(found[0]) == 40 and all(np.allclose(found[0][i], other[i]) for other in found[1:] for i in range(40))
+
+
+def test_rare_terms_stay_beside_a_very_common_one(spark):
+    # Invented abuse: one term with very many witnesses, and more rare ones than one automaton holds.
+    rng = random.Random(14)
+    invent = lambda letters, n: sorted({"".join(rng.choices(letters, k=9)) for _ in range(n)})
+    plain, rare = invent("aeiouhlnrst", 600), invent("bcdfgjkmpqvxz", toxicity.AUTOMATON_TERMS + 30)
+    toxic = [(" ".join(f"{w} commonslur" for w in rng.sample(plain, 20)), 1) for _ in range(100)]
+    toxic += [(" ".join(f"{w} {term}" for w in rng.sample(plain, 1)), 1) for term in rare for _ in range(12)]
+    clean = [(" ".join(rng.choices(plain, k=60)), 0) for _ in range(3000)]
+    model = toxicity.learn(spark.createDataFrame([*toxic, *clean], "text string, label int"), 0.2)
+    assert len(model.matcher.matchers) > 1
+    texts = [f"{plain[0]} {term} {plain[1]}" for term in ["commonslur", *rare]] + [" ".join(plain[:9])]
+    scores = [r.score for r in toxicity.score_toxicity(table(spark, list(enumerate(texts))), model).orderBy("doc_id").collect()]
+    assert min(scores[:-1]) > 0.5 > scores[-1]
