@@ -2,7 +2,7 @@
 
 Assigned passwords and tokens, cloud access identifiers and long hexadecimal keys
 are reported wherever they stand. A bare key, a login or an endpoint is weak evidence: it is
-reported only where parts that complete it lie within the same scope, a stretch of text.
+reported only where parts that complete it, weak ones included, lie within the same scope, a stretch of text.
 Parts are joined by intervals within each document, in one sweep in order of
 position, so many parts in one text never make pairs. Only the parts are shuffled, not the texts.
 """
@@ -24,7 +24,7 @@ class Kind:
     """What ``pattern`` finds is a secret, an identifier or an endpoint.
 
     ``value_of`` is the group of the pattern whose length must be ``least`` characters or more.
-    A weak kind is reported only beside reported parts of all ``needs``.
+    A weak kind is reported only beside parts of all ``needs``, whether they are weak or not.
     """
 
     name: str
@@ -89,26 +89,25 @@ def find_secrets(docs: DataFrame, text: str = "text", keep: list[str] | None = N
     empty = F.array().cast("array<struct<kind:int,i:int,gap:bigint,size:bigint,valid:boolean>>")
     strong = F.concat(*(F.coalesce(_matches(whole, n, k), empty) for n, k in enumerate(KINDS) if not k.needs))
     weak = F.concat(*(F.coalesce(_matches(whole, n, k), empty) for n, k in enumerate(KINDS) if k.needs))
-    any_strong = whole.rlike("|".join(k.pattern for k in KINDS if not k.needs))
+    # Without a strong part, a weak one is completed only where there are both an identifier and a secret.
+    any_of = lambda kinds: whole.rlike("|".join(k.pattern for k in kinds))
+    weak_pair = [any_of([k for k in KINDS if k.needs and k.part == part]) for part in ("identifier", "secret")]
+    any_reported = any_of([k for k in KINDS if not k.needs]) | (weak_pair[0] & weak_pair[1])
     kept = [f"__kept_{i}" for i in range(len(keep))]
     parts = (
-        source.select(*kept, "row", F.explode_outer(F.when(any_strong, F.concat(strong, weak))).alias("p"))
+        source.select(*kept, "row", F.explode_outer(F.when(any_reported, F.concat(strong, weak))).alias("p"))
         .select(*kept, "row", "p.*")
         .repartition("row")
     )
     before = Window.partitionBy("row", "kind").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     placed = parts.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(before)).withColumn("start", F.col("end") - F.col("size"))
     near = Window.partitionBy("row").orderBy("start").rangeBetween(-scope, scope)
-    # Identifiers make bare keys secrets, then secrets make logins and endpoints parts of a credential.
-    reported = placed.withColumn("reported", F.col("valid") & F.col("kind").isin([n for n, k in enumerate(KINDS) if not k.needs]))
-    for part in ("identifier", "secret"):
-        own = [n for n, k in enumerate(KINDS) if k.part == part]
-        reported = reported.withColumn(part, F.max(F.col("reported") & F.col("kind").isin(own)).over(near))
-        settled = [(n, k) for n, k in enumerate(KINDS) if k.needs and k.needs[-1] == part]
-        found = F.lit(False)
-        for n, kind in settled:
-            found |= (F.col("kind") == n) & F.col("valid") & F.expr(" and ".join(kind.needs))
-        reported = reported.withColumn("reported", F.col("reported") | found)
+    there = lambda part: F.col("valid") & F.col("kind").isin([n for n, k in enumerate(KINDS) if k.part == part])
+    beside = [F.max(there(part)).over(near).alias(part) for part in ("identifier", "secret")]
+    complete = F.lit(False)
+    for n, kind in enumerate(KINDS):
+        complete |= (F.col("kind") == n) & F.expr(" and ".join(kind.needs) or "true")
+    reported = placed.select("*", *beside).withColumn("reported", F.col("valid") & complete)
     names = F.array(*(F.lit(k.name) for k in KINDS))
     span = F.when(F.col("reported"), F.struct("start", F.col("kind").alias("n"), "end"))
     grouped = reported.groupBy("row", *kept).agg(F.array_sort(F.collect_list(span)).alias("found"))

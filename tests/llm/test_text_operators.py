@@ -312,3 +312,20 @@ def test_rare_terms_stay_beside_a_very_common_one(spark):
     texts = [f"{plain[0]} {term} {plain[1]}" for term in ["commonslur", *rare]] + [" ".join(plain[:9])]
     scores = [r.score for r in toxicity.score_toxicity(table(spark, list(enumerate(texts))), model).orderBy("doc_id").collect()]
     assert min(scores[:-1]) > 0.5 > scores[-1]
+
+
+def test_weak_parts_complete_each_other(spark):
+    # All credentials here are made up for the test.
+    key = "abcdEFGH12" * 4
+    texts = {
+        "user=bob password=hunter22 jdbc:postgresql://db/x": ["login", "assign", "endpoint"],
+        f"client_id: abc and {key}": ["login", "key"],
+        f"login: bob {key} redis://cache": ["login", "key", "endpoint"],
+        "user=bob redis://cache": [],
+        f"{key} redis://cache": [],
+        f"client_id: abc {'far ' * 200} {key}": [],
+    }
+    docs = table(spark, list(enumerate(texts)))
+    found = {r.doc_id: [s.kind for s in r.spans] for r in secrets.find_secrets(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+    assert secrets.redact(docs.where("doc_id = 1")).first().text == f"client_id: abc and {secrets.REDACTED}"
