@@ -23,7 +23,7 @@ from finplan.llm.tokens import vocabulary_path
 VOCABULARY = "piece_bpe_32k.model"
 WORD_START = "▁"
 UNDETERMINED = "und"
-#: Rows of labelled text for each language from which word counts are taken, about.
+#: Different labelled texts of each language from which word counts are taken, about.
 SAMPLE_ROWS = 4000
 #: Different words of each language, the most frequent ones, from which probabilities are learned.
 SAMPLE_WORDS = 20000
@@ -135,14 +135,15 @@ def _lay_out(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tu
 
 
 def word_counts(labelled: DataFrame, text: str, language: str, rows: int, words: int) -> dict[str, dict[str, int]]:
-    """For each language, its most frequent words in about ``rows`` rows, with their counts.
+    """For each language, its most frequent words in about ``rows`` different texts, with their counts.
 
-    The rows are those whose text hashes lowest; copies of a text count once.
+    The texts are those that hash lowest, or all if there are fewer; copies of a text count once.
     """
     known = labelled.select(F.col(f"`{text}`").alias("t"), F.col(f"`{language}`").cast("string").alias("l")).where(
         "t is not null and l is not null"
     )
-    sizes = {r.l: r.n for r in known.groupBy("l").agg(F.count("*").alias("n")).collect()}
+    different = known.select("l", F.xxhash64("t").alias("h")).distinct()
+    sizes = {r.l: r.n for r in different.groupBy("l").agg(F.count("*").alias("n")).collect()}
     if not sizes:
         return {}
     share = F.create_map(*(F.lit(x) for name, n in sizes.items() for x in (name, min(1.0, rows / n))))
@@ -166,7 +167,7 @@ def learn(
 ) -> LanguageModel | None:
     """Piece probabilities for each language in ``labelled``, None if no row has a language and a word.
 
-    Word counts come from about ``rows`` rows of each language; rows with a NULL text or language are ignored.
+    Word counts come from about ``rows`` different texts of each language; rows with a NULL text or language are ignored.
     """
     counts = word_counts(labelled, text, language, rows, words)
     if not counts:

@@ -329,3 +329,9 @@ def test_weak_parts_complete_each_other(spark):
     found = {r.doc_id: [s.kind for s in r.spans] for r in secrets.find_secrets(docs).collect()}
     assert [found[i] for i in range(len(texts))] == list(texts.values())
     assert secrets.redact(docs.where("doc_id = 1")).first().text == f"client_id: abc and {secrets.REDACTED}"
+
+
+def test_a_language_of_many_copies_is_learned_from_all_its_texts(spark):
+    rows = [(f"word{chr(97 + i)}", "aa") for i in range(8)] * 500 + [(f"other{chr(97 + i)}", "bb") for i in range(8)]
+    counts = language_id.word_counts(spark.createDataFrame(rows, "text string, lang string"), "text", "lang", 10, 100)
+    assert {name: len(own) for name, own in counts.items()} == {"aa": 8, "bb": 8}
