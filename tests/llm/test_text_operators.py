@@ -29,7 +29,7 @@ def table(spark, rows, schema="doc_id long, text string"):
 def odd_texts():
     rng = random.Random(3)
     long = sentence(rng, "aa", 30000)
-    return [None, "", " ", "\n\t", "...", "x", "Ünï 漢字 🙂 a\x00b", "a b c", long, long, "A" * 5000, "it's 12 o'clock"]
+    return [None, "", " ", "\n\t", "...", "x", "Ünï 漢字 🙂 a\x00b", "a b c", long, long, "A" * 5000, "it's 12 o'clock", "a <|endoftext|> b<|endoftext|>"]
 
 
 def test_packing_matches_the_tokenizer(spark, odd_texts):
