@@ -153,14 +153,19 @@ def seek_table(file: pa.NativeFile) -> list[tuple[int, int]]:
     return frames
 
 
-def parse(data: memoryview) -> tuple[dict[str, str], int, memoryview]:
-    """The fields of the record that ``data`` begins with, its length and its payload, empty for a revisit."""
-    head = bytes(data[:65536]).partition(b"\r\n\r\n")[0]
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    start, size = len(head) + 4, int(fields["Content-Length"])
-    http = bytes(data[start : start + min(size, 65536)]).partition(b"\r\n\r\n")[0]
-    fields["payload bytes"] = dict(line.split(": ", 1) for line in http.decode().split("\r\n")[1:])["Content-Length"]
-    return fields, start + size + 4, data[start + len(http) + 4 : start + size]
+def parse(data: bytes, at: int = 0) -> tuple[dict[str, str], int, memoryview]:
+    """The fields of the record at ``at``, where the next one begins, and its payload, empty for a revisit."""
+    block = data.index(b"\r\n\r\n", at) + 4
+    fields = _fields(data[at : block - 4])
+    end = block + int(fields["Content-Length"])
+    payload = data.index(b"\r\n\r\n", block, end) + 4
+    fields["payload bytes"] = _fields(data[block : payload - 4])["Content-Length"]
+    return fields, end + 4, memoryview(data)[payload:end]
+
+
+def _fields(head: bytes) -> dict[str, str]:
+    """The named fields of a header without its first line."""
+    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
 
 
 def read_archives(index: DataFrame) -> DataFrame:
@@ -175,11 +180,10 @@ def read_archives(index: DataFrame) -> DataFrame:
             store, path = FileSystem.from_uri(bundle)
             with store.open_input_file(path) as file:
                 for offset, size in seek_table(file):
-                    rows, data = [], memoryview(zstandard.ZstdDecompressor().decompress(file.read_at(size, offset)))
-                    while data:
-                        fields, length, payload = parse(data)
+                    rows, at, data = [], 0, zstandard.ZstdDecompressor().decompress(file.read_at(size, offset))
+                    while at < len(data):
+                        fields, at, payload = parse(data, at)
                         rows.append(_described(fields, payload))
-                        data = data[length:]
                     yield pa.RecordBatch.from_pylist(rows, RECORD_ARROW)
 
     return index.select("bundle").distinct().mapInArrow(read, RECORD)
@@ -215,7 +219,7 @@ def fetch(index: DataFrame) -> DataFrame:
             with store.open_input_file(path) as file:
                 offset, size = seek_table(file)[row["frame"]]
                 data = zstandard.ZstdDecompressor().decompress(file.read_at(size, offset))
-            payload = parse(memoryview(data)[row["offset"] :])[2]
+            payload = parse(data, row["offset"])[2]
             yield pa.RecordBatch.from_arrays([pa.array([row["record_id"]], pa.string()), pa.array([bytes(payload)])], ["record_id", "payload"])
 
     return index.select("record_id", "bundle", "frame", "offset").mapInArrow(read, "record_id string, payload binary")

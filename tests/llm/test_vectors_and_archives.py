@@ -55,6 +55,13 @@ def test_archives_round_trip(spark):
     assert warc.read_archives(empty).count() == 0
 
 
+def test_a_very_long_url_is_read_back(spark):
+    rows = [(1, "data:text/html," + "x" * 200_000, "<p>one"), (2, "u", "<p>two")]
+    index = warc.write_archives(warc.with_references(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)), run_folder(spark, "test"), "2020-01-01T00:00:00Z")
+    assert {r.record_id: r.url for r in warc.read_archives(index).collect()} == {"1": rows[0][1], "2": "u"}
+    assert {r.record_id: r.payload for r in warc.fetch(index).collect()} == {"1": b"<p>one", "2": b"<p>two"}
+
+
 def test_components(spark):
     rng = random.Random(7)
     chain = [(i, i + 1) for i in range(100, 160)]
