@@ -37,6 +37,14 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     return df.sparkSession.read.parquet(path)
 
 
+def saved(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once and kept in the shared folder, where a lost executor can't take them."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(work_root(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether Spark finds any readable file under ``path``."""
     try:
