@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finplan.llm import (
+    collocations,
     decontamination,
+    filter_audit,
     language_id,
+    mixing,
     nearest,
     packing,
     quality,
@@ -22,6 +25,8 @@ from finplan.plans.storage import run_folder
 #: Documents with at least this score are predicted toxic.
 TOXIC_SCORE = 0.7
 CAPTURE_DATE = "2026-01-01T00:00:00Z"
+#: How much likelier a document labelled good, or bad, is taken into a mix than one without a label.
+GOOD_WEIGHT, BAD_WEIGHT = 2.0, 0.5
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -122,3 +127,23 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(secrets.span_list(single), 256).alias("base_sha256"),
         secrets.span_list(F.col("spans")).alias("spans"),
     )
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove in each language, in every order they can be applied in."""
+    marks = read_table(spark, root, "labels").select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.audit(read_table(spark, root, "documents"), marks)
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document go into a mix of all sources by weight, good documents first."""
+    labels = read_table(spark, root, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    weight = F.when(F.col("quality") == 1, GOOD_WEIGHT).when(F.col("quality") == 0, BAD_WEIGHT)
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "source")
+    rated = docs.join(labels.select("doc_id", weight.alias("weight")), "doc_id", "left")
+    return mixing.mix(rated, quality="weight")
+
+
+def frequent_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most often for their frequency."""
+    return collocations.collocations(read_table(spark, root, "documents"))
