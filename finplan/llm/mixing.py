@@ -54,7 +54,7 @@ def mix(
     doc_id: str = "doc_id",
     text: str = "text",
     source: str = "source",
-    quality: str | None = None,
+    quality: DataFrame | None = None,
     weights: tuple[int, ...] = WEIGHTS,
     most: int = MOST_EPOCHS,
     seed: int = 42,
@@ -63,13 +63,17 @@ def mix(
 
     ``size`` counts the words of a text (NULL: 0). ``taken`` is a multiple of it, but for the last document
     that a source's budget reaches, which gives only the words that are still missing. So every source meets its target to a word.
-    Column ``quality`` has positive sampling weights; others, NULL included, count as 1. The same
-    documents always give the same mix. Rows with the same id draw the same key.
+    ``quality`` has positive sampling weights (doc_id, weight); documents without one weigh 1, and of several the greatest counts. The
+    same documents always give the same mix. Rows with the same id draw the same key.
     """
     words = F.size(F.array_remove(F.split(F.coalesce(F.col(f"`{text}`"), F.lit("")), r"[\x20\x09-\x0D]+"), "")).cast("long")
-    good = F.col(f"`{quality}`").cast("double") if quality else F.lit(1.0)
-    drawn = sampling_key(F.col(f"`{doc_id}`"), good, seed)
-    rows = saved(docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{source}`").alias("source"), words.alias("size"), drawn.alias("key")))
+    # Texts are counted before anything is joined, so that none is shuffled.
+    rows = saved(docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{source}`").alias("source"), words.alias("size")))
+    weight = F.lit(1.0)
+    if quality is not None:
+        rated = quality.groupBy(F.col("doc_id").alias("__rated")).agg(F.max("weight").alias("__weight"))
+        rows, weight = rows.join(rated, F.col("doc_id") == F.col("__rated"), "left"), F.col("__weight")
+    rows = rows.select("doc_id", "source", "size", sampling_key(F.col("doc_id"), weight, seed).alias("key"))
     targets = saved(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most))
     targets = targets.withColumnRenamed("source", "__source")
     if targets.count() <= BROADCAST_SOURCES:  # one source can have most documents

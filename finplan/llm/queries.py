@@ -137,11 +137,9 @@ def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document go into a mix of all sources by weight, good documents first."""
-    labels = read_table(spark, root, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     weight = F.when(F.col("quality") == 1, GOOD_WEIGHT).when(F.col("quality") == 0, BAD_WEIGHT)
-    docs = read_table(spark, root, "documents").select("doc_id", "text", "source")
-    rated = docs.join(labels.select("doc_id", weight.alias("weight")), "doc_id", "left")
-    return mixing.mix(rated, quality="weight")
+    quality = read_table(spark, root, "labels").select("doc_id", weight.alias("weight"))
+    return mixing.mix(read_table(spark, root, "documents"), quality=quality)
 
 
 def frequent_phrases(spark: SparkSession, root: str) -> DataFrame:

@@ -158,16 +158,19 @@ def test_mix_meets_its_targets(spark, docs):
     assert sorted(map(tuple, got)) == sorted(map(tuple, mixing.mix(docs.repartition(3)).collect()))
 
 
-def test_mix_prefers_good_documents_and_takes_whole_epochs_first(spark):
-    rows = [(i, "w " * 10, "big", 4.0 if i % 2 else 1.0) for i in range(4000)] + [(-i, "w " * 10, "tiny", None) for i in range(1, 5)]
-    got = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string, q double"), quality="q", weights=(1, 3)).collect()
-    tiny = [r.taken for r in got if r.doc_id < 0]
-    assert tiny == [30] * 4
-    good, bad = (sum(r.taken > 0 for r in got if r.doc_id >= 0 and r.doc_id % 2 == k) for k in (1, 0))
-    assert good >= bad and all(r.taken % 10 == 0 or r.taken < 10 for r in got)
-    half = mixing.mix(spark.createDataFrame([(i, "w", "ab"[i % 4 > 0], 4.0 if i % 8 > 3 else 1.0) for i in range(8000)], "doc_id long, text string, source string, q double"), quality="q", weights=(3, 1))
-    chosen = [r.doc_id % 8 > 3 for r in half.collect() if r.taken and r.doc_id % 4]
-    # A third of a source is wanted; good documents are four times as likely to come first.
+def test_mix_takes_whole_epochs_first(spark):
+    rows = [(i, "w " * 10, "big") for i in range(4000)] + [(-i, "w " * 10, "tiny") for i in range(1, 5)]
+    got = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1, 3)).collect()
+    assert [r.taken for r in got if r.doc_id < 0] == [30] * 4
+    assert all(r.taken % 10 == 0 or r.taken < 10 for r in got)
+
+
+def test_mix_prefers_good_documents(spark):
+    rows = [(i, "w", "ab"[i % 4 > 0]) for i in range(8000)]
+    weights = spark.createDataFrame([(i, 4.0 if i % 8 > 3 else None) for i in range(8000)] + [(4, 1.0)], "doc_id long, weight double")
+    got = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), quality=weights, weights=(3, 1))
+    chosen = [r.doc_id % 8 > 3 for r in got.collect() if r.taken and r.doc_id % 4]
+    # A third of source b is wanted; good documents are four times as likely to come first.
     assert len(chosen) == 2000 and 0.7 < sum(chosen) / len(chosen) < 0.85
 
 
