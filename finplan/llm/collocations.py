@@ -31,7 +31,7 @@ GROWTH = 8
 #: Floors of up to so many languages are sent to all tasks.
 BROADCAST_LANGUAGES = 10_000
 #: Bytes of text that are counted at once.
-SLICE = 4 << 20
+SLICE = 3 << 19
 #: What is known of a pair, as one bit each: it is frequent, phrases can start with it, can end with it, and it is in the frontier itself.
 FREQUENT, STARTS, ENDS, WANTED = 1, 2, 4, 8
 #: The frontier is a table of so many places with four bits each, whatever the number of pairs. Pairs that share one only make more phrases be counted.
@@ -53,7 +53,7 @@ def words_of(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarra
     starts = np.flatnonzero(inside & (first | ~np.concatenate(([False], inside[:-1]))[: len(data)]))
     piece = np.cumsum(first | (kind == 2), dtype=np.int32)[starts]
     lower = np.where((data >= ord("A")) & (data <= ord("Z")), data | 0x20, data)[inside]
-    ends = np.append((np.cumsum(inside, dtype=np.int64) - 1)[starts], len(lower))
+    ends = np.append(np.cumsum(inside, dtype=np.int32)[starts] - 1, len(lower))
     words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(lower.tobytes()))
     text = np.searchsorted(offsets, starts, side="right") - 1
     return words.dictionary_encode(), text, np.append(piece[1:] == piece[:-1], False)[: len(starts)]
