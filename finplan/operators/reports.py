@@ -318,9 +318,8 @@ def rpt_cost_center_variance(variance: DataFrame) -> DataFrame:
 
 
 def _cash_bucket(category: str) -> Column:
-    return F.coalesce(
-        F.sum(F.when(F.col("cf_category") == category, F.col("net_cash_php")).otherwise(F.lit(0))), F.lit(0)
-    ).cast(MONEY)
+    """The category's cash; NULL if the group has nothing but NULL amounts of this category."""
+    return F.sum(F.when(F.col("cf_category") == category, F.col("net_cash_php")).otherwise(F.lit(0))).cast(MONEY)
 
 
 def rpt_cash_flow_statement(fct_cash: DataFrame, dims: Dimensions) -> DataFrame:
@@ -335,7 +334,7 @@ def rpt_cash_flow_statement(fct_cash: DataFrame, dims: Dimensions) -> DataFrame:
         _cash_bucket("Operating").alias("operating_cf"),
         _cash_bucket("Investing").alias("investing_cf"),
         _cash_bucket("Financing").alias("financing_cf"),
-        F.coalesce(F.sum("net_cash_php"), F.lit(0)).cast(MONEY).alias("net_cash_movement"),
+        F.sum("net_cash_php").cast(MONEY).alias("net_cash_movement"),
     )
 
 

@@ -87,10 +87,7 @@ def daily_cash_position(stg_bank: DataFrame) -> DataFrame:
     The closing position accumulates daily net changes from zero; its window
     runs over one row per account and day.
     """
-    latest = latest_by_key(
-        stg_bank.select("bank_ref", "bank_account", "txn_date", "debit_amount", "credit_amount", "net_amount", "_loaded_at"),
-        "bank_ref",
-    )
+    latest = latest_by_key(stg_bank, "bank_ref")  # all columns decide between rows of one load
     daily = latest.groupBy("bank_account", "txn_date").agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.coalesce(F.sum("credit_amount"), F.lit(0)).cast(MONEY).alias("inflow_php"),

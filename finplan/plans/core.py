@@ -13,6 +13,7 @@ from finplan.operators import quality as Q
 from finplan.operators import reports as R
 from finplan.plans import bronze as BZ
 from finplan.plans import control
+from finplan.plans import views as V
 from finplan.plans.star import Star
 from finplan.plans.storage import VersionedTable, exists
 from finplan.sources.schemas import FEEDS
@@ -97,25 +98,18 @@ def count_all(frames: dict[str, DataFrame], name_column: str = "table_name") ->
 def publish_report_views(star: Star) -> DataFrame:
     """Register the staging views and reports as SQL views under their own names.
 
-    The views are lazy plans over the stored tables; after a load,
-    ``refresh_report_views`` shows them the new files.  The dashboard view picks the latest closed period by a join,
-    not a value fixed at registration.  Returns each view's row count.
+    They follow the stored tables: rows that are loaded later show in the next query, and the dashboard moves on
+    when a month is closed. Returns each view's row count.
     """
-    spark = star.spark
-    for name in STAGING + REPORTS:
-        getattr(star, name).createOrReplaceTempView(name)
+    spark, tables, settings = star.spark, star.tables, star.settings
+    as_of = f"DATE '{star.as_of}'" if star.as_of else "current_date()"
+    spark.sql(V.PERCENT)
+    views = V.staging_views(tables, settings, as_of) | V.shared_views(tables, settings) | V.report_views(tables, settings)
+    for name, text in views.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {text}")
     return count_all({name: spark.table(name) for name in STAGING + REPORTS}, "view_name")
 
 
-def refresh_report_views(spark: SparkSession) -> None:
-    """Let the published views see files that were added since they were registered.
-
-    A view keeps the list of files of its tables, so call this after each load.
-    """
-    for name in STAGING + REPORTS:
-        spark.catalog.refreshTable(name)
-
-
 def run_monthly_close(
     spark: SparkSession,
     feed_dir: str,

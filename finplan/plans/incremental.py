@@ -1,7 +1,7 @@
 """Incremental fact loads: merge new load batches into keyed fact tables.
 
 A run takes the bronze rows loaded after the fact's high-water mark (kept in
-the fact's commit record, so rows that were set aside are not re-read
+the fact's run records, so rows that were set aside are not re-read
 forever), optionally only the next ``max_batches`` load batches, and:
 
 1. sets aside rows without a key;
@@ -9,11 +9,10 @@ forever), optionally only the next ``max_batches`` load batches, and:
 3. builds fact rows for the rest and keeps, per key, the latest load;
 4. rewrites only the fiscal periods the changes land in, plus the periods
    where their keys live now (a correction can move a line to another
-   month), and commits that as a new version with the new mark.
+   month), and notes the new mark.
 
 Because step 3 keeps the latest row per key across old and new rows, the
-result equals one build over all batches, and a replayed run (crash after
-the data write, before the commit) produces the same table.  Finding the
+result equals one build over all batches, and a repeated run produces the same table.  Finding the
 periods of changed keys reads only the key and period columns of the fact.
 """
 
@@ -23,12 +22,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finplan.functions.timestamps import ntz
 from finplan.operators import incremental as I
-from finplan.plans.storage import PartitionedTable
+from finplan.plans.periods import PeriodTable, fiscal_period
 
 
 @dataclass
@@ -39,27 +38,28 @@ class LoadResult:
     unkeyed_rows: DataFrame
 
 
-def fiscal_period_part() -> Column:
-    """Partition value of a fact row: its fiscal period as YYYY-MM (NULL periods share one)."""
-    y, m = F.col("fiscal_year"), F.col("fiscal_month")
-    return F.when(y.isNotNull() & m.isNotNull(), F.format_string("%04d-%02d", y, m))
+def periods_of(rows: DataFrame) -> set[str]:
+    return {r[0] for r in rows.select(fiscal_period()).distinct().collect()}
 
 
-def merge_into_periods(table: PartitionedTable, changes: DataFrame, key: str, mark=None) -> DataFrame:
-    """Merge keyed fact rows into the period-partitioned table; return the committed table."""
-    part = F.coalesce(fiscal_period_part(), F.lit("none"))
-    head = table.head()
-    if head is None:
-        return table.commit(I.latest_by_key(changes, key), part, [], mark, head)
+def merge_into_periods(table: PeriodTable, changes: DataFrame, mark=None) -> DataFrame:
+    """Merge keyed fact rows into the table, which takes over their columns; returns the fact.
+
+    Columns that ``changes`` lacks are dropped, and new ones are NULL in older rows. Only periods that gain or lose rows are
+    written, but if a column got another type, all are, since the files of a table must agree on types.
+    """
+    old = table.read()
+    if old is None:
+        return table.replace(I.latest_by_key(changes, table.key), [], mark)
     changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        landing = {r[0] for r in changes.select(part).distinct().collect()}
-        current = table.read(head=head)
-        living = current.join(changes.select(key).distinct(), key, "left_semi")
-        touched = landing | {r[0] for r in living.select(part).distinct().collect()}
-        old = table.read(only=sorted(touched), head=head)
-        merged = I.merge_latest(old, changes, key)
-        return table.commit(merged, part, sorted(touched), mark, head)
+        types = {f.name: f.dataType for f in old.schema}
+        if any(types.get(f.name, f.dataType) != f.dataType for f in changes.schema):
+            touched = periods_of(old) | periods_of(changes)
+        else:
+            touched = periods_of(changes) | periods_of(old.join(changes.select(table.key).distinct(), table.key, "left_semi"))
+        stored = I.sync_columns(table.read(sorted(touched)), changes.schema)
+        return table.replace(I.merge_latest(stored, changes, table.key), sorted(touched), mark)
     finally:
         changes.unpersist()
 
@@ -76,7 +76,7 @@ def pending_batches(rows: DataFrame, mark, max_batches: int | None) -> DataFrame
 
 
 def merge_batches(
-    table: PartitionedTable,
+    table: PeriodTable,
     staged: DataFrame,
     key: str,
     build_fact: Callable[[DataFrame], DataFrame],
@@ -87,9 +87,7 @@ def merge_batches(
 
     Returns None when there is nothing new.
     """
-    head = table.head()
-    mark = None if head is None else head["mark"]
-    batch = pending_batches(staged, mark, max_batches)
+    batch = pending_batches(staged, table.mark(), max_batches)
     new_mark = batch.agg(F.max("_loaded_at")).first()[0]
     if new_mark is None:
         return None
@@ -106,30 +104,29 @@ def whole_loads(batch: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def withdraw_loads(
-    table: PartitionedTable, loads: DataFrame, history: DataFrame, key: str, build_fact: Callable[[DataFrame], DataFrame]
+    table: PeriodTable, loads: DataFrame, history: DataFrame, key: str, build_fact: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Take the rows of ``loads`` out of the fact, and put back what their keys had before.
 
     Only the periods of these rows and of what replaces them are written. Once they are
     out, doing it again changes nothing.
     """
-    head = table.head()
-    if head is None:
+    fact = table.read()
+    if fact is None:
         return
-    part = F.coalesce(fiscal_period_part(), F.lit("none"))
-    stale = table.read(head=head).join(loads, "_loaded_at", "left_semi")
-    touched = {r[0] for r in stale.select(part).distinct().collect()}
+    stale = fact.join(loads, "_loaded_at", "left_semi")
+    touched = periods_of(stale)
     if not touched:
         return
     accepted = history.join(I.conflicting_batches(history, key), "_loaded_at", "left_anti")
     before = build_fact(I.latest_by_key(accepted.join(stale.select(key), key, "left_semi"), key))
-    touched |= {r[0] for r in before.select(part).distinct().collect()}
-    kept = table.read(only=sorted(touched), head=head).join(loads, "_loaded_at", "left_anti")
-    table.commit(I.merge_latest(kept, before, key), part, sorted(touched), head["mark"], head)
+    touched |= periods_of(before)
+    kept = table.read(sorted(touched)).join(loads, "_loaded_at", "left_anti")
+    table.replace(I.merge_latest(kept, before, key), sorted(touched), table.mark())
 
 
 def merge_changes(
-    table: PartitionedTable,
+    table: PeriodTable,
     batch: DataFrame,
     key: str,
     build_fact: Callable[[DataFrame], DataFrame],
@@ -156,15 +153,13 @@ def merge_changes(
         withdraw_loads(table, conflicts, history, key, build_fact)
     accepted = batch.filter(F.col(key).isNotNull()).join(conflicts, "_loaded_at", "left_anti")
     changes = build_fact(I.latest_by_key(accepted, key))
-    if mark is None:
-        head = table.head()
-        mark = None if head is None else head["mark"]
-    written = merge_into_periods(table, changes, key, mark)
+    mark = table.mark() if mark is None else mark
+    written = merge_into_periods(table, changes, mark)
     return LoadResult(written, mark, conflicts, unkeyed)
 
 
 def run_until_current(
-    table: PartitionedTable,
+    table: PeriodTable,
     staged: DataFrame,
     key: str,
     build_fact: Callable[[DataFrame], DataFrame],

@@ -35,7 +35,8 @@ from finplan.plans import control
 from finplan.plans import core as CORE
 from finplan.plans import incremental as L
 from finplan.plans.star import Star
-from finplan.plans.storage import PartitionedTable, VersionedTable, run_folder, write_table
+from finplan.plans.periods import PeriodTable
+from finplan.plans.storage import VersionedTable, run_folder, write_table
 from finplan.sources import csv_feeds as CSV
 from finplan.streaming import facts as SF
 
@@ -60,6 +61,8 @@ class RunParameters:
     baseline_start: date = date(2026, 7, 1)
     incremental_cut: datetime = datetime(2026, 1, 1)
     upsert_batch_end: datetime = datetime(2026, 2, 1)
+    #: Load times from which the ledger fact has other columns.
+    layout_changes: tuple[datetime, datetime] = (datetime(2026, 1, 1), datetime(2026, 7, 1))
     settings: Settings = DEFAULT
     #: Folder in which writers keep their tables between runs; without one, each run starts afresh.
     target: str | None = None
@@ -610,12 +613,28 @@ def incremental_gl_load(spark: SparkSession, root: str, params: RunParameters =
     def build(stg: DataFrame) -> DataFrame:
         return X.fct_gl_actuals(stg, s.dims, s.tables.fx_rates, s.settings)
 
-    table = PartitionedTable(spark, folder + "/table")
+    table = PeriodTable(spark, folder + "/table", "journal_id")
     return L.run_until_current(
         table, s.stg_gl_actuals, "journal_id", build, folder + "/rejects", INCREMENTAL_BATCHES_PER_RUN
     )
 
 
+def evolving_gl_load(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
+    """The actuals fact kept current while its columns change from run to run.
+
+    The first run's rows don't say which ledger they come from; the last run's have no scenario and wider period numbers.
+    """
+    s = star(spark, root, params)
+    table = PeriodTable(spark, target_folder(spark, "evolving_gl_actuals", params), "journal_id")
+    fact = s.fct_gl_actuals.where("journal_id is not null")
+    first, second = map(ntz, params.layout_changes)
+    loaded = F.col("_loaded_at")
+    wide = {c: F.col(c).cast("long") for c in ("fiscal_year", "fiscal_month")}
+    L.merge_into_periods(table, fact.where(loaded < first).drop("entry_source"))
+    L.merge_into_periods(table, fact.where((loaded >= first) & (loaded < second)))
+    return L.merge_into_periods(table, fact.where(loaded >= second).drop("scenario_key").withColumns(wide))
+
+
 def incremental_cash_load(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
     """The cash fact kept current by merging each new bank batch by reference."""
     s = star(spark, root)
@@ -624,7 +643,7 @@ def incremental_cash_load(spark: SparkSession, root: str, params: RunParameters
     def build(stg: DataFrame) -> DataFrame:
         return X.fct_cash_flow(stg, s.dims, s.settings)
 
-    table = PartitionedTable(spark, folder + "/table")
+    table = PeriodTable(spark, folder + "/table", "bank_ref")
     return L.run_until_current(
         table, s.stg_bank_statements, "bank_ref", build, folder + "/rejects", INCREMENTAL_BATCHES_PER_RUN
     )
@@ -638,7 +657,7 @@ def incremental_intercompany_load(spark: SparkSession, root: str, params: RunPar
     def build(stg: DataFrame) -> DataFrame:
         return X.fct_intercompany(stg, s.dims)
 
-    table = PartitionedTable(spark, folder + "/table")
+    table = PeriodTable(spark, folder + "/table", "intercompany_id")
     return L.run_until_current(
         table, s.stg_intercompany, "intercompany_id", build, folder + "/rejects", INCREMENTAL_BATCHES_PER_RUN
     )
@@ -658,7 +677,7 @@ def stream_fact_upsert(spark: SparkSession, root: str, params: RunParameters = R
         folder + "/fact", folder + "/checkpoint", s.settings, max_files_per_trigger=FILES_PER_MICRO_BATCH,
     )
     query.awaitTermination()
-    return PartitionedTable(spark, folder + "/fact/table").read()
+    return PeriodTable(spark, folder + "/fact/table", "journal_id").read()
 
 
 def stream_late_posting_alerts(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:

@@ -10,13 +10,11 @@ one writer at a time; the scheduler must see to that.
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from finplan.session import work_root
 
@@ -103,95 +101,3 @@ class VersionedTable:
         record = self.spark.createDataFrame([(version, folder, mark, df.columns)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_commits/{version:012d}")
         return self._content(folder, df.columns)
-
-
-PART_COMMIT_SCHEMA = (
-    "version long, mark timestamp_ntz, data_schema string, parts array<struct<part:string,path:string>>"
-)
-PART_COLUMN = "_part"
-
-
-class PartitionedTable:
-    """A Parquet table kept as one folder per partition value, listed by commit records.
-
-    Each commit names the folder of every partition; a rewrite writes only the
-    partitions it changes (one Spark job, ``partitionBy``) and carries the
-    other folders forward, so the cost of a merge follows the partitions it
-    touches, not the size of the table.  Readers see a committed version
-    only; folders written by a run that never committed are never listed.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def head(self):
-        try:
-            commits = (
-                self.spark.read.schema(PART_COMMIT_SCHEMA)
-                .option("recursiveFileLookup", True)
-                .json(f"{self.path}/_commits")
-            )
-        except AnalysisException:
-            return None
-        return commits.orderBy(F.col("version").desc()).first()
-
-    def parts(self, head=None) -> dict[str, str]:
-        head = head if head is not None else self.head()
-        return {} if head is None else {p["part"]: p["path"] for p in head["parts"]}
-
-    def read(self, only: list[str] | None = None, head=None) -> DataFrame | None:
-        """The committed table, or only the listed partitions of it."""
-        head = head if head is not None else self.head()
-        if head is None:
-            return None
-        parts = self.parts(head)
-        paths = [parts[p] for p in (only if only is not None else parts) if p in parts]
-        schema = T.StructType.fromJson(json.loads(head["data_schema"]))
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
-
-    def commit(self, rows: DataFrame, part: "F.Column", replaced: list[str], mark=None, head=None) -> DataFrame:
-        """Write ``rows`` as the new content of partitions ``replaced`` plus any new ones.
-
-        ``part`` computes each row's partition value.  Partitions listed in
-        ``replaced`` that receive no rows disappear from the table.
-        """
-        head = head if head is not None else self.head()
-        version = 1 if head is None else head["version"] + 1
-        folder = f"{self.path}/data-{version:012d}-{uuid.uuid4().hex[:12]}"
-        data_schema = rows.schema.json()
-        keyed = rows.withColumn(PART_COLUMN, F.coalesce(part.cast("string"), F.lit("none")))
-        keyed.hint("rebalance", PART_COLUMN).write.mode("errorifexists").partitionBy(PART_COLUMN).parquet(folder)
-        written = [
-            r[0]
-            for r in self.spark.read.format("binaryFile")
-            .option("recursiveFileLookup", True)
-            .load(folder)
-            .select(F.regexp_extract("path", f"{PART_COLUMN}=([^/]+)/", 1).alias("p"))
-            .filter(F.col("p") != "")
-            .distinct()
-            .collect()
-        ] if _has_files(self.spark, folder) else []
-        parts = {p: v for p, v in self.parts(head).items() if p not in set(replaced)}
-        for p in written:
-            parts[_unescape(p)] = f"{folder}/{PART_COLUMN}={p}"
-        record = self.spark.createDataFrame(
-            [(version, mark, data_schema, [(k, v) for k, v in sorted(parts.items())])], PART_COMMIT_SCHEMA
-        )
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_commits/{version:012d}")
-        return self.read()
-
-
-def _has_files(spark: SparkSession, folder: str) -> bool:
-    try:
-        return bool(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).limit(1).count())
-    except AnalysisException:
-        return False
-
-
-def _unescape(value: str) -> str:
-    from urllib.parse import unquote
-
-    return unquote(value)

@@ -13,7 +13,7 @@ from finplan.operators import facts as X
 from finplan.operators import staging as S
 from finplan.operators.dimensions import Dimensions
 from finplan.plans import incremental as L
-from finplan.plans.storage import PartitionedTable
+from finplan.plans.periods import PeriodTable
 from finplan.sources.schemas import bronze_schema
 
 
@@ -59,11 +59,11 @@ def stream_fact_upsert(
 
     Each micro-batch runs the incremental merge (set aside unkeyed rows,
     reject conflicting load batches, keep the latest load per journal id)
-    and commits a new fact version that rewrites only the touched periods.  The merge is idempotent, so a batch that
+    and replaces only the touched periods of the fact.  The merge is idempotent, so a batch that
     Spark replays after a failure changes nothing.  A load can be split over micro-batches; conflicts are sought
     in all of its rows that have arrived in the feeds.
     """
-    table = PartitionedTable(spark, fact_path + "/table")
+    table = PeriodTable(spark, fact_path + "/table", "journal_id")
     feeds = {"gl_lines": gl_path, "gl_adjustments": adjustments_path}
 
     def build(stg: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from decimal import Decimal as D
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
@@ -171,3 +172,13 @@ def test_subsidiary_names_do_not_depend_on_row_order(spark):
     hierarchy = B.cost_centers(spark)
     shuffled = spark.createDataFrame(list(reversed(hierarchy.collect())), hierarchy.schema).repartition(3)
     assert sorted(dim_subsidiary(hierarchy).collect()) == sorted(dim_subsidiary(shuffled).collect())
+
+
+def test_cash_flow_of_nothing_but_null_amounts_is_null(spark):
+    cash = spark.createDataFrame(
+        [(2025, 1, "k", "Operating", None), (2025, 2, "k", "Operating", None), (2025, 2, "k", "Capex", D("3.00"))],
+        "fiscal_year int, fiscal_month int, subsidiary_key string, cf_category string, net_cash_php decimal(18,2)",
+    )
+    dims = SimpleNamespace(subsidiary=spark.createDataFrame([("k", "S")], "subsidiary_key string, subsidiary_code string"))
+    rows = {r.fiscal_month: tuple(r)[3:] for r in R.rpt_cash_flow_statement(cash, dims).collect()}
+    assert rows == {1: (None, D("0.00"), D("0.00"), None), 2: (D("0.00"), D("0.00"), D("0.00"), D("3.00"))}

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import types as T
 
 from finplan.operators import incremental as I
+from finplan.plans.incremental import merge_into_periods
+from finplan.plans.periods import PeriodTable
 from finplan.plans.storage import VersionedTable
 
 SCHEMA = "k string, v int, _loaded_at timestamp_ntz"
@@ -71,25 +73,49 @@ def test_versioned_table_commits_whole_versions(spark):
     assert table.head()["mark"] == T2 and table.head()["version"] == 2
 
 
-def test_period_merge_rewrites_only_touched_periods(spark):
-    from finplan.plans.incremental import merge_into_periods
-    from finplan.plans.storage import PartitionedTable
-
-    schema = "k string, fiscal_year int, fiscal_month int, v int, _loaded_at timestamp_ntz"
-    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/fact"
-    table = PartitionedTable(spark, path)
-    first = spark.createDataFrame(
-        [("a", 2025, 1, 1, T1), ("b", 2025, 2, 2, T1), ("c", 2025, 3, 3, T1), ("n", None, None, 4, T1)], schema
-    )
-    merge_into_periods(table, first, "k", mark=T1)
-    before = table.parts()
-    change = spark.createDataFrame([("a", 2025, 2, 10, T2), ("d", 2025, 4, 5, T2)], schema)
-    merge_into_periods(table, change, "k", mark=T2)
-    after = table.parts()
-    assert after["2025-03"] == before["2025-03"] and after["none"] == before["none"]
-    assert "2025-01" not in after and after["2025-02"] != before["2025-02"]
+FACT = "k string, fiscal_year int, fiscal_month int, v int, _loaded_at timestamp_ntz"
+
+
+def period_files(path):
+    """The data files of each period."""
+    return {p.name.removeprefix("_period="): {f.name for f in p.glob("*.parquet")} for p in (path / "rows").glob("_period=*")}
+
+
+def test_period_merge_rewrites_only_touched_periods(spark, tmp_path):
+    table = PeriodTable(spark, str(tmp_path), "k")
+    first = [("a", 2025, 1, 1, T1), ("b", 2025, 2, 2, T1), ("c", 2025, 3, 3, T1), ("n", None, None, 4, T1)]
+    merge_into_periods(table, spark.createDataFrame(first, FACT), T1)
+    before = period_files(tmp_path)
+    change = spark.createDataFrame([("a", 2025, 2, 10, T2), ("d", 2025, 4, 5, T2)], FACT)
     want = [("a", 2025, 2, 10), ("b", 2025, 2, 2), ("c", 2025, 3, 3), ("d", 2025, 4, 5), ("n", None, None, 4)]
-    assert sorted(tuple(r)[:4] for r in table.read().collect()) == want
-    merge_into_periods(table, change, "k", mark=T2)
-    assert sorted(tuple(r)[:4] for r in table.read().collect()) == want
-    assert table.head()["mark"] == T2
+    for _ in range(2):
+        merge_into_periods(table, change, T2)
+        after = period_files(tmp_path)
+        assert after["2025-03"] == before["2025-03"] and after["none"] == before["none"] and after["2025-02"] != before["2025-02"]
+        assert sorted(tuple(r)[:4] for r in table.read().collect()) == want  # January has lost its only row
+        assert table.mark() == T2
+
+
+def test_a_run_that_was_cut_off_is_finished(spark, tmp_path, monkeypatch):
+    table = PeriodTable(spark, str(tmp_path), "k")
+    merge_into_periods(table, spark.createDataFrame([("a", 2025, 1, 1, T1)], FACT), T1)
+    with monkeypatch.context() as crash:
+        crash.setattr(PeriodTable, "_apply", lambda self, record: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            merge_into_periods(table, spark.createDataFrame([("a", 2025, 2, 9, T2)], FACT), T2)
+    assert [tuple(r)[:4] for r in PeriodTable(spark, str(tmp_path), "k").read().collect()] == [("a", 2025, 2, 9)]
+    assert table.mark() == T2
+
+
+def test_a_merge_takes_over_new_columns(spark, tmp_path):
+    table = PeriodTable(spark, str(tmp_path), "k")
+    merge_into_periods(table, spark.createDataFrame([("a", 2025, 1, 1, T1), ("b", 2025, 2, 2, T1)], FACT))
+    added = spark.createDataFrame([("b", 2025, 2, 3, "new", T2)], FACT.replace("v int", "v int, note string"))
+    untouched = period_files(tmp_path)["2025-01"]
+    rows = merge_into_periods(table, added)
+    assert rows.columns == added.columns and period_files(tmp_path)["2025-01"] == untouched
+    assert sorted(tuple(r)[:5] for r in rows.collect()) == [("a", 2025, 1, 1, None), ("b", 2025, 2, 3, "new")]
+    retyped = spark.createDataFrame([("c", 2025, 3, "x", T2)], "k string, fiscal_year long, fiscal_month long, note string, _loaded_at timestamp_ntz")
+    rows = merge_into_periods(table, retyped)
+    assert rows.schema == retyped.schema
+    assert sorted(tuple(r)[:4] for r in rows.collect()) == [("a", 2025, 1, None), ("b", 2025, 2, "new"), ("c", 2025, 3, "x")]

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from finplan.functions.money import convert
 from finplan.operators import incremental as I
 from finplan.operators import reconciliation as RC
-from finplan.plans import bronze, jobs
-from finplan.plans.storage import PartitionedTable, VersionedTable
+from finplan.plans import bronze, core, jobs
 from finplan.plans.incremental import merge_changes
+from finplan.plans.periods import PeriodTable
+from finplan.plans.reference_sql import reference_sql
+from finplan.plans.star import Star
+from finplan.plans.storage import VersionedTable
 from finplan.sources import csv_feeds
 from finplan.sources.schemas import feed_schema
+from tests.compare import assert_same, duck, rows_of_spark
 
 
 def write_feed(path, feed, rows, header=None):
@@ -62,7 +66,7 @@ def test_a_replayed_merge_sets_rows_aside_once(spark, tmp_path):
         [(None, 2025, 1, datetime(2025, 1, 1)), ("a", 2025, 1, datetime(2025, 1, 1))],
         "id string, fiscal_year int, fiscal_month int, _loaded_at timestamp_ntz",
     )
-    table = PartitionedTable(spark, str(tmp_path / "t"))
+    table = PeriodTable(spark, str(tmp_path / "t"), "id")
     for _ in range(2):
         merge_changes(table, rows, "id", lambda r: r, str(tmp_path / "rejects"), datetime(2025, 1, 1))
     assert spark.read.parquet(str(tmp_path / "rejects" / "unkeyed")).count() == 1
@@ -134,19 +138,41 @@ def test_reconciliation_jobs_run_on_odd_tables(spark, odd, job):
     assert getattr(jobs, job)(spark, odd).count() > 0
 
 
-def test_published_views_show_new_files_after_a_refresh(spark, tiny, tmp_path):
-    from finplan.plans import core
-    from finplan.plans.star import Star
-
+def test_published_views_follow_the_stored_tables(spark, tiny, tmp_path):
     roster = spark.read.parquet(f"{tiny}/roster.parquet")
     roster.write.parquet(str(tmp_path / "roster"))
     published = core.publish_report_views(Star(spark, tiny, paths={"roster": str(tmp_path / "roster")}))
     before = {r.view_name: r.rows for r in published.collect()}["stg_employee_roster"]
     roster.write.mode("append").parquet(str(tmp_path / "roster"))
-    core.refresh_report_views(spark)
     assert spark.sql("select count(*) from stg_employee_roster").first()[0] == 2 * before
 
 
+@pytest.mark.parametrize("tables", ["tiny", "odd"])
+def test_each_published_view_equals_its_job(spark, tables, request):
+    star = Star(spark, request.getfixturevalue(tables), as_of=date(2027, 1, 1))
+    core.publish_report_views(star)
+    for name in core.STAGING + core.REPORTS:
+        view, job = spark.table(name), getattr(star, name)
+        assert view.dtypes == job.dtypes, name
+        assert rows_of_spark(view) == rows_of_spark(job), name
+
+
 def test_the_reconciliation_reads_the_ledger_twice_at_most(spark, tiny):
     plan = jobs.reconcile_report_totals(spark, tiny)._jdf.queryExecution().executedPlan().toString()
     assert sum("gl_lines" in line and "ReadSchema" in line for line in plan.splitlines()) == 2
+
+
+EVOLVED = """
+WITH fact AS ({fact}), runs AS (
+    SELECT * REPLACE (CASE WHEN _loaded_at >= '2026-01-01' THEN entry_source END AS entry_source) FROM fact WHERE journal_id IS NOT NULL
+)
+SELECT * EXCLUDE (scenario_key) REPLACE (CAST(fiscal_year AS BIGINT) AS fiscal_year, CAST(fiscal_month AS BIGINT) AS fiscal_month) FROM runs
+QUALIFY row_number() OVER (PARTITION BY journal_id ORDER BY _loaded_at DESC, {ties}) = 1
+"""
+
+
+def test_a_fact_keeps_loading_while_its_columns_change(spark, odd):
+    got = jobs.evolving_gl_load(spark, odd)
+    ties = ", ".join(f"{c} DESC NULLS LAST" for c in got.columns if c not in ("journal_id", "_loaded_at"))
+    fact = reference_sql("fct_gl_actuals").rstrip().rstrip(";")
+    assert_same(got, duck(odd), EVOLVED.format(fact=fact, ties=ties))

@@ -65,7 +65,7 @@ def test_late_alert_stream_reports_only_lines_after_close(spark):
 
 
 def test_fact_upsert_stream_merges_batches_and_survives_restarts(spark):
-    from finplan.plans.storage import PartitionedTable
+    from finplan.plans.periods import PeriodTable
     from finplan.streaming.facts import stream_fact_upsert
 
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -80,7 +80,7 @@ def test_fact_upsert_stream_merges_batches_and_survives_restarts(spark):
     def run():
         stream_fact_upsert(spark, base + "/gl", base + "/adj", dims, B.fx_rates(spark), base + "/fact", base + "/cp",
                            max_files_per_trigger=1).awaitTermination()
-        return {r["journal_id"]: r for r in PartitionedTable(spark, base + "/fact/table").read().collect()}
+        return {r["journal_id"]: r for r in PeriodTable(spark, base + "/fact/table", "journal_id").read().collect()}
 
     assert set(run()) == {"J1", "J2"}
     moved = B.gl_lines(spark, [
@@ -109,7 +109,7 @@ def test_unreadable_lines_are_reported_once_and_left_out(spark):
 
 
 def test_a_load_whose_conflict_arrives_late_is_withdrawn(spark):
-    from finplan.plans.storage import PartitionedTable
+    from finplan.plans.periods import PeriodTable
     from finplan.streaming.facts import stream_fact_upsert
 
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -120,7 +120,7 @@ def test_a_load_whose_conflict_arrives_late_is_withdrawn(spark):
         row = (journal, day, "4001", "CC-A", "SUB_A", D("0.00"), D(amount), "PHP", loaded)
         B.gl_lines(spark, [row]).coalesce(1).write.mode("append").parquet(base + "/gl")
         stream_fact_upsert(spark, base + "/gl", base + "/adj", dims, B.fx_rates(spark), base + "/fact", base + "/cp").awaitTermination()
-        fact = PartitionedTable(spark, base + "/fact/table").read().collect()
+        fact = PeriodTable(spark, base + "/fact/table", "journal_id").read().collect()
         return sorted((r["journal_id"], r["fiscal_month"], r["net_amount_php"]) for r in fact)
 
     first, second = datetime(2025, 2, 1), datetime(2025, 3, 1)

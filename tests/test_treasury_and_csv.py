@@ -52,6 +52,13 @@ def test_daily_position_counts_each_reference_once(spark):
         (1, D("5.00"), D("5.00")), (1, D("-2.00"), D("3.00"))]
 
 
+def test_daily_position_breaks_ties_by_all_columns(spark):
+    schema = "bank_ref string, txn_date date, bank_account string, description string, debit_amount decimal(18,2), credit_amount decimal(18,2), net_amount decimal(18,2), _loaded_at timestamp_ntz"
+    row = lambda text, net: ("R1", date(2025, 1, 1), "A", text, D("0.00"), D(net), D(net), datetime(2025, 1, 2))
+    rows = B.daily_cash_position(spark.createDataFrame([row("b", "5.00"), row("a", "9.00"), row(None, "11.00")], schema)).collect()
+    assert [(r["txn_count"], r["net_change_php"]) for r in rows] == [(1, D("5.00"))]
+
+
 def _write(folder, name, text):
     os.makedirs(folder, exist_ok=True)
     with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
