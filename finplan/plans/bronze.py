@@ -11,8 +11,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from finplan.functions.timestamps import ntz
@@ -40,34 +39,24 @@ def load_feed(
 
     With ``own_load_time`` each line brings its load time as its last field, and keeps it.
 
-    The parsed lines are persisted once, so the row counts, the good rows
-    and the rejects all come from a single parse of the file.
+    Lines are counted while the good ones are written; files with rejects are read again to number these.
     """
-    parsed, offsets = CSV.parsed_feed_lines(spark, path, feed, own_load_time)
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = parsed.agg(
-            F.count_if(F.col("reason").isNull()).alias("good"), F.count_if(F.col("reason").isNotNull()).alias("bad")
-        ).first()
-        names = [f.name for f in feed_schema(feed).fields]
-        good = parsed.filter(F.col("reason").isNull())
-        if own_load_time:
-            good = good.select(*names, F.lit(CSV.feed_tag(feed)).alias("_source"), "_loaded_at")
-        else:
-            good = CSV.stamp_load(good.select(*names), CSV.feed_tag(feed), loaded_at)
-        good.write.mode("overwrite" if reset else "append").parquet(f"{bronze_root}/{feed}")
-        rejects = CSV.number_rejects(parsed, offsets).select(
-            F.col("_file").alias("file"),
-            "line_number",
-            "reason",
-            "raw_line",
-            ntz(loaded_at).alias("_loaded_at"),
-        )
-        if counts["bad"]:
-            rejects.write.mode("append").parquet(f"{bronze_root}/_rejects/{feed}")
-        return int(counts["good"]), int(counts["bad"])
-    finally:
-        parsed.unpersist()
+    schema = CSV.feed_line_schema(feed, own_load_time)
+    counts = Observation()
+    parsed = CSV.parse_feed_lines(CSV.data_lines(spark.read, path), schema).observe(
+        counts, F.count_if(F.col("reason").isNull()).alias("good"), F.count_if(F.col("reason").isNotNull()).alias("bad")
+    )
+    good = parsed.where("reason is null").select(*schema.names)
+    if own_load_time:
+        good = good.select(*feed_schema(feed).names, F.lit(CSV.feed_tag(feed)).alias("_source"), "_loaded_at")
+    else:
+        good = CSV.stamp_load(good, CSV.feed_tag(feed), loaded_at)
+    good.write.mode("overwrite" if reset else "append").parquet(f"{bronze_root}/{feed}")
+    found = counts.get
+    if found["bad"]:
+        rejects = CSV.numbered_rejects(spark, path, schema).withColumnRenamed("_file", "file")
+        rejects.withColumn("_loaded_at", ntz(loaded_at)).write.mode("append").parquet(f"{bronze_root}/_rejects/{feed}")
+    return found["good"], found["bad"]
 
 
 def load_bronze(

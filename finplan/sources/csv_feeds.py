@@ -6,11 +6,11 @@ NULL and every other text is kept exactly (blanks, case, accents).
 
 Two read paths exist.  ``read_feed_csv`` is Spark's CSV reader with a
 positional string schema and typed casts: the fast path for trusted files.
-``split_bad_rows`` reads the file as numbered text lines and parses each line
-with ``from_csv``, so it can report the exact line number, the raw text and
-the reason of every rejected line while loading the rest.  Both stay inside
+``split_bad_rows`` reads whole lines and parses each with ``from_csv``, so it can
+report the raw text and the reason of every rejected line while loading the
+rest; only if there are rejects are lines counted to number them.  Both stay inside
 the JVM (no Python per row) and split large files across tasks; records must
-not span lines.
+not span lines, and blank lines are no records.
 """
 
 from __future__ import annotations
@@ -80,40 +80,17 @@ def read_feed_csv(spark: SparkSession, path: str, feed: str, multi_line: bool =
     return raw.select(*[_typed(_null_token(F.col(f.name)), f.dataType).alias(f.name) for f in schema.fields])
 
 
-def raw_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text lines of one or more files with their file, read partition and row id."""
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_id"),
-        F.col("value").alias("raw_line"),
-    )
+#: Read with these, a CSV file has one column, the whole line, and each file's first line is left out as its header.
+WHOLE_LINES = {"header": True, "enforceSchema": True, "sep": "\x01\x02\x03", "quote": "", "nullValue": "\x01"}
 
 
-def line_offsets(lines: DataFrame) -> DataFrame:
-    """Per (file, read partition): the first row id and the lines of that file before it.
+def data_lines(reader, path: str) -> DataFrame:
+    """The lines of CSV files behind their header, as ``raw_line``, with their file as ``_file``.
 
-    Lines keep file order inside each read partition and a file's splits are
-    read in offset order, so these two numbers place every line of the chunk.
-    Only one row per chunk is aggregated and windowed, never the lines.
+    ``reader`` is that of a session, or its stream reader.
     """
-    chunks = lines.groupBy("_file", "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
-    before = Window.partitionBy("_file").orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
-    return chunks.select("_file", "_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-
-
-def with_line_numbers(rows: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Add ``file_line`` (1-based line number within its file) to rows of ``raw_lines``."""
-    numbered = rows.join(offsets, ["_file", "_part"])
-    return numbered.withColumn("file_line", F.col("_offset") + F.col("_id") - F.col("_first") + 1).drop(
-        "_offset", "_first"
-    )
-
-
-def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text lines of one or more files with their 1-based line number per file."""
-    lines = raw_lines(spark, path)
-    return with_line_numbers(lines, line_offsets(lines)).select("_file", "file_line", "raw_line")
+    lines = reader.schema("raw_line string").options(**WHOLE_LINES).csv(path)
+    return lines.select(F.col("_metadata.file_path").alias("_file"), "raw_line")
 
 
 def parse_feed_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
@@ -141,32 +118,33 @@ def parse_feed_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
-def parsed_feed_lines(
-    spark: SparkSession, path: str, feed: str, own_load_time: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """Data lines of feed CSV files parsed, and the chunk offsets.
-
-    With ``own_load_time`` the files have ``_loaded_at`` as their last field.
-
-    The header is each file's first line, whatever it says. Where files begin is known from
-    the chunk table, one row for each read partition of a file, so lines are never
-    sorted or numbered to drop it; only rejected lines are numbered.
-    """
-    lines = raw_lines(spark, path)
-    offsets = line_offsets(lines)
-    headers = offsets.filter("_offset = 0").select(F.col("_first").alias("_id"))
+def feed_line_schema(feed: str, own_load_time: bool = False) -> T.StructType:
+    """The typed fields of a feed's lines; with ``own_load_time``, ``_loaded_at`` is the last one."""
     schema = feed_schema(feed)
-    if own_load_time:
-        schema = schema.add("_loaded_at", T.TimestampNTZType())
-    return parse_feed_lines(lines.join(headers, "_id", "left_anti"), schema), offsets
+    return schema.add("_loaded_at", T.TimestampNTZType()) if own_load_time else schema
+
 
+def numbered_rejects(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rejected lines of CSV files: _file, line_number (1 = first line after the header), reason and raw_line.
 
-def number_rejects(parsed: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Rejected lines with line_number (1 = first line after the header), reason and raw_line."""
-    bad = parsed.filter(F.col("reason").isNotNull())
-    return with_line_numbers(bad, offsets).select(
-        "_file", (F.col("file_line") - 1).cast("bigint").alias("line_number"), "reason", "raw_line"
+    Lines keep their order within a block of a file. One aggregation counts each block's lines and takes its
+    rejects along, so that numbers fit the blocks however Spark cuts the files; lines that load are only counted.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("raw_line"),
     )
+    reject = F.when(F.col("reason").isNotNull() & (F.trim("raw_line") != ""), F.struct("_id", "reason", "raw_line"))
+    blocks = parse_feed_lines(lines, schema).groupBy("_file", "_block").agg(
+        F.count("*").alias("_lines"), F.min("_id").alias("_first"), F.collect_list(reject).alias("_rejects")
+    )
+    before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    placed = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(before), F.lit(0)))
+    found = placed.select("_file", "_before", "_first", F.explode("_rejects").alias("r"))
+    number = F.col("_before") + F.col("r._id") - F.col("_first")
+    return found.select("_file", number.alias("line_number"), "r.reason", "r.raw_line").where("line_number > 0")
 
 
 def split_bad_rows(spark: SparkSession, path: str, feed: str) -> tuple[DataFrame, DataFrame]:
@@ -176,10 +154,9 @@ def split_bad_rows(spark: SparkSession, path: str, feed: str) -> tuple[DataFrame
     ``rejects`` has line_number (1 = first line after the header), reason and
     raw_line.  Loaded rows plus rejects always equal the data lines.
     """
-    parsed, offsets = parsed_feed_lines(spark, path, feed)
-    names = [f.name for f in feed_schema(feed).fields]
-    good = parsed.filter(F.col("reason").isNull()).select(*names)
-    return good, number_rejects(parsed, offsets)
+    schema = feed_schema(feed)
+    good = parse_feed_lines(data_lines(spark.read, path), schema).where("reason is null").select(*schema.names)
+    return good, numbered_rejects(spark, path, schema)
 
 
 def stamp_load(df: DataFrame, feed_tag: str, loaded_at: datetime) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,97 +10,53 @@ from pyspark.sql.streaming import StreamingQuery
 from finplan.sources import csv_feeds as CSV
 from finplan.sources.schemas import feed_schema
 
-RAW_LINE = "_raw_line"
-
-
-def arriving_lines(spark: SparkSession, source_dir: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The lines of each CSV file that appears in ``source_dir``, behind its header.
-
-    They have the feed's typed columns, ``_file``, ``_loaded_at``, ``_reason`` (NULL for a line that
-    can be loaded, else field_count or bad_value) and ``_raw_line``, the text of a line that can't.
-    """
-    schema = feed_schema(feed)
-    names = [f.name for f in schema.fields]
-    reader = (
-        spark.readStream.schema(",".join(f"{name} string" for name in [*names, RAW_LINE]))
-        .option("header", True)
-        .option("enforceSchema", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("columnNameOfCorruptRecord", RAW_LINE)  # filled where the number of fields is wrong
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    typed, bad_value = CSV.checked_fields(schema, [F.col(name) for name in names])
-    reason = F.when(F.col(RAW_LINE).isNotNull(), "field_count").when(bad_value, "bad_value")
-    return reader.csv(source_dir).select(
-        *typed,
-        F.col("_metadata.file_path").alias("_file"),
-        F.current_timestamp().cast("timestamp_ntz").alias("_loaded_at"),
-        reason.alias("_reason"),
-        F.coalesce(RAW_LINE, F.when(bad_value, F.to_csv(F.struct(*names)))).alias(RAW_LINE),
-    )
-
-
-def _append(rows: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(path)
-
 
 def ingest_new_files(
     spark: SparkSession,
     source_dir: str,
     feed: str,
     bronze_path: str,
-    checkpoint: str,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
-    keep_file: bool = False,
-) -> StreamingQuery:
-    """Load each CSV file that appears in ``source_dir`` into ``bronze_path`` once.
-
-    The file source remembers loaded file names in the checkpoint, so a
-    restart continues where it stopped and a renamed copy loads again.  The
-    Parquet file sink commits each micro-batch in its own log, so a batch
-    replayed after a failure never duplicates rows.  ``_loaded_at`` is the
-    micro-batch's timestamp, which Spark records with the batch offsets and
-    reuses on replay; files are taken oldest first, so load times never
-    decrease in arrival order.  Lines that cannot be read as the feed's fields are
-    left out; ``ingest_rejects`` reports them. With ``keep_file`` each row keeps its file as ``_file``.
-    """
-    lines = arriving_lines(spark, source_dir, feed, max_files_per_trigger).where("_reason is null")
-    names = [f.name for f in feed_schema(feed).fields]
-    stamps = [F.lit(CSV.feed_tag(feed)).alias("_source"), "_loaded_at", *(["_file"] if keep_file else [])]
-    rows = lines.select(*names, *stamps)
-    return _append(rows, bronze_path, checkpoint, available_now)
-
-
-def ingest_rejects(
-    spark: SparkSession,
-    source_dir: str,
-    feed: str,
     reject_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Report each line that ``ingest_new_files`` leaves out, once: file, reason, raw_line, _loaded_at.
+    """Load each CSV file that appears in ``source_dir`` into ``bronze_path`` once, and its unreadable lines into ``reject_path``.
+
+    The file source remembers loaded file names in the checkpoint, so a restart continues where it stopped and
+    a renamed copy loads again. Each micro-batch reads its files once and writes both tables, each in the batch's own folder. A batch that is
+    replayed after a failure replaces these folders, so it never repeats rows. Both tables are plain Parquet, partitioned by ``batch``.
 
-    It is a stream of its own with its own checkpoint, so both tables are written exactly
-    once; each file is therefore read twice.
+    Bronze rows have the feed's columns, ``_source``, ``_loaded_at`` and ``_file``; rejects have file, reason (field_count
+    or bad_value), raw_line, the line as it was sent, and _loaded_at. ``_loaded_at`` is the micro-batch's timestamp, which Spark records with the
+    batch's offsets and reuses on replay; files are taken oldest first, so load times never decrease in arrival order.
     """
-    lines = arriving_lines(spark, source_dir, feed, max_files_per_trigger).where("_reason is not null")
-    rejects = lines.select(
-        F.col("_file").alias("file"), F.col("_reason").alias("reason"), F.col(RAW_LINE).alias("raw_line"), "_loaded_at"
-    )
-    return _append(rejects, reject_path, checkpoint, available_now)
+    schema = feed_schema(feed)
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    arrived = F.current_timestamp().cast("timestamp_ntz").alias("_loaded_at")
+    lines = CSV.parse_feed_lines(CSV.data_lines(reader, source_dir), schema).select("*", arrived)
+
+    def write_both(batch: DataFrame, number: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            good = batch.where("reason is null").select(*schema.names, F.lit(CSV.feed_tag(feed)).alias("_source"), "_loaded_at", "_file")
+            bad = batch.where("reason is not null").select(F.col("_file").alias("file"), "reason", "raw_line", "_loaded_at")
+            for rows, path in ((good, bronze_path), (bad, reject_path)):
+                rows.write.mode("overwrite").parquet(f"{path}/batch={number}")
+        finally:
+            batch.unpersist()
+
+    writer = lines.writeStream.foreachBatch(write_both).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def arrivals_by_file(bronze: DataFrame, rejects: DataFrame, amount: str = "net_amount") -> DataFrame:
     """What became of each file: lines loaded and rejected by reason, and the sum of ``amount`` over those loaded.
 
-    ``bronze`` is what ``ingest_new_files`` wrote with ``keep_file``, ``rejects`` what ``ingest_rejects`` wrote.
+    ``bronze`` and ``rejects`` are what ``ingest_new_files`` wrote.
     """
     nothing = F.lit(None).cast(bronze.schema[amount].dataType)
     lines = bronze.select(F.col("_file").alias("file"), F.lit("loaded").alias("outcome"), F.col(amount).alias("amount")).unionByName(

@@ -5,6 +5,7 @@ import tempfile
 from datetime import datetime
 
 from finplan.plans import bronze as BZ
+from finplan.sources import csv_feeds as CSV
 
 HEADER = "intercompany_id,posting_date,fiscal_year,fiscal_month,from_subsidiary,to_subsidiary,ic_type,amount_php,description\n"
 
@@ -27,3 +28,18 @@ def test_load_appends_reports_rejects_and_resets_on_request(spark):
     assert [(r["line_number"], r["reason"]) for r in rejects] == [(2, "bad_value"), (2, "bad_value")]
     BZ.load_bronze(spark, feeds, base + "/bronze", datetime(2027, 1, 7), reset=True)
     assert BZ.read_bronze(spark, base + "/bronze", "ic_postings").count() == 1
+
+
+def test_reject_numbers_do_not_depend_on_how_files_are_cut(spark, tmp_path):
+    schema = CSV.feed_schema("ic_postings")
+    bad = {n for n in range(1, 3000) if n % 7 == 0}
+    lines = [f"IC-{n},{'2025-13-40' if n in bad else '2025-01-01'},2025,1,A,B,X,1.00,{'long ' * (n % 9)}" for n in range(1, 3000)]
+    (tmp_path / "f.csv").write_text(HEADER + "\n".join(lines) + "\n", encoding="utf-8")
+    rejects = CSV.numbered_rejects(spark, str(tmp_path), schema)
+    for size in ("1m", "9k", "20k"):  # the number of cores changes how files are cut, too
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            again = rejects.select("line_number", "raw_line")
+            assert {(r[0], r[1]) for r in again.collect()} == {(n, lines[n - 1]) for n in bad}
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -8,7 +8,7 @@ from decimal import Decimal as D
 
 from finplan.operators.dimensions import build_dimensions
 from finplan.streaming.facts import stream_late_posting_alerts
-from finplan.streaming.ingest import ingest_new_files, ingest_rejects
+from finplan.streaming.ingest import ingest_new_files
 from tests import builders as B
 
 HEADER = "intercompany_id,posting_date,fiscal_year,fiscal_month,from_subsidiary,to_subsidiary,ic_type,amount_php,description\n"
@@ -23,7 +23,7 @@ def _drop(folder, name, lines, mtime):
 
 
 def _run(spark, inbox, out):
-    ingest_new_files(spark, inbox, "ic_postings", out + "/bronze", out + "/checkpoint", max_files_per_trigger=1).awaitTermination()
+    ingest_new_files(spark, inbox, "ic_postings", out + "/bronze", out + "/rejects", out + "/checkpoint", max_files_per_trigger=1).awaitTermination()
     return spark.read.parquet(out + "/bronze")
 
 
@@ -97,14 +97,14 @@ def test_unreadable_lines_are_reported_once_and_left_out(spark):
     inbox = base + "/inbox"
     os.makedirs(inbox)
     lines = ["IC-1,2025-01-01,2025,1,A,B,X,1.00,d", "IC-2,2025-01-01,2025,1,A,B,X,1.00", "IC-3,2025-01,2025,1,A,B,X,1.00,d",
-             'IC-4,2025-01-01,2025,1,A,B,X,"12,5x",d', "IC-5,,NULL,null,A,B,X,1.00,d", "IC-6,2025-01-01,2025,1,A,B,X,1.00,d,more"]
+             'IC-4,2025-01-01,2025,1,A,B,X,"12,5x",d', "IC-5,,NULL,null,A,B,X,1.00,d", "IC-6,2025-01-01,2025,1,A,B,X,1.00,d,more",
+             '"  two, blanks  ",  x']
     _drop(inbox, "b1.csv", lines, 1_700_000_000)
     assert sorted(r["intercompany_id"] for r in _run(spark, inbox, base).collect()) == ["IC-1", "IC-5"]
-    for _ in range(2):
-        ingest_rejects(spark, inbox, "ic_postings", base + "/rejects", base + "/rejects_cp").awaitTermination()
+    _run(spark, inbox, base)
     rejects = spark.read.parquet(base + "/rejects").collect()
-    assert sorted((r["raw_line"], r["reason"]) for r in rejects) == [
-        (lines[1], "field_count"), (lines[2], "bad_value"), (lines[3], "bad_value"), (lines[5], "field_count")]
+    assert sorted((r["raw_line"], r["reason"]) for r in rejects) == sorted([
+        (lines[1], "field_count"), (lines[2], "bad_value"), (lines[3], "bad_value"), (lines[5], "field_count"), (lines[6], "field_count")])
     assert {r["file"].rsplit("/", 1)[1] for r in rejects} == {"b1.csv"}
 
 
