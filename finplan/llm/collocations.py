@@ -31,7 +31,7 @@ GROWTH = 8
 #: Floors of up to so many languages are sent to all tasks.
 BROADCAST_LANGUAGES = 10_000
 #: Bytes of text that are counted at once.
-SLICE = 3 << 19
+SLICE = 1 << 20
 #: What is known of a pair, as one bit each: it is frequent, phrases can start with it, can end with it, and it is in the frontier itself.
 FREQUENT, STARTS, ENDS, WANTED = 1, 2, 4, 8
 #: The frontier is a table of so many places with four bits each, whatever the number of pairs. Pairs that share one only make more phrases be counted.

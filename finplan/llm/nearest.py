@@ -22,6 +22,11 @@ QUERY_BLOCK = 8192
 LEAF = 128
 #: Known distances are divided by this before a side is ruled out.
 RELAXED = 1.15
+#: Cosines within this of each other are ties, as rounding can tell them apart.
+TIE = 2.0**-40
+#: Bits of a row's number; rows are in order of their ids.
+ROW_BITS = 20
+NONE = np.iinfo(np.int64).max
 
 
 @dataclass
@@ -57,8 +62,8 @@ class Search:
 
     def __init__(self, units: np.ndarray, queries: np.ndarray, k: int, relaxed: float):
         self.units, self.queries, self.relaxed = units, queries, relaxed
-        self.away = np.full((len(queries), k), np.inf)
-        self.rows = np.full((len(queries), k), -1)
+        #: The nearest so far, as numbers that order them by distance, then by row.
+        self.found = np.full((len(queries), k), NONE)
         #: An upper bound of the distance to the k-th nearest, from a first walk to one leaf.
         self.bound = np.full(len(queries), np.inf)
 
@@ -66,12 +71,16 @@ class Search:
         self._first(tree, np.arange(len(self.queries)))
         self._visit(tree, np.arange(len(self.queries)))
 
+    def rows(self) -> np.ndarray:
+        """For each query the rows found, -1 where there are fewer."""
+        return np.where(self.found < NONE, self.found & ((1 << ROW_BITS) - 1), -1)
+
     def _first(self, node: Node, active: np.ndarray) -> None:
         if not len(active):
             return
         if node.inside is None:
             away = _distance(self.queries[active] @ self.units[node.rows].T)
-            k = self.away.shape[1]
+            k = self.found.shape[1]
             if away.shape[1] >= k:
                 self.bound[active] = np.partition(away, k - 1, axis=1)[:, k - 1]
             return
@@ -82,20 +91,21 @@ class Search:
     def _visit(self, node: Node, active: np.ndarray) -> None:
         if not len(active):
             return
-        away = _distance(self.queries[active] @ self.units[node.rows].T)
-        all_away = np.concatenate((self.away[active], away), axis=1)
-        all_rows = np.concatenate((self.rows[active], np.broadcast_to(node.rows, away.shape)), axis=1)
-        k = self.away.shape[1]
-        best = np.argpartition(all_away, k - 1, axis=1)[:, :k]
-        self.away[active] = np.take_along_axis(all_away, best, axis=1)
-        self.rows[active] = np.take_along_axis(all_rows, best, axis=1)
-        self.bound[active] = np.minimum(self.bound[active], self.away[active].max(axis=1))
+        cosine = self.queries[active] @ self.units[node.rows].T
+        away = _distance(cosine[:, 0])
+        steps = np.rint(np.maximum(0, 1 - cosine) / TIE).astype(np.int64)
+        k = self.found.shape[1]
+        best = np.partition(np.concatenate((self.found[active], steps << ROW_BITS | node.rows), axis=1), k - 1, axis=1)[:, :k]
+        self.found[active] = best
+        last = best.max(axis=1)
+        reached = np.where(last < NONE, np.sqrt(2 * TIE * ((last >> ROW_BITS) + 1)), np.inf)
+        self.bound[active] = np.minimum(self.bound[active], reached)
         if node.inside is not None:
             # Rounding must not rule out a side that touches the bound.
             reach = self.bound[active] / self.relaxed + 1e-7
-            self._visit(node.inside, active[away[:, 0] - reach <= node.radius])
+            self._visit(node.inside, active[away - reach <= node.radius])
             reach = self.bound[active] / self.relaxed + 1e-7
-            self._visit(node.outside, active[away[:, 0] + reach >= node.radius])
+            self._visit(node.outside, active[away + reach >= node.radius])
 
 
 def usable(vectors: DataFrame, vec_id: str, vector: str) -> DataFrame:
@@ -138,12 +148,13 @@ def nearest(
     def search(shard: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         if shard.empty or wanted.empty:
             return pd.DataFrame({"q": [], "score": [], "id": []})
+        shard = shard.iloc[np.argsort([ids[0] for ids in shard["ids"]])]
         own, asking = np.stack(shard["v"]), np.stack(wanted["v"])
         lengths, asking_lengths = np.linalg.norm(own, axis=1), np.linalg.norm(asking, axis=1)
         units = own / lengths[:, None]
         found = Search(units, asking / asking_lengths[:, None], min(k + 1, len(own)), relaxed)
         found.run(build_tree(units, np.arange(len(own))))
-        query, row = np.repeat(np.arange(len(asking)), found.rows.shape[1]), found.rows.ravel()
+        query, row = np.repeat(np.arange(len(asking)), found.found.shape[1]), found.rows().ravel()
         query, row = query[row >= 0], row[row >= 0]
         score = (own[row] * asking[query]).sum(axis=1) / (lengths[row] * asking_lengths[query])
         return pd.DataFrame({"q": wanted["q"].to_numpy()[query], "score": score, "id": shard["ids"].to_numpy()[row]}).explode("id")

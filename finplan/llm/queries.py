@@ -24,6 +24,8 @@ from finplan.plans.storage import run_folder
 
 #: Documents with at least this score are predicted toxic.
 TOXIC_SCORE = 0.7
+#: Kinds of secrets that are counted one by one.
+COUNTED_SECRETS = ("assign", "access", "hex")
 CAPTURE_DATE = "2026-01-01T00:00:00Z"
 #: How much likelier a document labelled good, or bad, is taken into a mix than one without a label.
 GOOD_WEIGHT, BAD_WEIGHT = 2.0, 0.5
@@ -120,10 +122,10 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Counts and places of the secrets in every document."""
     found = secrets.find_secrets(read_table(spark, root, "documents"), keep=["doc_id"])
     count = lambda name: F.size(F.filter("spans", lambda s: s["kind"] == name)).cast("long").alias(f"n_{name}")
-    single = F.filter("spans", lambda s: s["kind"].isin(list(secrets.STRONG)))
+    single = F.filter("spans", lambda s: s["kind"].isin(list(COUNTED_SECRETS)))
     return found.select(
         "doc_id",
-        *map(count, secrets.STRONG),
+        *map(count, COUNTED_SECRETS),
         F.sha2(secrets.span_list(single), 256).alias("base_sha256"),
         secrets.span_list(F.col("spans")).alias("spans"),
     )

@@ -1,6 +1,6 @@
 """Secrets in documents: single ones, and credentials whose parts lie near each other.
 
-Assigned passwords and tokens, cloud access identifiers and long hexadecimal keys
+Assigned passwords and tokens, cloud access identifiers, long hexadecimal keys and the login part of a URL
 are reported wherever they stand. A bare key, a login or an endpoint is weak evidence: it is
 reported only where parts that complete it, weak ones included, lie within the same scope, a stretch of text.
 Parts are joined by intervals within each document, in one sweep in order of
@@ -45,6 +45,7 @@ KINDS = (
     ),
     Kind("access", "identifier", r"AKIA[A-Z0-9]{16,}"),
     Kind("hex", "secret", r"(?<![0-9a-f])[0-9a-f]{24,}"),
+    Kind("userinfo", "secret", r"""(?<=://)[^\s/:@"'<>]*:[^\s/@"'<>]+(?=@)"""),
     Kind("key", "secret", r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", needs=("identifier",)),
     Kind("login", "identifier", r"""(?i:\b(user|username|login|client_?id))["']?\x20*[:=]\x20*["']?[\w.@-]+""", needs=("secret",)),
     Kind("endpoint", "endpoint", r"""\b(?:https?|jdbc:\w+|postgres|mysql|redis|s3)://[^\s"'<>]+""", needs=("identifier", "secret")),
@@ -74,6 +75,16 @@ def _matches(text: Column, number: int, kind: Kind) -> Column:
     return F.when(text.rlike(kind.pattern), parts)
 
 
+def can_hold_secrets(text: Column) -> Column:
+    """False for texts without anything to report.
+
+    Without a strong part, a weak one is completed only where there are both an identifier and a secret.
+    """
+    any_of = lambda kinds: text.rlike("|".join(k.pattern for k in kinds))
+    weak_pair = [any_of([k for k in KINDS if k.needs and k.part == part]) for part in ("identifier", "secret")]
+    return any_of([k for k in KINDS if not k.needs]) | (weak_pair[0] & weak_pair[1])
+
+
 def find_secrets(docs: DataFrame, text: str = "text", keep: list[str] | None = None, scope: int = SCOPE) -> DataFrame:
     """One row for each row of ``docs`` with ``spans``, all secrets in its text.
 
@@ -89,13 +100,9 @@ def find_secrets(docs: DataFrame, text: str = "text", keep: list[str] | None = N
     empty = F.array().cast("array<struct<kind:int,i:int,gap:bigint,size:bigint,valid:boolean>>")
     strong = F.concat(*(F.coalesce(_matches(whole, n, k), empty) for n, k in enumerate(KINDS) if not k.needs))
     weak = F.concat(*(F.coalesce(_matches(whole, n, k), empty) for n, k in enumerate(KINDS) if k.needs))
-    # Without a strong part, a weak one is completed only where there are both an identifier and a secret.
-    any_of = lambda kinds: whole.rlike("|".join(k.pattern for k in kinds))
-    weak_pair = [any_of([k for k in KINDS if k.needs and k.part == part]) for part in ("identifier", "secret")]
-    any_reported = any_of([k for k in KINDS if not k.needs]) | (weak_pair[0] & weak_pair[1])
     kept = [f"__kept_{i}" for i in range(len(keep))]
     parts = (
-        source.select(*kept, "row", F.explode_outer(F.when(any_reported, F.concat(strong, weak))).alias("p"))
+        source.select(*kept, "row", F.explode_outer(F.when(can_hold_secrets(whole), F.concat(strong, weak))).alias("p"))
         .select(*kept, "row", "p.*")
         .repartition("row")
     )
@@ -126,8 +133,10 @@ def redact(docs: DataFrame, text: str = "text", scope: int = SCOPE) -> DataFrame
     """``docs`` with every secret in ``text`` replaced by a mark; logins and endpoints stay.
 
     What is found depends on the text alone, so it is looked up by the text's hash. Rows, other
-    columns and texts without secrets stay as they are.
+    columns and texts without secrets stay as they are; texts that can't hold any aren't shuffled.
     """
+    suspect = F.coalesce(can_hold_secrets(F.col(f"`{text}`")), F.lit(False))
+    clean, docs = docs.where(~suspect), docs.where(suspect)
     key = F.xxhash64(F.col(f"`{text}`"), F.length(F.col(f"`{text}`")))
     hidden = [k.name for k in KINDS if k.name not in ("login", "endpoint")]
     found = find_secrets(docs.select(key.alias("__key"), F.col(f"`{text}`").alias("__text")), "__text", ["__key"], scope)
@@ -153,4 +162,5 @@ def redact(docs: DataFrame, text: str = "text", scope: int = SCOPE) -> DataFrame
         lambda done: F.concat(F.array_join(done["parts"], ""), whole.substr((done["at"] + 1).cast("int"), F.length(whole))),
     )
     joined = docs.withColumn("__key", key).join(found, "__key", "left")
-    return joined.withColumn(text, F.when(F.col("__cuts").isNotNull(), cut).otherwise(whole)).select(*(F.col(f"`{c}`") for c in docs.columns))
+    hidden_texts = joined.withColumn(text, F.when(F.col("__cuts").isNotNull(), cut).otherwise(whole))
+    return hidden_texts.select(*(F.col(f"`{c}`") for c in docs.columns)).union(clean)

@@ -164,7 +164,7 @@ def test_secrets(spark, odd_texts):
     ]
     for doc_id, text in enumerate(texts):
         own = [(m.start(), k, n, m.end()) for k, (n, p, g, least) in enumerate(rules) for m in re.finditer(p, text or "") if len(m[g]) >= least]
-        assert [s for s in found[doc_id] if s[0] in secrets.STRONG] == [(n, a, b) for a, _, n, b in sorted(own)]
+        assert [s for s in found[doc_id] if s[0] in ("assign", "access", "hex")] == [(n, a, b) for a, _, n, b in sorted(own)]
     n = len(odd_texts)
     assert [s[0] for s in found[n + 1]] == ["access", "key", "endpoint"]
     assert found[n + 2] == [] and [s[0] for s in found[n + 3]] == ["access"]
@@ -316,6 +316,14 @@ def test_weak_parts_complete_each_other(spark):
     assert secrets.redact(docs.where("doc_id = 1")).first().text == f"client_id: abc and {secrets.REDACTED}"
 
 
+def test_logins_in_urls_are_hidden(spark):
+    # Invented credentials.
+    texts = ["see postgres://app:madeUpPass99@db.example/x", "https://example.com:8080/a@b", "a plain text", None, ""]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    hidden = {r.doc_id: r.text for r in secrets.redact(docs).collect()}
+    assert hidden == {**dict(enumerate(texts)), 0: f"see postgres://{secrets.REDACTED}@db.example/x"}
+
+
 def test_a_language_of_many_copies_is_learned_from_all_its_texts(spark):
     rows = [(f"word{chr(97 + i)}", "aa") for i in range(8)] * 500 + [(f"other{chr(97 + i)}", "bb") for i in range(8)]
     counts = language_id.word_counts(spark.createDataFrame(rows, "text string, lang string"), "text", "lang", 10, 100)

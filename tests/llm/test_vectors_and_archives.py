@@ -33,6 +33,28 @@ def test_factor_one_is_exact(spark):
     assert nearest.nearest(vectors.limit(0), queries.limit(0)).count() == 0
 
 
+def test_ties_go_to_smaller_ids(spark):
+    rng = random.Random(7)
+    base = [rng.gauss(0, 1) for _ in range(6)]
+    rows = [(i, [x * 2.0 ** (i % 37 - 18) for x in base]) for i in range(60, 460)]  # scaled copies are equally near
+    rows += [(i, [rng.gauss(0, 1) for _ in base]) for i in range(60)]
+    random.Random(8).shuffle(rows)
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest.nearest(vectors, vectors.where("vec_id in (60, 400)"), shard_vectors=150).collect()
+    ids = lambda q: [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q]
+    assert ids(60) == [61, 62, 63, 64, 65] and ids(400) == [60, 61, 62, 63, 64]
+
+
+def test_the_default_factor_finds_nine_of_ten(spark):
+    rng = random.Random(9)
+    centers = [[rng.gauss(0, 1) for _ in range(24)] for _ in range(12)]
+    rows = [(i, [x + rng.gauss(0, 0.6) for x in centers[i % 12]]) for i in range(3000)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    pairs = lambda relaxed: {(r.query_id, r.vec_id) for r in nearest.nearest(vectors, vectors.where("vec_id % 50 = 0"), relaxed=relaxed).collect()}
+    exact = pairs(1.0)
+    assert len(exact) == 300 and len(exact & pairs(nearest.RELAXED)) >= 270
+
+
 def test_archives_round_trip(spark):
     big = "<p>é" * 400
     rows = [(1, "http://a.example/ x", big), (5, None, big), (3, "http://b.example", big), (4, "u", None), (6, "u", ""), (7, "u", "short"), (8, "u", "short")]
