@@ -5,7 +5,7 @@
 
 The job reads the tables under ROOT; with ``--out`` its result is written as
 Parquet (replacing that folder), otherwise its first rows are printed.  Check
-jobs (``quality_report``, ``star_schema_checks``, ``check_*``) exit with status 1
+jobs (those in ``CHECK_JOBS``) exit with status 1
 when any rule has failures, after the result is written, so a scheduler stops
 the downstream steps.
 """
@@ -34,7 +34,10 @@ def job_names() -> list[str]:
     )
 
 
-CHECK_JOBS = ("quality_report", "star_schema_checks", "check_not_null", "check_unique", "check_accepted_values", "check_between")
+CHECK_JOBS = (
+    "quality_report", "mart_quality_report", "source_quality_report", "star_schema_checks", "report_checks",
+    "check_not_null", "check_unique", "check_accepted_values", "check_between",
+)
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -40,20 +40,25 @@ def zero() -> Column:
     return F.lit(Decimal("0.00")).cast(MONEY)
 
 
-def pct(n: Column, d: Column) -> Column:
-    """``n / d * 100`` rounded half away from zero to 2 places; NULL when d is 0.
+def ratio(n: Column, d: Column, times: int = 1) -> Column:
+    """``n / d * times`` rounded half away from zero to 2 places; NULL when d is 0.
 
-    hundredths = (|n| * 20000 + |d|) div (2 |d|) is round-half-up of
-    |n| * 10000 / |d| computed in integers, so no intermediate rounding occurs.
+    hundredths = (|n| * 200 * times + |d|) div (2 |d|) is round-half-up of
+    |n| * 100 * times / |d| computed in integers, so no intermediate rounding occurs.
     """
     an = F.abs(n.cast("decimal(38,2)"))
     ad = F.nullif(F.abs(d.cast("decimal(38,2)")), F.lit(0))
-    hundredths = F.call_function("div", an * 20000 + ad, ad * 2)
+    hundredths = F.call_function("div", an * (200 * times) + ad, ad * 2)
     negative = (n < 0) != (d < 0)
     signed = F.when(negative, -hundredths).otherwise(hundredths)
     return (signed.cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast(MONEY)
 
 
+def pct(n: Column, d: Column) -> Column:
+    """``n`` as a percentage of ``d``, exact and rounded as in ``ratio``."""
+    return ratio(n, d, 100)
+
+
 def sum_money(c: Column | str) -> Column:
     """Sum of money values, back in the money type (NULL for no values)."""
     col = F.col(c) if isinstance(c, str) else c

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finplan.config import DEFAULT, Settings
-from finplan.functions.money import MONEY
+from finplan.functions.money import MONEY, pct
 from finplan.operators.dimensions import Dimensions
 from finplan.operators.facts import monthly_rates, with_period
 from finplan.operators.lookups import left_lookup
@@ -182,3 +182,32 @@ def forecast_bias(accuracy: DataFrame) -> DataFrame:
         "forecast_version", "subsidiary_code", "cells", "forecast_php", "actual_php", "total_error_php",
         pct(F.col("total_error_php"), F.col("_abs_forecast")).alias("bias_pct"),
     )
+
+
+#: From the group down, each level splits the one before it by one more column.
+LEVELS = {"group": None, "subsidiary": "subsidiary_code", "division": "division", "department": "department", "cost_center": "cost_center_code"}
+
+
+def variance_drilldown(variance: DataFrame, cost_centers: DataFrame) -> DataFrame:
+    """Actual against budget at every level from the group to cost centers, ranked among the units of one parent.
+
+    All levels come from one aggregation over the variance report. NULL is a unit like any other.
+    """
+    owners = cost_centers.select(F.col("cost_center_code").alias("_code"), "division")
+    rows = variance.join(owners, F.col("cost_center_code") == F.col("_code"), "left")
+    period, units = ["fiscal_year", "fiscal_month", "account_type"], [c for c in LEVELS.values() if c]
+    sets = [[F.col(c) for c in (*period, *units[:depth])] for depth in range(len(LEVELS))]
+    totals = rows.groupingSets(sets, *period, *units).agg(
+        # One bit is set for each column that a level lacks.
+        F.element_at(F.array(*map(F.lit, LEVELS)), F.lit(len(LEVELS)) - F.bit_count(F.grouping_id())).alias("level"),
+        F.sum("actual_php").cast(MONEY).alias("actual_php"),
+        F.sum("budget_php").cast(MONEY).alias("budget_php"),
+    )
+    difference = (F.col("actual_php") - F.col("budget_php")).cast(MONEY)
+    names = list(LEVELS)
+    parents = [F.when(F.col("level").isin(names[depth + 2 :]), F.col(unit)) for depth, unit in enumerate(units[:-1])]
+    among = Window.partitionBy(*period, "level", *parents).orderBy(F.abs("variance_php").desc())
+    return totals.withColumn("variance_php", difference).select(
+        "fiscal_year", "fiscal_month", "account_type", "level", *units, "actual_php", "budget_php", "variance_php",
+        pct(F.col("variance_php"), F.abs("budget_php")).alias("variance_pct"), F.rank().over(among).cast("long").alias("rank_in_parent"),
+    )

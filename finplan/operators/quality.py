@@ -168,6 +168,53 @@ def mart_rules(columns_of: Callable[[str], list[str]]) -> list[Rule]:
     return [*MART_RULES, *filled]
 
 
+FEED_OF_STAGING = {
+    "stg_manual_adjustments": "gl_adjustments", "stg_forecast": "forecast_lines", "stg_bank_statements": "bank_txns",
+    "stg_ap_ar": "invoices", "stg_intercompany": "ic_postings", "stg_employee_roster": "roster",
+}
+SOURCES = (
+    "gl_lines", "gl_adjustments", "budget_lines", "forecast_lines", "bank_txns", "invoices", "ic_postings", "roster", "period_locks",
+    "stg_gl_actuals", "stg_budget", *FEED_OF_STAGING,
+)
+IDS = ("journal_id", "adjustment_id", "bank_ref", "employee_id", "invoice_id", "intercompany_id")
+#: Columns that must be filled wherever they occur, but for ``MAY_BE_EMPTY``.
+FILLED = (
+    *IDS, "journal_line", "entry_type", "adjustment_type", "ic_type", "doc_type", "status", "employment_status", "period_status",
+    "posting_date", "txn_date", "invoice_date", "fiscal_year", "fiscal_month", "gl_account", "cost_center", "subsidiary",
+    "from_subsidiary", "to_subsidiary", "amount", "budget_amount", "forecast_amount", "monthly_base_php", "amount_php", "version", "hire_date",
+)
+MAY_BE_EMPTY = {("gl_lines", "amount_php"), ("budget_lines", "version"), ("stg_employee_roster", "hire_date")}
+#: Columns that must be filled once a feed is staged.
+FILLED_IN_STAGING = (
+    "budget_amount_php", "forecast_amount_php", "debit_amount", "credit_amount", "net_amount", "cf_category", "entry_source", "_loaded_at",
+)
+ACCOUNT_TYPES = ("Revenue", "COGS", "OpEx", "Finance Cost", "Tax")
+BANK_ACCOUNT_TYPES = ("OPERATING", "PAYROLL", "TAX_PAYMENT")
+SOURCE_VALUE_RULES = [
+    *ACCEPTED_VALUE_RULES,
+    *(accepted(staged, r.column, *r.values) for staged, feed in FEED_OF_STAGING.items() for r in ACCEPTED_VALUE_RULES if r.table == feed),
+    *(accepted(table, "account_type", *ACCOUNT_TYPES) for table in ("gl_lines", "stg_budget")),
+    *(accepted(table, "account_type", *BANK_ACCOUNT_TYPES) for table in ("bank_txns", "stg_bank_statements")),
+    *(accepted(table, "fiscal_year", 2024, 2025, 2026) for table in ("budget_lines", "stg_budget")),
+    accepted("stg_gl_actuals", "entry_source", "ERP", "EXCEL_UPLOAD"),
+    accepted("stg_manual_adjustments", "approved_by", "CFO", "Controller", "Finance Manager", "VP Finance"),
+    accepted("period_locks", "period_status", "OPEN", "CLOSED"),
+    between("stg_budget", "budget_amount_php", 0, 500_000_000),
+    between("stg_forecast", "forecast_amount_php", 0, 500_000_000),
+]
+
+
+def source_rules(columns_of: Callable[[str], list[str]]) -> list[Rule]:
+    """Every rule for feeds, the lock table and staging tables: filled columns, unique ids and known values."""
+    rules = list(SOURCE_VALUE_RULES)
+    for table in SOURCES:
+        columns = columns_of(table)
+        filled = (*FILLED, *(FILLED_IN_STAGING if table.startswith("stg_") else ()))
+        rules += not_null(table, *(c for c in filled if c in columns and (table, c) not in MAY_BE_EMPTY))
+        rules += [unique(table, c) for c in IDS if c in columns and table != "gl_lines"]
+    return rules
+
+
 def _result_rows(rows: list[tuple[Rule, Column]], source: DataFrame) -> DataFrame:
     """One aggregation computing every rule's count, reshaped to one row per rule."""
     counts = source.agg(*[expr.alias(f"_r{i}") for i, (_, expr) in enumerate(rows)])

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from finplan.functions.money import MONEY
+from finplan.functions.money import MONEY, ratio
 from finplan.operators.incremental import latest_by_key
 
 
@@ -74,3 +74,40 @@ def approx_days_outstanding_quantiles(stg_ap_ar: DataFrame, accuracy: int = 1000
         "n",
         *[F.col("_q")[i].cast("int").alias(name) for i, name in enumerate(("p50", "p90", "p99"))],
     )
+
+
+def working_capital_by_month(stg_ap_ar: DataFrame, pnl: DataFrame, first: date, last: date) -> DataFrame:
+    """Receivables and payables open at each month's end from ``first`` to ``last``, and the days of sales and purchases they stand for.
+
+    An invoice opens in the month of its date and closes in that of its payment, so each adds two changes to a
+    running total, however long it stays open. Paid invoices without a payment date are left out.
+    """
+    invoices = latest_invoices(stg_ap_ar)
+    dated = F.col("invoice_date").isNotNull() & (F.col("paid_date").isNotNull() | ~F.col("status").eqNullSafe("PAID"))
+    stays = F.col("paid_date").isNull() | (F.col("paid_date") > F.col("invoice_date"))
+    amount = F.coalesce("amount_php", F.lit(0))
+    change = lambda day, value: F.struct(F.greatest(F.trunc(day, "month"), F.lit(first)).alias("month"), value.alias("amount"))
+    changes = F.array(change("invoice_date", amount), F.when(F.col("paid_date").isNotNull(), change("paid_date", -amount)))
+    payable = F.col("doc_type").eqNullSafe("AP").alias("payable")
+    moved = invoices.where(dated & stays).select("subsidiary", payable, F.explode(changes).alias("c")).where("c is not null")
+    of = lambda is_payable: F.sum(F.when(F.col("payable") == is_payable, F.col("c.amount")).otherwise(0))
+    moved = moved.groupBy("subsidiary", F.col("c.month").alias("month")).agg(of(False).alias("received"), of(True).alias("paid"))
+    every_month = F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 month"))).alias("month")
+    quiet = invoices.select("subsidiary").distinct().select("subsidiary", every_month, F.lit(0).alias("received"), F.lit(0).alias("paid"))
+    monthly = moved.unionByName(quiet).groupBy("subsidiary", "month").agg(F.sum("received").alias("received"), F.sum("paid").alias("paid"))
+    so_far = Window.partitionBy("subsidiary").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    still_open = monthly.select(
+        "subsidiary",
+        F.year("month").alias("fiscal_year"),
+        F.month("month").alias("fiscal_month"),
+        F.sum("received").over(so_far).cast(MONEY).alias("receivables_php"),
+        F.sum("paid").over(so_far).cast(MONEY).alias("payables_php"),
+        F.dayofmonth(F.last_day("month")).alias("days"),
+        "month",
+    ).where(F.col("month") <= F.lit(last))
+    profit = pnl.select(F.col("subsidiary_code").alias("subsidiary"), "fiscal_year", "fiscal_month", "revenue", "cogs")
+    days = lambda owed, per_month: ratio(F.col(owed) * F.col("days"), F.col(per_month))
+    return still_open.join(profit, ["subsidiary", "fiscal_year", "fiscal_month"], "left").select(
+        "subsidiary", "fiscal_year", "fiscal_month", "receivables_php", "payables_php",
+        days("receivables_php", "revenue").alias("dso_days"), days("payables_php", "cogs").alias("dpo_days"),
+    )

@@ -103,3 +103,30 @@ def trial_balance(ledger: DataFrame, accounts: DataFrame, first_year: int, last_
         F.col("credit").cast(MONEY).alias("credit_php"),
         F.col("closing").cast(MONEY).alias("closing_php"),
     )
+
+
+def balance_sheet(balances: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Assets, liabilities, equity and the profit earned so far, per subsidiary and month of a trial balance.
+
+    ``difference_php`` is what the ledger leaves unbalanced: it equals all debits less all credits so far. Profit stays with
+    its years, as no entry moves it to equity. Accounts that the chart lacks are kept apart as unmapped.
+    """
+    chart = accounts.select(F.col("gl_account_code").alias("_code"), "account_type", "financial_statement")
+    rows = balances.join(chart, F.col("gl_account") == F.col("_code"), "left")
+    total = lambda condition, value, name: F.sum(F.when(condition, value).otherwise(F.lit(0))).cast(MONEY).alias(name)
+    of_type = lambda kind: F.col("account_type") == kind
+    closing = F.col("closing_php")
+    months = rows.groupBy("subsidiary", "fiscal_year", "fiscal_month").agg(
+        total(of_type("Asset"), closing, "assets_php"),
+        total(of_type("Liability"), -closing, "liabilities_php"),
+        total(of_type("Equity"), -closing, "equity_php"),
+        total(F.col("financial_statement") == "IS", F.col("credit_php") - F.col("debit_php"), "_profit"),
+        total(F.col("_code").isNull(), closing, "unmapped_php"),
+    )
+    so_far = Window.partitionBy("subsidiary").orderBy("fiscal_year", "fiscal_month").rowsBetween(Window.unboundedPreceding, 0)
+    months = months.withColumn("profit_to_date_php", F.sum("_profit").over(so_far).cast(MONEY))
+    difference = F.expr("assets_php + unmapped_php - liabilities_php - equity_php - profit_to_date_php").cast(MONEY)
+    return months.select(
+        "subsidiary", "fiscal_year", "fiscal_month", "assets_php", "liabilities_php", "equity_php", "profit_to_date_php", "unmapped_php",
+        difference.alias("difference_php"),
+    )

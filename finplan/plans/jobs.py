@@ -22,6 +22,7 @@ from finplan.functions.timestamps import ntz
 from finplan.operators import analytics as A
 from finplan.operators import close as C
 from finplan.operators import facts as X
+from finplan.operators import history as H
 from finplan.operators import matching as M
 from finplan.operators import outlook as O
 from finplan.operators import planning as P
@@ -505,6 +506,38 @@ def mart_quality_report(spark: SparkSession, root: str, params: RunParameters =
     return publish_quality_report(report, folder + "/report", fail_on_violation)
 
 
+def source_quality_report(spark: SparkSession, root: str, params: RunParameters = RUN, fail_on_violation: bool = False) -> DataFrame:
+    """Every rule over the feeds, the lock table and the staging tables, written and returned."""
+    s = star(spark, root, params)
+    table = lambda name: getattr(s, name) if name.startswith("stg_") else s.tables.table(name)
+    report = Q.evaluate(Q.source_rules(lambda name: table(name).columns), table)
+    return publish_quality_report(report, target_folder(spark, "source_quality_report", params) + "/report", fail_on_violation)
+
+
+def balance_sheet(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
+    """Month-end balance sheet per subsidiary, with the profit earned so far and what the ledger leaves unbalanced."""
+    return RC.balance_sheet(trial_balance(spark, root, params), star(spark, root, params).tables.accounts)
+
+
+def ledger_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """What changed, and when, on every ledger line that was sent again with other values."""
+    tables = star(spark, root).tables
+    return H.ledger_change_history(tables.gl_lines, tables.period_locks)
+
+
+def variance_drilldown(spark: SparkSession, root: str) -> DataFrame:
+    """Budget variance at every level from the group down to cost centers, with each unit's rank."""
+    s = star(spark, root)
+    return A.variance_drilldown(s.rpt_variance_analysis, s.tables.cost_centers)
+
+
+def working_capital_by_month(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
+    """Receivables and payables open at each month's end per subsidiary, with their days of sales and purchases."""
+    s = star(spark, root, params)
+    first, last = date(min(params.phase_years), 1, 1), date(max(params.phase_years), 12, 1)
+    return AR.working_capital_by_month(s.stg_ap_ar, s.rpt_pnl_summary, first, last)
+
+
 # outlook
 def full_year_outlook(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
     """Actuals of closed months plus the latest forecast of the others, against the year's budget."""
