@@ -111,3 +111,40 @@ def working_capital_by_month(stg_ap_ar: DataFrame, pnl: DataFrame, first: date,
         "subsidiary", "fiscal_year", "fiscal_month", "receivables_php", "payables_php",
         days("receivables_php", "revenue").alias("dso_days"), days("payables_php", "cogs").alias("dpo_days"),
     )
+
+
+#: Payments later, or earlier, than this many days from the due date count as so many days.
+LONGEST_DELAY = 365
+
+
+def payment_date_forecast(stg_ap_ar: DataFrame, start: date) -> DataFrame:
+    """When each invoice that is open on ``start`` will be paid, learned from the payments known by then.
+
+    Past delays are those of invoices that were first extracted unpaid, as the open ones were. An invoice is expected after
+    the median of the delays that are still possible for it: one that is 20 days overdue can't be paid 5 days late any more.
+    Without such a delay it is expected on its due date, or on ``start`` if that is later.
+
+    ``paid_date`` is what the newest extraction says, to hold against the forecast.
+    """
+    known = F.col("_loaded_at") < F.lit(start).cast("timestamp_ntz")
+    row = F.struct("_loaded_at", *(c for c in stg_ap_ar.columns if c not in ("invoice_id", "_loaded_at")))
+    invoices = stg_ap_ar.groupBy("invoice_id").agg(
+        F.max(F.when(known, row)).alias("known"),
+        F.max(row).alias("newest"),
+        F.bool_or(known & F.col("paid_date").isNull()).alias("was_open"),
+    )
+    bounded_days = lambda end: F.greatest(F.lit(-LONGEST_DELAY), F.least(F.lit(LONGEST_DELAY), F.datediff(end, "known.due_date")))
+    delays = invoices.where("was_open and known.paid_date is not null and known.due_date is not null")
+    delays = delays.groupBy(bounded_days(F.col("known.paid_date")).alias("delay")).count()
+    # One row for each number of days overdue at which a delay is still possible.
+    possible = delays.withColumn("overdue", F.explode(F.sequence(F.lit(-LONGEST_DELAY), "delay")))
+    expected = possible.groupBy("overdue").agg(F.round(F.percentile("delay", 0.5, F.col("count"))).cast("int").alias("delay"))
+    still_open = invoices.where("known.due_date is not null and known.paid_date is null and not known.status <=> 'PAID'")
+    still_open = still_open.withColumn("overdue", bounded_days(F.lit(start)))
+    due = F.col("known.due_date")
+    return still_open.join(F.broadcast(expected), "overdue", "left").select(
+        "invoice_id",
+        due.alias("due_date"),
+        F.greatest(F.lit(start), F.date_add(due, F.coalesce("delay", F.lit(0)))).alias("expected_paid_date"),
+        F.col("newest.paid_date").alias("paid_date"),
+    )

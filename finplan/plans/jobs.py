@@ -35,6 +35,7 @@ from finplan.operators import incremental as I
 from finplan.plans import control
 from finplan.plans import core as CORE
 from finplan.plans import incremental as L
+from finplan.plans import refresh as RF
 from finplan.plans.star import Star
 from finplan.plans.periods import PeriodTable
 from finplan.plans.storage import VersionedTable, run_folder, write_table
@@ -60,6 +61,8 @@ class RunParameters:
     outlook_year: int = 2026
     #: First month of the statistical baseline forecast.
     baseline_start: date = date(2026, 7, 1)
+    #: Day from which payments are forecast; what was loaded later is not known to the forecast.
+    payments_from: date = date(2026, 7, 1)
     incremental_cut: datetime = datetime(2026, 1, 1)
     upsert_batch_end: datetime = datetime(2026, 2, 1)
     #: Load times from which the ledger fact has other columns.
@@ -564,6 +567,11 @@ def liquidity_forecast(spark: SparkSession, root: str, params: RunParameters = R
     return O.liquidity_forecast(s.stg_bank_statements, s.stg_ap_ar, params.as_of)
 
 
+def payment_date_forecast(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
+    """When each open invoice will be paid, learned from past payments."""
+    return AR.payment_date_forecast(star(spark, root, params).stg_ap_ar, params.payments_from)
+
+
 def baseline_pnl_forecast(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
     """A statistical forecast of revenue and costs per subsidiary, to hold against the reforecasts."""
     s = star(spark, root, params)
@@ -668,6 +676,25 @@ def evolving_gl_load(spark: SparkSession, root: str, params: RunParameters = RUN
     return L.merge_into_periods(table, fact.where(loaded >= second).drop("scenario_key").withColumns(wide))
 
 
+PERIOD_REFRESH = (
+    "run_date date, fiscal_year int, fiscal_month int, lines_added long, lines_removed long, lines_changed long, "
+    "revenue decimal(18,2), net_income decimal(18,2)"
+)
+
+
+def incremental_period_refresh(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
+    """What each monthly run changed in the stored ledger, and the profit of the periods it redid."""
+    s = star(spark, root, params)
+    folder = target_folder(spark, "period_refresh", params)
+    ledger = PeriodTable(spark, f"{folder}/ledger", RF.KEY)
+    lines = RF.stored_lines(s.stg_gl_actuals.where("journal_id is not null"), s.dims, s.tables.fx_rates, s.settings)
+    for row in lines.select(RF.run_date(F.col("_loaded_at")).alias("run")).distinct().orderBy("run").collect():  # one for each month
+        RF.refresh_periods(ledger, f"{folder}/results", lines, row["run"])
+    if ledger.mark() is None:
+        return spark.createDataFrame([], PERIOD_REFRESH)
+    return spark.read.schema(PERIOD_REFRESH).parquet(f"{folder}/results").select(*T._parse_datatype_string(PERIOD_REFRESH).names)
+
+
 def incremental_cash_load(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
     """The cash fact kept current by merging each new bank batch by reference."""
     s = star(spark, root)

@@ -34,9 +34,12 @@ class PeriodTable:
 
     def __init__(self, spark: SparkSession, path: str, key: str):
         self.spark, self.path, self.key = spark, path.rstrip("/"), key
+        self._own = None  # the record of this object's last run, which spares reading it again
 
     def last_run(self):
         """The record of the last run (run, mark, columns), or None; finishes it if it was cut off."""
+        if self._own:
+            return self._own
         try:
             runs = self.spark.read.schema(RUNS).option("recursiveFileLookup", True).json(f"{self.path}/runs")
         except AnalysisException:  # no run yet
@@ -67,19 +70,20 @@ class PeriodTable:
 
     def replace(self, rows: DataFrame, periods: list[str], mark=None) -> DataFrame:
         """Make ``rows`` the content of ``periods`` and of all others that they are in; returns the fact."""
-        last = self.last_run()
+        last, self._own = self.last_run(), None
         run = last["run"] + 1 if last else 1
         staged = f"{self.path}/staged/{run:09d}-{uuid.uuid4().hex[:12]}"
         rows.withColumn(PERIOD, fiscal_period()).hint("rebalance", PERIOD).write.partitionBy(PERIOD).parquet(staged)
         filled = {r[0] for r in self._rows(staged, rows.schema).select(PERIOD).distinct().collect()}
         emptied = [(p,) for p in periods if p not in filled]
-        if emptied or not filled:
+        if emptied or last is None and not filled:  # a new table without rows needs a file to read, too
             nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema]
             gone = self.spark.createDataFrame(emptied or [("none",)], f"{PERIOD} string").coalesce(1)
             gone.select(*nothing, PERIOD).write.mode("append").partitionBy(PERIOD).parquet(staged)
         record = {"run": run, "staged": staged, "columns": rows.schema.json(), "mark": mark}
         self._note(record, False)
         self._apply(record)
+        self._own = record
         return self.read()
 
     def _apply(self, record) -> None:
