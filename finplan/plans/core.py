@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,8 @@ STAGING = (
     "stg_ap_ar",
     "stg_intercompany",
 )
+#: Facts whose rows depend on one staged row and the lookups, so that new rows can be added to them. Ageing changes fct_ap_ar daily.
+GROWING_FACTS = ("fct_gl_actuals", "fct_budget", "fct_forecast", "fct_cash_flow", "fct_intercompany")
 REPORTS = (
     "rpt_variance_analysis",
     "rpt_pnl_summary",
@@ -74,18 +77,50 @@ def write_counted(spark: SparkSession, df: DataFrame, path: str, partition_by: l
     return VersionedTable(spark, path, partition_by).commit(df).count()
 
 
-def build_core_tables(star: Star, core_root: str) -> DataFrame:
-    """Rebuild the six dimensions and six facts whole under ``core_root``.
+def build_core_tables(star: Star, core_root: str, names: tuple[str, ...] = DIMENSIONS + FACTS) -> DataFrame:
+    """Rebuild dimensions and facts, all by default, whole under ``core_root``.
 
     Returns one row per table with its row count.
     """
     counts = []
-    for name in DIMENSIONS + FACTS:
+    for name in names:
         path = f"{core_root}/{name}"
         counts.append((name, write_counted(star.spark, core_frame(star, name), path, PARTITIONS.get(name))))
     return star.spark.createDataFrame(counts, COUNT_REPORT)
 
 
+def lookup_state(star: Star) -> str:
+    """A name for the settings and the lookup rows that facts take their keys, rates and signs from."""
+    found = [star.settings]
+    for name in ("accounts", "cost_centers", "fx_rates"):
+        row = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)")  # a sum of longs could overflow
+        found += star.tables.table(name).agg(F.sum(row), F.count("*")).first()
+    return hashlib.sha256(repr(found).encode()).hexdigest()[:16]
+
+
+def add_to_facts(star: Star, arrived: Star, core_root: str, month: str) -> dict[str, DataFrame]:
+    """Add the rows that came in with one month's close to the facts; returns the facts.
+
+    ``arrived`` has only the new feed rows, ``star`` all. Each close writes a folder of its own, which it replaces when it is repeated.
+    If the lookups or settings have changed, keys and amounts of old rows have, too, and the facts are built anew.
+    """
+    state = lookup_state(star)
+    kept = VersionedTable(star.spark, f"{core_root}/built_anew")
+    last = kept.head() and kept.read().first()
+    since = last["month"] if last and last["state"] == state else month
+    facts = {}
+    for name in GROWING_FACTS:
+        rows = core_frame(star if since == month else arrived, name)
+        folder = f"{core_root}/{name}/{since}-{state}"
+        # Period reports skip the row groups of other months.
+        in_order = rows.sortWithinPartitions(*(c for c in ("fiscal_year", "fiscal_month") if c in rows.columns))
+        in_order.write.mode("overwrite").parquet(f"{folder}/{month}")
+        facts[name] = star.spark.read.schema(rows.schema).option("recursiveFileLookup", True).parquet(folder)
+    if since == month:
+        kept.commit(star.spark.createDataFrame([(month, state)], "month string, state string"))
+    return facts
+
+
 def count_all(frames: dict[str, DataFrame], name_column: str = "table_name") -> DataFrame:
     """Row counts of several DataFrames, computed in one Spark job."""
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias(name_column), "rows") for n, df in frames.items()]
@@ -182,24 +217,28 @@ def continue_monthly_close(
 ) -> DataFrame:
     """Load what arrived since the last close, bring the core tables up to date and close a month.
 
-    Bronze, core and lock tables under ``out_root`` stay between runs. ``feed_dir`` has one CSV file for each feed with
+    Bronze, core and lock tables under ``out_root`` stay between runs, and only new rows are added to most facts. Months are
+    closed in order; the last close can be repeated. ``feed_dir`` has one CSV file for each feed with
     new rows, whose last field is their load time; missing feeds are skipped with a warning. ``lookups`` has the paths of the
     lookup tables and of the lock table to start from. Returns one row: feeds without a file, rows in
     all bronze tables and in the ledger fact, late postings, and the dashboard's figures for the latest closed month.
     """
-    bronze_root = f"{out_root}/bronze"
+    month = "{:04d}-{:02d}".format(*closing)
     missing = sum(not exists(spark, f"{feed_dir}/{feed}.csv") for feed in FEEDS)
-    BZ.load_bronze(spark, feed_dir, bronze_root, datetime.combine(closed_on, datetime.min.time()), own_load_time=True)
+    loaded_at = datetime.combine(closed_on, datetime.min.time())
+    BZ.load_bronze(spark, feed_dir, f"{out_root}/bronze/{month}", loaded_at, reset=True, own_load_time=True)
     locks = control.lock_table(spark, f"{out_root}/period_locks", spark.read.parquet(lookups["period_locks"]))
     control.close_locked_period(locks, *closing, closed_on, closed_by)
-    paths = {**lookups, **{feed: f"{bronze_root}/{feed}" for feed in FEEDS}}
-    paths["period_locks"] = f"{locks.path}/{locks.head()['folder']}"
-    star = Star(spark, out_root, settings, as_of, paths)
-    core = {row["table_name"]: row["rows"] for row in build_core_tables(star, f"{out_root}/core").collect()}
+    lookups = {**lookups, "period_locks": f"{locks.path}/{locks.head()['folder']}"}
+    star, arrived = (
+        Star(spark, out_root, settings, as_of, {**lookups, **{feed: f"{out_root}/bronze/{months}/{feed}" for feed in FEEDS}})
+        for months in ("*", month)
+    )
+    build_core_tables(star, f"{out_root}/core", tuple(n for n in DIMENSIONS + FACTS if n not in GROWING_FACTS))
+    ledger = add_to_facts(star, arrived, f"{out_root}/core", month)["fct_gl_actuals"]
     bronze = count_all({feed: star.tables.table(feed) for feed in FEEDS}).agg(F.sum("rows")).first()[0]
-    ledger = VersionedTable(spark, f"{out_root}/core/fct_gl_actuals").read()
     late = C.late_postings(ledger, star.tables.period_locks).agg(F.coalesce(F.sum("late_postings"), F.lit(0))).first()[0]
     latest = C.latest_closed_period(star.tables.period_locks).first()
     shown = star.executive_dashboard((latest["fiscal_year"], latest["fiscal_month"])).first()
     figures = [shown[name] if shown else None for name in ("fiscal_year", "fiscal_month", "total_revenue", "net_income")]
-    return spark.createDataFrame([(missing, bronze, core["fct_gl_actuals"], late, *figures)], CLOSE_REPORT)
+    return spark.createDataFrame([(missing, bronze, ledger.count(), late, *figures)], CLOSE_REPORT)

@@ -46,8 +46,8 @@ def saved(rows: DataFrame) -> DataFrame:
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether Spark finds any readable file under ``path``."""
     try:
-        spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
-        return True
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        return bool(files.select("path").head(1))
     except AnalysisException:
         return False
 
