@@ -19,7 +19,7 @@ READ_ONLY_JOBS = [
     "check_accepted_values", "check_between", "stamp_load", "incremental_rows", "sync_columns",
     "budget_utilization_ytd", "intercompany_by_pair", "forecast_bias", "fiscal_calendar", "star_schema_checks", "report_checks", "late_posting_impact",
     "intercompany_reconciliation", "full_year_outlook", "scenario_comparison", "shared_service_allocation",
-    "liquidity_forecast", "baseline_pnl_forecast",
+    "liquidity_forecast", "baseline_pnl_forecast", "payment_date_forecast",
 ]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "InPandas")
 
