@@ -8,16 +8,15 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from finplan.functions.money import MONEY
 from finplan.operators.incremental import latest_by_key
 
 #: Days that a bank line and a posting without a common reference can lie apart.
 DAYS_APART = 5
-MATCHES = (
-    "bank_ref string, journal_id string, match_type string, bank_account string, "
-    f"net_amount {MONEY}, txn_date date, posting_date date"
-)
+SERVED = f"bank_account string, net_amount {MONEY}, day date, is_line boolean, served long, earlier long"
 
 
 def normal_code(code: Column) -> Column:
@@ -31,7 +30,7 @@ def bank_reconciliation(bank: DataFrame, postings: DataFrame, days_apart: int =
     A pair agrees in account and amount, and in its reference (REFERENCE) or else by dates at most
     ``days_apart`` days apart (AMOUNT). Lines choose in order of date and ``bank_ref``, each the earliest posting
     left. What stays alone is BANK_ONLY or BOOK_ONLY. Within one reference the n-th line therefore meets the
-    n-th posting, which is a join on a number; only what is left is walked through in order of date.
+    n-th posting, which is a join on a number.
     """
     sides = [
         (latest_by_key(bank, "bank_ref"), "bank_ref", "txn_date", "reference"),
@@ -60,60 +59,89 @@ def bank_reconciliation(bank: DataFrame, postings: DataFrame, days_apart: int =
         .agg(F.max(F.when(F.col("side") == 0, record)).alias("line"), F.max(F.when(F.col("side") == 1, record)).alias("posting"))
     )
     paired = F.col("line").isNotNull() & F.col("posting").isNotNull()
-    shown = [
+    left = met.where(~paired).select(
+        "bank_account", "net_amount", F.coalesce("line", "posting").alias("record"), F.col("line").isNotNull().alias("is_line")
+    )
+    return _shown(met.where(paired), "REFERENCE").unionByName(_shown(_met_by_amount(left, days_apart), "AMOUNT"))
+
+
+def _shown(met: DataFrame, match_type: str) -> DataFrame:
+    """Pairs of ``line`` and ``posting``, or one of them alone, in the columns of the reconciliation."""
+    kind = F.when(F.col("posting").isNull(), "BANK_ONLY").when(F.col("line").isNull(), "BOOK_ONLY").otherwise(match_type)
+    return met.select(
         F.col("line.id").alias("bank_ref"),
         F.col("posting.id").alias("journal_id"),
-        F.lit("REFERENCE").alias("match_type"),
+        kind.alias("match_type"),
         "bank_account",
         "net_amount",
         F.col("line.day").alias("txn_date"),
         F.col("posting.day").alias("posting_date"),
-    ]
-    left = met.where(~paired).select(*shown).withColumn("day", F.coalesce("txn_date", "posting_date"))
-    # The hash only spreads rows that can't match by amount either; equal accounts and amounts stay together.
-    spread = F.when(F.col("bank_account").isNull() | F.col("net_amount").isNull(), F.xxhash64("bank_ref", "journal_id"))
-    ordered = left.repartition("bank_account", "net_amount", spread).sortWithinPartitions(
-        "bank_account", "net_amount", "day", "bank_ref", "journal_id"
     )
-    return met.where(paired).select(*shown).unionByName(ordered.drop("day").mapInArrow(_match_by_amount(days_apart), MATCHES))
 
 
-def _match_by_amount(days_apart: int):
-    """Pairs rows of one account and amount that arrive in order of date.
+def _met_by_amount(left: DataFrame, days_apart: int) -> DataFrame:
+    """Bank lines and postings of one account and amount, paired by date.
+
+    All wait equally long, and whoever waits longest is served first. So how many lines and postings of a day
+    find a partner follows from the numbers of both on each day, the first of a day find one, and the n-th
+    line with a partner has the n-th such posting. Only these daily numbers are walked through in order;
+    the rows themselves meet in a join on n, however many share one account and amount.
+    """
+    group = ["bank_account", "net_amount"]
+    rows = left.withColumn("day", F.col("record.day"))
+    daily = (
+        rows.dropna(subset=[*group, "day"])
+        .groupBy(*group, "day")
+        .agg(F.count_if("is_line").alias("lines"), F.count_if(~F.col("is_line")).alias("postings"))
+    )
+    served = daily.repartition(*group).sortWithinPartitions(*group, "day").mapInArrow(_serve_days(days_apart), SERVED)
+    place = F.row_number().over(Window.partitionBy(*group, "day", "is_line").orderBy("record.id"))
+    numbered = rows.join(served, [*group, "day", "is_line"], "left").withColumn("place", place)
+    numbered = numbered.withColumn("n", F.when(F.col("place") <= F.col("served"), F.col("earlier") + F.col("place")))
+    alone = F.when(F.col("n").isNull(), F.struct("is_line", "record.id")).alias("alone")
+    return numbered.groupBy(*group, "n", alone).agg(
+        F.max(F.when(F.col("is_line"), F.col("record"))).alias("line"),
+        F.max(F.when(~F.col("is_line"), F.col("record"))).alias("posting"),
+    )
+
+
+def _serve_days(days_apart: int):
+    """For the lines and the postings of each day, how many find a partner, and how many pairs come before theirs.
 
-    Windows have one length, so whoever waits longest is served first, and of lines and postings only one kind
-    waits at a time. Memory holds what waits: a few days of one account and amount.
+    Days arrive in order for each account and amount. Of lines and postings only one kind waits at a time.
     """
+    schema = to_arrow_schema(StructType.fromDDL(SERVED))
 
-    def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def serve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: deque[dict] = deque()
-        group = None
+        group, pairs = None, 0
         for batch in batches:
             done = []
             for row in batch.to_pylist():
-                day = row["txn_date"] or row["posting_date"]
+                lines, postings = row.pop("lines"), row.pop("postings")
                 if (row["bank_account"], row["net_amount"]) != group:
                     done += waiting
                     waiting.clear()
-                    group = (row["bank_account"], row["net_amount"])
-                own, other = ("bank_ref", "journal_id") if row["bank_ref"] is not None else ("journal_id", "bank_ref")
-                row["match_type"] = "BANK_ONLY" if own == "bank_ref" else "BOOK_ONLY"
-                if None in group or day is None:
-                    done.append(row)
-                    continue
-                while waiting and (day - (waiting[0]["txn_date"] or waiting[0]["posting_date"])).days > days_apart:
+                    group, pairs = (row["bank_account"], row["net_amount"]), 0
+                while waiting and (row["day"] - waiting[0]["day"]).days > days_apart:
                     done.append(waiting.popleft())
-                if waiting and waiting[0][other] is not None:
-                    partner = waiting.popleft()
-                    found = {name: row[name] if row[name] is not None else partner[name] for name in row}
-                    done.append({**found, "match_type": "AMOUNT"})
-                else:
-                    waiting.append(row)
-            yield pa.RecordBatch.from_pylist(done, schema=batch.schema)
-        if waiting:
-            yield pa.RecordBatch.from_pylist(list(waiting), schema=batch.schema)
-
-    return match
+                for is_line, free in ((False, postings), (True, lines)):
+                    own = {**row, "is_line": is_line, "free": free, "served": 0, "earlier": pairs}
+                    while own["free"] and waiting and waiting[0]["is_line"] != is_line:
+                        first = waiting[0]
+                        both = min(own["free"], first["free"])
+                        for side in (own, first):
+                            side["earlier"] = side["earlier"] if side["served"] else pairs
+                            side["served"] += both
+                            side["free"] -= both
+                        pairs += both
+                        if not first["free"]:
+                            done.append(waiting.popleft())
+                    (waiting if own["free"] else done).append(own)
+            yield pa.RecordBatch.from_pylist([d for d in done if d["served"]], schema)
+        yield pa.RecordBatch.from_pylist([d for d in waiting if d["served"]], schema)
+
+    return serve
 
 
 def intercompany_reconciliation(charges: DataFrame, receipts: DataFrame) -> DataFrame:

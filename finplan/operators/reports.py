@@ -11,7 +11,7 @@ NULL part stays one row per source (it is grouped with its source's tag).
 
 Two entry points share that design: ``variance_cells`` over stored facts, and
 ``variance_cells_from_staging``, which starts from the staged feeds so that
-each lookup runs once over the union instead of once per fact, and carries the
+each lookup runs once, over sums by code instead of all lines, and carries the
 descriptive attributes through the aggregation instead of looking them up
 again afterwards.  The forecast accuracy report has the same two forms.
 """
@@ -100,11 +100,13 @@ def staged_cell_lines(
     settings: Settings,
     attributes: tuple[str, ...],
 ) -> DataFrame:
-    """Ledger and plan lines in one shape: cell keys, chosen attributes, source, version, peso amount.
+    """Ledger and plan amounts in one shape: cell keys, chosen attributes, source, version, peso amount.
 
-    The ledger's period comes from the date spine's rule; each lookup is one
-    broadcast join over the union; ledger amounts are converted per line
-    exactly as in the actuals fact.  ``_unmatched_source`` holds the source
+    The ledger's period comes from the date spine's rule, and ledger amounts are
+    converted per line exactly as in the actuals fact.  Then the lines are summed
+    by their raw codes, so only these sums, not every line, go through the
+    lookups; an account's sign is the same for all its lines and is applied to
+    the sum.  Several rows can share a cell.  ``_unmatched_source`` holds the source
     when a cell part is NULL, so such cells never meet another source's.
     """
     from finplan.operators.dimensions import fiscal_period
@@ -122,6 +124,10 @@ def staged_cell_lines(
     rows = rows.join(
         rates, (rows["fiscal_year"] == rates["_fx_y"]) & (rows["fiscal_month"] == rates["_fx_m"]), "left"
     )
+    converted = convert(F.col("_amount"), lenient_rate(settings), F.lit(1))
+    amount = F.when(F.col("_source") == "actual", converted).otherwise(F.col("_amount").cast(MONEY))
+    codes = ["fiscal_year", "fiscal_month", "gl_account", "cost_center", "subsidiary"]
+    rows = rows.groupBy(*codes, "_source", "version").agg(F.sum(amount).alias("_sum_php"))
     take = set(attributes)
     rows = left_lookup(
         rows, dims.account, [("gl_account", "gl_account_code")],
@@ -135,9 +141,7 @@ def staged_cell_lines(
         rows, dims.subsidiary, [("subsidiary", "subsidiary_code")],
         ["subsidiary_key", *[c for c in SUB_ATTRS if c in take]], "_s_",
     )
-    sign = F.coalesce(F.col("sign_convention"), F.lit(1))
-    converted = convert(F.col("_amount"), lenient_rate(settings), sign)
-    amount = F.when(F.col("_source") == "actual", converted).otherwise(F.col("_amount").cast(MONEY))
+    sign = F.when(F.col("_source") == "actual", F.col("sign_convention"))
     any_null = None
     for c in CELL:
         any_null = F.col(c).isNull() if any_null is None else any_null | F.col(c).isNull()
@@ -147,7 +151,7 @@ def staged_cell_lines(
         F.when(any_null, F.col("_source")).alias("_unmatched_source"),
         "_source",
         "version",
-        amount.alias("_amt"),
+        (F.col("_sum_php") * F.coalesce(sign, F.lit(1))).alias("_amt"),
     )
 
 
@@ -162,8 +166,8 @@ def variance_cells_from_staging(
 ) -> DataFrame:
     """The cells of ``variance_cells``, computed straight from the staged feeds.
 
-    The three feeds are brought to one shape and unioned first, so each
-    lookup is one broadcast join over the union instead of one per fact; the
+    The three feeds are brought to one shape, unioned and summed by their codes
+    first, so each lookup is one join of these sums instead of one per fact; the
     descriptive attributes are functions of the keys, so grouping by them as
     well yields the same cells and spares a second round of lookups.
     """

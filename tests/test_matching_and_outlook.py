@@ -63,6 +63,15 @@ def test_bank_lines_match_as_when_each_looks_through_all_postings(spark, seed):
     assert {(r.bank_ref, r.journal_id, r.match_type) for r in found} == plain_matches(bank, book)
 
 
+def test_one_account_and_amount_is_matched_by_daily_numbers(spark):
+    rng = random.Random(9)
+    day = lambda: DAY + timedelta(int(rng.triangular(0, 45, 10)))
+    bank = [(f"b{i:03}", "acc", D("5.00"), None, day(), LOADED) for i in range(400)]
+    book = [(f"j{i:03}", "acc", D("5.00"), None, day(), LOADED) for i in range(380)]
+    found = M.bank_reconciliation(spark.createDataFrame(bank, BANK), spark.createDataFrame(book, BOOK)).collect()
+    assert {(r.bank_ref, r.journal_id, r.match_type) for r in found} == plain_matches(bank, book)
+
+
 def test_every_stored_bank_line_and_posting_appears_once(spark, odd):
     found = jobs.bank_reconciliation(spark, odd)
     s = jobs.star(spark, odd)

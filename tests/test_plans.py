@@ -45,3 +45,16 @@ def test_ledger_scan_reads_only_needed_columns(spark, tiny):
     assert ledger_scans
     for line in ledger_scans:
         assert "description" not in line and "approved_by" not in line
+
+
+@pytest.mark.parametrize("name", ["rpt_variance_analysis", "rpt_pnl_summary", "rpt_forecast_accuracy"])
+def test_ledger_lines_are_summed_before_dimensions_are_joined(spark, tiny, name):
+    plan = getattr(jobs, name)(spark, tiny)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    ledger = next(i for i, line in enumerate(plan) if "journal_id" in line and "Relation" in line)
+    above, own = [], depth(plan[ledger])
+    for line in reversed(plan[:ledger]):  # the operators that the ledger's lines pass, from the scan up
+        if depth(line) < own:
+            own = depth(line)
+            above.append(line.lstrip(" :+-").split(" ")[0])
+    assert "Join" in above and above[: above.index("Aggregate")].count("Join") <= 1  # the month's rate
