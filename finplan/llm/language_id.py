@@ -27,8 +27,6 @@ UNDETERMINED = "und"
 SAMPLE_ROWS = 4000
 #: Different words of each language, the most frequent ones, from which probabilities are learned.
 SAMPLE_WORDS = 20000
-#: Different characters that are told apart, the most frequent ones.
-CHARACTERS = 500
 ITERATIONS = 5
 #: Expected count that every piece has in every language beside what is seen.
 SMOOTHING = 0.05
@@ -41,17 +39,19 @@ SCORED_BYTES = 4 << 20
 
 @dataclass
 class LanguageModel:
-    """Piece probabilities of each language, and a trie of the pieces as a dense table.
+    """Piece probabilities of each language, and a trie of the pieces.
 
     ``symbols`` has the symbol of each character, 0 for what is no letter, 1 for the start of a word
-    and 2 for rare letters. ``step[node * width + symbol]`` is the next node of the trie, 0 for none.
+    and 2 for letters that no labelled word has. The trie has a step from a node by a symbol if ``node * width + symbol`` is in
+    ``steps``, which is sorted; the node that it leads to is at the same place of ``nodes``.
     """
 
     languages: list[str]
     prior: np.ndarray
     symbols: np.ndarray
     width: int
-    step: np.ndarray
+    steps: np.ndarray
+    nodes: np.ndarray
     piece: np.ndarray
     probability: np.ndarray
 
@@ -65,9 +65,10 @@ class LanguageModel:
             begin = starts[: np.searchsorted(-lengths, -depth)] + depth
             node, at = np.ones(len(begin), np.int64), begin
             while len(begin):
-                node = self.step[node * self.width + flat[at]]
-                alive = np.flatnonzero(node)
-                begin, at, node = begin[alive], at[alive] + 1, node[alive]
+                step = node * self.width + flat[at]
+                place = np.searchsorted(self.steps, step)
+                alive = np.flatnonzero(self.steps[place] == step)
+                begin, at, node = begin[alive], at[alive] + 1, self.nodes[place[alive]]
                 ids = self.piece[node]
                 whole = np.flatnonzero(ids >= 0)
                 yield begin[whole], at[whole], ids[whole]
@@ -176,14 +177,11 @@ def learn(
     types = sorted({w[:WORD_LENGTH] for own in counts.values() for w in own}, key=lambda w: (-len(w), w))
     table = np.zeros((len(types), len(languages)))
     place = {w: i for i, w in enumerate(types)}
-    letters: dict[str, int] = {}
     for k, own in enumerate(counts.values()):
         for w, n in own.items():
             table[place[w[:WORD_LENGTH]], k] += n
-            for c in w:
-                letters[c] = letters.get(c, 0) + n
-    frequent = sorted(letters, key=lambda c: (-letters[c], c))[:CHARACTERS]
-    symbol = {WORD_START: 1} | {c: i for i, c in enumerate(frequent, 3)}
+    letters = sorted({c for own in counts.values() for w in own for c in w})
+    symbol = {WORD_START: 1} | {c: i for i, c in enumerate(letters, 3)}
     model = _trie(_pieces(vocabulary_path(vocabulary, VOCABULARY), symbol), languages, table.sum(0), symbol)
     coded = model.symbols[np.frombuffer("".join(types).encode("utf-32-le"), np.uint32)]
     sizes = np.array([len(w) for w in types])
@@ -203,23 +201,22 @@ def _pieces(path: str, symbol: dict[str, int]) -> list[tuple[int, ...]]:
 
 
 def _trie(pieces: list[tuple[int, ...]], languages: list[str], totals: np.ndarray, symbol: dict[str, int]) -> LanguageModel:
-    width = max(symbol.values()) + 1
     nodes: dict[tuple[int, ...], int] = {(): 1}
     for p in pieces:
         for end in range(1, len(p) + 1):
             nodes.setdefault(p[:end], len(nodes) + 1)
-    step = np.zeros((len(nodes) + 1) * width, np.int32)
-    for p, node in nodes.items():
-        if p:
-            step[nodes[p[:-1]] * width + p[-1]] = node
+    width = max(symbol.values()) + 1
+    # The last step is none: it lies behind all others, so that each search ends at a place.
+    steps = sorted([(nodes[p[:-1]] * width + p[-1], node) for p, node in nodes.items() if p] + [((len(nodes) + 2) * width, 0)])
+    keys, targets = np.array(steps, np.int64).T.copy()
     piece = np.full(len(nodes) + 1, -1, np.int32)
     piece[[nodes[p] for p in pieces]] = np.arange(len(pieces))
-    symbols = np.fromiter((2 if chr(c).isalpha() else 0 for c in range(CODES)), np.uint16, CODES)
+    symbols = np.fromiter((2 if chr(c).isalpha() else 0 for c in range(CODES)), np.int32, CODES)
     for c, s in symbol.items():
         if c != WORD_START:
             symbols[[ord(x) for x in (c, c.upper()) if len(x) == 1]] = s
     even = np.full((len(pieces), len(languages)), 1 / len(pieces))
-    return LanguageModel(languages, totals / totals.sum(), symbols, width, step, piece, even)
+    return LanguageModel(languages, totals / totals.sum(), symbols, width, keys, targets, piece, even)
 
 
 def _expected(model: LanguageModel, found: list, flat, at, size, counts: np.ndarray) -> np.ndarray:

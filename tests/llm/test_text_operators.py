@@ -187,15 +187,27 @@ def test_languages(spark):
     assert {r.lang_pred for r in language_id.identify(found, None).collect()} == {"und"}
 
 
+def test_scripts_with_thousands_of_letters_are_told_apart(spark):
+    # Two made-up languages in disjoint sets of Chinese characters.
+    rng = random.Random(4)
+    letters = {"aa": [chr(0x4E00 + i) for i in range(0, 4000, 2)], "bb": [chr(0x4E00 + i) for i in range(1, 4000, 2)]}
+    rows = [("".join(rng.choices(own, k=40)), lang) for lang, own in letters.items() for _ in range(400)]
+    model = language_id.learn(spark.createDataFrame(rows, "text string, lang string"))
+    new = [("".join(rng.choices(own, k=2)), lang) for lang, own in letters.items() for _ in range(300)]
+    found = language_id.identify(spark.createDataFrame(new, "text string, lang string"), model).collect()
+    assert sum(r.lang == r.lang_pred for r in found) >= 598
+
+
 def test_all_segmentations_are_summed(spark):
     model = language_id.learn(spark.createDataFrame([("the then there other", "xx")], "text string, lang string"))
+    steps = dict(zip(model.steps.tolist(), model.nodes.tolist(), strict=True))
     place = {}
 
     def spell(node, symbols):
         if model.piece[node] >= 0:
             place[symbols] = model.probability[model.piece[node], 0]
         for s in range(model.width):
-            if child := model.step[node * model.width + s]:
+            if child := steps.get(node * model.width + s):
                 spell(child, (*symbols, s))
 
     spell(1, ())
