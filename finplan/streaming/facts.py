@@ -20,18 +20,16 @@ from finplan.sources.schemas import bronze_schema
 def feed_stream(spark: SparkSession, feed: str, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A bronze feed read as a stream of new Parquet files, oldest first.
 
-    ``path`` is a folder, or a single file (read as its folder with a file-name
-    filter, since a file stream watches folders).  ``max_files_per_trigger``
+    ``path`` is a folder, or a single file whose name ends in ``.parquet``. A stream takes one file only by a
+    pattern, and folders can have such names, too; the pattern finds both.  ``max_files_per_trigger``
     bounds each micro-batch, so a backlog is worked off in steps instead of
     one batch as large as the backlog.
     """
     reader = spark.readStream.schema(bronze_schema(feed))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.rstrip("/").endswith(".parquet"):
-        folder, name = path.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[t]" if path.endswith(".parquet") else path)
 
 
 def ledger_stream(

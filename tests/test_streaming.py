@@ -7,7 +7,7 @@ from datetime import date, datetime
 from decimal import Decimal as D
 
 from finplan.operators.dimensions import build_dimensions
-from finplan.streaming.facts import stream_late_posting_alerts
+from finplan.streaming.facts import feed_stream, stream_late_posting_alerts
 from finplan.streaming.ingest import ingest_new_files
 from tests import builders as B
 
@@ -64,6 +64,21 @@ def test_late_alert_stream_reports_only_lines_after_close(spark):
     assert got == [("J2", date(2025, 2, 8))]
 
 
+def test_a_feed_stream_reads_a_table_of_one_file_or_of_many(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    row = lambda journal: (journal, date(2025, 1, 10), "4001", "CC-A", "SUB_A", D("0.00"), D("1.00"), "PHP", datetime(2025, 2, 1))
+    B.gl_lines(spark, [row("J1"), row("J2"), row("J3")]).repartition(3).write.parquet(base + "/many.parquet")
+    B.gl_lines(spark, [row("J4")]).coalesce(1).write.parquet(base + "/part")
+    part = next(f for f in os.listdir(base + "/part") if f.endswith(".parquet"))
+    shutil.copyfile(f"{base}/part/{part}", base + "/one.parquet")
+    for name, journals in (("many", ["J1", "J2", "J3"]), ("one", ["J4"])):
+        stream = feed_stream(spark, "gl_lines", f"{base}/{name}.parquet").select("journal_id")
+        writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{base}/{name}-checkpoint")
+        writer.trigger(availableNow=True).start(f"{base}/{name}-out").awaitTermination()
+        found = spark.read.schema("journal_id string").parquet(f"{base}/{name}-out").collect()
+        assert sorted(r["journal_id"] for r in found) == journals
+
+
 def test_fact_upsert_stream_merges_batches_and_survives_restarts(spark):
     from finplan.plans.periods import PeriodTable
     from finplan.streaming.facts import stream_fact_upsert
