@@ -79,6 +79,18 @@ def test_a_feed_stream_reads_a_table_of_one_file_or_of_many(spark):
         assert sorted(r["journal_id"] for r in found) == journals
 
 
+def test_late_alerts_come_from_tables_of_many_files(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    late = datetime(2025, 9, 1)
+    lines = [(f"J{i}", date(2025, 1, 10), "4001", "CC-A", "SUB_A", D("0.00"), D("1.00"), "PHP", late) for i in range(4)]
+    B.gl_lines(spark, lines).repartition(2).write.parquet(base + "/gl_lines.parquet")
+    B.no_adjustments(spark).write.parquet(base + "/gl_adjustments.parquet")
+    dims = build_dimensions(spark, B.accounts(spark), B.cost_centers(spark), B.locks(spark))
+    feeds = (base + "/gl_lines.parquet", base + "/gl_adjustments.parquet")
+    stream_late_posting_alerts(spark, *feeds, dims, B.locks(spark), base + "/alerts", base + "/cp").awaitTermination()
+    assert sorted(r["journal_id"] for r in spark.read.parquet(base + "/alerts").collect()) == ["J0", "J1", "J2", "J3"]
+
+
 def test_fact_upsert_stream_merges_batches_and_survives_restarts(spark):
     from finplan.plans.periods import PeriodTable
     from finplan.streaming.facts import stream_fact_upsert
