@@ -166,7 +166,11 @@ def run_until_current(
     reject_root: str,
     max_batches: int | None = None,
 ) -> DataFrame:
-    """Repeat incremental runs until no load batch is pending; return the fact."""
+    """Repeat incremental runs until no load batch is pending; return the fact.
+
+    The first run takes up to ``max_batches`` load batches, and each later one up to twice as many as the one before.
+    A run rewrites the periods that it touches, so a long backlog needs few runs.
+    """
     while merge_batches(table, staged, key, build_fact, reject_root, max_batches) is not None:
-        pass
+        max_batches = max_batches and 2 * max_batches
     return table.read()

@@ -642,7 +642,7 @@ def full_refresh(spark: SparkSession, root: str, params: RunParameters = RUN) ->
     return table.commit(star(spark, root).fct_budget)
 
 
-#: Load times merged at once; even the smallest ledgers have more, so every load merges.
+#: Load times that the first run merges at once; even the smallest ledgers have more, so every load merges.
 INCREMENTAL_BATCHES_PER_RUN = 64
 
 

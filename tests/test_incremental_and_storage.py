@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import types as T
 
 from finplan.operators import incremental as I
-from finplan.plans.incremental import merge_into_periods
+from finplan.plans.incremental import merge_into_periods, run_until_current
 from finplan.plans.periods import PeriodTable
 from finplan.plans.storage import VersionedTable
 
@@ -119,3 +119,12 @@ def test_a_merge_takes_over_new_columns(spark, tmp_path):
     rows = merge_into_periods(table, retyped)
     assert rows.schema == retyped.schema
     assert sorted(tuple(r)[:4] for r in rows.collect()) == [("a", 2025, 1, None), ("b", 2025, 2, "new"), ("c", 2025, 3, "x")]
+
+
+def test_a_long_backlog_takes_few_runs(spark, tmp_path):
+    loads = [(f"k{n % 5}", 2025, 1, n, datetime(2025, 1, n)) for n in range(1, 16)]
+    staged = spark.createDataFrame(loads, "k string, fiscal_year int, fiscal_month int, v int, _loaded_at timestamp_ntz")
+    table = PeriodTable(spark, str(tmp_path / "table"), "k")
+    fact = run_until_current(table, staged, "k", lambda rows: rows, str(tmp_path / "rejects"), max_batches=1)
+    assert sorted((r["k"], r["v"]) for r in fact.collect()) == [("k0", 15), ("k1", 11), ("k2", 12), ("k3", 13), ("k4", 14)]
+    assert table.last_run()["run"] == 4  # of 1, 2, 4 and 8 loads
