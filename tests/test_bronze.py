@@ -43,3 +43,12 @@ def test_reject_numbers_do_not_depend_on_how_files_are_cut(spark, tmp_path):
             assert {(r[0], r[1]) for r in again.collect()} == {(n, lines[n - 1]) for n in bad}
         finally:
             spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_rejects_are_numbered_through_the_files_of_a_feed(spark, tmp_path):
+    line = lambda n: f"IC-{n},{'2025-13-40' if n % 3 == 0 else '2025-01-01'},2025,1,A,B,X,1.00,d"
+    for name, numbers in (("a", range(1, 5)), ("b", []), ("c", range(5, 11))):
+        (tmp_path / f"{name}.csv").write_text(HEADER + "".join(line(n) + "\n" for n in numbers), encoding="utf-8")
+    rejects = CSV.numbered_rejects(spark, str(tmp_path), CSV.feed_schema("ic_postings"))
+    found = CSV.number_through_parts(rejects, str(tmp_path)).collect()
+    assert sorted((r.line_number, r.raw_line) for r in found) == [(n, line(n)) for n in (3, 6, 9)]
