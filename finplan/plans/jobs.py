@@ -740,6 +740,9 @@ def stream_fact_upsert(spark: SparkSession, root: str, params: RunParameters = R
     return PeriodTable(spark, folder + "/fact/table", "journal_id").read()
 
 
+LATE_ALERTS = "journal_id string, entry_source string, fiscal_year int, fiscal_month int, _loaded_at timestamp_ntz, closed_date date"
+
+
 def stream_late_posting_alerts(spark: SparkSession, root: str, params: RunParameters = RUN) -> DataFrame:
     """Stream the ledger tables through the late-posting check and return the alerts."""
     s = star(spark, root)
@@ -749,7 +752,7 @@ def stream_late_posting_alerts(spark: SparkSession, root: str, params: RunParame
         folder + "/alerts", folder + "/checkpoint", max_files_per_trigger=FILES_PER_MICRO_BATCH,
     )
     query.awaitTermination()
-    return spark.read.parquet(folder + "/alerts")
+    return spark.read.schema(LATE_ALERTS).parquet(folder + "/alerts")  # there are no files before the first feed file
 
 
 # whole pipeline

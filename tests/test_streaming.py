@@ -7,6 +7,7 @@ from datetime import date, datetime
 from decimal import Decimal as D
 
 from finplan.operators.dimensions import build_dimensions
+from finplan.plans import jobs
 from finplan.streaming.facts import feed_stream, stream_late_posting_alerts
 from finplan.streaming.ingest import ingest_new_files
 from tests import builders as B
@@ -91,6 +92,19 @@ def test_late_alerts_come_from_tables_of_many_files(spark):
     assert sorted(r["journal_id"] for r in spark.read.parquet(base + "/alerts").collect()) == ["J0", "J1", "J2", "J3"]
 
 
+def test_late_alerts_are_an_empty_table_until_a_feed_file_arrives(spark, tmp_path):
+    for name, rows in (("accounts", B.accounts(spark)), ("cost_centers", B.cost_centers(spark)), ("period_locks", B.locks(spark))):
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    feeds = [tmp_path / "gl_lines.parquet", tmp_path / "gl_adjustments.parquet"]
+    for feed in feeds:
+        feed.mkdir()
+    params = jobs.RunParameters(target=f"{tmp_path}/kept")
+    assert jobs.stream_late_posting_alerts(spark, str(tmp_path), params).count() == 0
+    late = ("J1", date(2025, 1, 10), "4001", "CC-A", "SUB_A", D("0.00"), D("1.00"), "PHP", datetime(2025, 9, 1))
+    B.gl_lines(spark, [late]).write.mode("append").parquet(str(feeds[0]))
+    assert [r["journal_id"] for r in jobs.stream_late_posting_alerts(spark, str(tmp_path), params).collect()] == ["J1"]
+
+
 def test_fact_upsert_stream_merges_batches_and_survives_restarts(spark):
     from finplan.plans.periods import PeriodTable
     from finplan.streaming.facts import stream_fact_upsert
