@@ -16,16 +16,17 @@ from tests import builders as B
 D = Decimal
 
 
-def refreshed(spark, path, lines):
-    """All results after the runs that ``lines`` call for, as {(run, year, month): figures}."""
+def refreshed(spark, path, lines, runs=None):
+    """All results after ``runs``, or those that ``lines`` call for, as {(run, year, month): figures}."""
     from finplan.operators.dimensions import build_dimensions
     from finplan.operators.staging import stg_gl_actuals
 
     dims = build_dimensions(spark, B.accounts(spark), B.cost_centers(spark), B.locks(spark))
     stored = refresh.stored_lines(stg_gl_actuals(lines, B.no_adjustments(spark)), dims, B.fx_rates(spark))
     ledger = PeriodTable(spark, f"{path}/ledger", refresh.KEY)
-    for row in stored.select(refresh.run_date(F.col("_loaded_at")).alias("run")).distinct().orderBy("run").collect():
-        refresh.refresh_periods(ledger, f"{path}/results", stored, row["run"])
+    due = stored.select(refresh.run_date(F.col("_loaded_at")).alias("run")).distinct().orderBy("run")
+    for run in runs or [row["run"] for row in due.collect()]:
+        refresh.refresh_periods(ledger, f"{path}/results", stored, run)
     rows = spark.read.parquet(f"{path}/results").collect()
     return ledger, {
         (r.run_date, r.fiscal_year, r.fiscal_month): (r.lines_added, r.lines_removed, r.lines_changed, r.revenue, r.net_income) for r in rows
@@ -70,6 +71,21 @@ def test_only_changed_periods_are_redone(spark, tmp_path):
     assert {p for p in tmp_path.rglob("*.parquet")} == files
 
 
+def test_missed_runs_have_their_own_results_and_write_the_ledger_once(spark, tmp_path):
+    jan, feb = date(2025, 1, 5), date(2025, 2, 5)
+    sent = [(jan, 30, datetime(2025, 2, 1)), (jan, 31, datetime(2025, 2, 20)), (feb, 31, datetime(2025, 3, 20)), (feb, 31, datetime(2025, 4, 20))]
+    lines = B.gl_lines(spark, [("rent", day, "6001", "CC-A", "SUB_A", D(debit), D(0), "PHP", loaded) for day, debit, loaded in sent])
+    ledger, found = refreshed(spark, tmp_path, lines, [date(2025, 2, 10), date(2025, 5, 10)])
+    assert found == {
+        (date(2025, 2, 10), 2025, 1): (1, 0, 0, D(0), D(-30)),
+        (date(2025, 3, 10), 2025, 1): (0, 0, 1, D(0), D(-31)),
+        (date(2025, 4, 10), 2025, 1): (0, 1, 0, D(0), D(0)),
+        (date(2025, 4, 10), 2025, 2): (1, 0, 0, D(0), D(-31)),
+    }
+    assert ledger.last_run()["run"] == 2
+    assert [(r.fiscal_month, r._loaded_at) for r in ledger.read().collect()] == [(2, datetime(2025, 3, 20))]
+
+
 def test_last_results_equal_a_full_rebuild(spark, odd, tmp_path):
     found = jobs.incremental_period_refresh(spark, odd, RunParameters(target=str(tmp_path)))
     last = found.groupBy("fiscal_year", "fiscal_month").agg(F.max_by(F.struct("revenue", "net_income"), "run_date").alias("r"))
