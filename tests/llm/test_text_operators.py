@@ -4,6 +4,9 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
+from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -311,6 +314,53 @@ def test_quality_is_the_same_in_place_and_joined(spark):
     assert len(found[0]) == 40 and all(np.allclose(found[0][i], other[i]) for other in found[1:] for i in range(40))
 
 
+def test_quality_sums_are_those_of_a_plain_kneser_ney_model(spark):
+    rng = random.Random(14)
+    docs = spark.createDataFrame([(i, sentence(rng, "aa", 12), "aa") for i in range(30)], "doc_id long, text string, lang string")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], quality.VOCABULARY)
+    codec = quality.encoding(path)
+    end = codec.n_vocab
+    rows = docs.withColumn("half", quality.half_of("text")).collect()
+    triples = lambda text: [*zip(*([end] * k + [*codec.encode(text), end] for k in (2, 1, 0)), strict=False)]
+    found = {r.doc_id: r for r in quality.log_probabilities(docs, *quality.learn(docs.where("doc_id < 20"), path), path, 50).collect()}
+    for half in quality.HALVES:
+        counts = {3: Counter(t for r in rows if r.doc_id < 20 and r.half == half for t in triples(r.text))}
+        counts |= {2: Counter(t[1:] for t in counts[3])}
+        counts |= {1: Counter(t[1:] for t in counts[2])}
+
+        def discount(n, order, counts=counts):
+            kinds = [max(1, sum(x == i for x in counts[order].values())) for i in (1, 2, 3, 4)]
+            i = min(n, 3)
+            d = i - (i + 1) * kinds[0] / (kinds[0] + 2 * kinds[1]) * kinds[i] / kinds[i - 1] if i else 0
+            return min(max(d, 0.05), i - 0.05) if i else 0
+
+        @cache
+        def p(gram, counts=counts, discount=discount):
+            if not gram:
+                return 1 / (codec.n_vocab + 1)
+            order = len(gram)
+            after = [n for g, n in counts[order].items() if g[:-1] == gram[:-1]]
+            if not after:
+                return p(gram[1:])
+            n = counts[order][gram]
+            return (n - discount(n, order) + sum(discount(x, order) for x in after) * p(gram[1:])) / sum(after)
+
+        for r in rows:
+            assert np.isclose(found[r.doc_id][f"sum{half}"], sum(np.log(p(t)) for t in triples(r.text)), rtol=1e-5)
+
+
+def test_quality_keeps_few_bytes_on_disk_for_each_character(spark):
+    # Letters in any order, made up for the test: nearly all n-grams differ.
+    rng = random.Random(15)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=500)) for _ in range(500)]
+    docs = spark.createDataFrame([(i, t, "aa") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    size = lambda: sum(f.stat().st_size for f in folder.rglob("part-*"))
+    before = size()
+    assert quality.rate_quality(docs, docs.select("doc_id")).count() == len(texts)
+    assert 0 < size() - before < 10 * sum(map(len, texts))
+
+
 def test_weak_parts_complete_each_other(spark):
     # All credentials here are made up for the test.
     key = "abcdEFGH12" * 4
