@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from finplan.config import DEFAULT, Settings
@@ -69,12 +69,10 @@ def core_frame(star: Star, name: str) -> DataFrame:
 
 
 def write_counted(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    """Commit ``df`` as the new version of the table at ``path``; return its row count.
-
-    The count comes from the written Parquet footers, not from a second pass
-    over the data.
-    """
-    return VersionedTable(spark, path, partition_by).commit(df).count()
+    """Commit ``df`` as the new version of the table at ``path``; return its row count, taken while it is written."""
+    written = Observation()
+    VersionedTable(spark, path, partition_by).commit(df, written=written)
+    return written.get["rows"]
 
 
 def build_core_tables(star: Star, core_root: str, names: tuple[str, ...] = DIMENSIONS + FACTS) -> DataFrame:
