@@ -155,6 +155,22 @@ def staged_cell_lines(
     )
 
 
+def report_lines(
+    stg_gl: DataFrame,
+    stg_budget: DataFrame,
+    stg_forecast: DataFrame,
+    dims: Dimensions,
+    fx: DataFrame,
+    settings: Settings = DEFAULT,
+) -> DataFrame:
+    """Ledger, budget and forecast summed by code: what the variance and the forecast accuracy report are made of."""
+    plans = [
+        _plan_lines(stg_budget, "budget", "budget_amount_php"),
+        _plan_lines(stg_forecast, "forecast", "forecast_amount_php"),
+    ]
+    return staged_cell_lines(stg_gl, plans, dims, fx, settings, ATTRS)
+
+
 def variance_cells_from_staging(
     stg_gl: DataFrame,
     stg_budget: DataFrame,
@@ -163,21 +179,19 @@ def variance_cells_from_staging(
     fx: DataFrame,
     forecast: str = "all",
     settings: Settings = DEFAULT,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
     """The cells of ``variance_cells``, computed straight from the staged feeds.
 
     The three feeds are brought to one shape, unioned and summed by their codes
     first, so each lookup is one join of these sums instead of one per fact; the
     descriptive attributes are functions of the keys, so grouping by them as
-    well yields the same cells and spares a second round of lookups.
+    well yields the same cells and spares a second round of lookups.  ``lines``
+    are the stored ``report_lines`` of these feeds, which then aren't read again.
     """
+    shaped = lines if lines is not None else report_lines(stg_gl, stg_budget, stg_forecast, dims, fx, settings)
     if forecast not in ("all", "latest"):
-        stg_forecast = stg_forecast.filter(F.col("version") == forecast)
-    plans = [
-        _plan_lines(stg_budget, "budget", "budget_amount_php"),
-        _plan_lines(stg_forecast, "forecast", "forecast_amount_php"),
-    ]
-    shaped = staged_cell_lines(stg_gl, plans, dims, fx, settings, ATTRS)
+        shaped = shaped.filter((F.col("_source") != "forecast") | (F.col("version") == forecast))
 
     def measure(source: str, col: str = "_amt") -> Column:
         return F.coalesce(F.sum(F.when(F.col("_source") == source, F.col(col))), F.lit(0)).cast(MONEY)
@@ -374,7 +388,12 @@ def rpt_forecast_accuracy(fct_gl: DataFrame, fct_forecast: DataFrame, dims: Dime
 
 
 def forecast_accuracy_from_staging(
-    stg_gl: DataFrame, stg_forecast: DataFrame, dims: Dimensions, fx: DataFrame, settings: Settings = DEFAULT
+    stg_gl: DataFrame,
+    stg_forecast: DataFrame,
+    dims: Dimensions,
+    fx: DataFrame,
+    settings: Settings = DEFAULT,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
     """The forecast accuracy report straight from the staged ledger and forecast.
 
@@ -382,10 +401,14 @@ def forecast_accuracy_from_staging(
     aggregation per cell sums the actuals and each reforecast version side by
     side (staging keeps only the configured versions); cells with a NULL part
     stay apart per source, so they never meet the other side.  Each version
-    present in a cell becomes one output row.
+    present in a cell becomes one output row.  ``lines`` are stored ``report_lines``
+    with these feeds, which then aren't read again.
     """
-    plans = [_plan_lines(stg_forecast, "forecast", "forecast_amount_php")]
-    shaped = staged_cell_lines(stg_gl, plans, dims, fx, settings, SUB_ATTRS)
+    if lines is None:
+        plans = [_plan_lines(stg_forecast, "forecast", "forecast_amount_php")]
+        shaped = staged_cell_lines(stg_gl, plans, dims, fx, settings, SUB_ATTRS)
+    else:
+        shaped = lines.where("_source <> 'budget'")
     is_actual = F.col("_source") == "actual"
     versions = list(settings.forecast_versions)
     per_version = []

@@ -75,6 +75,12 @@ def write_counted(spark: SparkSession, df: DataFrame, path: str, partition_by: l
     return written.get["rows"]
 
 
+def stored_fact(star: Star, core_root: str, name: str) -> DataFrame:
+    """A fact as ``build_core_tables`` stored it last."""
+    table = VersionedTable(star.spark, f"{core_root}/{name}")
+    return star.spark.read.schema(core_frame(star, name).schema).parquet(f"{table.path}/{table.head()['folder']}")
+
+
 def build_core_tables(star: Star, core_root: str, names: tuple[str, ...] = DIMENSIONS + FACTS) -> DataFrame:
     """Rebuild dimensions and facts, all by default, whole under ``core_root``.
 
@@ -156,7 +162,9 @@ def run_monthly_close(
     """One job from CSV files to reports: load, stage, build, report, check.
 
     Feeds are appended to bronze and lookups replaced; the core tables are
-    rebuilt; the variance report is written once and the reports that derive
+    rebuilt, and reports and checks read the stored facts; ledger, budget and
+    forecast are summed once for the variance and forecast accuracy reports;
+    the variance report is written once and the reports that derive
     from it read the stored copy; the quality report is written last, and
     failing rules do not stop the run.  Returns one row per table or view
     produced, with its row count.
@@ -175,8 +183,12 @@ def run_monthly_close(
     staging = count_all({name: spark.table(name) for name in STAGING}).collect()
     counts += [(r["table_name"], r["rows"]) for r in staging]
     counts += [(r["table_name"], r["rows"]) for r in build_core_tables(star, f"{out_root}/core").collect()]
+    ledger, cash, intercompany = (
+        stored_fact(star, f"{out_root}/core", name) for name in ("fct_gl_actuals", "fct_cash_flow", "fct_intercompany")
+    )
 
     reports = f"{out_root}/reports"
+    star.stored_lines = VersionedTable(spark, f"{reports}/report_lines").commit(star.report_lines)
 
     def stored(name: str) -> DataFrame:
         return VersionedTable(spark, f"{reports}/{name}").read()
@@ -188,16 +200,16 @@ def run_monthly_close(
     variance = stored("rpt_variance_analysis")
     report("rpt_pnl_summary", R.rpt_pnl_summary(variance))
     report("rpt_cost_center_variance", R.rpt_cost_center_variance(variance))
-    report("rpt_cash_flow_statement", star.rpt_cash_flow_statement)
+    report("rpt_cash_flow_statement", R.rpt_cash_flow_statement(cash, star.dims))
     report("rpt_forecast_accuracy", star.rpt_forecast_accuracy)
-    report("rpt_subsidiary_consolidation", R.rpt_subsidiary_consolidation(stored("rpt_pnl_summary"), star.fct_intercompany))
+    report("rpt_subsidiary_consolidation", R.rpt_subsidiary_consolidation(stored("rpt_pnl_summary"), intercompany))
     latest = C.latest_closed_period(star.tables.period_locks)
-    report("rpt_executive_dashboard", R.rpt_executive_dashboard(variance, star.fct_cash_flow, latest, settings))
+    report("rpt_executive_dashboard", R.rpt_executive_dashboard(variance, cash, latest, settings))
     for name in REPORTS:
         stored(name).createOrReplaceTempView(name)
 
-    rules = Q.evaluate(Q.ALL_RULES, lambda n: star.fct_gl_actuals if n == "fct_gl_actuals" else star.tables.table(n))
-    quality = Q.quality_report(rules, C.late_postings(star.fct_gl_actuals, star.tables.period_locks))
+    rules = Q.evaluate(Q.ALL_RULES, lambda n: ledger if n == "fct_gl_actuals" else star.tables.table(n))
+    quality = Q.quality_report(rules, C.late_postings(ledger, star.tables.period_locks))
     counts.append(("quality_report", write_counted(spark, quality, f"{out_root}/quality_report")))
     return spark.createDataFrame(counts, COUNT_REPORT)
 

@@ -30,6 +30,8 @@ class Star:
     settings: Settings = DEFAULT
     as_of: date | None = None
     paths: dict[str, str] | None = None
+    #: ``report_lines`` once they are stored; the reports made of them then start there.
+    stored_lines: DataFrame | None = None
     tables: Tables = field(init=False)
 
     def __post_init__(self) -> None:
@@ -108,12 +110,18 @@ class Star:
         return X.fct_intercompany(self.stg_intercompany, self.dims)
 
     # reports
+    @property
+    def report_lines(self) -> DataFrame:
+        return R.report_lines(
+            self.stg_gl_actuals, self.stg_budget, self.stg_forecast, self.dims, self.tables.fx_rates, self.settings
+        )
+
     def variance(self, forecast: str = "all") -> DataFrame:
         """The variance report in its fused plan: one union of the staged feeds,
         each lookup joined once, one aggregation."""
         cells = R.variance_cells_from_staging(
             self.stg_gl_actuals, self.stg_budget, self.stg_forecast, self.dims, self.tables.fx_rates, forecast,
-            self.settings,
+            self.settings, self.stored_lines,
         )
         return R.rpt_variance_analysis(None, None, None, self.dims, forecast, cells=cells)
 
@@ -137,7 +145,7 @@ class Star:
     def rpt_forecast_accuracy(self) -> DataFrame:
         """Forecast accuracy in its fused plan (one union, lookups once, one aggregation)."""
         return R.forecast_accuracy_from_staging(
-            self.stg_gl_actuals, self.stg_forecast, self.dims, self.tables.fx_rates, self.settings
+            self.stg_gl_actuals, self.stg_forecast, self.dims, self.tables.fx_rates, self.settings, self.stored_lines
         )
 
     @cached_property
