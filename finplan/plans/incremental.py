incremental_gl_load: read each run's loads once

Symptom: Every incremental run read all staged lines five times: for its load times, its new mark, lines without an id, conflicts and the merge.
Evidence: Catching up on 1,452,536 ledger lines (event log, local[6]) took 149 jobs and 268 CPU seconds and read 49,792,394 rows.
Fix: The pending load times are listed once for all runs, and each run's rows are read once and kept on disk until they are merged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1127 -> 1363 s, shuffle 8.00 -> 8.00 GB, spill 0.00 -> 0.00 GB, read 14.87 -> 9.65 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4646 -> 5072 s, shuffle 46.79 -> 46.79 GB, spill 7.99 -> 5.48 GB, read 91.35 -> 60.05 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 772 -> 805 MB; with hot keys, at 1 GB of input CPU 611 -> 596 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 9.10 -> 3.89 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -64,15 +65,10 @@ def merge_into_periods(table: PeriodTable, changes: DataFrame, mark=None) -> Dat
         changes.unpersist()
 
 
-def pending_batches(rows: DataFrame, mark, max_batches: int | None) -> DataFrame:
-    """Rows after ``mark``, limited to the first ``max_batches`` load times."""
-    new = I.incremental_rows(rows, mark)
-    if max_batches is None:
-        return new
-    times = [r[0] for r in new.select("_loaded_at").distinct().orderBy("_loaded_at").limit(max_batches).collect()]
-    if not times:
-        return new.limit(0)
-    return new.filter(F.col("_loaded_at") <= ntz(times[-1]))
+def pending_loads(rows: DataFrame, mark) -> list[datetime]:
+    """The load times after ``mark``, oldest first."""
+    times = I.incremental_rows(rows, mark).select("_loaded_at").where("_loaded_at is not null").distinct()
+    return [r[0] for r in times.orderBy("_loaded_at").collect()]
 
 
 def merge_batches(
@@ -82,16 +78,27 @@ def merge_batches(
     build_fact: Callable[[DataFrame], DataFrame],
     reject_root: str,
     max_batches: int | None = None,
+    loads: list[datetime] | None = None,
 ) -> LoadResult | None:
     """One incremental run over staged rows (staging output with ``_loaded_at``).
 
-    Returns None when there is nothing new.
+    ``loads`` are the ``pending_loads`` after the table's mark, if the caller knows them. Returns None when there is nothing new.
+
+    Several steps use the run's rows, and a load can lie in any staged file. So they are read once for all steps
+    and kept on disk, where they take no memory from the merge.
     """
-    batch = pending_batches(staged, table.mark(), max_batches)
-    new_mark = batch.agg(F.max("_loaded_at")).first()[0]
-    if new_mark is None:
+    mark = table.mark()
+    loads = (pending_loads(staged, mark) if loads is None else loads)[:max_batches]
+    if not loads:
         return None
-    return merge_changes(table, batch, key, build_fact, reject_root, new_mark)
+    batch = I.incremental_rows(staged, mark)
+    if max_batches is not None:
+        batch = batch.filter(F.col("_loaded_at") <= ntz(loads[-1]))
+    batch = batch.persist(StorageLevel.DISK_ONLY)
+    try:
+        return merge_changes(table, batch, key, build_fact, reject_root, loads[-1])
+    finally:
+        batch.unpersist()
 
 
 def whole_loads(batch: DataFrame, history: DataFrame) -> DataFrame:
@@ -171,6 +178,8 @@ def run_until_current(
     The first run takes up to ``max_batches`` load batches, and each later one up to twice as many as the one before.
     A run rewrites the periods that it touches, so a long backlog needs few runs.
     """
-    while merge_batches(table, staged, key, build_fact, reject_root, max_batches) is not None:
+    loads = pending_loads(staged, table.mark())
+    while merge_batches(table, staged, key, build_fact, reject_root, max_batches, loads) is not None:
+        loads = loads[max_batches:] if max_batches else []
         max_batches = max_batches and 2 * max_batches
     return table.read()

@@ -128,3 +128,25 @@ def test_a_long_backlog_takes_few_runs(spark, tmp_path):
     fact = run_until_current(table, staged, "k", lambda rows: rows, str(tmp_path / "rejects"), max_batches=1)
     assert sorted((r["k"], r["v"]) for r in fact.collect()) == [("k0", 15), ("k1", 11), ("k2", 12), ("k3", 13), ("k4", 14)]
     assert table.last_run()["run"] == 4  # of 1, 2, 4 and 8 loads
+
+
+def test_each_run_reads_its_loads_once(spark, tmp_path):
+    rows = [
+        ("a", 2025, 1, 1, T1), ("b", 2025, 1, 2, T1), ("b", 2025, 1, 2, T1), (None, 2025, 1, 3, T1), ("z", 2025, 1, 4, None),
+        ("a", 2025, 2, 5, T2), ("c", 2025, 2, 6, T2), ("c", 2025, 2, 7, T2), ("b", 2025, 3, 8, T3),
+    ]
+    spark.createDataFrame(rows, FACT).write.parquet(f"{tmp_path}/staged")
+    plans = []
+
+    def build(batch):
+        plans.append(batch._jdf.queryExecution().optimizedPlan().toString())
+        return batch
+
+    table = PeriodTable(spark, f"{tmp_path}/table", "k")
+    fact = run_until_current(table, spark.read.parquet(f"{tmp_path}/staged"), "k", build, f"{tmp_path}/rejects", max_batches=1)
+    assert sorted((r["k"], r["fiscal_month"], r["v"]) for r in fact.collect()) == [("a", 1, 1), ("b", 3, 8)]  # a load with two rows for c is left out
+    assert table.mark() == T3 and len(plans) == 2
+    assert all("InMemoryRelation" in plan for plan in plans)
+    assert [r["v"] for r in spark.read.parquet(f"{tmp_path}/rejects/unkeyed").collect()] == [3]
+    assert run_until_current(table, spark.read.parquet(f"{tmp_path}/staged"), "k", build, f"{tmp_path}/rejects", max_batches=1).count() == 2
+    assert len(plans) == 2  # nothing was pending
